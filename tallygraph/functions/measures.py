@@ -34,7 +34,7 @@ def cosine(xy: Column, xx: Column, yy: Column) -> Column:
     return F.coalesce(F.try_divide(xy, F.sqrt(xx) * F.sqrt(yy)), F.lit(0.0))
 
 
-def dot(left: str, right: str) -> Column:
+def dot(left: Column | str, right: Column | str) -> Column:
     """The inner product of two array columns."""
     return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
 

@@ -13,7 +13,7 @@ MAX_DEPTH = 10
 
 
 def start_at(spark: SparkSession, source: int, **values: int) -> DataFrame:
-    """The row that a search from ``source`` starts with, whether or not the graph knows that node."""
+    """The row that a search from ``source`` starts with, holding the first ``values`` of its measures."""
     columns = {"node_id": source, **values}
     return spark.range(0, 1, 1, 1).select(*(F.lit(value).cast("long").alias(name) for name, value in columns.items()))
 
@@ -46,7 +46,7 @@ def search(
     per: Sequence[str] = (),
     target: int | None = None,
 ) -> DataFrame:
-    """The ``distance`` and ``measures`` of the nodes within ``max_depth`` of the seeds.
+    """The ``distance`` and ``measures`` of the graph's nodes within ``max_depth`` of the seeds.
 
     With a ``target``, every level is checked and the search ends at the first that holds it.
     """
@@ -62,14 +62,22 @@ def search(
     return reached.select(*per, "node_id", "distance", *measures)
 
 
+def search_from(
+    edges: DataFrame, start: DataFrame, measures: Mapping[str, Column], max_depth: int, target: int | None = None
+) -> DataFrame:
+    """``search`` from the row of ``start_at``, which is in the result even if no edge mentions its node."""
+    others = search(edges, start, measures, max_depth, target=target).where(F.col("distance") > 0)
+    return others.unionByName(start.withColumn("distance", F.lit(0)))
+
+
 def distances(edges: DataFrame, source: int, max_depth: int = MAX_DEPTH) -> DataFrame:
     """``node_id, distance, arrivals`` of every node within reach of ``source``, which is itself at 0."""
-    return search(edges, start_at(edges.sparkSession, source, arrivals=0), arrivals(), max_depth)
+    return search_from(edges, start_at(edges.sparkSession, source, arrivals=0), arrivals(), max_depth)
 
 
 def separation(edges: DataFrame, source: int, target: int, max_depth: int = MAX_DEPTH) -> DataFrame:
     """One row that says whether ``source`` reaches ``target``, in how many hops and by how many final edges."""
-    reached = search(edges, start_at(edges.sparkSession, source, arrivals=0), arrivals(), max_depth, target=target)
+    reached = search_from(edges, start_at(edges.sparkSession, source, arrivals=0), arrivals(), max_depth, target)
     return reached.where(F.col("node_id") == target).agg(
         F.lit(source).cast("long").alias("source_id"),
         F.lit(target).cast("long").alias("target_id"),
@@ -81,7 +89,7 @@ def separation(edges: DataFrame, source: int, target: int, max_depth: int = MAX_
 
 def level_profile(edges: DataFrame, source: int, max_depth: int = MAX_DEPTH) -> DataFrame:
     """The number of nodes at each distance from ``source``, and of the edges that start at them."""
-    reached = search(edges, start_at(edges.sparkSession, source), {}, max_depth)
+    reached = search_from(edges, start_at(edges.sparkSession, source), {}, max_depth)
     levels = reached.join(out_degrees(edges), "node_id", "left").groupBy("distance")
     return levels.agg(F.count("*").alias("nodes"), F.coalesce(F.sum("degree"), F.lit(0)).alias("out_edges"))
 
@@ -96,7 +104,7 @@ def target_arrivals(edges: DataFrame, reached: DataFrame, target: int) -> DataFr
 def shortest_chain(edges: DataFrame, source: int, target: int, max_depth: int = MAX_DEPTH) -> DataFrame:
     """``hop, node_id`` along the shortest path on which each node follows the lowest id it can. No path, no rows."""
     seeds = start_at(edges.sparkSession, source, parent=source)
-    reached = search(edges, seeds, {"parent": F.min("sender")}, max_depth, target=target)
+    reached = search_from(edges, seeds, {"parent": F.min("sender")}, max_depth, target=target)
     chain, node = [], target
     # One single-row lookup per hop. The source is its own parent, which ends the walk.
     while node not in chain and (found := reached.where(F.col("node_id") == node).select("parent").collect()):
@@ -107,7 +115,7 @@ def shortest_chain(edges: DataFrame, source: int, target: int, max_depth: int =
 
 def path_counts(edges: DataFrame, source: int, max_depth: int = MAX_DEPTH) -> DataFrame:
     """``node_id, distance, n_paths``: the number of different shortest node sequences from ``source``."""
-    return search(edges, start_at(edges.sparkSession, source, n_paths=1), {"n_paths": F.sum("n_paths")}, max_depth)
+    return search_from(edges, start_at(edges.sparkSession, source, n_paths=1), {"n_paths": F.sum("n_paths")}, max_depth)
 
 
 def nearest_hub(edges: DataFrame, n_hubs: int, max_depth: int = MAX_DEPTH) -> DataFrame:

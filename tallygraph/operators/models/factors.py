@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,5 +118,18 @@ def recommend_by_factors(ratings: DataFrame, k: int = 10) -> DataFrame:
 
 def neighbors_by_factors(ratings: DataFrame, k: int = 10) -> DataFrame:
     """Each item's ``k`` nearest items by learned traits. One rater is enough for an item to take part."""
-    _, items = audience_factors(ratings, regularization=0.02)
-    return nearest_items(items, k)
+    users, items = audience_factors(ratings, regularization=0.02)
+    return nearest_items(_weigh_by_tastes(items, users), k)
+
+
+def _weigh_by_tastes(items: DataFrame, users: DataFrame) -> DataFrame:
+    """Rescale the traits so that the cosine of two items is that of their predicted affinities over all users.
+
+    Factorization is free to move a trait's scale between users and items, so raw traits would give noise as much
+    say as a taste that divides the whole audience.
+    """
+    factors = F.col("factors")
+    moments = users.selectExpr(*(f"sum(factors[{i}] * factors[{j}])" for i in range(RANK) for j in range(RANK)))
+    scales, axes = np.linalg.eigh(np.reshape([moment or 0.0 for moment in moments.first()], (RANK, RANK)))
+    weights = (axes * np.sqrt(scales.clip(0))).T.tolist()
+    return items.withColumn("factors", F.array(*(dot(factors, F.lit(row)) for row in weights)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallygraph.operators.ranking import Order, top_k
 from tallygraph.operators.skew import lookup
 from tallygraph.operators.summaries import count_by_key, last_value_by_key
+from tallygraph.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ class Names:
 
         Only the winners' names are shuffled, and both broadcasts hold at most ``k`` rows.
         """
-        winners = top_k(facts, order, k)
+        winners = materialize(top_k(facts, order, k))
         wanted = self.rows.join(F.broadcast(winners.select(self.key)), self.key, "left_semi")
         latest = Names(wanted, self.key, self.name).latest().drop("line_order")
         named = winners.join(F.broadcast(latest), self.key, "left")

@@ -15,6 +15,7 @@ from tallygraph.operators.ranking import with_place
 from tallygraph.operators.summaries import count_by_key, int_mean_by_key
 from tallygraph.plans import common
 from tallygraph.plans.common import ITEM, SOURCE, TARGET, TOP, Output, output_folder
+from tallygraph.scratch import materialize
 from tallygraph.sources import layouts
 from tallygraph.sources.inputs import Inputs, read_records
 from tallygraph.sources.sinks import write_report, write_table
@@ -113,7 +114,8 @@ def similar_items(
     The report shows an untitled item as ``#id``. With ``strict`` such an item fails the job.
     """
     folder, names = output_folder(spark, output), common.delivered_item_names(spark, inputs, strict)
-    partners = similarity.item_partners(read_records(spark, inputs, layouts.RATINGS, strict), item_id)
+    ratings = materialize(read_records(spark, inputs, layouts.RATINGS, strict))
+    partners = similarity.item_partners(ratings, item_id)
     similar = partners.where(similarity.is_similar(min_score, min_strength))
     best = names.rank_then_name(similar, similarity.best_first("item_id"), k, strict)
     table = write_table(best.select("place", "item_id", "item_name", "score", "strength"), f"{folder}/table")

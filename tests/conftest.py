@@ -7,7 +7,12 @@ from pathlib import Path
 import pytest
 
 from tallygraph.session import build_session
-from tests.support import CROWDED, settings
+from tests import awkward
+from tests.support import CROWDED, deliver, settings
+
+
+def pytest_addoption(parser):
+    parser.addoption("--sample", default="sf0.01", help="the folder of sample tables within TEST_DATA_DIR")
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +23,8 @@ def spark(tmp_path_factory):
         "tallygraph tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -30,8 +36,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_tables(request) -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--sample"))
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(spark, tmp_path_factory) -> str:
+    return deliver(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def tables(request) -> str:
+    """The sample tables as they are, then the awkward ones under the ``crowded`` settings."""
+    if request.param == "awkward":
+        request.getfixturevalue("crowded")
+    return request.getfixturevalue(f"{request.param}_tables")
 
 
 @pytest.fixture

@@ -4,7 +4,9 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallygraph.sources import files
 from tallygraph.sources.inputs import SCHEMAS
 
 # Nothing is broadcast by size or merged into one partition, and hot keys and large groups start at a few rows.
@@ -40,6 +43,26 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands in for a process that is killed."""
+
+
+@contextmanager
+def stopping_at_commit(number: int, after: bool = False) -> Iterator[None]:
+    """Raise ``Stopped`` just before, or just after, a store publishes its ``number``-th commit in the block."""
+    publish, calls = files.publish_text, count(1)
+
+    def interrupted(*arguments) -> None:
+        stop = next(calls) == number
+        if after or not stop:
+            publish(*arguments)
+        if stop:
+            raise Stopped
+
+    with patch.object(files, "publish_text", interrupted):
+        yield
+
+
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     """``schema`` is a column list or the name of an input table."""
     columns = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
@@ -55,11 +78,12 @@ def numbered(lines: Iterable[str | bytes], file_name: str = "delivery.txt", firs
 
 
 def deliver(folder: Path, **tables: Iterable[Sequence]) -> str:
-    """Add one Parquet file to each named input table in ``folder``."""
+    """Add one Parquet file to each named input table in ``folder``. A running stream never sees half a file."""
     for name, rows in tables.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(rows, name), table / f"part-{len(list(table.iterdir()))}.parquet")
+        pq.write_table(arrow_table(rows, name), table / ".arriving")
+        (table / ".arriving").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
     return str(folder)
 
 

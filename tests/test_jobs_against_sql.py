@@ -6,7 +6,6 @@ import pytest
 
 from tallygraph.cli import JOBS
 from tallygraph.sources.inputs import SCHEMAS
-from tests import awkward
 from tests.support import assert_matches_sql, deliver, settings
 
 STATEMENTS = {
@@ -16,20 +15,14 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def awkward_tables(spark, tmp_path_factory):
-    return deliver(tmp_path_factory.mktemp("awkward"), **awkward.tables())
-
-
 @pytest.fixture(scope="module")
 def empty_tables(spark, tmp_path_factory):
     return deliver(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, data_root, name):
-    folder = str(data_root / "sf0.01")
-    assert assert_matches_sql(JOBS[name](spark, folder), folder, STATEMENTS[name]) > 0
+def test_on_sample_tables(spark, sample_tables, name):
+    assert assert_matches_sql(JOBS[name](spark, sample_tables), sample_tables, STATEMENTS[name]) > 0
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
