@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallygraph.operators.graph import paths
 from tallygraph.operators.graph.edges import directed
-from tallygraph.operators.graph.messaging import Graph, iterate
+from tallygraph.operators.graph.messaging import Graph, iterate, own_value
 from tallygraph.scratch import materialize
 from tallygraph.sources.store import Store, Table
 
@@ -33,8 +33,8 @@ def apply(store: Store, delivery: DataFrame) -> DataFrame:
     best = F.min(distance + (~own).cast("int"))
     relaxed = [
         best.alias("distance"),
-        (~best.eqNullSafe(F.min(F.when(own, distance)))).alias("offers"),
-        F.min(F.when(own, F.col("old_distance"))).alias("old_distance"),
+        (~best.eqNullSafe(own_value("distance"))).alias("offers"),
+        own_value("old_distance").alias("old_distance"),
     ]
     with Graph(known_edges.union(new_edges)) as graph:
         state = iterate(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallygraph.operators.ratings import who_rated_what
 from tallygraph.operators.similarity import PAIR
-from tallygraph.operators.skew import lookup, pair_up
+from tallygraph.operators.skew import Salt, lookup, pair_up
 from tallygraph.operators.summaries import count_by_key
 from tallygraph.scratch import materialize, save
 
@@ -51,10 +51,11 @@ def shared_audiences(ratings: DataFrame, min_overlap: float = 0.5, bands: int =
 
 
 def _minhash_candidates(audience: DataFrame, min_overlap: float, bands: int, band_size: int) -> DataFrame:
-    minima = [F.min(F.xxhash64(F.lit(seed), "user_id")) for seed in range(bands * band_size)]
-    buckets = F.array(*(F.xxhash64(*minima[start : start + band_size]) for start in range(0, len(minima), band_size)))
-    signatures = materialize(audience.groupBy("item_id").agg(F.count("*").alias("size"), buckets.alias("buckets")))
-    members = signatures.select(F.explode("buckets").alias("bucket"), "item_id", "size")
+    minima = [f"min(xxhash64({seed}, user_id))" for seed in range(bands * band_size)]
+    buckets = [f"xxhash64({', '.join(minima[at : at + band_size])})" for at in range(0, len(minima), band_size)]
+    signature = F.count("*").alias("size"), F.expr(f"array({', '.join(buckets)})").alias("buckets")
+    signatures = Salt(audience, "item_id").per_key(audience, lambda rows: rows.groupBy("item_id").agg(*signature))
+    members = materialize(signatures).select(F.explode("buckets").alias("bucket"), "item_id", "size")
     a, b = F.col("a.item_id"), F.col("b.item_id")
     a_is_smaller = F.col("a.size") <= F.col("b.size")
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallygraph import scratch
 from tallygraph.operators.graph.edges import both_ways, undirected
-from tallygraph.operators.graph.messaging import STEPS_PER_WRITE, Graph
+from tallygraph.operators.graph.messaging import STEPS_PER_WRITE, Graph, own_value
 from tallygraph.operators.graph.paths import MAX_DEPTH, hop
 from tallygraph.operators.ranking import with_place
 
@@ -54,7 +54,7 @@ def _walk_on(graph: Graph, state: DataFrame, kept: int, damping: float) -> DataF
         .groupBy("node_id")
         .agg(
             (damping * received).alias("walk_0"),
-            *(F.max(F.when(F.col("own"), F.col(old))).alias(new) for new, old in carried.items()),
+            *(own_value(old).alias(new) for new, old in carried.items()),
         )
     )
 
@@ -82,8 +82,8 @@ def sampled_betweenness(edges: DataFrame, n_sources: int | None = None, max_dept
         places = [(2 * i + 1) * graph.n_nodes // (2 * n_sources) + 1 for i in range(n_sources)]
         levels = _count_paths(graph, ranked.where(F.col("place").isin(places)), max_depth)
         credits = [ranked.select("node_id", F.lit(0.0).alias("credit")), *_credit_paths(graph, levels)]
-    scale = 2 / max(n_sources * (graph.n_nodes - 1), 1)
-    return reduce(DataFrame.union, credits).groupBy("node_id").agg((scale * F.sum("credit")).alias("approx_betweenness"))
+    share = 2 * F.sum("credit") / max(n_sources * (graph.n_nodes - 1), 1)
+    return reduce(DataFrame.union, credits).groupBy("node_id").agg(share.alias("approx_betweenness"))
 
 
 def _rank_by_surroundings(graph: Graph) -> DataFrame:
@@ -91,10 +91,9 @@ def _rank_by_surroundings(graph: Graph) -> DataFrame:
 
     An even pick from this order covers each hub's circle, the fringe and the islands in their true proportions.
     """
-    one_hop = graph.send(graph.nodes()).groupBy("node_id").agg(F.max("degree").alias("hub"), F.sum("degree").alias("near"))
-    two_hops = graph.send(one_hop).groupBy("node_id").agg(
-        F.max("hub").alias("hub"), F.max(F.when(F.col("own"), F.col("near"))).alias("near")
-    )
+    around = graph.send(graph.nodes()).groupBy("node_id")
+    one_hop = around.agg(F.max("degree").alias("hub"), F.sum("degree").alias("near"))
+    two_hops = graph.send(one_hop).groupBy("node_id").agg(F.max("hub").alias("hub"), own_value("near").alias("near"))
     return with_place(two_hops, ["hub", "near", F.xxhash64("node_id"), "node_id"])
 
 
@@ -121,7 +120,8 @@ def _credit_paths(graph: Graph, levels: list[DataFrame]) -> list[DataFrame]:
     outer, credits = levels[-1].withColumn("beyond", F.lit(0.0)), []
     pull = F.col("beyond") + 1 / (F.col("paths") * F.col("distance"))
     for level in levels[-2:0:-1]:
-        pulled = graph.send(outer.select(*search, pull.alias("pull"))).groupBy(*search).agg(F.sum("pull").alias("beyond"))
+        pulls = graph.send(outer.select(*search, pull.alias("pull")))
+        pulled = pulls.groupBy(*search).agg(F.sum("pull").alias("beyond"))
         outer = scratch.materialize(level.join(pulled, search, "left").fillna({"beyond": 0.0}))
         credits.append(outer.select("node_id", F.col("beyond") * F.col("paths") * F.col("distance")))
     return credits

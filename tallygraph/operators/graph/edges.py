@@ -45,7 +45,7 @@ def out_degrees(edges: DataFrame) -> DataFrame:
 
 def hubs(edges: DataFrame, k: int) -> DataFrame:
     """``hub_id, degree`` of the ``k`` nodes with the most outgoing edges; ties go to the lower id."""
-    return top_k(out_degrees(edges), [F.desc("degree"), "node_id"], k).select(F.col("node_id").alias("hub_id"), "degree")
+    return top_k(out_degrees(edges).toDF("hub_id", "degree"), [F.desc("degree"), "hub_id"], k).drop("place")
 
 
 def expand_frontier(edges: DataFrame, frontier: DataFrame, visited: DataFrame) -> DataFrame:

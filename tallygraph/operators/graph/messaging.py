@@ -1,6 +1,7 @@
 """What the iterative graph algorithms share: joining node values to the edges, again and again."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tallygraph import scratch
 from tallygraph.operators.graph.edges import directed
 from tallygraph.operators.skew import SHARD, Salt
-from tallygraph.session import shuffle_width
+from tallygraph.session import REUSE_COMPILED_CODE, default_settings, shuffle_width
 
 # Steps that run as one query. A lost executor costs at most this many, and the plan stays small enough to optimise.
 STEPS_PER_WRITE = 5
@@ -41,10 +42,13 @@ class Graph:
         self.n_nodes, self.fingerprint = summary.first()
 
     def __enter__(self) -> "Graph":
+        self._cleanup = ExitStack()
+        self._cleanup.callback(self._links.unpersist)
+        self._cleanup.enter_context(default_settings(self.spark, REUSE_COMPILED_CODE))
         return self
 
     def __exit__(self, *_) -> None:
-        self._links.unpersist()
+        self._cleanup.close()
 
     def nodes(self) -> DataFrame:
         """``node_id, degree`` of every node, where the degree counts outgoing edges."""
@@ -72,6 +76,11 @@ class Graph:
         return messages.groupBy("node_id", value).agg(F.count("*").alias("votes"), F.bool_or("own").alias("own"))
 
 
+def own_value(column: str) -> Column:
+    """Aggregate a node's messages to the value that it sent itself, or null if it had none."""
+    return F.expr(f"first(if(own, {column}, NULL), true)")
+
+
 def iterate(
     state: DataFrame,
     step: Callable[[DataFrame], DataFrame],

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph.operators.graph.edges import hubs, out_degrees
-from tallygraph.operators.graph.messaging import Graph, iterate
+from tallygraph.operators.graph.messaging import Graph, iterate, own_value
 from tallygraph.scratch import materialize
 
 MAX_DEPTH = 10
@@ -33,7 +33,7 @@ def hop(graph: Graph, measures: Mapping[str, Column], per: Sequence[str] = ()) -
     aggregates = [
         F.min(F.col("distance") + (~own).cast("int")).alias("distance"),
         (~F.bool_or(own)).alias("fresh"),
-        *(F.coalesce(F.max(F.when(own, F.col(name))), value).alias(name) for name, value in measures.items()),
+        *(F.coalesce(own_value(name), value).alias(name) for name, value in measures.items()),
     ]
     return lambda reached: graph.send(reached, active="fresh").groupBy("node_id", *per).agg(*aggregates)
 

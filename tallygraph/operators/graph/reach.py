@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.operators.graph.edges import directed
-from tallygraph.operators.graph.messaging import Graph, iterate
+from tallygraph.operators.graph.messaging import Graph, iterate, own_value
 
 
 def reach_by_hops(edges: DataFrame, max_hops: int, precision: int) -> DataFrame:
@@ -16,13 +16,11 @@ def reach_by_hops(edges: DataFrame, max_hops: int, precision: int) -> DataFrame:
 
     The array ends early if no sketch changes any more.
     """
-    own = F.col("own")
-    sketch = F.hll_union_agg("sketch")
-    so_far = F.first(F.when(own, F.col("reach")), ignorenulls=True)
+    sketch, so_far = F.hll_union_agg("sketch"), own_value("reach")
     grown = [
         sketch.alias("sketch"),
         F.array_append(so_far, F.greatest(F.hll_sketch_estimate(sketch), F.element_at(so_far, -1))).alias("reach"),
-        (sketch != F.first(F.when(own, F.col("sketch")), ignorenulls=True)).alias("changed"),
+        (sketch != own_value("sketch")).alias("changed"),
     ]
     with Graph(directed(edges).toDF("dst", "src")) as backward:
         one_hop = (

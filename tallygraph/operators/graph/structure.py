@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallygraph import scratch
 from tallygraph.operators.graph.edges import both_ways, most_frequent, nodes, out_degrees, undirected
-from tallygraph.operators.graph.messaging import Graph, iterate
+from tallygraph.operators.graph.messaging import Graph, iterate, own_value
 from tallygraph.operators.skew import lookup
 
 
@@ -20,13 +20,10 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     links = scratch.materialize(undirected(edges))
     sizes = out_degrees(both_ways(links))
     sized = lookup(lookup(links, sizes.toDF("src", "src_size"), "src"), sizes.toDF("dst", "dst_size"), "dst")
-    ends = F.struct(F.col("src_size").alias("size"), F.col("src").alias("id")), F.struct(
-        F.col("dst_size").alias("size"), F.col("dst").alias("id")
-    )
-    upward = sized.groupBy(F.least(*ends)["id"].alias("low")).agg(F.collect_list(F.greatest(*ends)["id"]).alias("above"))
-    closed = lookup(
-        upward.withColumn("middle", F.explode("above")), upward.toDF("middle", "above_middle"), "middle"
-    ).select("low", "middle", F.explode(F.array_intersect("above", "above_middle")).alias("high"))
+    pointed = sized.selectExpr("if(src_size <= dst_size, src, dst) AS low", "if(src_size <= dst_size, dst, src) AS up")
+    lists = pointed.groupBy("low").agg(F.collect_list("up").alias("above"))
+    with_both = lookup(lists.withColumn("middle", F.explode("above")), lists.toDF("middle", "above_middle"), "middle")
+    closed = with_both.select("low", "middle", F.explode(F.array_intersect("above", "above_middle")).alias("high"))
     corners = closed.select(F.explode(F.array("low", "middle", "high")).alias("node_id"))
     counted = sizes.join(corners.groupBy("node_id").agg(F.count("*").alias("triangles")), "node_id", "left").fillna(0)
     possible = F.col("degree").cast("double") * (F.col("degree") - 1) / 2
@@ -82,7 +79,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     estimate = F.col("estimate")
     from_highest = Window.partitionBy("node_id").orderBy(estimate.desc()).rowsBetween(Window.unboundedPreceding, 0)
     at_least = F.sum(F.col("votes") - F.col("own").cast("int")).over(from_highest)
-    h_index, before = F.max(F.least(estimate, "at_least")), F.max(F.when(F.col("own"), estimate))
+    h_index, before = F.max(F.least(estimate, "at_least")), own_value("estimate")
 
     with Graph(both_ways(undirected(edges))) as graph:
 

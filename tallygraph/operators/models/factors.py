@@ -24,7 +24,7 @@ _CELLS_PER_BLOCK = 10_000_000
 
 
 def factorize(
-    cells: DataFrame, implicit: bool, regularization: float, rank: int = RANK, iterations: int = ITERATIONS
+    cells: DataFrame, regularization: float, implicit: bool, rank: int = RANK, iterations: int = ITERATIONS
 ) -> tuple[DataFrame, DataFrame]:
     """Factorize ``user_id, item_id, value`` into ``user_id, factors`` and ``item_id, factors``.
 
@@ -40,10 +40,10 @@ def factorize(
     sharded = saved.rows
     for key, other in (CELL, CELL[::-1]):
         sharded = Salt(saved.rows, key).scatter(sharded, other).withColumnRenamed(SHARD, f"{key}_shard")
-    mentions = [
-        F.struct(F.lit(key).alias("side"), F.col(key).alias("key"), F.col(f"{key}_shard").alias("shard")) for key in CELL
-    ]
-    numbers = with_place(sharded.select(F.inline(F.array(*mentions))).distinct(), ["side", "key", "shard"])
+    mentions = sharded.selectExpr(
+        "stack(2, 'user_id', user_id, user_id_shard, 'item_id', item_id, item_id_shard) AS (side, key, shard)"
+    )
+    numbers = with_place(mentions.distinct(), ["side", "key", "shard"])
     index = {
         key: numbers.where(F.col("side") == key).select(
             F.col("key").alias(key), F.col("shard").alias(f"{key}_shard"), F.col("place").alias(f"{key}_number")
@@ -87,8 +87,8 @@ class FactorModel:
     def fit(cls, ratings: DataFrame, path: str, regularization: float = 0.15) -> "FactorModel":
         """Learn the baseline, then factors for what it leaves unexplained, and store both under ``path``."""
         baseline = BiasModel.fit(ratings, path)
-        residual = (F.col("actual") - F.col("predicted")).alias("value")
-        users, items = factorize(baseline.predict(actual_ratings(ratings)).select(*CELL, residual), False, regularization)
+        residuals = baseline.predict(actual_ratings(ratings)).selectExpr(*CELL, "actual - predicted AS value")
+        users, items = factorize(residuals, regularization, implicit=False)
         return cls(baseline, write_table(users, f"{path}/user_factors"), write_table(items, f"{path}/item_factors"))
 
     @classmethod
@@ -108,7 +108,7 @@ class FactorModel:
 
 def audience_factors(ratings: DataFrame, regularization: float = 0.3) -> tuple[DataFrame, DataFrame]:
     """User and item factors learned from who rated what, whatever the rating (Hu, Koren and Volinsky, 2008)."""
-    return factorize(who_rated_what(ratings).distinct().withColumn("value", F.lit(1.0)), True, regularization)
+    return factorize(who_rated_what(ratings).distinct().withColumn("value", F.lit(1.0)), regularization, implicit=True)
 
 
 def recommend_by_factors(ratings: DataFrame, k: int = 10) -> DataFrame:

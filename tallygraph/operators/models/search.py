@@ -19,7 +19,7 @@ from tallygraph.operators.skew import lookup
 
 # Bounds on the item vectors that one pass broadcasts, and on the scores that a task holds at a time.
 _MAX_SLICE = 65_536
-_MAX_SCORES = 1 << 21
+_MAX_SCORES = 1 << 17
 
 _SIGN_BITS = 32
 

@@ -14,7 +14,7 @@ from tallygraph.operators.similarity import (
     similar_pairs,
     top_partners,
 )
-from tallygraph.operators.skew import lookup
+from tallygraph.operators.skew import Salt, lookup
 from tallygraph.scratch import materialize
 
 
@@ -31,15 +31,21 @@ def recommend_similar(
     It is rounded before ranking so that the order of summation cannot decide a tie.
     """
     cells = materialize(rating_cells(ratings))
-    nearest = materialize(top_partners(similar_pairs(cells, min_score, min_strength), neighbors))
-    weights = (
-        lookup(cells, nearest, "item_id")
-        .groupBy("user_id", F.col("partner_id").alias("item_id"))
-        .agg(F.round(F.sum(F.col("score") * F.col("total")), 6).alias("weight"))
-    )
-    unseen = weights.join(cells, CELL, "left_anti")
-    ranked = top_k_per_group(unseen, "user_id", [F.desc("weight"), "item_id"], k)
-    return ranked.select("user_id", "place", "item_id", "weight")
+    nearest = top_partners(similar_pairs(cells, min_score, min_strength), neighbors)
+    lists = nearest.groupBy("item_id").agg(F.collect_list(F.struct("partner_id", "score")).alias("offers"))
+    rated = lookup(cells.select(*CELL, "total"), materialize(lists), "item_id")
+
+    def best_unseen(rows: DataFrame) -> DataFrame:
+        # A rated item also offers itself, without a score, which marks it as seen.
+        itself = F.struct(F.col("item_id").alias("partner_id"), F.lit(None).cast("double").alias("score"))
+        offers = rows.select("user_id", "total", F.inline(F.array_append("offers", itself)))
+        weights = offers.groupBy("user_id", F.col("partner_id").alias("item_id")).agg(
+            F.round(F.sum(F.col("score") * F.col("total")), 6).alias("weight"),
+            F.bool_and(F.isnotnull("score")).alias("unseen"),
+        )
+        return top_k_per_group(weights.where("unseen"), "user_id", [F.desc("weight"), "item_id"], k)
+
+    return Salt(cells, "user_id").per_key(rated, best_unseen).select("user_id", "place", "item_id", "weight")
 
 
 def predict_from_similar(

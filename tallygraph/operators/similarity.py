@@ -94,8 +94,8 @@ def similar_pairs(cells: DataFrame, min_score: float = MIN_SCORE, min_strength:
 
 def partners(pairs: DataFrame) -> DataFrame:
     """Each pair as seen from both of its items: ``item_id, partner_id, score, strength``."""
-    views = [F.struct(F.col(one).alias("item_id"), F.col(other).alias("partner_id")) for one, other in (PAIR, PAIR[::-1])]
-    return pairs.select(F.inline(F.array(*views)), "score", "strength")
+    sides = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("item_id", "partner_id")
+    return pairs.select(sides, "score", "strength")
 
 
 def top_partners(pairs: DataFrame, k: int) -> DataFrame:

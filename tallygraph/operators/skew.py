@@ -1,7 +1,7 @@
 """Joins that stay spread over the cluster when one key holds much of the data. None of them drops a row."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +27,10 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = []
     for key, other in renamed.items():
-        wrap = F.bitwise_not if isinstance(facts.schema[key].dataType, IntegralType) else F.array
-        matches += [F.isnotnull(other), wrap(key) == wrap(other)]
-    return facts.join(dimension.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+        wrap = "~" if isinstance(facts.schema[key].dataType, IntegralType) else "array"
+        matches.append(f"`{other}` IS NOT NULL AND {wrap}(`{key}`) = {wrap}(`{other}`)")
+    joined = facts.join(dimension.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how)
+    return joined.drop(*renamed.values())
 
 
 class Salt:
@@ -59,6 +60,18 @@ class Salt:
         """Repeat each row for every ``SHARD`` of its key."""
         return self._with_shard(rows, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
 
+    def per_key(self, rows: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply ``work`` that multiplies rows and then aggregates or ranks them within each key.
+
+        The rows of an ordinary key are brought together first, so the multiplied rows are never shuffled. Those of
+        a hot key stay spread out, and Spark shuffles their partial results.
+        """
+        width = shuffle_width(rows.sparkSession)
+        if not self.needed:
+            return work(rows.repartition(width, self._key))
+        ordinary, hot = (rows.join(self._shards, self._key, how) for how in ("left_anti", "left_semi"))
+        return work(ordinary.repartition(width, self._key)).unionByName(work(hot))
+
     def _with_shard(self, rows: DataFrame, shard: Column) -> DataFrame:
         if not self.needed:
             return rows.withColumn(SHARD, F.lit(0))

@@ -1,16 +1,19 @@
 """A Spark session with the settings that suit these jobs. Every job also runs on a session of the caller's own."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The steps of an iterative job generate the same code, which is compiled only once if the class names match too.
+REUSE_COMPILED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The steps of an iterative job generate the same code, which is compiled once if the class names match too.
-    "spark.sql.codegen.useIdInClassName": "false",
+    **REUSE_COMPILED_CODE,
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes up most of the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -25,3 +28,16 @@ def build_session(name: str = "tallygraph", settings: Mapping[str, str] | None =
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the ``settings`` that the session leaves open."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)

@@ -10,18 +10,18 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallygraph.sources import files
-from tallygraph.sources.sinks import write_measured, write_table
+from tallygraph.sources.sinks import write_measured
 
 DELETED = "_deleted"
 
-# A table is rewritten as one folder when it has more than this many, which bounds the work of reading it.
+# A table's newest folders are merged when it has more than this many, which bounds the work of reading it.
 MAX_PARTS = 12
 
 
@@ -34,6 +34,11 @@ class Table:
     keys: tuple[str, ...] = ()
 
 
+class _Part(NamedTuple):
+    folder: str
+    n_rows: int
+
+
 class Store:
     """The tables under one folder, as of the latest manifest when the store was opened or this object last wrote."""
 
@@ -42,7 +47,7 @@ class Store:
         self._path = path
         self.version = self._latest_version()
         manifest = json.loads(files.read_text(spark, self._manifest_path(self.version))) if self.version else {}
-        self._parts: dict[str, list[str]] = manifest.get("parts", {})
+        self._parts = {name: [_Part(*part) for part in parts] for name, parts in manifest.get("parts", {}).items()}
         self.notes: dict[str, Any] = manifest.get("notes", {})
 
     @property
@@ -52,7 +57,7 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. The DataFrame keeps showing these rows after later commits."""
-        return self._merge(table, self._parts.get(table.name, []))
+        return self._merge(table, self._parts.get(table.name, [])).where(~F.col(DELETED)).drop(DELETED)
 
     def require(self, **notes: Any) -> None:
         """Refuse to go on with a store that was built under other settings than these."""
@@ -74,40 +79,49 @@ class Store:
         """
         parts, written = dict(self._parts), {}
         for table, rows in changes.items():
-            part = _new_part(table)
-            stored, measures = write_measured(_conform(rows, table), f"{self._path}/{part}", n=F.count("*"))
-            if measures["n"]:
+            part, written[table] = self._write(table, rows)
+            if part.n_rows:
                 parts[table.name] = self._compact(table, [*parts.get(table.name, []), part])
-            written[table] = stored.drop(DELETED)
         notes = {**self.notes, **notes}
         if parts != self._parts or notes != self.notes or self.is_empty:
-            manifest = json.dumps({"parts": parts, "notes": notes}, indent=2)
+            manifest = json.dumps({"parts": parts, "notes": notes})
             files.publish_text(self._spark, self._manifest_path(self.version + 1), manifest)
             self.version, self._parts, self.notes = self.version + 1, parts, notes
         return written
 
-    def _merge(self, table: Table, parts: list[str]) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame) -> tuple[_Part, DataFrame]:
+        folder = f"{table.name}/{uuid.uuid4().hex}"
+        columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)]
+        rows = rows.select(*columns, F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED))
+        written, measures = write_measured(rows, f"{self._path}/{folder}", n=F.count("*"))
+        return _Part(folder, measures["n"]), written.drop(DELETED)
+
+    def _merge(self, table: Table, parts: list[_Part]) -> DataFrame:
+        """The newest row of each key. The oldest part, which holds most rows, is only filtered, not aggregated."""
         if not table.keys or len(parts) < 2:
-            return self._scan(table, parts).where(~F.col(DELETED)).drop(DELETED)
+            return self._scan(table, parts)
         base, *updates = (self._scan(table, [part]) for part in parts)
         latest = updates[0]
         if len(updates) > 1:
             history = reduce(DataFrame.union, (rows.withColumn("_n", F.lit(n)) for n, rows in enumerate(updates)))
             newest = F.max_by(F.struct(*base.columns), "_n").alias("_newest")
             latest = history.groupBy(*table.keys).agg(newest).select("_newest.*")
-        untouched = base.join(latest, list(table.keys), "left_anti")
-        return latest.unionByName(untouched).where(~F.col(DELETED)).drop(DELETED)
+        return latest.unionByName(base.join(latest, list(table.keys), "left_anti"))
 
-    def _compact(self, table: Table, parts: list[str]) -> list[str]:
+    def _compact(self, table: Table, parts: list[_Part]) -> list[_Part]:
+        """Merge from the first part that the later ones have outgrown, so that large parts are rarely rewritten."""
         if len(parts) <= MAX_PARTS:
             return parts
-        whole = _new_part(table)
-        write_table(_conform(self._merge(table, parts), table), f"{self._path}/{whole}")
-        return [whole]
+        sizes = [part.n_rows for part in parts]
+        first = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(parts) - 2)
+        merged = self._merge(table, parts[first:])
+        part, _ = self._write(table, merged if first else merged.where(~F.col(DELETED)))
+        return [*parts[:first], part]
 
-    def _scan(self, table: Table, parts: list[str]) -> DataFrame:
+    def _scan(self, table: Table, parts: list[_Part]) -> DataFrame:
         reader = self._spark.read.schema(f"{table.schema}, {DELETED} boolean")
-        return reader.parquet(*(f"{self._path}/{part}" for part in parts))
+        rows = reader.parquet(*(f"{self._path}/{part.folder}" for part in parts))
+        return rows if parts else rows.limit(0)
 
     def _manifest_path(self, version: int) -> str:
         return f"{self._path}/manifests/{version:010d}.json"
@@ -121,12 +135,3 @@ class Store:
             else:
                 stride //= 2
         return version
-
-
-def _new_part(table: Table) -> str:
-    return f"{table.name}/{uuid.uuid4().hex}"
-
-
-def _conform(rows: DataFrame, table: Table) -> DataFrame:
-    columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)]
-    return rows.select(*columns, F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED))

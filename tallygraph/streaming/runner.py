@@ -1,16 +1,17 @@
 """Starting streams, and folding their batches into stored tables exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallygraph import scratch
+from tallygraph.session import default_settings
 from tallygraph.sources.store import Store, Table
 
-# State that is never evicted has to live on disk, not on the executors' heaps.
+# State that is never evicted has to live on disk, not on the executors' heaps. A stream keeps the settings that it
+# was started with.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,7 +23,7 @@ _STATE_SETTINGS = {
 def start(spark: SparkSession, writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
     """Start a stream that runs at an interval such as ``"1 minute"`` or, without one, ends once it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _defaults(spark, _STATE_SETTINGS):
+    with default_settings(spark, _STATE_SETTINGS):
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
@@ -46,27 +47,17 @@ def fold_batches(
     """Keep state in stored tables, for updates that need a join or a ranking and so do not fit a streaming aggregate.
 
     ``changes`` says what a batch does to the tables. They are committed together with the batch's number, so a batch
-    that Spark replays after a stop is skipped. A folder that was begun with other ``settings`` is refused.
+    that Spark replays after a stop is skipped. Tables that were begun with other ``settings``, or by a stream whose
+    progress has since been lost, are refused.
     """
     Store(rows.sparkSession, folder).require(**settings)
 
     def fold(batch: DataFrame, number: int) -> None:
         store = Store(batch.sparkSession, folder)
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        store.require(stream=stream)
         if number > store.notes.get("batch", -1):
             with scratch.temporary(batch.sparkSession):
-                store.commit(changes(store, batch), batch=number, **settings)
+                store.commit(changes(store, batch), stream=stream, batch=number, **settings)
 
     return start(rows.sparkSession, rows.writeStream.foreachBatch(fold), f"{folder}/progress", every)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies the session's settings when it starts."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

@@ -34,10 +34,13 @@ def _changes(store: Store, batch: DataFrame, gap: int) -> dict[Table, DataFrame]
     The windows below then see a few rows per slot of the calendar, however many ratings a user sends.
     """
     arrived = batch.groupBy("user_id", time_slot(F.col("rated_at"), gap).alias("slot")).agg(
-        F.min("rated_at").alias("first_at"), F.max("rated_at").alias("last_at"), F.count("*").alias("n")
+        F.min("rated_at").alias("first_at"),
+        F.max("rated_at").alias("last_at"),
+        F.count("*").alias("n"),
+        F.lit(False).alias("stored"),
     )
     stored = lookup(store.read(SESSIONS), batch.select("user_id").distinct(), "user_id", "left_semi")
-    spans = arrived.drop("slot").withColumn("stored", F.lit(False)).unionByName(stored.withColumn("stored", F.lit(True)))
+    spans = arrived.drop("slot").unionByName(stored.withColumn("stored", F.lit(True)))
 
     in_order = Window.partitionBy("user_id").orderBy("first_at", "stored")
     reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

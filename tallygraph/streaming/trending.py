@@ -41,7 +41,8 @@ def _changes(store: Store, batch: DataFrame, names: Names, days: int, k: int) ->
         earliest=F.unix_date(F.min("day")) - days,
         latest=F.unix_date(F.max("day")) + days,
     )
-    in_range = F.col("day").between(*(F.date_from_unix_date(F.lit(added.measures[end])) for end in ("earliest", "latest")))
+    earliest, latest = (F.date_from_unix_date(F.lit(added.measures[end])) for end in ("earliest", "latest"))
+    in_range = F.col("day").between(earliest, latest)
     window_start = F.explode(F.sequence(F.date_sub("day", days - 1), "day")).alias("window_start")
     touched = added.rows.select("day").distinct().select(window_start).distinct()
     counts = store.read(DAILY_COUNTS).where(in_range).unionByName(added.rows).select(window_start, "item_id", "n")

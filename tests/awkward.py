@@ -11,7 +11,7 @@ HIGHEST, LOWEST = 2**63 - 1, -(2**63)
 
 _ODD_NUMBERS = [
     "", " ", "+3", "-0", " 4 ", "007", "3.0", "3.", ".5", "1e3", "NaN", "Infinity", "4d", "0x10", "1_0", "٣",
-    "−5", "5 ", "5 ", "5\r", "5\x0b", "--1", "+", "1 2", str(HIGHEST), str(LOWEST), str(HIGHEST + 1),
+    "\u22125", "5\u00a0", "5\u2028", "5\r", "5\x0b", "--1", "+", "1 2", str(HIGHEST), str(LOWEST), str(HIGHEST + 1),
     "0" * 30 + "7", "9" * 15 + ".995", "9" * 16, "-2.675", "1." + "4" + "9" * 45,
 ]
 
@@ -33,7 +33,10 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         "rating_lines": _lines(
             rng,
             "\t",
-            [[rng.choice(users), rng.choice(items), rng.choice([4, 4.5, 5]), rng.randrange(10**10)] for _ in range(700)],
+            [
+                [rng.choice(users), rng.choice(items), rng.choice([4, 4.5, 5]), rng.randrange(10**10)]
+                for _ in range(700)
+            ],
         ),
         "item_name_lines": numbered(
             [b"8|Eight|x", b"9||x", b"9||", b"10", b"", b" 11 | caf\xe9 |", b"27|\xf0\x9f\x9c|", b"x|y", b"8|Again"]
@@ -55,18 +58,18 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
             rng,
             ",",
             [
-                [rng.choice(["S1", "s1", "S1 ", ""]), "", rng.choice(["TMIN", "TMAX", "tmin"]), rng.randrange(-300, 300)]
+                [rng.choice(["S1", "s1", "S1 ", ""]), "", rng.choice(["TMIN", "TMAX", "tmin"]), rng.randint(-300, 299)]
                 for _ in range(60)
             ],
         ),
         "adjacency_lines": numbered(
             [" ".join(map(str, rng.choices(nodes, k=rng.randrange(1, 5)))) + " " for _ in range(50)]
-            + ["5306\t21  22\x0c23", " 21 14 14", "22 112", "", " \t ", "77", "77", "20 ?", "20,21", "20 21"]
+            + ["5306\t21  22\x0c23", " 21 14 14", "22 112", "", " \t ", "77", "77", "20 ?", "20,21", "20\u00a021"]
             + [f"23 {number}" for number in _ODD_NUMBERS]
         ),
         "node_name_lines": numbered(
             ['5306 "ONE"', '5306 "TWO"', '14\t" PAD\t"', '21 "OPEN', '22 "A "B" C"', '23 ""', '24 "" ', "25 bare"]
-            + ['x "BAD"', '"NO ID"', "", '26 " NB "', '+027 "SIGNED"', f'{HIGHEST + 1} "BIG"']
+            + ['x "BAD"', '"NO ID"', "", '26 "\u00a0NB\u00a0"', '+027 "SIGNED"', f'{HIGHEST + 1} "BIG"']
         ),
     }
 

@@ -110,6 +110,10 @@ def run_sql(folder: str | Path, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def query(folder: str | Path, statement: str) -> list[tuple]:
+    return rows_of(run_sql(folder, statement))
+
+
 def assert_matches_sql(actual: DataFrame, folder: str | Path, statement: str) -> int:
     """Compare names, types and rows, and return the number of rows."""
     expected = run_sql(folder, statement)

@@ -9,11 +9,7 @@ import pytest
 from tallygraph.operators import audiences
 from tallygraph.plans import catalogue, common_sql, graph, similarity, similarity_sql, summaries
 from tests import brute_force
-from tests.support import assert_same_rows, frame, rows_of, run_sql
-
-
-def query(folder, statement):
-    return rows_of(run_sql(folder, statement))
+from tests.support import assert_same_rows, frame, query, rows_of
 
 
 def assert_near_rank(values, estimate, fraction, tolerance):
@@ -53,7 +49,8 @@ def test_frequent_items_are_found_in_a_long_tail(spark):
 
 
 def test_spend_quantiles(spark, tables):
-    totals = [total for (total,) in query(tables, f"WITH {common_sql.CUSTOMER_TOTALS} SELECT total FROM customer_totals")]
+    statement = f"WITH {common_sql.CUSTOMER_TOTALS} SELECT total FROM customer_totals"
+    totals = [total for (total,) in query(tables, statement)]
     found = rows_of(summaries.approx_spend_quantiles(spark, tables))
     assert [row[:2] for row in found] == [(pct, len(totals)) for pct in (10, 25, 50, 75, 90, 99)]
     assert [row[2] for row in found] == sorted(row[2] for row in found)

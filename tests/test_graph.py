@@ -8,7 +8,7 @@ from tallygraph import scratch
 from tallygraph.operators.graph import adjacency, centrality, paths, structure
 from tallygraph.plans import graph
 from tests import brute_force
-from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_same_rows, frame, query
 
 DIAMOND_WITH_TAIL = [(1, 2), (1, 3), (2, 1), (2, 4), (3, 1), (3, 4), (4, 2), (4, 3), (4, 5), (5, 4)]
 
@@ -74,7 +74,7 @@ def test_a_long_chain_is_one_component_after_few_passes(spark, writes):
 
 
 def test_core_numbers_equal_peeling(spark, tables):
-    expected = brute_force.core_numbers(brute_force.simple_graph(rows_of(run_sql(tables, "FROM edges"))))
+    expected = brute_force.core_numbers(brute_force.simple_graph(query(tables, "FROM edges")))
     assert_same_rows(graph.core_numbers(spark, tables), expected.items())
 
 

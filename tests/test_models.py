@@ -14,7 +14,7 @@ from tallygraph.operators.models.biases import BiasModel
 from tallygraph.operators.models.regression import friends_by_age_line
 from tallygraph.plans import common_sql, models
 from tests import awkward, brute_force
-from tests.support import assert_same_rows, deliver, frame, rows_of, run_sql, settings
+from tests.support import assert_same_rows, deliver, frame, query, rows_of, settings
 
 
 def is_held_out(first, second):
@@ -36,8 +36,8 @@ def ranked_lists(result):
 def error_against_mean(result, folder):
     """The model's root mean squared error as a share of that of always predicting the mean."""
     prefix = f"WITH {common_sql.USABLE}, {common_sql.HELD_OUT}"
-    [(mean, low, high)] = rows_of(run_sql(folder, f"{prefix} SELECT avg(rating), min(rating), max(rating) FROM training"))
-    assert_same_rows(result.drop("predicted"), rows_of(run_sql(folder, f"{prefix} FROM held_out")))
+    [(mean, low, high)] = query(folder, f"{prefix} SELECT avg(rating), min(rating), max(rating) FROM training")
+    assert_same_rows(result.drop("predicted"), query(folder, f"{prefix} FROM held_out"))
     actual, predicted = np.array(rows_of(result.select("actual", "predicted"))).T
     assert low <= predicted.min() and predicted.max() <= high
     return np.linalg.norm(actual - predicted) / np.linalg.norm(actual - mean)
@@ -72,7 +72,7 @@ def test_held_out_ratings_do_not_reach_the_factors(spark, tmp_path):
 
 
 def test_recommendations_are_unseen_complete_and_rival_popularity(spark, tables):
-    rows = rows_of(run_sql(tables, "SELECT user_id, item_id FROM ratings WHERE user_id NOT NULL AND item_id NOT NULL"))
+    rows = query(tables, "SELECT user_id, item_id FROM ratings WHERE user_id IS NOT NULL AND item_id IS NOT NULL")
     held_out = {row for row in rows if is_held_out(*row)}
     seen, counts = defaultdict(set), Counter()
     for user, item in rows:
@@ -98,11 +98,10 @@ def test_best_unseen_is_exact_across_slices(spark, crowded):
     tastes, traits = rng.normal(size=(30, 3)), rng.normal(size=(60, 3)) * rng.pareto(1, size=(60, 1))
     seen = {(int(u), int(i)) for u, i in rng.integers(0, (30, 60), size=(200, 2))}
     seen |= {(0, item) for item in range(60)} | {(1, item) for item in range(58)}
-    expected = [
-        (user, place, item, float(tastes[user] @ traits[item]))
-        for user in range(30)
-        for place, item in enumerate([i for i in np.argsort(-traits @ tastes[user]).tolist() if (user, i) not in seen][:4], 1)
-    ]
+    expected = []
+    for user, scores in enumerate(tastes @ traits.T):
+        unseen = [item for item in np.argsort(-scores).tolist() if (user, item) not in seen]
+        expected += [(user, place, item, scores[item]) for place, item in enumerate(unseen[:4], 1)]
     users = frame(spark, enumerate(tastes.tolist()), "user_id long, factors array<double>")
     items = frame(spark, enumerate(traits.tolist()), "item_id long, factors array<double>")
     found = search.best_unseen(users, items, frame(spark, seen, "user_id long, item_id long"), k=4, first_slice=3)
@@ -141,7 +140,7 @@ def test_a_rarely_rated_item_lands_among_those_of_its_audience(spark, tmp_path):
 def test_segments_are_tight_and_settled(spark, tables):
     result = models.customer_segments(spark, tables)
     totals = "SELECT customer_id, count(*), sum(amount) FROM purchases WHERE amount > 0 AND customer_id NOT NULL"
-    assert_same_rows(result.drop("segment"), rows_of(run_sql(tables, f"{totals} GROUP BY ALL")))
+    assert_same_rows(result.drop("segment"), query(tables, f"{totals} GROUP BY ALL"))
     n, total, segment = np.array([row[1:] for row in rows_of(result)], dtype=float).T
     points = np.log([n, total / n]).T
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -165,7 +164,7 @@ def test_one_age_gives_no_line(spark):
 
 
 def test_held_out_links_are_suggested(spark, sample_tables):
-    edges = rows_of(run_sql(sample_tables, "SELECT DISTINCT least(src, dst), greatest(src, dst) FROM edges WHERE src <> dst"))
+    edges = query(sample_tables, "SELECT DISTINCT least(src, dst), greatest(src, dst) FROM edges WHERE src <> dst")
     training = brute_force.simple_graph(edge for edge in edges if not is_held_out(*edge))
     lists = ranked_lists(models.link_prediction(spark, sample_tables))
     assert all(c in training and c != node and c not in training[node] for node, found in lists.items() for c in found)

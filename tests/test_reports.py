@@ -9,7 +9,9 @@ from tests.support import assert_same_rows, report_text
 # Made up for these tests. Item 30 has two titles and item 40 none. The graph is a diamond with a tail, in which node 4
 # spans two lines, node 5 has no name and node 6 is isolated.
 FILES = {
-    "rating_lines": "1\t10\t5\t0\n1\t20\t4\t0\n1\t30\t1\t0\n2\t10\t3\t0\n2\t20\t3\t0\n3\t10\t4\t0\n3\t30\t5\t0\n4\t40\t2\t0\n",
+    "rating_lines": (
+        "1\t10\t5\t0\n1\t20\t4\t0\n1\t30\t1\t0\n2\t10\t3\t0\n2\t20\t3\t0\n3\t10\t4\t0\n3\t30\t5\t0\n4\t40\t2\t0\n"
+    ),
     "item_name_lines": "10|Alpha|x\n20|Beta, The|x\n30|Gamma|x\n30|Gamma II|x\n",
     "purchase_lines": "7,100,10.50\n7,101,20.25\n1234,102,99.99\n3,103,30.75\n-4,104,-1234.005\n",
     "people_lines": "0,Ana,30,3\n1,Ana,41,4\n2,Bo,030,10\n3,,100,-3\n4,,100,-4\n",

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygraph.operators.ranking import top_k, top_k_per_group, with_place
+from tallygraph.operators.similarity import stored_partners
 from tallygraph.operators.skew import SHARD, Salt, lookup, pair_up
 from tallygraph.plans import catalogue, similarity, summaries
 from tallygraph.sources import layouts
@@ -92,7 +93,7 @@ def test_scans_read_only_what_is_needed(spark, sample_tables):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "ReadSchema: struct<item_id:bigint>" in final_plan(catalogue.ratings_per_item(spark, sample_tables))
         assert "EqualTo(entry_type,TMIN)" in final_plan(summaries.coldest_station_per_day(spark, sample_tables))
-        from_table = final_plan(similarity.similar_items_from_table(spark, sample_tables))
+        from_table = final_plan(stored_partners(similarity.item_pair_similarity(spark, sample_tables), 7))
         assert "Or(EqualTo(item_a,7),EqualTo(item_b,7))" in from_table
 
 

@@ -45,7 +45,8 @@ def test_ingest_drops_repeats_across_restarts_and_keeps_bad_lines(spark, tmp_pat
     streams.stream_ingest_ratings(spark, deliver(tmp_path, rating_lines=first), output)
     table = streams.stream_ingest_ratings(spark, deliver(tmp_path, rating_lines=second), output)
     assert_same_rows(table, [(1, 2, 0, None), (1, 2, 3, datetime(1970, 1, 1)), (1, 2, 3, datetime(1970, 1, 1, 0, 1))])
-    assert_same_rows(spark.read.parquet(f"{output}/rejected"), [(3, "a.tsv", "broken", "short"), (7, "b.tsv", "", "blank")])
+    rejected = spark.read.parquet(f"{output}/rejected")
+    assert_same_rows(rejected, [(3, "a.tsv", "broken", "short"), (7, "b.tsv", "", "blank")])
 
 
 def test_ingest_reads_plain_text(spark, tmp_path):
