@@ -48,21 +48,18 @@ def hubs(edges: DataFrame, k: int) -> DataFrame:
     return top_k(out_degrees(edges).toDF("hub_id", "degree"), [F.desc("degree"), "hub_id"], k).drop("place")
 
 
-def expand_frontier(edges: DataFrame, frontier: DataFrame, visited: DataFrame) -> DataFrame:
-    """One hop out of a set of nodes: the unvisited nodes reached, by how many edges and from how many nodes."""
+def expand_frontier(edges: DataFrame, frontier: DataFrame, visited: DataFrame, **measures: Column) -> DataFrame:
+    """One hop out of a set of nodes: the unvisited nodes reached, with ``measures`` over the edges that reach each."""
     leaving = lookup(directed(edges), frontier.select(F.col("node_id").alias("src")), "src", "left_semi")
-    reached = (
-        count_by_key(leaving, "src", "dst")
-        .groupBy(F.col("dst").alias("node_id"))
-        .agg(F.sum("n").alias("arrivals"), F.count("*").alias("via_nodes"))
-    )
-    return reached.join(visited, "node_id", "left_anti")
+    reached = leaving.groupBy(F.col("dst").alias("node_id"))
+    return reached.agg(*(value.alias(name) for name, value in measures.items())).join(visited, "node_id", "left_anti")
 
 
 def contacts_of_contacts(edges: DataFrame, source: int) -> DataFrame:
-    """``expand_frontier`` from the direct contacts of ``source``: the nodes exactly two hops from it."""
+    """The nodes exactly two hops from ``source``, and by how many edges and from how many contacts each is reached."""
     circle = nodes(edges.where(F.col("src") == source))
-    return expand_frontier(edges, circle.where(F.col("node_id") != source), circle)
+    contacts = circle.where(F.col("node_id") != source)
+    return expand_frontier(edges, contacts, circle, arrivals=F.count("*"), via_nodes=F.count_distinct("src"))
 
 
 def unbalanced_pairs(edges: DataFrame) -> DataFrame:

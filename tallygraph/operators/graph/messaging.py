@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallygraph import scratch
 from tallygraph.operators.graph.edges import directed
 from tallygraph.operators.skew import SHARD, Salt
-from tallygraph.session import REUSE_COMPILED_CODE, default_settings, shuffle_width
+from tallygraph.session import REUSE_COMPILED_CODE, default_settings
 
 # Steps that run as one query. A lost executor costs at most this many, and the plan stays small enough to optimise.
 STEPS_PER_WRITE = 5
@@ -25,16 +25,17 @@ class Graph:
 
     def __init__(self, edges: DataFrame):
         self.spark = edges.sparkSession
-        self._width = shuffle_width(self.spark)
         edges = directed(edges)
         self._salt = Salt(edges.withColumnRenamed("src", "sender"), "sender")
         self._keys = ["sender", SHARD] if self._salt.needed else ["sender"]
-        mentions = F.array(_link("src", "dst", 1), _link("src", "src", 0), _link("dst", "dst", 0))
-        links = edges.select(F.inline(mentions)).groupBy("sender", "node_id").agg(F.sum("weight").alias("weight"))
+        # A small graph has fewer partitions than the session's shuffles, and Spark would move it to match them.
+        self._narrowed = self._salt.width < int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        mentions = edges.selectExpr("stack(3, src, dst, 1, src, src, 0, dst, dst, 0) AS (sender, node_id, weight)")
+        links = mentions.groupBy("sender", "node_id").agg(F.sum("weight").alias("weight"))
         self._links = (
             self._salt.scatter(links, "node_id")
             .select(*self._keys, "node_id", "weight", (F.col("sender") == F.col("node_id")).alias("own"))
-            .repartition(self._width, *self._keys)
+            .repartition(self._salt.width, *self._keys)
             .sortWithinPartitions(*self._keys)
             .persist()
         )
@@ -61,6 +62,8 @@ class Graph:
         row. With ``active``, the name of a boolean column, the other rows are passed only to their own node.
         """
         senders = self._salt.replicate(state.withColumnRenamed("node_id", "sender"))
+        if self._narrowed:
+            senders = senders.repartition(self._salt.width, *self._keys)
         messages = self._links.join(senders.hint("merge"), self._keys).drop(SHARD)
         return messages.where(F.col("own") | F.col(active)) if active else messages
 
@@ -72,7 +75,7 @@ class Graph:
         """
         messages = self.send(state).select("node_id", value, "own")
         if not self._salt.needed:
-            messages = messages.repartition(self._width, "node_id")
+            messages = messages.repartition(self._salt.width, "node_id")
         return messages.groupBy("node_id", value).agg(F.count("*").alias("votes"), F.bool_or("own").alias("own"))
 
 
@@ -86,7 +89,6 @@ def iterate(
     step: Callable[[DataFrame], DataFrame],
     max_steps: int | None = None,
     until: Column | None = None,
-    steps_per_write: int = STEPS_PER_WRITE,
 ) -> DataFrame:
     """Apply ``step`` until ``max_steps`` or until the aggregate ``until`` holds, writing the state every few steps.
 
@@ -95,7 +97,7 @@ def iterate(
     measures = {} if until is None else {"finished": until}
     previous, done = None, 0
     while max_steps is None or done < max_steps:
-        batch = steps_per_write if max_steps is None else min(steps_per_write, max_steps - done)
+        batch = STEPS_PER_WRITE if max_steps is None else min(STEPS_PER_WRITE, max_steps - done)
         for _ in range(batch):
             state = step(state)
         saved = scratch.save(state, **measures)
@@ -105,7 +107,3 @@ def iterate(
         if saved.measures.get("finished"):
             break
     return state
-
-
-def _link(sender: str, receiver: str, weight: int) -> Column:
-    return F.struct(F.col(sender).alias("sender"), F.col(receiver).alias("node_id"), F.lit(weight).alias("weight"))

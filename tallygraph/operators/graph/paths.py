@@ -5,9 +5,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygraph.operators.graph.edges import hubs, out_degrees
+from tallygraph import scratch
+from tallygraph.operators.graph.edges import expand_frontier, hubs, out_degrees
 from tallygraph.operators.graph.messaging import Graph, iterate, own_value
-from tallygraph.scratch import materialize
 
 MAX_DEPTH = 10
 
@@ -44,32 +44,38 @@ def search(
     measures: Mapping[str, Column],
     max_depth: int = MAX_DEPTH,
     per: Sequence[str] = (),
-    target: int | None = None,
 ) -> DataFrame:
-    """The ``distance`` and ``measures`` of the graph's nodes within ``max_depth`` of the seeds.
-
-    With a ``target``, every level is checked and the search ends at the first that holds it.
-    """
+    """The ``distance`` and ``measures`` of the graph's nodes within ``max_depth`` of the seeds."""
     reached = seeds.withColumns({"distance": F.lit(0), "fresh": F.lit(True)})
-    exhausted = F.count_if("fresh") == 0
     with Graph(edges) as graph:
-        step = hop(graph, measures, per)
-        if target is None:
-            reached = iterate(reached, step, max_depth, exhausted)
-        else:
-            hit = F.bool_or(F.col("node_id") == target)
-            reached = iterate(reached, step, max_depth, exhausted | hit, steps_per_write=1)
+        reached = iterate(reached, hop(graph, measures, per), max_depth, until=F.count_if("fresh") == 0)
     return reached.select(*per, "node_id", "distance", *measures)
 
 
-def search_from(
-    edges: DataFrame, start: DataFrame, measures: Mapping[str, Column], max_depth: int, target: int | None = None
-) -> DataFrame:
+def search_from(edges: DataFrame, start: DataFrame, measures: Mapping[str, Column], max_depth: int) -> DataFrame:
     """``search`` from the row of ``start_at``, which is in the result even if no edge mentions its node."""
-    others = search(edges, start, measures, max_depth, target=target).where(F.col("distance") > 0)
+    others = search(edges, start, measures, max_depth).where(F.col("distance") > 0)
     return others.unionByName(start.withColumn("distance", F.lit(0)))
 
 
+def levels_toward(edges: DataFrame, source: int, target: int, max_depth: int = MAX_DEPTH) -> list[DataFrame]:
+    """One table of ``node_id, arrivals, parent`` per distance from ``source``, up to the first that holds ``target``.
+
+    Such a search tends to end after a few small levels. So the edges are not partitioned up front as in ``search``,
+    but scanned for each level, and ``edges`` should be a stored table. ``parent`` is the lowest predecessor.
+    """
+    levels = [start_at(edges.sparkSession, source, arrivals=0, parent=source)]
+    visited, finished = levels[0], source == target
+    while not finished and len(levels) <= max_depth:
+        level = scratch.save(
+            expand_frontier(edges, levels[-1], visited, arrivals=F.count("*"), parent=F.min("src")),
+            finished=(F.count("*") == 0) | F.bool_or(F.col("node_id") == target),
+        )
+        levels.append(level.rows)
+        visited, finished = visited.union(level.rows), level.measures["finished"]
+    return levels
+
+
 def distances(edges: DataFrame, source: int, max_depth: int = MAX_DEPTH) -> DataFrame:
     """``node_id, distance, arrivals`` of every node within reach of ``source``, which is itself at 0."""
     return search_from(edges, start_at(edges.sparkSession, source, arrivals=0), arrivals(), max_depth)
@@ -77,8 +83,9 @@ def distances(edges: DataFrame, source: int, max_depth: int = MAX_DEPTH) -> Data
 
 def separation(edges: DataFrame, source: int, target: int, max_depth: int = MAX_DEPTH) -> DataFrame:
     """One row that says whether ``source`` reaches ``target``, in how many hops and by how many final edges."""
-    reached = search_from(edges, start_at(edges.sparkSession, source, arrivals=0), arrivals(), max_depth, target)
-    return reached.where(F.col("node_id") == target).agg(
+    levels = levels_toward(edges, source, target, max_depth)
+    hit = levels[-1].where(F.col("node_id") == target).withColumn("distance", F.lit(len(levels) - 1))
+    return hit.agg(
         F.lit(source).cast("long").alias("source_id"),
         F.lit(target).cast("long").alias("target_id"),
         (F.count("*") > 0).alias("found"),
@@ -102,15 +109,16 @@ def target_arrivals(edges: DataFrame, reached: DataFrame, target: int) -> DataFr
 
 
 def shortest_chain(edges: DataFrame, source: int, target: int, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """``hop, node_id`` along the shortest path on which each node follows the lowest id it can. No path, no rows."""
-    seeds = start_at(edges.sparkSession, source, parent=source)
-    reached = search_from(edges, seeds, {"parent": F.min("sender")}, max_depth, target=target)
-    chain, node = [], target
-    # One single-row lookup per hop. The source is its own parent, which ends the walk.
-    while node not in chain and (found := reached.where(F.col("node_id") == node).select("parent").collect()):
-        chain.append(node)
-        node = found[0].parent
-    return reached.where(F.col("node_id").isin(chain)).select(F.col("distance").alias("hop"), "node_id")
+    """``hop, node_id`` along the shortest path on which each node follows the lowest id it can. No path, no rows.
+
+    The path is traced back from the target as a single row, which is all that is broadcast.
+    """
+    *nearer, last = levels_toward(edges, source, target, max_depth)
+    chain = last.where(F.col("node_id") == target).select(F.array("node_id").alias("nodes"), "parent")
+    for level in reversed(nearer):
+        step = level.join(F.broadcast(chain.withColumnRenamed("parent", "node_id")), "node_id")
+        chain = step.select(F.array_prepend("nodes", F.col("node_id")).alias("nodes"), "parent")
+    return chain.select(F.posexplode("nodes").alias("hop", "node_id"))
 
 
 def path_counts(edges: DataFrame, source: int, max_depth: int = MAX_DEPTH) -> DataFrame:
@@ -126,7 +134,7 @@ def nearest_hub(edges: DataFrame, n_hubs: int, max_depth: int = MAX_DEPTH) -> Da
 
 def hub_closeness(edges: DataFrame, n_hubs: int, max_depth: int = MAX_DEPTH) -> DataFrame:
     """How many other nodes each hub reaches, and their mean and greatest distance."""
-    chosen = materialize(hubs(edges, n_hubs))
+    chosen = scratch.materialize(hubs(edges, n_hubs))
     reached = search(edges, chosen.select(F.col("hub_id").alias("node_id"), "hub_id"), {}, max_depth, per=["hub_id"])
     to_other = F.nullif(F.col("distance"), F.lit(0))
     closeness = reached.groupBy("hub_id").agg(

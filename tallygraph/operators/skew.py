@@ -42,10 +42,11 @@ class Salt:
 
     def __init__(self, rows: DataFrame, key: str):
         spark = rows.sparkSession
-        width, shard_size = shuffle_width(spark), int(spark.conf.get(*ROWS_PER_SHARD))
+        width, shard_size = shuffle_width(rows), int(spark.conf.get(*ROWS_PER_SHARD))
         counts = rows.groupBy(key).count().where(F.col("count") > shard_size)
         hot = counts.orderBy(F.desc("count"), key).limit(width).collect()
         self.needed = bool(hot)
+        self.width = width
         self._key = key
         if hot:
             shards = [(value, min(width, math.ceil(n / shard_size))) for value, n in hot]
@@ -66,11 +67,10 @@ class Salt:
         The rows of an ordinary key are brought together first, so the multiplied rows are never shuffled. Those of
         a hot key stay spread out, and Spark shuffles their partial results.
         """
-        width = shuffle_width(rows.sparkSession)
         if not self.needed:
-            return work(rows.repartition(width, self._key))
+            return work(rows.repartition(self.width, self._key))
         ordinary, hot = (rows.join(self._shards, self._key, how) for how in ("left_anti", "left_semi"))
-        return work(ordinary.repartition(width, self._key)).unionByName(work(hot))
+        return work(ordinary.repartition(self.width, self._key)).unionByName(work(hot))
 
     def _with_shard(self, rows: DataFrame, shard: Column) -> DataFrame:
         if not self.needed:
@@ -91,7 +91,7 @@ def pair_up(members: DataFrame, group: Sequence[str], member: str, involving: st
     """
     payload = [column for column in members.columns if column not in group]
     tile = [*group, "_tile_low", "_tile_high"]
-    tiled = _tiles(members, group, member).repartition(shuffle_width(members.sparkSession), *tile)
+    tiled = _tiles(members, group, member).repartition(shuffle_width(members), *tile)
     first, second = tiled.alias("first"), tiled.alias("second").hint("merge")
     ascending = F.col(f"first.{member}") < F.col(f"second.{member}")
     own_tile = (F.col("_tile_low") == F.col("_tile_high")) | (F.col("first._block") != F.col("second._block"))

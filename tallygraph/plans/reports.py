@@ -142,8 +142,8 @@ def degrees_of_separation(
     The report is empty if the target is not within ``max_depth`` hops.
     """
     folder = output_folder(spark, output)
-    verdict = paths.separation(common.delivered_edges(spark, inputs, strict), source, target, max_depth)
-    table = write_table(verdict, f"{folder}/table")
+    edges = materialize(common.delivered_edges(spark, inputs, strict))
+    table = write_table(paths.separation(edges, source, target, max_depth), f"{folder}/table")
     hit = table.where("found").withColumn("report_line", render(report_lines.TARGET_HIT, "arrivals"))
     write_report(hit, f"{folder}/report", order="source_id")
     return table

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The steps of an iterative job generate the same code, which is compiled only once if the class names match too.
 REUSE_COMPILED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
@@ -19,15 +19,26 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_INPUT_BYTES_PER_PARTITION = 4 << 20
+
 
 def build_session(name: str = "tallygraph", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master, memory and shuffle width come from ``settings`` or ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_width(rows: DataFrame) -> int:
+    """How many partitions to spread ``rows`` over where adaptive execution must not merge them.
+
+    That is the session's setting, unless the tables behind the rows are so small that one task per core will do.
+    """
+    spark = rows.sparkSession
+    configured, cores = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    if configured <= cores:
+        return configured
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
+    return min(configured, max(cores, size // _INPUT_BYTES_PER_PARTITION))
 
 
 @contextmanager

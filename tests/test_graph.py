@@ -45,8 +45,8 @@ def test_separation(spark, source, target, max_depth, verdict):
 
 def test_a_search_for_a_target_goes_no_further(spark):
     chain = frame(spark, [(n, n + 1) for n in range(9)], "edges")
-    reached = paths.search_from(chain, paths.start_at(spark, 0), {}, max_depth=10, target=2)
-    assert_same_rows(reached, [(0, 0), (1, 1), (2, 2)])
+    levels = paths.levels_toward(chain, source=0, target=2)
+    assert [[row.node_id for row in level.collect()] for level in levels] == [[0], [1], [2]]
 
 
 @pytest.mark.parametrize("seed", range(3))

@@ -8,10 +8,12 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
+from tallygraph.operators.graph.messaging import Graph
 from tallygraph.operators.ranking import top_k, top_k_per_group, with_place
 from tallygraph.operators.similarity import stored_partners
 from tallygraph.operators.skew import SHARD, Salt, lookup, pair_up
 from tallygraph.plans import catalogue, similarity, summaries
+from tallygraph.session import shuffle_width
 from tallygraph.sources import layouts
 from tallygraph.sources.inputs import read_records
 from tests.support import assert_same_rows, final_plan, frame, rows_of, settings
@@ -72,6 +74,22 @@ def test_pair_up_shares_one_large_group_among_the_tasks(spark):
     assert max(per_task.values()) < sum(per_task.values()) / 4
 
 
+@pytest.mark.parametrize(
+    "options", [{}, {"spark.sql.shuffle.partitions": "5000"}, {"spark.tallygraph.rowsPerShard": "1000"}]
+)
+def test_a_graph_step_leaves_the_edges_where_they_are(spark, skewed, options):
+    with settings(spark, options), Graph(skewed.selectExpr("key AS src", "value % 5000 AS dst")) as graph:
+        plan = final_plan(graph.send(spark.range(3).toDF("node_id")).groupBy("node_id").count())
+    above_edges = plan[plan.index("SortMergeJoin") : plan.index("InMemoryTableScan")]
+    assert "Exchange" not in above_edges and "Sort " not in above_edges
+
+
+def test_only_small_inputs_get_fewer_partitions_than_configured(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        assert shuffle_width(spark.range(100)) == spark.sparkContext.defaultParallelism
+        assert shuffle_width(spark.range(10**13).where("id < 5")) == 5000
+
+
 def test_with_place_numbers_and_sums_across_ranges(spark, crowded):
     rng = random.Random(1)
     rows = [(key, Decimal(rng.choice([5, 5, 5, rng.randrange(-99, 99)]))) for key in range(500)]
