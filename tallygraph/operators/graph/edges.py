@@ -21,8 +21,7 @@ def undirected(edges: DataFrame) -> DataFrame:
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Every row and its reverse, from one pass over ``links``."""
-    reverse = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return links.select(F.inline(F.array(F.struct("src", "dst"), reverse)))
+    return links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
 
 
 def nodes(edges: DataFrame) -> DataFrame:

@@ -56,11 +56,12 @@ def connected_components(edges: DataFrame, members: DataFrame | None = None) ->
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Send each node to the lowest of itself and its neighbours in a hashed order, and on to where that one goes."""
-    candidates = both_ways(links).select("src", F.explode(F.array("src", "dst")).alias("candidate"))
-    lowest = F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate"))
-    leaders = candidates.groupBy(F.col("src").alias("node_id")).agg(lowest.alias("leader"))
-    return _follow(_follow(leaders, leaders), leaders)
+    """Send each node to the lowest node within two hops, in a hashed order, and on to where that one goes."""
+    lowest = F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader")
+    arcs = both_ways(links).toDF("node_id", "neighbor")
+    near = arcs.withColumn("leader", F.explode(F.array("node_id", "neighbor"))).groupBy("node_id").agg(lowest)
+    leaders = lookup(arcs, near.toDF("neighbor", "leader"), "neighbor").groupBy("node_id").agg(lowest)
+    return _follow(leaders, leaders)
 
 
 def _follow(leaders: DataFrame, onward: DataFrame) -> DataFrame:
@@ -69,12 +70,13 @@ def _follow(leaders: DataFrame, onward: DataFrame) -> DataFrame:
     return joined.select("node_id", F.coalesce("next", "leader").alias("leader"))
 
 
-def core_numbers(edges: DataFrame) -> DataFrame:
+def core_numbers(edges: DataFrame, patience: int = 30) -> DataFrame:
     """Each node's ``core_number``: the largest k such that it is in a set whose nodes all have k neighbours in it.
 
     An estimate starts at the degree and falls to the largest h for which h neighbours have an estimate of at least h,
     until nothing changes (Montresor, De Pellegrini and Miorandi, 2013). The window below sees one row per distinct
-    estimate, not one per neighbour.
+    estimate, not one per neighbour. A change travels one link per step, so long chains are settled separately
+    once ``patience`` steps have not been enough. That does not help every shape, so the wait doubles each time.
     """
     estimate = F.col("estimate")
     from_highest = Window.partitionBy("node_id").orderBy(estimate.desc()).rowsBetween(Window.unboundedPreceding, 0)
@@ -87,8 +89,32 @@ def core_numbers(edges: DataFrame) -> DataFrame:
             votes = graph.tally(state, "estimate").withColumn("at_least", at_least)
             return votes.groupBy("node_id").agg(h_index.alias("estimate"), (h_index < before).alias("changed"))
 
-        settled = iterate(graph.nodes().toDF("node_id", "estimate"), lower, until=F.count_if("changed") == 0)
-    return settled.select("node_id", estimate.cast("int").alias("core_number"))
+        state = graph.nodes().toDF("node_id", "estimate")
+        while True:
+            state = iterate(state, lower, patience, until=F.count_if("changed") == 0)
+            if state.where("changed").isEmpty():
+                return state.select("node_id", estimate.cast("int").alias("core_number"))
+            state = scratch.materialize(_collapse_chains(graph, state))
+            patience *= 2
+
+
+def _collapse_chains(graph: Graph, state: DataFrame) -> DataFrame:
+    """Lower at once the estimates that would fall one after the other, like those along a long chain.
+
+    A node with just enough supporting neighbours falls as soon as one of equal estimate does. So a connected set of
+    such nodes falls as a whole if any of them lacks support.
+    """
+    state = state.select("node_id", "estimate")
+    heard = graph.send(state.toDF("node_id", "offered")).where("NOT own")
+    support = lookup(heard, state, "node_id").groupBy("node_id", "estimate")
+    spare = support.agg((F.count_if(F.col("offered") >= F.col("estimate")) - F.col("estimate")).alias("spare"))
+    tight = scratch.materialize(spare.where("spare <= 0"))
+    offers = graph.send(tight.select("node_id", F.col("estimate").alias("offered")))
+    ties = lookup(offers, tight, "node_id").where("offered = estimate").select("sender", "node_id").toDF("src", "dst")
+    sets = connected_components(ties, tight.select("node_id"))
+    doomed = sets.join(tight.where("spare < 0"), "node_id").select("component_id").distinct()
+    falling = lookup(sets, doomed, "component_id", "left_semi").select("node_id", F.lit(1).alias("fall"))
+    return state.join(falling, "node_id", "left").selectExpr("node_id", "estimate - coalesce(fall, 0) AS estimate")
 
 
 def communities(edges: DataFrame, iterations: int = 10) -> DataFrame:

@@ -35,7 +35,7 @@ def factorize(
     spark = cells.sparkSession
     saved = scratch.save(cells, n=F.count("*"))
     if not saved.measures["n"]:
-        return tuple(saved.rows.select(key, F.array().cast("array<double>").alias("factors")) for key in CELL)
+        return tuple(saved.rows.select(key, F.lit(None).cast("array<double>").alias("factors")) for key in CELL)
 
     sharded = saved.rows
     for key, other in (CELL, CELL[::-1]):

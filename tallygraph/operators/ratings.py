@@ -72,7 +72,7 @@ def user_activity(ratings: DataFrame) -> DataFrame:
         (F.sum("total") / F.sum("n")).alias("mean_rating"),
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),
-        _co_ratings(F.col("n")).alias("co_ratings"),
+        _co_ratings(F.sum("n"), F.sum(_ordered_pairs(F.col("n")))).alias("co_ratings"),
     )
 
 
@@ -84,7 +84,7 @@ def overview(ratings: DataFrame) -> DataFrame:
         (F.grouping("user_id") == 0).alias("by_user"),
         F.sum("n").alias("n_rows"),
         F.count("*").alias("n_cells"),
-        _sum_of_squares(F.col("n")).alias("squares"),
+        F.sum(_ordered_pairs(F.col("n"))).alias("within_cells"),
     )
 
     def total(condition: Column, value: Column) -> Column:
@@ -98,18 +98,15 @@ def overview(ratings: DataFrame) -> DataFrame:
         n_items.alias("n_items"),
         n_cells.alias("n_cells"),
         F.try_divide(n_cells, n_users.cast("double") * n_items).alias("density"),
-        total(is_user, _mixed_pairs(F.col("n_rows"), F.col("squares"))).alias("n_co_ratings"),
+        total(is_user, _co_ratings(F.col("n_rows"), F.col("within_cells"))).alias("n_co_ratings"),
     )
 
 
-def _co_ratings(n: Column) -> Column:
-    return _mixed_pairs(F.sum(n), _sum_of_squares(n))
+def _ordered_pairs(n: Column) -> Column:
+    """n(n - 1), which outgrows 64 bits for a hot key. It is null for a single row, which spares most of the work."""
+    return F.when(n > 1, n.cast(WIDE_INTEGER) * (n - 1))
 
 
-def _sum_of_squares(n: Column) -> Column:
-    return F.sum(n.cast(WIDE_INTEGER) * n)
-
-
-def _mixed_pairs(rows: Column, squares: Column) -> Column:
-    """The unordered pairs of rows from different cells, counted without forming them: ((Σn)² - Σn²) / 2."""
-    return truncating_divide(rows.cast(WIDE_INTEGER) * rows - squares, F.lit(2))
+def _co_ratings(n_rows: Column, pairs_within_cells: Column) -> Column:
+    """The unordered pairs of a user's rows that lie in different cells, counted without forming them."""
+    return truncating_divide(F.zeroifnull(_ordered_pairs(n_rows)) - F.zeroifnull(pairs_within_cells), F.lit(2))

@@ -199,9 +199,9 @@ def sampled_similar_pairs(
     )
     dealt = lookup(cells, busy, "user_id", "left").fillna({"hands": 1}).withColumn("hand", F.explode(dealt_to))
 
-    a_repeats, b_repeats = F.col("a.n") > 1, F.col("b.n") > 1
-    met = co_rating_pairs(dealt, ["user_id", "hand"]).where(~(a_repeats & b_repeats) | (F.col("hand") == 0))
-    weight = F.when(a_repeats | b_repeats, 1).otherwise(F.col("a.hands"))
+    # Two repeated items share every hand, but must meet only in the first.
+    met = co_rating_pairs(dealt.withColumn("meets", F.expr("n = 1 OR hand = 0")), ["user_id", "hand"], "meets")
+    weight = F.expr("if(a.n = 1 AND b.n = 1, a.hands, 1)")
     terms = {name: term * weight for name, term in products(F.col("a"), F.col("b")).items()}
     estimates = cosine_by_key(met, PAIR, terms).where(is_similar(min_score, min_strength))
     return estimates.select(*PAIR, F.col("score").alias("approx_score"), F.col("strength").alias("approx_strength"))

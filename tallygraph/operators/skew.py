@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -11,9 +12,11 @@ from tallygraph.session import shuffle_width
 
 SHARD = "_shard"
 
-# Session settings, with their defaults.
-ROWS_PER_SHARD = ("spark.tallygraph.rowsPerShard", "100000")
-MEMBERS_PER_BLOCK = ("spark.tallygraph.membersPerBlock", "256")
+ROWS_PER_SHARD_SETTING = "spark.tallygraph.rowsPerShard"
+MEMBERS_PER_BLOCK_SETTING = "spark.tallygraph.membersPerBlock"
+
+_MIN_ROWS_PER_SHARD = 100_000
+_MEMBERS_PER_BLOCK = 256
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,22 +39,24 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
 class Salt:
     """Spreads the hot values of a key over shards, for data whose partitioning adaptive execution cannot change.
 
-    Only the ``shuffle_width`` most frequent values are considered, which bounds what is collected and broadcast.
-    Any other value holds less than an average partition does.
+    A value is hot if it has more rows than a shard: by default half an average partition, and at least 100,000.
+    Only the ``width`` most frequent values are considered, which bounds what is collected and broadcast. Any other
+    value holds less than an average partition does.
     """
 
     def __init__(self, rows: DataFrame, key: str):
-        spark = rows.sparkSession
-        width, shard_size = shuffle_width(rows), int(spark.conf.get(*ROWS_PER_SHARD))
-        counts = rows.groupBy(key).count().where(F.col("count") > shard_size)
-        hot = counts.orderBy(F.desc("count"), key).limit(width).collect()
-        self.needed = bool(hot)
-        self.width = width
-        self._key = key
-        if hot:
-            shards = [(value, min(width, math.ceil(n / shard_size))) for value, n in hot]
-            schema = f"{key} {rows.schema[key].dataType.simpleString()}, _shards int"
-            self._shards = F.broadcast(spark.createDataFrame(shards, schema))
+        self.width, self._key = shuffle_width(rows), key
+        counts = rows.where(F.isnotnull(key)).rollup(key).count()
+        # The first row is the rollup's total.
+        top = counts.orderBy(F.desc("count"), F.asc_nulls_first(key)).limit(1 + self.width).toArrow()
+        total, *sizes = top["count"].to_pylist() or [0]
+        default_size = max(_MIN_ROWS_PER_SHARD, total // (2 * self.width))
+        shard_size = int(rows.sparkSession.conf.get(ROWS_PER_SHARD_SETTING, str(default_size)))
+        shards = [min(self.width, math.ceil(size / shard_size)) for size in sizes if size > shard_size]
+        self.needed = bool(shards)
+        if self.needed:
+            hot = pa.table({key: top[key].slice(1, len(shards)), "_shards": pa.array(shards, pa.int32())})
+            self._shards = F.broadcast(rows.sparkSession.createDataFrame(hot))
 
     def scatter(self, rows: DataFrame, by: str) -> DataFrame:
         """Put each row in one ``SHARD`` of its key, chosen by the hash of column ``by``."""
@@ -92,21 +97,26 @@ def pair_up(members: DataFrame, group: Sequence[str], member: str, involving: st
     payload = [column for column in members.columns if column not in group]
     tile = [*group, "_tile_low", "_tile_high"]
     tiled = _tiles(members, group, member).repartition(shuffle_width(members), *tile)
-    first, second = tiled.alias("first"), tiled.alias("second").hint("merge")
-    ascending = F.col(f"first.{member}") < F.col(f"second.{member}")
-    own_tile = (F.col("_tile_low") == F.col("_tile_high")) | (F.col("first._block") != F.col("second._block"))
-    a, b = (F.struct(*(f"{side}.{column}" for column in payload)) for side in ("first", "second"))
+    first, second = tiled.alias("x"), tiled.alias("y").hint("merge")
+    ascending = f"x.`{member}` < y.`{member}`"
     if involving is None:
-        return first.join(second, tile).where(own_tile & ascending).select(*group, a.alias("a"), b.alias("b"))
-    pairs = first.where(involving).join(second, tile).where(own_tile & (ascending | ~F.col(f"second.{involving}")))
-    return pairs.select(
-        *group, F.when(ascending, a).otherwise(b).alias("a"), F.when(ascending, b).otherwise(a).alias("b")
-    )
+        pairs, in_order = first.join(second, tile).where(ascending), "true"
+    else:
+        pairs = first.where(involving).join(second, tile).where(f"{ascending} OR NOT y.`{involving}`")
+        in_order = ascending
+
+    def end(name: str, usual: str, swapped: str) -> str:
+        fields = (f"if({in_order}, {usual}.`{column}`, {swapped}.`{column}`) AS `{column}`" for column in payload)
+        return f"struct({', '.join(fields)}) AS {name}"
+
+    # Two members of one block share all of its tiles, but meet only in the tile that the block has to itself.
+    meeting = pairs.where("_tile_low = _tile_high OR x._block <> y._block")
+    return meeting.selectExpr(*group, end("a", "x", "y"), end("b", "y", "x"))
 
 
 def _tiles(members: DataFrame, group: Sequence[str], member: str) -> DataFrame:
     """Repeat each member for the tiles that its block takes part in: just one, unless its group is large."""
-    block_size = int(members.sparkSession.conf.get(*MEMBERS_PER_BLOCK))
+    block_size = int(members.sparkSession.conf.get(MEMBERS_PER_BLOCK_SETTING, str(_MEMBERS_PER_BLOCK)))
     large = members.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("_blocks")).where("_blocks > 1")
     blocks = F.coalesce("_blocks", F.lit(1))
     return (

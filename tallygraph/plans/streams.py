@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallygraph.operators.similarity import MIN_SCORE, MIN_STRENGTH, is_similar
+from tallygraph.operators.similarity import MIN_SCORE, MIN_STRENGTH
 from tallygraph.plans.common import ITEM, TOP, Output, item_names, output_folder
 from tallygraph.sources.inputs import SCHEMAS, Inputs, read_stream
 from tallygraph.sources.store import Store, Table
@@ -135,10 +135,8 @@ def stream_similar_items(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the list of the items that are similar to a chosen one current."""
-    maintain = partial(similar_items.maintain_partners, item_id=item_id)
-    ratings = read_stream(spark, inputs, "ratings", files_per_batch)
-    partners = _run(maintain, similar_items.PARTNERS, ratings, output, every)
-    return partners.where(is_similar(min_score, min_strength)).select("item_id", "score", "strength")
+    maintain = partial(similar_items.maintain_partners, item_id=item_id, min_score=min_score, min_strength=min_strength)
+    return _run(maintain, similar_items.PARTNERS, read_stream(spark, inputs, "ratings", files_per_batch), output, every)
 
 
 def _aggregate(running: aggregates.RunningAggregate, rows: DataFrame, output: Output, every: str | None) -> DataFrame:

@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     **REUSE_COMPILED_CODE,
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Adaptive execution describes the whole plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression makes up most of the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

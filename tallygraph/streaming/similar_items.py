@@ -8,23 +8,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallygraph.incremental.cells import CELLS, add_gains, gained_products, old_and_added
 from tallygraph.operators.ratings import is_usable, rating_cells
-from tallygraph.operators.similarity import cosine_by_key
+from tallygraph.operators.similarity import MIN_SCORE, MIN_STRENGTH, cosine_by_key, is_similar
 from tallygraph.operators.skew import lookup
 from tallygraph.scratch import materialize
-from tallygraph.sources.store import Store, Table
+from tallygraph.sources.store import DELETED, Store, Table
 from tallygraph.streaming.runner import fold_batches
 
-# Every item that shares a rater with the chosen one. A score can fall again, so thresholds are applied on reading.
-PARTNERS = Table("partners", "item_id long, score double, strength long, xy double, xx double, yy double", ("item_id",))
+PARTNERS = Table("partners", "item_id long, score double, strength long", ("item_id",))
 
+# The sums of every item that shares a rater with the chosen one, since any of them may yet pass the thresholds.
+CANDIDATES = Table("candidates", "item_id long, strength long, xy double, xx double, yy double", ("item_id",))
 
-def maintain_partners(ratings: DataFrame, folder: str, every: str | None = None, *, item_id: int) -> StreamingQuery:
-    """Keep ``PARTNERS`` current for ``item_id``."""
+
+def maintain_partners(
+    ratings: DataFrame,
+    folder: str,
+    every: str | None = None,
+    *,
+    item_id: int,
+    min_score: float = MIN_SCORE,
+    min_strength: int = MIN_STRENGTH,
+) -> StreamingQuery:
+    """Keep in ``PARTNERS`` the items that are above both thresholds with ``item_id``. Scores can also fall."""
     usable = ratings.where(is_usable()).select("user_id", "item_id", "rating")
-    return fold_batches(usable, partial(_changes, item_id=item_id), folder, every, item_id=item_id)
+    settings = {"item_id": item_id, "min_score": min_score, "min_strength": min_strength}
+    return fold_batches(usable, partial(_changes, **settings), folder, every, **settings)
 
 
-def _changes(store: Store, batch: DataFrame, item_id: int) -> dict[Table, DataFrame]:
+def _changes(
+    store: Store, batch: DataFrame, item_id: int, min_score: float, min_strength: int
+) -> dict[Table, DataFrame]:
     """Add the new combinations of the batch's users to the stored sums.
 
     A stream-to-stream join would keep every rating in state and pair repeats one by one. Cells pair them all at once.
@@ -35,4 +48,10 @@ def _changes(store: Store, batch: DataFrame, item_id: int) -> dict[Table, DataFr
     anchors = cells.where(is_anchor).select("user_id", F.col("cell").alias("anchor"))
     combined = lookup(cells.where(~is_anchor), anchors, "user_id").where("anchor.changed OR cell.changed")
     gains = cosine_by_key(combined, ["item_id"], gained_products(F.col("anchor"), F.col("cell")))
-    return {CELLS: added, PARTNERS: add_gains(gains, store.read(PARTNERS), ["item_id"])}
+    updated = materialize(add_gains(gains, store.read(CANDIDATES), ["item_id"]))
+    strong = updated.where(F.col("strength") > min_strength)
+    return {
+        CELLS: added,
+        CANDIDATES: updated,
+        PARTNERS: strong.withColumn(DELETED, ~is_similar(min_score, min_strength)),
+    }

@@ -78,6 +78,15 @@ def test_core_numbers_equal_peeling(spark, tables):
     assert_same_rows(graph.core_numbers(spark, tables), expected.items())
 
 
+def test_core_numbers_settle_a_long_tail_at_once_and_spare_a_ring(spark, writes):
+    ring = [(n, (n + 1) % 300) for n in range(300)]
+    tail = [(0, 1000), *((n, n + 1) for n in range(1000, 2000))]
+    strip = [(n, n + step) for n in range(3000, 3200) for step in (1, 2)]
+    found = structure.core_numbers(frame(spark, ring + tail + strip, "edges"), patience=5)
+    assert_same_rows(found, brute_force.core_numbers(brute_force.simple_graph(ring + tail + strip)).items())
+    assert len(writes) < 80
+
+
 def test_betweenness_from_all_sources_is_exact(spark, crowded):
     edges = DIAMOND_WITH_TAIL + [(n, n + 1) for n in range(5, 10)] + [(20, 21), (21, 22), (30, 30), (None, 1)]
     found = centrality.sampled_betweenness(frame(spark, edges, "edges"), max_depth=4)

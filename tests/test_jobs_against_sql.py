@@ -3,6 +3,7 @@
 from importlib import import_module
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallygraph.cli import JOBS
 from tallygraph.sources.inputs import SCHEMAS
@@ -31,6 +32,22 @@ def test_on_awkward_rows_with_hot_keys_and_another_time_zone(spark, crowded, awk
         assert assert_matches_sql(JOBS[name](spark, awkward_tables), awkward_tables, STATEMENTS[name]) > 0
 
 
+@pytest.mark.parametrize(
+    "name", ["bfs_distances", "node_pagerank", "connected_components", "customer_spend_concentration"]
+)
+def test_when_cached_blocks_and_shuffle_files_keep_getting_lost(spark, crowded, awkward_tables, monkeypatch, name):
+    write, environment = DataFrameWriter.parquet, spark._jsc.sc().env()
+
+    def write_then_lose_the_executors_data(*arguments):
+        write(*arguments)
+        for rdd_id in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_then_lose_the_executors_data)
+    assert_matches_sql(JOBS[name](spark, awkward_tables), awkward_tables, STATEMENTS[name])
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, empty_tables, name):
     result = JOBS[name](spark, empty_tables)

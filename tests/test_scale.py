@@ -55,6 +55,12 @@ def test_salt_spreads_only_the_hot_key_and_keeps_every_match(spark, skewed):
     assert {key for key, shard, _ in sizes if shard} == {0}
 
 
+def test_salt_is_needed_only_for_a_key_that_would_unbalance_the_partitions(spark):
+    rows = spark.range(4_000_000)
+    assert not Salt(rows.selectExpr("id % 20 AS key"), "key").needed
+    assert Salt(rows.selectExpr("id % 3 AS key"), "key").needed
+
+
 @pytest.mark.parametrize("involving", [None, "flagged"])
 def test_pair_up_forms_each_pair_once(spark, crowded, involving):
     groups = {1: range(1), 2: range(3), 3: range(-9, 11)}
