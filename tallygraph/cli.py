@@ -26,7 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, output, show = options.pop("job"), options.pop("output"), options.pop("show")
     folder, tables = options.pop("input"), options.pop("table")
     job, inputs = JOBS[name], folder or dict(tables)
-    spark = build_session(f"tallygraph {name}")
+    spark = build_session(f"tallygraph {name}", dict(options.pop("conf")))
     with scratch.temporary(spark):
         if "output" in inspect.signature(job).parameters:
             result = job(spark, inputs, output, **options)
@@ -41,7 +41,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        context = inspect.getdoc(inspect.getmodule(job)).replace("``", "")
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description, epilog=context)
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--input", metavar="FOLDER", help="the folder that holds the input tables")
         source.add_argument(
@@ -49,6 +50,9 @@ def _parser() -> argparse.ArgumentParser:
         )
         command.add_argument("--output", required=True, metavar="FOLDER", help="where the results go")
         command.add_argument("--show", type=int, default=0, metavar="N", help="also print N rows of the result")
+        command.add_argument(
+            "--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="one Spark setting"
+        )
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))

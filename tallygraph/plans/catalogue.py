@@ -12,57 +12,90 @@ from tallygraph.sources.inputs import Inputs, read_table
 
 
 def rating_value_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Count the rows of each finite rating value, in ascending numeric order."""
+    """Count the rows of each finite rating value, in ascending numeric order.
+
+    Reads ``ratings``.
+    """
     return count_by_key(read_table(spark, inputs, "ratings").where(is_finite("rating")), "rating").orderBy("rating")
 
 
 def ratings_per_item(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Count the rating rows of every item, whatever their user, value or time."""
+    """Count the rating rows of every item, whatever their user, value or time.
+
+    Reads ``ratings``.
+    """
     return ratings.ratings_per_item(read_table(spark, inputs, "ratings"))
 
 
 def ratings_overview(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Size up the rating table in one row, including how many co-ratings a similarity run has to cover."""
+    """Size up the rating table in one row, including how many co-ratings a similarity run has to cover.
+
+    Reads ``ratings``.
+    """
     return ratings.overview(read_table(spark, inputs, "ratings"))
 
 
 def user_rating_activity(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Profile every rater, to spot the accounts that weigh most on similarity."""
+    """Profile every rater, to spot the accounts that weigh most on similarity.
+
+    Reads ``ratings``.
+    """
     return ratings.user_activity(read_table(spark, inputs, "ratings"))
 
 
 def latest_item_names(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Reduce the title list to the last title of each item."""
+    """Reduce the title list to the last title of each item.
+
+    Reads ``item_names``.
+    """
     return item_names(spark, inputs).latest()
 
 
 def ratings_with_names(spark: SparkSession, inputs: Inputs, *, strict: bool = False) -> DataFrame:
-    """Add the current title to every rating row. With ``strict``, an untitled item fails the job."""
+    """Add the current title to every rating row. With ``strict``, an untitled item fails the job.
+
+    Reads ``ratings`` and ``item_names``.
+    """
     return item_names(spark, inputs).attach(read_table(spark, inputs, "ratings"), strict)
 
 
 def top_rated_items(spark: SparkSession, inputs: Inputs, *, k: int = TOP, min_ratings: int = 50) -> DataFrame:
-    """List the items with the best mean rating among those rated more than ``min_ratings`` times."""
+    """List the items with the best mean rating among those rated more than ``min_ratings`` times.
+
+    Reads ``ratings`` and ``item_names``.
+    """
     means = ratings.mean_rating_per_item(read_table(spark, inputs, "ratings")).where(F.col("n") > min_ratings)
     best = item_names(spark, inputs).rank_then_name(means, [F.desc("mean_rating"), F.desc("n"), "item_id"], k)
     return best.select("place", "item_id", "item_name", "n", "mean_rating")
 
 
 def item_name_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Find the items that a titled ranking would drop or repeat, and the titles that nobody rated."""
+    """Find the items that a titled ranking would drop or repeat, and the titles that nobody rated.
+
+    Reads ``ratings`` and ``item_names``.
+    """
     return audit_item_names(read_table(spark, inputs, "ratings"), read_table(spark, inputs, "item_names"))
 
 
 def approx_raters_per_item(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Estimate each item's number of distinct users, a popularity that repeated ratings cannot inflate."""
+    """Estimate each item's number of distinct users, a popularity that repeated ratings cannot inflate.
+
+    Reads ``ratings``.
+    """
     return audiences.raters_per_item(read_table(spark, inputs, "ratings"))
 
 
 def approx_frequent_items(spark: SparkSession, inputs: Inputs, *, share: float = 0.005) -> DataFrame:
-    """Find the items that hold more than a given share of all ratings."""
+    """Find the items that hold more than a given share of all ratings.
+
+    Reads ``ratings``.
+    """
     return audiences.frequent_items(read_table(spark, inputs, "ratings"), share)
 
 
 def approx_shared_audiences(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Find the item pairs that share at least half of their users, such as sequels or double entries."""
+    """Find the item pairs that share at least half of their users, such as sequels or double entries.
+
+    Reads ``ratings``.
+    """
     return audiences.shared_audiences(read_table(spark, inputs, "ratings"))

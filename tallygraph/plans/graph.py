@@ -13,46 +13,70 @@ from tallygraph.sources.store import Store
 
 
 def node_degrees(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Count the listed neighbours and the lines of every node in the adjacency files."""
+    """Count the listed neighbours and the lines of every node in the adjacency files.
+
+    Reads ``adjacency_lines``.
+    """
     return adjacency.node_degrees(read_records(spark, inputs, layouts.ADJACENCY))
 
 
 def degree_distribution(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Show how connections are spread over the nodes, from the isolated ones to the hubs."""
+    """Show how connections are spread over the nodes, from the isolated ones to the hubs.
+
+    Reads ``adjacency_lines``.
+    """
     return adjacency.degree_distribution(read_records(spark, inputs, layouts.ADJACENCY))
 
 
 def merge_adjacency(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Merge each node's scattered adjacency lines into one sorted list."""
+    """Merge each node's scattered adjacency lines into one sorted list.
+
+    Reads ``adjacency_lines``.
+    """
     return adjacency.merge_lists(read_records(spark, inputs, layouts.ADJACENCY))
 
 
 def adjacency_pages(spark: SparkSession, inputs: Inputs, *, page_size: int = 500) -> DataFrame:
-    """Merge each node's adjacency lines into sorted pages, for hubs whose whole list would not fit one row."""
+    """Merge each node's adjacency lines into sorted pages, for hubs whose whole list would not fit one row.
+
+    Reads ``adjacency_lines``.
+    """
     return adjacency.page_lists(read_records(spark, inputs, layouts.ADJACENCY), page_size)
 
 
 def one_way_edges(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """List the node pairs whose joint appearances are not recorded equally from both sides."""
+    """List the node pairs whose joint appearances are not recorded equally from both sides.
+
+    Reads ``edges``.
+    """
     return edges.unbalanced_pairs(read_table(spark, inputs, "edges"))
 
 
 def strongest_partners(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Name each node's most frequent companion."""
+    """Name each node's most frequent companion.
+
+    Reads ``edges`` and ``node_name_lines``.
+    """
     names = delivered_node_names(spark, inputs).called("partner_id", "partner_name")
     named = names.attach(edges.strongest_partners(read_table(spark, inputs, "edges")))
     return named.select("node_id", "partner_id", "partner_name", "appearances")
 
 
 def expand_frontier(spark: SparkSession, inputs: Inputs, *, source: int = SOURCE) -> DataFrame:
-    """Find the contacts of one node's contacts, and how strongly each is reached."""
+    """Find the contacts of one node's contacts, and how strongly each is reached.
+
+    Reads ``edges``.
+    """
     return edges.contacts_of_contacts(read_table(spark, inputs, "edges"), source)
 
 
 def bfs_distances(
     spark: SparkSession, inputs: Inputs, output: Output = None, *, source: int = SOURCE, max_depth: int = MAX_DEPTH
 ) -> DataFrame:
-    """Compute the hops from one node to all others. Run again on the same ``output``, it resumes at the last level."""
+    """Compute the hops from one node to all others. Run again on the same ``output``, it resumes at the last level.
+
+    Reads ``edges``.
+    """
     store = Store(spark, output_folder(spark, output))
     return resumable_search.search(store, read_table(spark, inputs, "edges"), source, max_depth)
 
@@ -60,14 +84,20 @@ def bfs_distances(
 def bfs_level_profile(
     spark: SparkSession, inputs: Inputs, *, source: int = SOURCE, max_depth: int = MAX_DEPTH
 ) -> DataFrame:
-    """Show how a search from one node spreads: the nodes and outgoing edges of each level."""
+    """Show how a search from one node spreads: the nodes and outgoing edges of each level.
+
+    Reads ``edges``.
+    """
     return paths.level_profile(read_table(spark, inputs, "edges"), source, max_depth)
 
 
 def target_arrivals(
     spark: SparkSession, inputs: Inputs, *, source: int = SOURCE, target: int = TARGET, max_depth: int = MAX_DEPTH
 ) -> DataFrame:
-    """Count the edges into a target from each level of a search: the direct approaches and the detours."""
+    """Count the edges into a target from each level of a search: the direct approaches and the detours.
+
+    Reads ``edges``.
+    """
     graph = read_table(spark, inputs, "edges")
     return paths.target_arrivals(graph, paths.distances(graph, source, max_depth - 1), target)
 
@@ -75,7 +105,10 @@ def target_arrivals(
 def shortest_path_chain(
     spark: SparkSession, inputs: Inputs, *, source: int = SOURCE, target: int = TARGET, max_depth: int = MAX_DEPTH
 ) -> DataFrame:
-    """Show the chain of named nodes that links two nodes in the fewest hops."""
+    """Show the chain of named nodes that links two nodes in the fewest hops.
+
+    Reads ``adjacency_lines`` and ``node_name_lines``.
+    """
     chain = paths.shortest_chain(materialize(delivered_edges(spark, inputs)), source, target, max_depth)
     named = delivered_node_names(spark, inputs).rank_then_name(chain, ["hop"], max_depth + 1)
     return named.select("hop", "node_id", "node_name")
@@ -84,57 +117,90 @@ def shortest_path_chain(
 def shortest_path_counts(
     spark: SparkSession, inputs: Inputs, *, source: int = SOURCE, max_depth: int = MAX_DEPTH
 ) -> DataFrame:
-    """Count the different shortest paths from one node to each other, which shows how robust a connection is."""
+    """Count the different shortest paths from one node to each other, which shows how robust a connection is.
+
+    Reads ``edges``.
+    """
     return paths.path_counts(read_table(spark, inputs, "edges"), source, max_depth)
 
 
 def nearest_hub(spark: SparkSession, inputs: Inputs, *, hubs: int = TOP, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """Assign every node to the nearest of the best connected nodes."""
+    """Assign every node to the nearest of the best connected nodes.
+
+    Reads ``edges``.
+    """
     return paths.nearest_hub(read_table(spark, inputs, "edges"), hubs, max_depth)
 
 
 def hub_closeness(spark: SparkSession, inputs: Inputs, *, hubs: int = TOP, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """Compare the best connected nodes by how many others they reach and in how few hops."""
+    """Compare the best connected nodes by how many others they reach and in how few hops.
+
+    Reads ``edges``.
+    """
     return paths.hub_closeness(read_table(spark, inputs, "edges"), hubs, max_depth)
 
 
 def triangle_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Measure how tightly knit each node's circle is."""
+    """Measure how tightly knit each node's circle is.
+
+    Reads ``edges``.
+    """
     return structure.triangle_counts(read_table(spark, inputs, "edges"))
 
 
 def connected_components(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Split the graph into the groups that no chain of links connects."""
+    """Split the graph into the groups that no chain of links connects.
+
+    Reads ``edges``.
+    """
     return structure.connected_components(read_table(spark, inputs, "edges"))
 
 
 def core_numbers(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Separate the dense core of the graph from its fringe."""
+    """Separate the dense core of the graph from its fringe.
+
+    Reads ``edges``.
+    """
     return structure.core_numbers(read_table(spark, inputs, "edges"))
 
 
 def node_communities(spark: SparkSession, inputs: Inputs, *, iterations: int = 10) -> DataFrame:
-    """Find the teams of nodes that mostly link to each other."""
+    """Find the teams of nodes that mostly link to each other.
+
+    Reads ``edges``.
+    """
     return structure.communities(read_table(spark, inputs, "edges"), iterations)
 
 
 def node_pagerank(spark: SparkSession, inputs: Inputs, *, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Score every node's influence by PageRank."""
+    """Score every node's influence by PageRank.
+
+    Reads ``edges``.
+    """
     return centrality.pagerank(read_table(spark, inputs, "edges"), iterations, damping)
 
 
 def approx_betweenness(
     spark: SparkSession, inputs: Inputs, *, sources: int | None = None, max_depth: int = MAX_DEPTH
 ) -> DataFrame:
-    """Estimate how often each node lies on the shortest paths between others, to find the graph's bridges."""
+    """Estimate how often each node lies on the shortest paths between others, to find the graph's bridges.
+
+    Reads ``edges``.
+    """
     return centrality.sampled_betweenness(read_table(spark, inputs, "edges"), sources, max_depth)
 
 
 def approx_two_hop_reach(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Estimate how many nodes lie within two hops of each node."""
+    """Estimate how many nodes lie within two hops of each node.
+
+    Reads ``edges``.
+    """
     return reach.two_hop_reach(read_table(spark, inputs, "edges"))
 
 
 def approx_separation_profile(spark: SparkSession, inputs: Inputs, *, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """Estimate how many ordered pairs of nodes lie within each number of hops."""
+    """Estimate how many ordered pairs of nodes lie within each number of hops.
+
+    Reads ``edges``.
+    """
     return reach.separation_profile(read_table(spark, inputs, "edges"), max_depth)

@@ -14,44 +14,68 @@ from tallygraph.sources.sinks import write_table
 
 
 def read_ratings(spark: SparkSession, inputs: Inputs, output: Output = None, *, strict: bool = False) -> DataFrame:
-    """Load tab-separated rating files. A missing or unreadable time is null and does not spoil its line."""
+    """Load tab-separated rating files. A missing or unreadable time is null and does not spoil its line.
+
+    Reads ``rating_lines``.
+    """
     return _load(spark, inputs, output, layouts.TIMED_RATINGS, strict)
 
 
 def read_item_names(spark: SparkSession, inputs: Inputs, output: Output = None, *, strict: bool = False) -> DataFrame:
-    """Load pipe-separated title files. Bytes that are not UTF-8 become U+FFFD."""
+    """Load pipe-separated title files. Bytes that are not UTF-8 become U+FFFD.
+
+    Reads ``item_name_lines``.
+    """
     return _load(spark, inputs, output, layouts.ITEM_NAMES, strict)
 
 
 def read_purchases(spark: SparkSession, inputs: Inputs, output: Output = None, *, strict: bool = False) -> DataFrame:
-    """Load comma-separated purchase files, with amounts as exact cents."""
+    """Load comma-separated purchase files, with amounts as exact cents.
+
+    Reads ``purchase_lines``.
+    """
     return _load(spark, inputs, output, layouts.PURCHASES, strict)
 
 
 def read_people(spark: SparkSession, inputs: Inputs, output: Output = None, *, strict: bool = False) -> DataFrame:
-    """Load comma-separated people files. Names keep their case, padding and quotes."""
+    """Load comma-separated people files. Names keep their case, padding and quotes.
+
+    Reads ``people_lines``.
+    """
     return _load(spark, inputs, output, layouts.PEOPLE, strict)
 
 
 def read_weather(spark: SparkSession, inputs: Inputs, output: Output = None, *, strict: bool = False) -> DataFrame:
-    """Load comma-separated station readings of every entry type, unconverted."""
+    """Load comma-separated station readings of every entry type, unconverted.
+
+    Reads ``weather_lines``.
+    """
     return _load(spark, inputs, output, layouts.WEATHER, strict)
 
 
 def read_adjacency(spark: SparkSession, inputs: Inputs, output: Output = None, *, strict: bool = False) -> DataFrame:
-    """Load adjacency files as one neighbour list per line. One bad id spoils its whole line."""
+    """Load adjacency files as one neighbour list per line. One bad id spoils its whole line.
+
+    Reads ``adjacency_lines``.
+    """
     return _load(spark, inputs, output, layouts.ADJACENCY, strict)
 
 
 def read_quoted_names(spark: SparkSession, inputs: Inputs, output: Output = None, *, strict: bool = False) -> DataFrame:
-    """Load files of ids and quoted names. A line without a name is skipped in every mode; only a bad id is bad."""
+    """Load files of ids and quoted names. A line without a name is skipped in every mode; only a bad id is bad.
+
+    Reads ``node_name_lines``.
+    """
     return _load(spark, inputs, output, layouts.NODE_NAMES, strict)
 
 
 def adjacency_to_edges(
     spark: SparkSession, inputs: Inputs, output: Output = None, *, strict: bool = False
 ) -> DataFrame:
-    """Turn adjacency files into an edge table with one row per listed neighbour."""
+    """Turn adjacency files into an edge table with one row per listed neighbour.
+
+    Reads ``adjacency_lines``.
+    """
     return write_table(delivered_edges(spark, inputs, strict), f"{output_folder(spark, output)}/table")
 
 
@@ -59,6 +83,8 @@ def validate_input_files(spark: SparkSession, inputs: Inputs, output: Output = N
     """Tell which rating, purchase, people and weather files would fail a strict job, where and why.
 
     The bad lines go to ``output/quarantine``.
+
+    Reads ``rating_lines``, ``purchase_lines``, ``people_lines`` and ``weather_lines``.
     """
     folder = output_folder(spark, output)
     delimited = (layouts.RATINGS, layouts.PURCHASES, layouts.PEOPLE, layouts.WEATHER)

@@ -17,47 +17,71 @@ from tallygraph.sources.sinks import write_table
 
 
 def rating_bias_model(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
-    """Learn item and user biases into ``output/model``, and predict the held-out ratings into ``output/table``."""
+    """Learn item and user biases into ``output/model``, and predict the held-out ratings into ``output/table``.
+
+    Reads ``ratings``.
+    """
     return _fit_and_predict(BiasModel, spark, inputs, output)
 
 
 def predict_ratings_by_factors(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
-    """Learn tastes and traits into ``output/model``, and predict the held-out ratings into ``output/table``."""
+    """Learn tastes and traits into ``output/model``, and predict the held-out ratings into ``output/table``.
+
+    Reads ``ratings``.
+    """
     return _fit_and_predict(factors.FactorModel, spark, inputs, output)
 
 
 def learned_recommendations(
     spark: SparkSession, inputs: Inputs, *, k: int = TOP, train_on_all: bool = False
 ) -> DataFrame:
-    """Learn from who rated what, and recommend unseen items to every user."""
+    """Learn from who rated what, and recommend unseen items to every user.
+
+    Reads ``ratings``.
+    """
     ratings = read_table(spark, inputs, "ratings")
     return factors.recommend_by_factors(ratings if train_on_all else hold_out(ratings)[0], k)
 
 
 def learned_item_neighbors(spark: SparkSession, inputs: Inputs, *, k: int = TOP) -> DataFrame:
-    """Find each item's nearest items by learned traits, also for items too rarely rated to have similar partners."""
+    """Find each item's nearest items by learned traits, also for items too rarely rated to have similar partners.
+
+    Reads ``ratings`` and ``item_names``.
+    """
     neighbors = factors.neighbors_by_factors(read_table(spark, inputs, "ratings"), k)
     named = item_names(spark, inputs).called("neighbor_id", "neighbor_name").attach(neighbors)
     return named.select("item_id", "place", "neighbor_id", "neighbor_name", "similarity")
 
 
 def friends_by_age_regression(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Fit how the number of friends changes with age, and set each age's mean beside the line."""
+    """Fit how the number of friends changes with age, and set each age's mean beside the line.
+
+    Reads ``people_lines``.
+    """
     return regression.friends_by_age_line(read_records(spark, inputs, layouts.PEOPLE))
 
 
 def customer_segments(spark: SparkSession, inputs: Inputs, *, n_segments: int = 4) -> DataFrame:
-    """Divide the customers into segments by how often they buy and how much they spend each time."""
+    """Divide the customers into segments by how often they buy and how much they spend each time.
+
+    Reads ``purchases``.
+    """
     return segments.segment_customers(read_table(spark, inputs, "purchases"), n_segments)
 
 
 def station_seasonal_model(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Fit each station's yearly cycle of daily lows, and count the readings that stray far from it."""
+    """Fit each station's yearly cycle of daily lows, and count the readings that stray far from it.
+
+    Reads ``weather``.
+    """
     return regression.seasonal_cycles(read_table(spark, inputs, "weather"))
 
 
 def link_prediction(spark: SparkSession, inputs: Inputs, *, k: int = TOP, train_on_all: bool = False) -> DataFrame:
-    """Learn which nodes are likely to be linked, and suggest the missing links of each."""
+    """Learn which nodes are likely to be linked, and suggest the missing links of each.
+
+    Reads ``edges``.
+    """
     edges = read_table(spark, inputs, "edges")
     return links.suggest_links(edges if train_on_all else edges.where(~same_last_digit("src", "dst")), k)
 

@@ -25,6 +25,8 @@ def rating_histogram(spark: SparkSession, inputs: Inputs, output: Output = None,
     """Count how often each rating value occurs in the rating files.
 
     Values are compared as text, so ``3`` and ``3.0`` differ and oddly written ratings show up in the report.
+
+    Reads ``rating_lines``.
     """
     counts = count_by_key(read_records(spark, inputs, layouts.RATING_TEXTS, strict), "rating")
     return _publish(with_place(counts, ["rating"]), render(report_lines.KEY_AND_VALUE, "rating", "n"), output)
@@ -33,7 +35,10 @@ def rating_histogram(spark: SparkSession, inputs: Inputs, output: Output = None,
 def spend_per_customer(
     spark: SparkSession, inputs: Inputs, output: Output = None, *, strict: bool = False
 ) -> DataFrame:
-    """Total what each customer spent in the purchase files, biggest spender first."""
+    """Total what each customer spent in the purchase files, biggest spender first.
+
+    Reads ``purchase_lines``.
+    """
     ranked = spending.rank_customers(read_records(spark, inputs, layouts.PURCHASES, strict))
     return _publish(ranked, render(report_lines.CUSTOMER_SPEND, "customer_id", F.col("total").cast("string")), output)
 
@@ -41,14 +46,20 @@ def spend_per_customer(
 def mean_friends_by_name(
     spark: SparkSession, inputs: Inputs, output: Output = None, *, strict: bool = False
 ) -> DataFrame:
-    """Give the mean number of friends, truncated toward zero, for each first name in the people files."""
+    """Give the mean number of friends, truncated toward zero, for each first name in the people files.
+
+    Reads ``people_lines``.
+    """
     return _mean_friends(read_records(spark, inputs, layouts.PEOPLE, strict), "first_name", output)
 
 
 def mean_friends_by_age(
     spark: SparkSession, inputs: Inputs, output: Output = None, *, strict: bool = False
 ) -> DataFrame:
-    """Give the mean number of friends, truncated toward zero, for each age in the people files."""
+    """Give the mean number of friends, truncated toward zero, for each age in the people files.
+
+    Reads ``people_lines``.
+    """
     return _mean_friends(read_records(spark, inputs, layouts.PEOPLE, strict), "age", output)
 
 
@@ -60,7 +71,10 @@ def min_temperature_by_station(
     entry_type: str = weather.DAILY_LOW,
     strict: bool = False,
 ) -> DataFrame:
-    """Give each station's lowest temperature in the weather files, in degrees Fahrenheit."""
+    """Give each station's lowest temperature in the weather files, in degrees Fahrenheit.
+
+    Reads ``weather_lines``.
+    """
     lows = weather.station_minimum(read_records(spark, inputs, layouts.WEATHER, strict), entry_type)
     line = render(report_lines.STATION_MINIMUM, "station_id", "min_temp_f")
     return _publish(with_place(lows, ["station_id"]), line, output)
@@ -69,7 +83,10 @@ def min_temperature_by_station(
 def top_items_join(
     spark: SparkSession, inputs: Inputs, output: Output = None, *, k: int = TOP, strict: bool = False
 ) -> DataFrame:
-    """List the most rated items among those with a title; an item appears once for each of its title lines."""
+    """List the most rated items among those with a title; an item appears once for each of its title lines.
+
+    Reads ``rating_lines`` and ``item_name_lines``.
+    """
     counts = count_by_key(read_records(spark, inputs, layouts.RATINGS, strict), "item_id")
     ranked = common.delivered_item_names(spark, inputs, strict).name_then_rank(counts, [F.desc("n"), "item_id"], k)
     return _popular_items(ranked, output)
@@ -81,6 +98,8 @@ def top_items_lookup(
     """List the most rated items, each with its latest title.
 
     An untitled winner keeps its place but has no report line. With ``strict`` it fails the job.
+
+    Reads ``rating_lines`` and ``item_name_lines``.
     """
     counts = count_by_key(read_records(spark, inputs, layouts.RATINGS, strict), "item_id")
     names = common.delivered_item_names(spark, inputs, strict)
@@ -90,7 +109,10 @@ def top_items_lookup(
 def top_nodes_by_degree(
     spark: SparkSession, inputs: Inputs, output: Output = None, *, k: int = TOP, strict: bool = False
 ) -> DataFrame:
-    """List the best connected characters among those with a name; one appears once for each of its name lines."""
+    """List the best connected characters among those with a name; one appears once for each of its name lines.
+
+    Reads ``adjacency_lines`` and ``node_name_lines``.
+    """
     degrees = adjacency.node_degrees(read_records(spark, inputs, layouts.ADJACENCY, strict))
     names = common.delivered_node_names(spark, inputs, strict)
     ranked = names.name_then_rank(degrees, [F.desc("degree"), "node_id"], k)
@@ -112,6 +134,8 @@ def similar_items(
     """Recommend the items that are rated most like a chosen one, with their latest titles.
 
     The report shows an untitled item as ``#id``. With ``strict`` such an item fails the job.
+
+    Reads ``rating_lines`` and ``item_name_lines``.
     """
     folder, names = output_folder(spark, output), common.delivered_item_names(spark, inputs, strict)
     ratings = materialize(read_records(spark, inputs, layouts.RATINGS, strict))
@@ -140,6 +164,8 @@ def degrees_of_separation(
     """Find how many hops separate two characters, and by how many edges the last hop arrives.
 
     The report is empty if the target is not within ``max_depth`` hops.
+
+    Reads ``adjacency_lines``.
     """
     folder = output_folder(spark, output)
     edges = materialize(common.delivered_edges(spark, inputs, strict))

@@ -16,7 +16,10 @@ from tallygraph.sources.sinks import write_table
 
 
 def item_pair_similarity(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
-    """Score every pair of items that has a shared rater, and write the pairs to ``output/table`` for lookups."""
+    """Score every pair of items that has a shared rater, and write the pairs to ``output/table`` for lookups.
+
+    Reads ``ratings``.
+    """
     pairs = similarity.item_pair_similarity(read_table(spark, inputs, "ratings"))
     return write_table(pairs.sortWithinPartitions(*PAIR), f"{output_folder(spark, output)}/table")
 
@@ -34,6 +37,8 @@ def similar_items_from_table(
     """Look up one item's best partners, with titles, in a stored pair table.
 
     ``pairs`` is the path of a table that ``item_pair_similarity`` wrote. Without it, that job runs first.
+
+    Reads ``ratings`` and ``item_names``.
     """
     table = spark.read.parquet(pairs) if pairs else item_pair_similarity(spark, inputs)
     partners = similarity.stored_partners(table, item_id).where(similarity.is_similar(min_score, min_strength))
@@ -50,7 +55,10 @@ def similar_items_for_all(
     min_score: float = MIN_SCORE,
     min_strength: int = MIN_STRENGTH,
 ) -> DataFrame:
-    """Write the best partners of every item, with titles, to ``output/table``, sorted for lookup by item."""
+    """Write the best partners of every item, with titles, to ``output/table``, sorted for lookup by item.
+
+    Reads ``ratings`` and ``item_names``.
+    """
     cells = materialize(rating_cells(read_table(spark, inputs, "ratings")))
     lists = similarity.top_partners(similarity.similar_pairs(cells, min_score, min_strength), k)
     named = item_names(spark, inputs).called("partner_id", "partner_name").attach(lists)
@@ -67,14 +75,20 @@ def user_recommendations(
     min_score: float = MIN_SCORE,
     min_strength: int = MIN_STRENGTH,
 ) -> DataFrame:
-    """Recommend to every user the unseen items that are most similar to those they rated highly."""
+    """Recommend to every user the unseen items that are most similar to those they rated highly.
+
+    Reads ``ratings``.
+    """
     return recommend.recommend_similar(read_table(spark, inputs, "ratings"), k, neighbors, min_score, min_strength)
 
 
 def predict_ratings_by_similarity(
     spark: SparkSession, inputs: Inputs, *, min_score: float = MIN_SCORE, min_strength: int = MIN_STRENGTH
 ) -> DataFrame:
-    """Test the similarity recommender: predict a held-out tenth of the ratings from the rest."""
+    """Test the similarity recommender: predict a held-out tenth of the ratings from the rest.
+
+    Reads ``ratings``.
+    """
     training, held_out = hold_out(read_table(spark, inputs, "ratings"))
     return recommend.predict_from_similar(training, actual_ratings(held_out), min_score, min_strength)
 
@@ -86,17 +100,26 @@ def similarity_threshold_sweep(
     score_pcts: Sequence[int] = (90, 95, 97, 99),
     strengths: Sequence[int] = (1, 10, 50, 100),
 ) -> DataFrame:
-    """Count the pairs and items that pass each choice of thresholds, to tune the recommender."""
+    """Count the pairs and items that pass each choice of thresholds, to tune the recommender.
+
+    Reads ``ratings``.
+    """
     return similarity.threshold_sweep(read_table(spark, inputs, "ratings"), score_pcts, strengths)
 
 
 def item_pair_correlation(spark: SparkSession, inputs: Inputs, *, min_strength: int = MIN_STRENGTH) -> DataFrame:
-    """Put the correlation beside the cosine, which exposes pairs that look alike only because ratings are positive."""
+    """Put the correlation beside the cosine, which exposes pairs that look alike only because ratings are positive.
+
+    Reads ``ratings``.
+    """
     return similarity.pair_correlation(read_table(spark, inputs, "ratings"), min_strength)
 
 
 def similar_users(spark: SparkSession, inputs: Inputs, *, k: int = TOP, min_shared: int = 5) -> DataFrame:
-    """Find the users who rate most like the most active user, over at least ``min_shared`` combinations."""
+    """Find the users who rate most like the most active user, over at least ``min_shared`` combinations.
+
+    Reads ``ratings``.
+    """
     scored = similarity.users_like_most_active(read_table(spark, inputs, "ratings"))
     best = top_k(scored.where(F.col("strength") >= min_shared), similarity.best_first("user_id"), k)
     return best.select("place", "anchor_id", "user_id", "score", "strength")
@@ -105,12 +128,18 @@ def similar_users(spark: SparkSession, inputs: Inputs, *, k: int = TOP, min_shar
 def similar_item_clusters(
     spark: SparkSession, inputs: Inputs, *, min_score: float = MIN_SCORE, min_strength: int = MIN_STRENGTH
 ) -> DataFrame:
-    """Group the items that chains of similarity connect: the regions that recommendations can move within."""
+    """Group the items that chains of similarity connect: the regions that recommendations can move within.
+
+    Reads ``ratings``.
+    """
     return similarity.item_clusters(read_table(spark, inputs, "ratings"), min_score, min_strength)
 
 
 def approx_pair_similarity(
     spark: SparkSession, inputs: Inputs, *, min_score: float = MIN_SCORE, min_strength: int = MIN_STRENGTH
 ) -> DataFrame:
-    """Estimate the similar item pairs from a sample of the co-ratings, where scoring them all costs too much."""
+    """Estimate the similar item pairs from a sample of the co-ratings, where scoring them all costs too much.
+
+    Reads ``ratings``.
+    """
     return similarity.sampled_similar_pairs(read_table(spark, inputs, "ratings"), min_score, min_strength)

@@ -26,7 +26,10 @@ def stream_ingest_ratings(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Parse arriving rating lines into a table, dropping redelivered ratings and setting bad lines aside."""
+    """Parse arriving rating lines into a table, dropping redelivered ratings and setting bad lines aside.
+
+    Reads ``rating_lines``.
+    """
     folder = output_folder(spark, output)
     await_all(ingest.ingest_ratings(read_stream(spark, inputs, "rating_lines", files_per_batch), folder, every))
     return spark.read.schema(SCHEMAS["ratings"]).parquet(f"{folder}/ratings")
@@ -40,7 +43,10 @@ def stream_rating_histogram(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the number of ratings per UTC day and value current."""
+    """Keep the number of ratings per UTC day and value current.
+
+    Reads ``ratings``.
+    """
     ratings = read_stream(spark, inputs, "ratings", files_per_batch)
     return _aggregate(aggregates.DAILY_HISTOGRAM, ratings, output, every)
 
@@ -53,7 +59,10 @@ def stream_spend_per_customer(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep every customer's total and number of purchases current."""
+    """Keep every customer's total and number of purchases current.
+
+    Reads ``purchases``.
+    """
     purchases = read_stream(spark, inputs, "purchases", files_per_batch)
     return _aggregate(aggregates.CUSTOMER_TOTALS, purchases, output, every)
 
@@ -66,7 +75,10 @@ def stream_min_temperature(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep each station's record low, and the day on which it was set, current."""
+    """Keep each station's record low, and the day on which it was set, current.
+
+    Reads ``weather``.
+    """
     return _aggregate(aggregates.RECORD_LOWS, read_stream(spark, inputs, "weather", files_per_batch), output, every)
 
 
@@ -78,7 +90,10 @@ def stream_daily_temperature_range(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Pair each station's daily low and high, which arrive as separate readings, and keep the range current."""
+    """Pair each station's daily low and high, which arrive as separate readings, and keep the range current.
+
+    Reads ``weather``.
+    """
     return _aggregate(aggregates.DAILY_RANGES, read_stream(spark, inputs, "weather", files_per_batch), output, every)
 
 
@@ -90,7 +105,10 @@ def stream_node_degrees(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep every node's counts of outgoing and incoming edges current."""
+    """Keep every node's counts of outgoing and incoming edges current.
+
+    Reads ``edges``.
+    """
     return _aggregate(aggregates.NODE_DEGREES, read_stream(spark, inputs, "edges", files_per_batch), output, every)
 
 
@@ -103,7 +121,10 @@ def stream_rating_sessions(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Group each user's arriving ratings into sittings, which a gap of more than ``gap_minutes`` ends."""
+    """Group each user's arriving ratings into sittings, which a gap of more than ``gap_minutes`` ends.
+
+    Reads ``ratings``.
+    """
     maintain = partial(sessions.maintain_sessions, gap_minutes=gap_minutes)
     return _run(maintain, sessions.SESSIONS, read_stream(spark, inputs, "ratings", files_per_batch), output, every)
 
@@ -118,7 +139,10 @@ def stream_trending_items(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the most rated items of every sliding window of days current, with their titles."""
+    """Keep the most rated items of every sliding window of days current, with their titles.
+
+    Reads ``ratings`` and ``item_names``.
+    """
     maintain = partial(trending.maintain_rankings, names=item_names(spark, inputs), days=days, k=k)
     return _run(maintain, trending.RANKINGS, read_stream(spark, inputs, "ratings", files_per_batch), output, every)
 
@@ -134,7 +158,10 @@ def stream_similar_items(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the list of the items that are similar to a chosen one current."""
+    """Keep the list of the items that are similar to a chosen one current.
+
+    Reads ``ratings``.
+    """
     maintain = partial(similar_items.maintain_partners, item_id=item_id, min_score=min_score, min_strength=min_strength)
     return _run(maintain, similar_items.PARTNERS, read_stream(spark, inputs, "ratings", files_per_batch), output, every)
 

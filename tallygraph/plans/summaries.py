@@ -12,29 +12,44 @@ from tallygraph.sources.inputs import Inputs, read_records, read_table
 
 
 def customer_spend_concentration(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Rank all customers by spending, with the share of revenue that those down to each place bring in."""
+    """Rank all customers by spending, with the share of revenue that those down to each place bring in.
+
+    Reads ``purchases``.
+    """
     return spending.spend_concentration(read_table(spark, inputs, "purchases"))
 
 
 def approx_spend_quantiles(
     spark: SparkSession, inputs: Inputs, *, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Estimate percentiles of the customers' total spending, to set spending tiers."""
+    """Estimate percentiles of the customers' total spending, to set spending tiers.
+
+    Reads ``purchases``.
+    """
     return spending.spend_quantiles(read_table(spark, inputs, "purchases"), percents)
 
 
 def approx_friend_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Estimate the median and 90th percentile of friend counts per age, which outliers move less than the mean."""
+    """Estimate the median and 90th percentile of friend counts per age, which outliers move less than the mean.
+
+    Reads ``people_lines``.
+    """
     people = read_records(spark, inputs, layouts.PEOPLE)
     summary = quantiles_by_key(people, ["age"], "num_friends", [0.5, 0.9], accuracy=1000)
     return summary.select("age", "n", F.col("quantiles")[0].alias("p50"), F.col("quantiles")[1].alias("p90"))
 
 
 def station_monthly_extremes(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Give the lowest and highest temperature and the days of frost for each station and month."""
+    """Give the lowest and highest temperature and the days of frost for each station and month.
+
+    Reads ``weather``.
+    """
     return weather.monthly_extremes(read_table(spark, inputs, "weather"))
 
 
 def coldest_station_per_day(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Name the coldest station of every day."""
+    """Name the coldest station of every day.
+
+    Reads ``weather``.
+    """
     return weather.coldest_per_day(read_table(spark, inputs, "weather"))

@@ -1,14 +1,19 @@
-"""Writers of tables and text reports. None replaces anything: an existing path is an error."""
+"""Writers of tables and text reports.
+
+None replaces anything. An existing path is an error, unless it is an empty folder such as a failed write leaves.
+"""
 
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
+from tallygraph.sources import files
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return a scan of it, so that using the rows does not compute them again."""
-    rows.write.parquet(path)
+    _writer(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -23,4 +28,8 @@ def write_measured(rows: DataFrame, path: str, **measures: Column) -> tuple[Data
 
 def write_report(rows: DataFrame, path: str, order: str = "place") -> None:
     """Write the non-null ``report_line`` values as text files that, taken by name, list them by ``order``."""
-    rows.where(F.col("report_line").isNotNull()).orderBy(order).select("report_line").write.text(path)
+    _writer(rows.where(F.isnotnull("report_line")).orderBy(order).select("report_line"), path).text(path)
+
+
+def _writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    return rows.write.mode("append" if files.is_empty_folder(rows.sparkSession, path) else "error")

@@ -1,5 +1,6 @@
 """Every job whose result SQL can state is compared with that statement, run by DuckDB on the same tables."""
 
+import re
 from importlib import import_module
 
 import pytest
@@ -49,8 +50,9 @@ def test_when_cached_blocks_and_shuffle_files_keep_getting_lost(spark, crowded,
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_tables, name):
-    result = JOBS[name](spark, empty_tables)
+def test_on_empty_tables_given_only_those_that_its_documentation_names(spark, empty_tables, name):
+    documented = re.findall(r"``(\w+)``", JOBS[name].__doc__.split("Reads ")[1])
+    result = JOBS[name](spark, {table: f"{empty_tables}/{table}.parquet" for table in documented})
     if name in STATEMENTS:
         assert_matches_sql(result, empty_tables, STATEMENTS[name])
     elif name == "approx_separation_profile":

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from tallygraph.plans import reports
+from tallygraph.plans import ingest, reports
 from tests.support import assert_same_rows, report_text
 
 # Made up for these tests. Item 30 has two titles and item 40 none. The graph is a diamond with a tail, in which node 4
@@ -127,6 +127,13 @@ def test_histogram_values_are_ordered_as_text(spark, inputs):
     assert report_text(inputs / "out") == ["(,1)", "(10,1)", "(2,1)", "(2.0,1)"]
 
 
+def test_a_failed_strict_run_does_not_block_the_next_run(spark, inputs):
+    (inputs / "item_name_lines").write_text("10|Alpha\n50\n")
+    with pytest.raises(PySparkException, match="Bad line"):
+        ingest.read_item_names(spark, inputs, inputs / "out", strict=True)
+    assert_same_rows(ingest.read_item_names(spark, inputs, inputs / "out"), [(1, 10, "Alpha")])
+
+
 def test_an_earlier_output_is_never_replaced(spark, inputs):
     reports.rating_histogram(spark, inputs, inputs / "out")
     with pytest.raises(PySparkException, match="already exists"):
