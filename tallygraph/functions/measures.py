@@ -29,6 +29,11 @@ def truncating_divide(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
+def rounded(value: Column, decimals: int) -> Column:
+    """Round a double in plain arithmetic. Spark's ``round`` goes through decimal text, which is slow on many rows."""
+    return F.rint(value * 10.0**decimals) / 10.0**decimals
+
+
 def cosine(xy: Column, xx: Column, yy: Column) -> Column:
     """The cosine from the sums of products and of squares, or 0 if either vector has no length."""
     return F.coalesce(F.try_divide(xy, F.sqrt(xx) * F.sqrt(yy)), F.lit(0.0))

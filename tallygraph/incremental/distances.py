@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallygraph.operators.graph import paths
 from tallygraph.operators.graph.edges import directed
 from tallygraph.operators.graph.messaging import Graph, iterate, own_value
-from tallygraph.scratch import materialize
+from tallygraph.scratch import materialize, sized
 from tallygraph.sources.store import Store, Table
 
 EDGES = Table("edges", "src long, dst long")
@@ -25,7 +25,8 @@ def apply(store: Store, delivery: DataFrame) -> DataFrame:
     Only the starts of new edges offer their distance at first, and after that only the nodes that just came closer.
     """
     max_depth, known_edges = store.notes["max_depth"], store.read(EDGES)
-    new_edges = materialize(directed(delivery).distinct().join(known_edges, ["src", "dst"], "left_anti"))
+    delivered, ends = sized(directed(delivery).distinct()), ["src", "dst"]
+    new_edges = materialize(delivered.join(known_edges.join(delivered, ends, "left_semi"), ends, "left_anti"))
     starts = new_edges.select(F.col("src").alias("node_id"), F.lit(True).alias("offers")).distinct()
     state = store.read(DISTANCES).join(starts, "node_id", "left").withColumn("old_distance", F.col("distance"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.operators.ratings import CELL, is_usable
+from tallygraph.scratch import materialize
 from tallygraph.sources.store import Store, Table
 
 STORED = "stored"
@@ -23,8 +24,9 @@ def initialize(store: Store, ratings: DataFrame) -> None:
 
 def apply(store: Store, delivery: DataFrame) -> None:
     """Write the delivered ratings that are new or beat the stored one."""
-    held = store.read(RATINGS).select(*CELL, _precedence().alias("held"))
-    contest = _winners(delivery, DELIVERED).join(held, CELL, "left")
+    delivered = materialize(_winners(delivery, DELIVERED))
+    held = store.read_matching(RATINGS, delivered).select(*CELL, _precedence().alias("held"))
+    contest = delivered.join(held, CELL, "left")
     store.commit({RATINGS: contest.where(F.isnull("held") | (_precedence() > F.col("held")))})
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallygraph.functions.measures import MONEY_TOTAL
 from tallygraph.incremental import ledger
 from tallygraph.operators.spending import customer_totals
+from tallygraph.scratch import materialize
 from tallygraph.sources.layouts import PURCHASES
 from tallygraph.sources.store import Store, Table
 
@@ -22,9 +23,9 @@ def initialize(store: Store, purchases: DataFrame) -> None:
 def apply(store: Store, lines: DataFrame) -> None:
     """Add the purchase files that were not applied before. Only their customers' rows are written."""
     fresh, entry = ledger.unapplied(store, lines)
-    delivered = customer_totals(PURCHASES.records(fresh)).select("customer_id", F.col("total").alias("delivered"))
+    delivered = materialize(customer_totals(PURCHASES.records(fresh)).selectExpr("customer_id", "total AS delivered"))
     opening, added = F.zeroifnull("opening"), F.zeroifnull("added") + F.col("delivered")
-    updated = delivered.join(store.read(TOTALS), "customer_id", "left").withColumns(
+    updated = delivered.join(store.read_matching(TOTALS, delivered), "customer_id", "left").withColumns(
         {"opening": opening, "added": added, "total": opening + added}
     )
     store.commit({TOTALS: updated, **entry})

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallygraph.operators.ranking import top_k
 from tallygraph.operators.skew import lookup
 from tallygraph.operators.summaries import count_by_key
+from tallygraph.scratch import sized
 
 
 def directed(edges: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def expand_frontier(edges: DataFrame, frontier: DataFrame, visited: DataFrame, *
 
 def contacts_of_contacts(edges: DataFrame, source: int) -> DataFrame:
     """The nodes exactly two hops from ``source``, and by how many edges and from how many contacts each is reached."""
-    circle = nodes(edges.where(F.col("src") == source))
+    circle = sized(nodes(edges.where(F.col("src") == source)))
     contacts = circle.where(F.col("node_id") != source)
     return expand_frontier(edges, contacts, circle, arrivals=F.count("*"), via_nodes=F.count_distinct("src"))
 

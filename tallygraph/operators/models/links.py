@@ -9,10 +9,11 @@ also lets the best candidates be found exactly without pairing up the neighbours
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygraph.functions.measures import rounded
 from tallygraph.operators.graph.edges import both_ways, undirected
 from tallygraph.operators.graph.structure import triangle_counts
 from tallygraph.operators.ranking import top_k_per_group, with_place
-from tallygraph.operators.skew import lookup
+from tallygraph.operators.skew import Salt, lookup
 from tallygraph.operators.summaries import count_by_key
 from tallygraph.scratch import materialize
 
@@ -32,19 +33,28 @@ def suggest_links(edges: DataFrame, k: int = 10, hub_degree: int = 64) -> DataFr
     linked = both_ways(links).toDF(*_SUGGESTION)
     members = lookup(linked.toDF("node_id", "via"), circles, "via")
 
-    close = materialize(_best(_through_small_circles(members.where(size <= hub_degree)), linked, k))
+    close = materialize(_through_small_circles(members.where(size <= hub_degree), linked, k))
     served = count_by_key(close, "node_id").where(F.col("n") == k)
     wanting = circles.select(F.col("via").alias("node_id"), (size + k + 1).alias("depth"))
     distant = _through_hubs(members.where(size > hub_degree), wanting.join(served, "node_id", "left_anti"))
     candidates = close.drop("place").unionByName(distant).groupBy(*_SUGGESTION)
-    return _best(candidates.agg(F.max("affinity").alias("affinity")), linked, k)
+    return _best(candidates.agg(F.max("affinity").alias("affinity")).join(linked, _SUGGESTION, "left_anti"), k)
 
 
-def _through_small_circles(members: DataFrame) -> DataFrame:
-    others = members.select("via", F.col("node_id").alias("candidate_id"))
-    chances = members.withColumn("evidence", -F.log1p(-F.col("closure"))).join(others, "via")
-    evidence = F.round(F.sum("evidence"), 9).alias("affinity")
-    return chances.where(F.col("node_id") != F.col("candidate_id")).groupBy(*_SUGGESTION).agg(evidence)
+def _through_small_circles(members: DataFrame, linked: DataFrame, k: int) -> DataFrame:
+    """Each node's best ``k`` among the circles of its neighbours. A circle travels as one short list."""
+    circles = members.groupBy("via").agg(
+        F.collect_list("node_id").alias("circle"), (-F.log1p(-F.max("closure"))).alias("evidence")
+    )
+
+    def best(rows: DataFrame) -> DataFrame:
+        # A neighbour heads its own list, which marks it as linked already.
+        listed = F.posexplode(F.concat(F.array("via"), F.coalesce("circle", F.array()))).alias("at", "candidate_id")
+        offers = rows.select("node_id", "evidence", listed).where("node_id <> candidate_id").groupBy(*_SUGGESTION)
+        scored = offers.agg(rounded(F.sum("evidence"), 9).alias("affinity"), F.min("at").alias("at"))
+        return _best(scored.where("at > 0"), k)
+
+    return Salt(linked, "node_id").per_key(lookup(linked.toDF("node_id", "via"), circles, "via", "left"), best)
 
 
 def _through_hubs(members: DataFrame, wanting: DataFrame) -> DataFrame:
@@ -62,7 +72,6 @@ def _through_hubs(members: DataFrame, wanting: DataFrame) -> DataFrame:
     return offers.where(F.col("node_id") != F.col("candidate_id"))
 
 
-def _best(candidates: DataFrame, linked: DataFrame, k: int) -> DataFrame:
-    unlinked = candidates.join(linked, _SUGGESTION, "left_anti")
-    ranked = top_k_per_group(unlinked, "node_id", [F.desc("affinity"), "candidate_id"], k)
+def _best(candidates: DataFrame, k: int) -> DataFrame:
+    ranked = top_k_per_group(candidates, "node_id", [F.desc("affinity"), "candidate_id"], k)
     return ranked.select("node_id", "place", "candidate_id", "affinity")

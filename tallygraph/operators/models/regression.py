@@ -62,7 +62,7 @@ def seasonal_cycles(weather: DataFrame, min_months: int = 6) -> DataFrame:
     )
 
     residual = F.col("y") - F.col("level") - F.col("a") * F.col("c") - F.col("b") * F.col("s")
-    fitted = lookup(points, fits.where(F.col("months") >= min_months), "station_id")
+    fitted = lookup(points, scratch.sized(fits.where(F.col("months") >= min_months)), "station_id")
     return fitted.groupBy("station_id").agg(
         F.count("*").alias("n"),
         F.round(F.max("level"), 6).alias("level_f"),

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph import scratch
-from tallygraph.functions.measures import dot, truncating_divide
+from tallygraph.functions.measures import dot, rounded, truncating_divide
 from tallygraph.operators.ranking import top_k_per_group, with_place
 from tallygraph.operators.skew import lookup
+from tallygraph.session import shuffle_width
 
 # Bounds on the item vectors that one pass broadcasts, and on the scores that a task holds at a time.
 _MAX_SLICE = 65_536
@@ -136,10 +137,11 @@ def nearest_items(items: DataFrame, k: int, orderings: int = 8, block_size: int
     block = truncating_divide((F.col("place") - 1) * blocks_per_ordering, F.lit(n_items))
     found = (
         lookup(ranked.select("item_id", block.alias("block")), saved.rows, "item_id")
+        .repartition(shuffle_width(ranked), "block")
         .groupBy("block")
         .applyInPandas(search_block, "item_id long, neighbor_id long, similarity double")
         .groupBy("item_id", "neighbor_id")
-        .agg(F.round(F.max("similarity"), 9).alias("similarity"))
+        .agg(rounded(F.max("similarity"), 9).alias("similarity"))
     )
     ranking = top_k_per_group(found, "item_id", [F.desc("similarity"), "neighbor_id"], k)
     return ranking.select("item_id", "place", "neighbor_id", "similarity")

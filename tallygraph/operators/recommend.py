@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygraph.functions.measures import rounded
 from tallygraph.operators.ranking import top_k_per_group
 from tallygraph.operators.ratings import CELL, rating_cells
 from tallygraph.operators.similarity import (
@@ -40,7 +41,7 @@ def recommend_similar(
         itself = F.struct(F.col("item_id").alias("partner_id"), F.lit(None).cast("double").alias("score"))
         offers = rows.select("user_id", "total", F.inline(F.array_append("offers", itself)))
         weights = offers.groupBy("user_id", F.col("partner_id").alias("item_id")).agg(
-            F.round(F.sum(F.col("score") * F.col("total")), 6).alias("weight"),
+            rounded(F.sum(F.col("score") * F.col("total")), 6).alias("weight"),
             F.bool_and(F.isnotnull("score")).alias("unseen"),
         )
         return top_k_per_group(weights.where("unseen"), "user_id", [F.desc("weight"), "item_id"], k)

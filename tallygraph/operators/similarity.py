@@ -17,7 +17,7 @@ from tallygraph.operators.ranking import top_k, top_k_per_group
 from tallygraph.operators.ratings import is_usable, rating_cells, rating_sums
 from tallygraph.operators.skew import lookup, pair_up
 from tallygraph.operators.summaries import count_by_key
-from tallygraph.scratch import materialize
+from tallygraph.scratch import materialize, sized
 
 # Two items count as similar above this score and above this many combinations.
 MIN_SCORE = 0.97
@@ -76,7 +76,7 @@ def supported_cells(cells: DataFrame, min_strength: int) -> DataFrame:
     """
     repeaters = cells.where("n > 1").groupBy("user_id").agg(F.max("n").alias("peak"))
     ceiling = F.sum(F.col("n") * F.coalesce("peak", F.lit(1)).cast("double")).alias("ceiling")
-    items = lookup(cells, repeaters, "user_id", "left").groupBy("item_id").agg(ceiling)
+    items = lookup(cells, sized(repeaters), "user_id", "left").groupBy("item_id").agg(ceiling)
     supported = materialize(items.where(F.col("ceiling") > min_strength).select("item_id"))
     return lookup(cells, supported, "item_id", "left_semi")
 
@@ -115,7 +115,7 @@ def item_partners(ratings: DataFrame, item_id: int) -> DataFrame:
     rows = ratings.where(is_usable())
     is_anchor = F.col("item_id") == item_id
     anchor = rows.where(is_anchor).groupBy("user_id").agg(F.struct(*rating_sums()).alias("anchor"))
-    return _score_against_anchor(lookup(rows.where(~is_anchor), anchor, "user_id"), ["item_id"])
+    return _score_against_anchor(lookup(rows.where(~is_anchor), sized(anchor), "user_id"), ["item_id"])
 
 
 def users_like_most_active(ratings: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def users_like_most_active(ratings: DataFrame) -> DataFrame:
         .groupBy(F.col("user_id").alias("anchor_id"), "item_id")
         .agg(F.struct(*rating_sums()).alias("anchor"))
     )
-    others = lookup(rows, anchor, "item_id").where(F.col("user_id") != F.col("anchor_id"))
+    others = lookup(rows, sized(anchor), "item_id").where(F.col("user_id") != F.col("anchor_id"))
     return _score_against_anchor(others, ["anchor_id", "user_id"])
 
 
@@ -163,7 +163,7 @@ def pair_correlation(ratings: DataFrame, min_strength: int = MIN_STRENGTH) -> Da
     """
     spread = [F.min("rating").alias("low"), F.max("rating").alias("high"), F.var_pop("rating").alias("variance")]
     cells = materialize(rating_cells(ratings, *spread))
-    origins = cells.groupBy("item_id").agg(F.min("low").alias("origin"))
+    origins = sized(cells.groupBy("item_id").agg(F.min("low").alias("origin")))
     n, total = F.col("n"), F.col("total") - F.col("n") * F.col("origin")
     shifted = F.struct(n, total.alias("total"), (n * F.col("variance") + total * total / n).alias("squares"))
     members = lookup(supported_cells(cells, min_strength), origins, "item_id").withColumn("shifted", shifted)
@@ -192,7 +192,7 @@ def sampled_similar_pairs(
     """
     cells = supported_cells(materialize(rating_cells(ratings)), min_strength)
     hands_needed = F.ceil(F.log(4.0, F.count("*") / exact_items)) + 1
-    busy = cells.groupBy("user_id").agg(hands_needed.alias("hands")).where("hands > 1")
+    busy = sized(cells.groupBy("user_id").agg(hands_needed.alias("hands")).where("hands > 1"))
     hands = F.col("hands")
     dealt_to = F.when(F.col("n") > 1, F.sequence(F.lit(0), hands - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("user_id", "item_id"), hands))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tallygraph.scratch import sized
 from tallygraph.session import shuffle_width
 
 SHARD = "_shard"
@@ -120,7 +121,7 @@ def _tiles(members: DataFrame, group: Sequence[str], member: str) -> DataFrame:
     large = members.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("_blocks")).where("_blocks > 1")
     blocks = F.coalesce("_blocks", F.lit(1))
     return (
-        lookup(members, large, group, "left")
+        lookup(members, sized(large), group, "left")
         .withColumn("_block", F.pmod(F.xxhash64(member), blocks))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"_tile_low": F.least("_block", "_other"), "_tile_high": F.greatest("_block", "_other")})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallygraph.functions.measures import WIDE_INTEGER, truncating_divide
 from tallygraph.operators.skew import lookup
+from tallygraph.scratch import sized
 
 
 def count_by_key(rows: DataFrame, *keys: str) -> DataFrame:
@@ -36,6 +37,6 @@ def quantiles_by_key(
     """
     as_double = F.col(value).cast("double")
     sketched = rows.groupBy(*keys).agg(F.percentile_approx(as_double, list(fractions), accuracy).alias("_estimates"))
-    estimated = lookup(rows, sketched, keys) if keys else rows.withColumn("_estimates", sketched.scalar())
+    estimated = lookup(rows, sized(sketched), keys) if keys else rows.withColumn("_estimates", sketched.scalar())
     real = [F.min(F.when(as_double == F.col("_estimates")[i], F.col(value))) for i in range(len(fractions))]
     return estimated.groupBy(*keys).agg(F.count("*").alias("n"), F.array(*real).alias("quantiles")).where("n > 0")

@@ -14,6 +14,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tallygraph.session import input_bytes
 from tallygraph.sources import files
 from tallygraph.sources.sinks import write_measured
 
@@ -68,6 +69,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows).rows
 
 
+def sized(rows: DataFrame) -> DataFrame:
+    """Give the planner the true size of a join side that is probably far smaller than the tables it comes from.
+
+    Spark would otherwise shuffle the other side before it finds that this one can be broadcast. Rows that come from
+    small tables are left as they are.
+    """
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows if input_bytes(rows) <= threshold else materialize(rows)
+
+
 @contextmanager
 def temporary(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables made inside the block when it ends, after which they can no longer be read."""

@@ -38,9 +38,13 @@ def shuffle_width(rows: DataFrame) -> int:
     configured, cores = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     if configured <= cores:
         return configured
+    return min(configured, max(cores, input_bytes(rows) // _INPUT_BYTES_PER_PARTITION))
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` are computed from, as the planner knows it without running a job."""
     tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
-    return min(configured, max(cores, size // _INPUT_BYTES_PER_PARTITION))
+    return sum(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
 
 
 @contextmanager

@@ -59,6 +59,10 @@ class Store:
         """The table's current rows. The DataFrame keeps showing these rows after later commits."""
         return self._merge(table, self._parts.get(table.name, [])).where(~F.col(DELETED)).drop(DELETED)
 
+    def read_matching(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The current rows whose keys occur in ``wanted``. If that is small, the table is scanned but not shuffled."""
+        return self.read(table).join(wanted, list(table.keys), "left_semi")
+
     def require(self, **notes: Any) -> None:
         """Refuse to go on with a store that was built under other settings than these."""
         for name, value in notes.items():

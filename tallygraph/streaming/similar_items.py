@@ -48,7 +48,7 @@ def _changes(
     anchors = cells.where(is_anchor).select("user_id", F.col("cell").alias("anchor"))
     combined = lookup(cells.where(~is_anchor), anchors, "user_id").where("anchor.changed OR cell.changed")
     gains = cosine_by_key(combined, ["item_id"], gained_products(F.col("anchor"), F.col("cell")))
-    updated = materialize(add_gains(gains, store.read(CANDIDATES), ["item_id"]))
+    updated = materialize(add_gains(gains, store, CANDIDATES))
     strong = updated.where(F.col("strength") > min_strength)
     return {
         CELLS: added,

@@ -10,7 +10,7 @@ import pytest
 from tallygraph import scratch
 from tallygraph.sources import store as store_module
 from tallygraph.sources.store import DELETED, Store, Table
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, final_plan, frame, settings
 
 KEYED = Table("keyed", "key long, value string", ("key",))
 LOG = Table("log", "entry long")
@@ -32,6 +32,17 @@ def test_upserts_deletes_and_appends_hold_through_compaction(spark, tmp_path, mo
         assert len({Path(file).parent for file in store.read(KEYED).inputFiles()}) <= 3
 
 
+def test_a_few_keys_are_read_from_a_large_table_without_a_shuffle(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.create({KEYED: spark.range(100_000).selectExpr("id AS key", "md5(string(id)) AS value")})
+    store.commit({KEYED: frame(spark, [(1, "new"), (2, "new")], KEYED.schema)})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        wanted = scratch.sized(store.read(KEYED).where("key = 1"))
+        matching = store.read_matching(KEYED, wanted)
+        assert "Exchange hashpartitioning" not in final_plan(matching)
+    assert_same_rows(matching, [(1, "new")])
+
+
 def test_a_commit_that_fails_halfway_changes_nothing(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     assert store.read(KEYED).isEmpty()
