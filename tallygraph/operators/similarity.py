@@ -63,22 +63,27 @@ def co_rating_pairs(cells: DataFrame, group: Sequence[str] = ("user_id",), invol
     return pairs.withColumns({"item_a": F.col("a.item_id"), "item_b": F.col("b.item_id")})
 
 
-def score_cells(cells: DataFrame) -> DataFrame:
+def score_cells(cells: DataFrame, involving: str | None = None) -> DataFrame:
     """The ``SUMS`` and ``score`` of every item pair that has a shared rater among ``cells``."""
-    return cosine_by_key(co_rating_pairs(cells), PAIR, products(F.col("a"), F.col("b")))
+    return cosine_by_key(co_rating_pairs(cells, involving=involving), PAIR, products(F.col("a"), F.col("b")))
 
 
 def supported_cells(cells: DataFrame, min_strength: int) -> DataFrame:
-    """Leave out the items that cannot be in a pair stronger than ``min_strength``, before any pair is formed.
+    """The cells of the items that can be in a pair stronger than ``min_strength``, each flagged as ``major`` or not.
 
-    A user adds at most their rows for the item times their most rows for any item, so the test loses no pair. It
-    removes the long tail of the catalogue, which is where an account that rates everything would do most harm.
+    Two bounds on strength spare most of the pairing without losing a pair. A user adds at most their rows for the
+    item times their most rows for any item, which rules items out. And by the Cauchy-Schwarz inequality, one item of
+    a strong pair is major: its squared rows per user sum to more than ``min_strength``. So the long tail of the
+    catalogue is never paired with itself, not even for an account that has rated all of it.
     """
-    repeaters = cells.where("n > 1").groupBy("user_id").agg(F.max("n").alias("peak"))
-    ceiling = F.sum(F.col("n") * F.coalesce("peak", F.lit(1)).cast("double")).alias("ceiling")
-    items = lookup(cells, sized(repeaters), "user_id", "left").groupBy("item_id").agg(ceiling)
-    supported = materialize(items.where(F.col("ceiling") > min_strength).select("item_id"))
-    return lookup(cells, supported, "item_id", "left_semi")
+    n = F.col("n").cast("double")
+    repeaters = sized(cells.where("n > 1").groupBy("user_id").agg(F.max("n").alias("peak")))
+    bounds = (
+        lookup(cells, repeaters, "user_id", "left")
+        .groupBy("item_id")
+        .agg(F.sum(n * F.coalesce("peak", F.lit(1))).alias("ceiling"), (F.sum(n * n) > min_strength).alias("major"))
+    )
+    return lookup(cells, materialize(bounds.where(F.col("ceiling") > min_strength).drop("ceiling")), "item_id")
 
 
 def item_pair_similarity(ratings: DataFrame) -> DataFrame:
@@ -88,7 +93,7 @@ def item_pair_similarity(ratings: DataFrame) -> DataFrame:
 
 def similar_pairs(cells: DataFrame, min_score: float = MIN_SCORE, min_strength: int = MIN_STRENGTH) -> DataFrame:
     """The item pairs above both thresholds. ``cells`` is read several times, so it should be a stored table."""
-    scored = score_cells(supported_cells(cells, min_strength))
+    scored = score_cells(supported_cells(cells, min_strength), involving="major")
     return scored.where(is_similar(min_score, min_strength)).select(*PAIR, "score", "strength")
 
 
@@ -175,7 +180,7 @@ def pair_correlation(ratings: DataFrame, min_strength: int = MIN_STRENGTH) -> Da
     varies = (F.min("a.low") < F.max("a.high")) & (F.min("b.low") < F.max("b.high"))
     correlation = F.when(varies, F.round(pearson, 9)).alias("correlation")
 
-    pairs = co_rating_pairs(members.drop("variance", "origin"))
+    pairs = co_rating_pairs(members.drop("variance", "origin"), involving="major")
     scored = cosine_by_key(pairs, PAIR, products(F.col("a"), F.col("b")), correlation)
     return scored.where(F.col("strength") > min_strength).select(*PAIR, "strength", "score", "correlation")
 

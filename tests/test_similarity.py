@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tallygraph.operators import similarity
 from tallygraph.operators.names import Names
 from tallygraph.operators.ratings import rating_cells
+from tallygraph.scratch import materialize
 from tests import awkward
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -46,6 +47,13 @@ def test_pruning_keeps_a_pair_that_is_strong_only_through_repeats(spark, min_str
     assert similarity.supported_cells(cells, min_strength).where("item_id = 30").isEmpty()
 
 
+def test_an_account_that_rated_the_whole_catalogue_adds_only_linear_work(spark):
+    rows = [(1, item, 3) for item in range(1, 2001)] + [(1, 0, 4)] * 60
+    cells = materialize(rating_cells(frame(spark, rows, RATING)))
+    assert similarity.co_rating_pairs(similarity.supported_cells(cells, 50), involving="major").count() == 2000
+    assert_same_rows(similarity.similar_pairs(cells), [(0, item, 1.0, 60) for item in range(1, 2001)])
+
+
 def test_an_overflowing_score_is_not_similar(spark):
     cells = rating_cells(frame(spark, [(1, 10, 1e200), (1, 20, 1e200)], RATING))
     assert similarity.similar_pairs(cells, min_strength=0).isEmpty()
