@@ -14,6 +14,7 @@ from tallygraph.operators.models.search import best_unseen, nearest_items
 from tallygraph.operators.ranking import with_place
 from tallygraph.operators.ratings import CELL, actual_ratings, who_rated_what
 from tallygraph.operators.skew import SHARD, Salt, lookup
+from tallygraph.operators.summaries import count_by_key
 from tallygraph.sources.sinks import write_table
 
 RANK = 8
@@ -26,20 +27,19 @@ _CELLS_PER_BLOCK = 10_000_000
 def factorize(
     cells: DataFrame, regularization: float, implicit: bool, rank: int = RANK, iterations: int = ITERATIONS
 ) -> tuple[DataFrame, DataFrame]:
-    """Factorize ``user_id, item_id, value`` into ``user_id, factors`` and ``item_id, factors``.
+    """Factorize a stored table of ``user_id, item_id, value`` into ``user_id, factors`` and ``item_id, factors``.
 
     MLlib needs 32-bit ids and handles all cells of an id in one task. So the ids are numbered densely, and a hot one
     is split into shards that are fitted side by side and merged afterwards: by their mean for explicit values, and by
     their sum for implicit ones, where each shard explains only its own part of the audience.
     """
-    spark = cells.sparkSession
-    saved = scratch.save(cells, n=F.count("*"))
-    if not saved.measures["n"]:
-        return tuple(saved.rows.select(key, F.lit(None).cast("array<double>").alias("factors")) for key in CELL)
+    n_cells = cells.count()
+    if not n_cells:
+        return tuple(cells.select(key, F.lit(None).cast("array<double>").alias("factors")) for key in CELL)
 
-    sharded = saved.rows
+    sharded = cells
     for key, other in (CELL, CELL[::-1]):
-        sharded = Salt(saved.rows, key).scatter(sharded, other).withColumnRenamed(SHARD, f"{key}_shard")
+        sharded = Salt(cells, key).scatter(sharded, other).withColumnRenamed(SHARD, f"{key}_shard")
     mentions = sharded.selectExpr(
         "stack(2, 'user_id', user_id, user_id_shard, 'item_id', item_id, item_id_shard) AS (side, key, shard)"
     )
@@ -53,7 +53,7 @@ def factorize(
     for key in CELL:
         sharded = lookup(sharded, index[key], [key, f"{key}_shard"])
 
-    blocks = max(spark.sparkContext.defaultParallelism, saved.measures["n"] // _CELLS_PER_BLOCK)
+    blocks = max(cells.sparkSession.sparkContext.defaultParallelism, n_cells // _CELLS_PER_BLOCK)
     model = ALS(
         rank=rank,
         maxIter=iterations,
@@ -88,7 +88,7 @@ class FactorModel:
         """Learn the baseline, then factors for what it leaves unexplained, and store both under ``path``."""
         baseline = BiasModel.fit(ratings, path)
         residuals = baseline.predict(actual_ratings(ratings)).selectExpr(*CELL, "actual - predicted AS value")
-        users, items = factorize(residuals, regularization, implicit=False)
+        users, items = factorize(scratch.materialize(residuals), regularization, implicit=False)
         return cls(baseline, write_table(users, f"{path}/user_factors"), write_table(items, f"{path}/item_factors"))
 
     @classmethod
@@ -106,22 +106,38 @@ class FactorModel:
         return known.select(*rows.columns, clipped.alias("predicted"))
 
 
-def audience_factors(ratings: DataFrame, regularization: float = 0.3) -> tuple[DataFrame, DataFrame]:
-    """User and item factors learned from who rated what, whatever the rating (Hu, Koren and Volinsky, 2008)."""
-    return factorize(who_rated_what(ratings).distinct().withColumn("value", F.lit(1.0)), regularization, implicit=True)
-
-
 def recommend_by_factors(ratings: DataFrame, k: int = 10) -> DataFrame:
-    """``user_id, place, item_id, affinity``: each user's best ``k`` items among those they have not rated."""
-    return best_unseen(*audience_factors(ratings), who_rated_what(ratings), k)
+    """``user_id, place, item_id, affinity``: each user's best ``k`` items among those they have not rated.
+
+    ``affinity`` is the product of the factors plus the share of users who rated the item. That prior steadies the
+    lists of users with few ratings, and keeps an account that rates everything from promoting obscure items.
+    """
+    seen = _audience(ratings)
+    users, items = factorize(seen, regularization=0.3, implicit=True)
+    tastes = scratch.save(users, n=F.count("*"), length=F.avg(F.sqrt(dot("factors", "factors"))))
+    # The prior becomes one more factor. Giving the users' side their usual length keeps the search's bound tight.
+    scale = tastes.measures["length"] or 1.0
+    prior = F.col("n") / (max(tastes.measures["n"], 1) * scale)
+    items = items.join(count_by_key(seen, "item_id"), "item_id")
+    return best_unseen(
+        tastes.rows.withColumn("factors", F.array_append("factors", scale)),
+        items.select("item_id", F.array_append("factors", prior).alias("factors")),
+        seen,
+        k,
+    )
 
 
 def neighbors_by_factors(ratings: DataFrame, k: int = 10) -> DataFrame:
     """Each item's ``k`` nearest items by learned traits. One rater is enough for an item to take part."""
-    users, items = audience_factors(ratings, regularization=0.02)
+    users, items = factorize(_audience(ratings), regularization=0.02, implicit=True)
     return nearest_items(_weigh_by_tastes(items, users), k)
 
 
+def _audience(ratings: DataFrame) -> DataFrame:
+    """Who rated what, whatever the rating, as implicit feedback (Hu, Koren and Volinsky, 2008)."""
+    return scratch.materialize(who_rated_what(ratings).distinct()).withColumn("value", F.lit(1.0))
+
+
 def _weigh_by_tastes(items: DataFrame, users: DataFrame) -> DataFrame:
     """Rescale the traits so that the cosine of two items is that of their predicted affinities over all users.
 

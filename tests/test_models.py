@@ -72,6 +72,15 @@ def test_held_out_ratings_do_not_reach_the_factors(spark, tmp_path):
 
 
 def test_recommendations_are_unseen_complete_and_rival_popularity(spark, tables):
+    check_recommendations(spark, tables)
+
+
+def test_an_account_that_rates_everything_does_not_spoil_the_recommendations(spark, sample_tables, tmp_path):
+    crawler = [(-1, item, 3.0, None) for item in range(4000)]
+    check_recommendations(spark, deliver(tmp_path, ratings=query(sample_tables, "FROM ratings") + crawler))
+
+
+def check_recommendations(spark, tables):
     rows = query(tables, "SELECT user_id, item_id FROM ratings WHERE user_id IS NOT NULL AND item_id IS NOT NULL")
     held_out = {row for row in rows if is_held_out(*row)}
     seen, counts = defaultdict(set), Counter()
