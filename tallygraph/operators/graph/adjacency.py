@@ -41,11 +41,20 @@ def merge_lists(adjacency: DataFrame) -> DataFrame:
 
 
 def page_lists(adjacency: DataFrame, page_size: int) -> DataFrame:
-    """The lists of ``merge_lists`` cut into pages, numbered from 0, without ever gathering a hub in one task."""
+    """The lists of ``merge_lists`` cut into pages, numbered from 0, without ever gathering a hub in one task.
+
+    The repeats of a neighbour travel as one run, which is written out only inside the pages that it overlaps.
+    """
     mentions = adjacency.select("node_id", F.explode_outer("neighbors").alias("neighbor"))
-    ranked = with_place(mentions, ["node_id", "neighbor"])
-    listed_place = F.when(F.isnotnull("neighbor"), F.col("place"))
-    starts = ranked.groupBy("node_id").agg(F.min(listed_place).alias("start"))
-    page = F.coalesce(truncating_divide(listed_place - F.col("start"), F.lit(page_size)), F.lit(0))
-    pages = lookup(ranked, starts, "node_id").groupBy("node_id", page.alias("page"))
-    return pages.agg(F.sort_array(F.collect_list("neighbor")).alias("neighbors"))
+    runs = mentions.groupBy("node_id", "neighbor").agg(F.count("neighbor").alias("n"))
+    runs = with_place(runs, ["node_id", "neighbor"], running={"through": "n"})
+    origins = runs.groupBy("node_id").agg(F.min(F.col("through") - F.col("n")).alias("origin"))
+
+    size, page, end = F.lit(page_size), F.col("page"), F.col("through") - F.col("origin")
+    start = end - F.col("n")
+    overlapped = F.sequence(truncating_divide(start, size), truncating_divide(F.greatest(end - 1, start), size))
+    repeats = (F.least(end, (page + 1) * size) - F.greatest(start, page * size)).cast("int")
+    pieces = F.sort_array(F.collect_list(F.struct("neighbor", repeats.alias("repeats"))))
+    neighbors = F.flatten(F.transform(pieces, lambda piece: F.array_repeat(piece["neighbor"], piece["repeats"])))
+    pages = lookup(runs, origins, "node_id").withColumn("page", F.explode(overlapped)).groupBy("node_id", "page")
+    return pages.agg(neighbors.alias("neighbors"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallygraph import scratch
 from tallygraph.operators.graph.edges import both_ways, undirected
 from tallygraph.operators.graph.messaging import STEPS_PER_WRITE, Graph, own_value
-from tallygraph.operators.graph.paths import MAX_DEPTH, hop
+from tallygraph.operators.graph.paths import MAX_DEPTH
 from tallygraph.operators.ranking import with_place
 
 # The error of sampled betweenness depends on the number of sources, not on the size of the graph. A small graph gets
@@ -17,6 +17,8 @@ from tallygraph.operators.ranking import with_place
 MIN_SOURCES = 96
 CHEAP_SEARCH_ROWS = 250_000
 
+_SEARCH = ("node_id", "source")
+
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank after a fixed number of iterations from 1/N. Repeated edges count, and dead ends share with all.
@@ -100,14 +102,15 @@ def _rank_by_surroundings(graph: Graph) -> DataFrame:
 def _count_paths(graph: Graph, sources: DataFrame, max_depth: int) -> list[DataFrame]:
     """One table per distance with the number of shortest ``paths`` from each source.
 
-    In an undirected graph a step can only lead back to the last two levels, so only they are carried along.
+    In an undirected graph a step can only lead back to the last two levels. Their nodes enter the next sum as minus
+    infinity, which leaves only the new nodes positive.
     """
-    start = {"source": F.col("node_id"), "distance": F.lit(0), "fresh": F.lit(True), "paths": F.lit(1.0)}
-    levels = [sources.select("node_id").withColumns(start)]
-    step = hop(graph, {"paths": F.sum("paths")}, per=["source"])
+    levels = [sources.selectExpr("node_id", "node_id AS source", "1D AS paths")]
     while len(levels) <= max_depth:
-        recent = [levels[-1], *(level.withColumn("fresh", F.lit(False)) for level in levels[-2:-1])]
-        level = scratch.save(step(reduce(DataFrame.unionByName, recent)).where("fresh"), n=F.count("*"))
+        arriving = graph.send(levels[-1]).where("NOT own").select(*_SEARCH, "paths")
+        visited = [level.withColumn("paths", F.lit(-math.inf)) for level in levels[-2:]]
+        sums = reduce(DataFrame.union, visited, arriving).groupBy(*_SEARCH).agg(F.sum("paths").alias("paths"))
+        level = scratch.save(sums.where("paths > 0"), n=F.count("*"))
         if not level.measures["n"]:
             break
         levels.append(level.rows)
@@ -116,12 +119,13 @@ def _count_paths(graph: Graph, sources: DataFrame, max_depth: int) -> list[DataF
 
 def _credit_paths(graph: Graph, levels: list[DataFrame]) -> list[DataFrame]:
     """Walk the levels inward. ``beyond`` sums, over the farther targets, the share of one path over its length."""
-    search = ["node_id", "source"]
     outer, credits = levels[-1].withColumn("beyond", F.lit(0.0)), []
-    pull = F.col("beyond") + 1 / (F.col("paths") * F.col("distance"))
-    for level in levels[-2:0:-1]:
-        pulls = graph.send(outer.select(*search, pull.alias("pull")))
-        pulled = pulls.groupBy(*search).agg(F.sum("pull").alias("beyond"))
-        outer = scratch.materialize(level.join(pulled, search, "left").fillna({"beyond": 0.0}))
-        credits.append(outer.select("node_id", F.col("beyond") * F.col("paths") * F.col("distance")))
+    beyond, paths = F.col("beyond"), F.col("paths")
+    for distance in range(len(levels) - 2, 0, -1):
+        pulls = graph.send(outer.select(*_SEARCH, (beyond + 1 / (paths * (distance + 1))).alias("beyond")))
+        rows = levels[distance].withColumn("beyond", F.lit(0.0))
+        rows = rows.unionByName(pulls.where("NOT own").select(*_SEARCH, "beyond"), allowMissingColumns=True)
+        sums = rows.groupBy(*_SEARCH).agg(F.max(paths).alias("paths"), F.sum(beyond).alias("beyond"))
+        outer = scratch.materialize(sums.where(paths.isNotNull()))
+        credits.append(outer.select("node_id", beyond * paths * distance))
     return credits

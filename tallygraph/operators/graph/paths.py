@@ -14,8 +14,9 @@ MAX_DEPTH = 10
 
 def start_at(spark: SparkSession, source: int, **values: int) -> DataFrame:
     """The row that a search from ``source`` starts with, holding the first ``values`` of its measures."""
-    columns = {"node_id": source, **values}
-    return spark.range(0, 1, 1, 1).select(*(F.lit(value).cast("long").alias(name) for name, value in columns.items()))
+    # As a plain constant the id would be folded into the first join, leaving it without a key.
+    start = spark.range(0, 1, 1, 1).select((F.col("id") + source).alias("node_id"))
+    return start.select("*", *(F.lit(value).cast("long").alias(name) for name, value in values.items()))
 
 
 def arrivals() -> dict[str, Column]:

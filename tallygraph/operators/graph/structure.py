@@ -23,9 +23,10 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     pointed = sized.selectExpr("if(src_size <= dst_size, src, dst) AS low", "if(src_size <= dst_size, dst, src) AS up")
     lists = pointed.groupBy("low").agg(F.collect_list("up").alias("above"))
     with_both = lookup(lists.withColumn("middle", F.explode("above")), lists.toDF("middle", "above_middle"), "middle")
-    closed = with_both.select("low", "middle", F.explode(F.array_intersect("above", "above_middle")).alias("high"))
-    corners = closed.select(F.explode(F.array("low", "middle", "high")).alias("node_id"))
-    counted = sizes.join(corners.groupBy("node_id").agg(F.count("*").alias("triangles")), "node_id", "left").fillna(0)
+    closed = with_both.select("low", "middle", F.array_intersect("above", "above_middle").alias("highs"))
+    corners = closed.selectExpr("size(highs) AS n", "posexplode(array(low, middle) || highs) AS (corner, node_id)")
+    triangles = corners.groupBy("node_id").agg(F.expr("sum(if(corner < 2, n, 1))").alias("triangles"))
+    counted = sizes.join(triangles, "node_id", "left").fillna({"triangles": 0})
     possible = F.col("degree").cast("double") * (F.col("degree") - 1) / 2
     clustering = F.coalesce(F.try_divide("triangles", possible), F.lit(0.0))
     return counted.select("node_id", F.col("degree").alias("n_neighbors"), "triangles", clustering.alias("clustering"))

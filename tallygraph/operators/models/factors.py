@@ -64,6 +64,7 @@ def factorize(
         userCol="user_id_number",
         itemCol="item_id_number",
         ratingCol="value",
+        checkpointInterval=3,
         seed=SEED,
     ).fit(scratch.materialize(sharded.select("user_id_number", "item_id_number", "value")))
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallygraph.operators.similarity import MIN_SCORE, MIN_STRENGTH
 from tallygraph.plans.common import ITEM, TOP, Output, item_names, output_folder
-from tallygraph.sources.inputs import SCHEMAS, Inputs, read_stream
+from tallygraph.sources.inputs import Inputs, read_stream
 from tallygraph.sources.store import Store, Table
 from tallygraph.streaming import aggregates, ingest, sessions, similar_items, trending
 from tallygraph.streaming.runner import await_all
@@ -30,9 +30,9 @@ def stream_ingest_ratings(
 
     Reads ``rating_lines``.
     """
-    folder = output_folder(spark, output)
-    await_all(ingest.ingest_ratings(read_stream(spark, inputs, "rating_lines", files_per_batch), folder, every))
-    return spark.read.schema(SCHEMAS["ratings"]).parquet(f"{folder}/ratings")
+    folder, lines = output_folder(spark, output), read_stream(spark, inputs, "rating_lines", files_per_batch)
+    await_all([ingest.append_new_ratings(lines, folder, every), ingest.set_bad_lines_aside(lines, folder, every)])
+    return Store(spark, folder).read(ingest.RATINGS)
 
 
 def stream_rating_histogram(

@@ -1,23 +1,31 @@
 """Turning arriving rating lines into a table of distinct ratings, with the bad lines set aside."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallygraph.functions.measures import unsigned_zero
+from tallygraph.sources.inputs import SCHEMAS
 from tallygraph.sources.layouts import TIMED_RATINGS
-from tallygraph.streaming.runner import start
-
-
-def ingest_ratings(lines: DataFrame, folder: str, every: str | None = None) -> list[StreamingQuery]:
-    """Append new ratings to ``folder/ratings`` and bad lines to ``folder/rejected``, each exactly once."""
-    ratings = TIMED_RATINGS.records(lines).drop("line_id").withColumn("rating", unsigned_zero("rating"))
-    outputs = {"ratings": ratings.dropDuplicates(), "rejected": TIMED_RATINGS.rejects(lines)}
-    return [
-        start(
-            lines.sparkSession,
-            rows.writeStream.format("parquet").option("path", f"{folder}/{name}"),
-            f"{folder}/progress/{name}",
-            every,
-        )
-        for name, rows in outputs.items()
-    ]
+from tallygraph.sources.store import Table
+from tallygraph.streaming.runner import fold_batches, start
+
+RATINGS = Table("ratings", SCHEMAS["ratings"])
+
+
+def append_new_ratings(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Append each distinct rating to ``RATINGS`` in the batch that first brings it.
+
+    ``dropDuplicates`` would shuffle all copies of a rating to one task. An aggregation merges them before that.
+    """
+    ratings = TIMED_RATINGS.records(lines).withColumns(
+        {"rating": unsigned_zero("rating"), "batch_time": F.current_timestamp()}
+    )
+    seen = ratings.groupBy(*TIMED_RATINGS.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return fold_batches(seen.where("is_new"), lambda _, new: {RATINGS: new}, folder, every)
+
+
+def set_bad_lines_aside(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Append the bad lines to the Parquet table ``folder/rejected``, each exactly once."""
+    writer = TIMED_RATINGS.rejects(lines).writeStream.format("parquet").option("path", f"{folder}/rejected")
+    return start(lines.sparkSession, writer, f"{folder}/rejected_progress", every)

@@ -44,7 +44,7 @@ def fold_batches(
     every: str | None = None,
     **settings: Any,
 ) -> StreamingQuery:
-    """Keep state in stored tables, for updates that need a join or a ranking and so do not fit a streaming aggregate.
+    """Apply each batch to stored tables exactly once, for updates that would do harm if repeated.
 
     ``changes`` says what a batch does to the tables. They are committed together with the batch's number, so a batch
     that Spark replays after a stop is skipped. Tables that were begun with other ``settings``, or by a stream whose
@@ -59,5 +59,9 @@ def fold_batches(
         if number > store.notes.get("batch", -1):
             with scratch.temporary(batch.sparkSession):
                 store.commit(changes(store, batch), stream=stream, batch=number, **settings)
+        else:
+            # The batch still has to run, so that an aggregation in the stream saves its state.
+            batch.write.format("noop").mode("append").save()
 
-    return start(rows.sparkSession, rows.writeStream.foreachBatch(fold), f"{folder}/progress", every)
+    writer = rows.writeStream.outputMode("update").foreachBatch(fold)
+    return start(rows.sparkSession, writer, f"{folder}/progress", every)

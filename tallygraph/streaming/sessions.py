@@ -28,7 +28,7 @@ def maintain_sessions(
 
 
 def _changes(store: Store, batch: DataFrame, gap: int) -> dict[Table, DataFrame]:
-    """Merge a batch with the stored sessions of its users.
+    """Merge a batch with the stored sessions that it may touch.
 
     Ratings in the same slot of ``gap`` microseconds always share a session, so they are first combined into one span.
     The windows below then see a few rows per slot of the calendar, however many ratings a user sends.
@@ -39,8 +39,8 @@ def _changes(store: Store, batch: DataFrame, gap: int) -> dict[Table, DataFrame]
         F.count("*").alias("n"),
         F.lit(False).alias("stored"),
     )
-    stored = lookup(store.read(SESSIONS), batch.select("user_id").distinct(), "user_id", "left_semi")
-    spans = arrived.drop("slot").unionByName(stored.withColumn("stored", F.lit(True)))
+    stored = _within_reach(store.read(SESSIONS), batch, gap).withColumn("stored", F.lit(True))
+    spans = arrived.drop("slot").unionByName(stored)
 
     in_order = Window.partitionBy("user_id").orderBy("first_at", "stored")
     reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -58,3 +58,11 @@ def _changes(store: Store, batch: DataFrame, gap: int) -> dict[Table, DataFrame]
         }
     )
     return {SESSIONS: merged.where(F.col("touched") & (F.isnotnull("opens_at") | F.col(DELETED)))}
+
+
+def _within_reach(sessions: DataFrame, batch: DataFrame, gap: int) -> DataFrame:
+    """The sessions that come within ``gap`` of the period covered by their user's ratings in the batch."""
+    rated_at = F.unix_micros("rated_at")
+    periods = batch.groupBy("user_id").agg(F.min(rated_at - gap).alias("since"), F.max(rated_at + gap).alias("till"))
+    overlaps = (F.unix_micros("last_at") >= F.col("since")) & (F.unix_micros("first_at") <= F.col("till"))
+    return lookup(sessions, periods, "user_id").where(overlaps).select(*sessions.columns)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygraph.operators.graph.messaging import Graph
+from tallygraph.operators.graph.paths import start_at
 from tallygraph.operators.ranking import top_k, top_k_per_group, with_place
 from tallygraph.operators.similarity import stored_partners
 from tallygraph.operators.skew import SHARD, Salt, lookup, pair_up
@@ -85,7 +86,7 @@ def test_pair_up_shares_one_large_group_among_the_tasks(spark):
 )
 def test_a_graph_step_leaves_the_edges_where_they_are(spark, skewed, options):
     with settings(spark, options), Graph(skewed.selectExpr("key AS src", "value % 5000 AS dst")) as graph:
-        plan = final_plan(graph.send(spark.range(3).toDF("node_id")).groupBy("node_id").count())
+        plan = final_plan(graph.send(start_at(spark, 1)).groupBy("node_id").count())
     above_edges = plan[plan.index("SortMergeJoin") : plan.index("InMemoryTableScan")]
     assert "Exchange" not in above_edges and "Sort " not in above_edges
 

@@ -13,6 +13,7 @@ from tests import awkward
 from tests.support import assert_matches_sql, assert_same_rows, deliver, numbered, stopping_at_commit
 
 INPUT_OF = {
+    "stream_ingest_ratings": "rating_lines",
     "stream_rating_histogram": "ratings",
     "stream_rating_sessions": "ratings",
     "stream_trending_items": "ratings",
