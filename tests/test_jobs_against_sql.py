@@ -1,6 +1,7 @@
 """Every job whose result SQL can state is compared with that statement, run by DuckDB on the same tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from tallygraph.cli import JOBS
 from tallygraph.sources.inputs import SCHEMAS
-from tests.support import assert_matches_sql, deliver, settings
+from tests.support import CROWDED, assert_matches_sql, deliver, settings
 
 STATEMENTS = {
     name: statement
@@ -17,20 +18,64 @@ STATEMENTS = {
 }
 
 
+def side_by_side(request, check):
+    """The future of ``check`` for each selected job whose test uses the requesting fixture.
+
+    Small jobs leave most cores idle, and running them at once also shows that they can share a session.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in (test.callspec.params["name"] for test in tests)}
+
+
+def matching_rows(spark, folder):
+    return lambda name: assert_matches_sql(JOBS[name](spark, folder), folder, STATEMENTS[name])
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, sample_tables):
+    return side_by_side(request, matching_rows(spark, sample_tables))
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(request, spark, awkward_tables):
+    with settings(spark, {**CROWDED, "spark.sql.session.timeZone": "Asia/Kathmandu"}):
+        return side_by_side(request, matching_rows(spark, awkward_tables))
+
+
 @pytest.fixture(scope="module")
 def empty_tables(spark, tmp_path_factory):
     return deliver(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
 
 
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_tables):
+    def run(name):
+        documented = re.findall(r"``(\w+)``", JOBS[name].__doc__.split("Reads ")[1])
+        return JOBS[name](spark, {table: f"{empty_tables}/{table}.parquet" for table in documented})
+
+    return side_by_side(request, run)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample_tables, name):
-    assert assert_matches_sql(JOBS[name](spark, sample_tables), sample_tables, STATEMENTS[name]) > 0
+def test_on_sample_tables(on_sample_tables, name):
+    assert on_sample_tables[name].result() > 0
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows_with_hot_keys_and_another_time_zone(spark, crowded, awkward_tables, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert assert_matches_sql(JOBS[name](spark, awkward_tables), awkward_tables, STATEMENTS[name]) > 0
+def test_on_awkward_rows_with_hot_keys_and_another_time_zone(on_awkward_tables, name):
+    assert on_awkward_tables[name].result() > 0
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables_given_only_those_that_its_documentation_names(on_empty_tables, empty_tables, name):
+    result = on_empty_tables[name].result()
+    if name in STATEMENTS:
+        assert_matches_sql(result, empty_tables, STATEMENTS[name])
+    elif name == "approx_separation_profile":
+        assert [row.approx_pairs for row in result.collect()] == [0] * 11
+    else:
+        assert result.isEmpty()
 
 
 @pytest.mark.parametrize(
@@ -46,16 +91,4 @@ def test_when_cached_blocks_and_shuffle_files_keep_getting_lost(spark, crowded,
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
     monkeypatch.setattr(DataFrameWriter, "parquet", write_then_lose_the_executors_data)
-    assert_matches_sql(JOBS[name](spark, awkward_tables), awkward_tables, STATEMENTS[name])
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables_given_only_those_that_its_documentation_names(spark, empty_tables, name):
-    documented = re.findall(r"``(\w+)``", JOBS[name].__doc__.split("Reads ")[1])
-    result = JOBS[name](spark, {table: f"{empty_tables}/{table}.parquet" for table in documented})
-    if name in STATEMENTS:
-        assert_matches_sql(result, empty_tables, STATEMENTS[name])
-    elif name == "approx_separation_profile":
-        assert [row.approx_pairs for row in result.collect()] == [0] * 11
-    else:
-        assert result.isEmpty()
+    assert matching_rows(spark, awkward_tables)(name) > 0
