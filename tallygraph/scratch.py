@@ -4,7 +4,6 @@ Writing a table cuts lineage in a way that outlives any executor. It also gives
 so later joins are broadcast only when they really are small.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +11,7 @@ from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallygraph.session import input_bytes
@@ -38,13 +38,17 @@ class Saved:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a single-machine session may go without the setting."""
+    """The folder that all executors can reach.
+
+    Only a session of one process may go without the setting. It then uses the session's own working folder under
+    ``spark.local.dir``, which Spark removes when the session stops.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not context._jsc.sc().isLocal():
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tallygraph-")
+        folder = f"{SparkFiles.getRootDirectory()}/checkpoints"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

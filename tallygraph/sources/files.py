@@ -10,6 +10,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme, which means the same on every machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _resolve(spark, path)
@@ -38,15 +44,25 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file so that readers see all of it or nothing. An existing file is never replaced."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. An existing file is an error."""
     system, location = _resolve(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file so that readers see all of it or nothing. An existing file is never replaced.
+
+    Of two writers at the same moment, one is sure to fail only where renaming is atomic, as on HDFS. On an object
+    store such as S3, the caller must see to it that there is one writer at a time.
+    """
+    system, location = _resolve(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    write_bytes(spark, draft.toString(), text.encode())
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"{path} was written by another run")
 
