@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph import scratch
-from tallygraph.llm import pii, quality, queries
+from tallygraph.llm import pii, quality, recipe
 from tallygraph.llm.jaccard import JaccardJoin
 from tallygraph.llm.packing import pack
 from tallygraph.llm.tokens import cut_into_pieces, tokenizer_file
@@ -23,7 +23,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a model of the corpus's labelled documents finds harmless."""
-    return queries.fit_toxicity(spark, sf_dir).keep_harmless(docs)
+    return recipe.fit_toxicity(spark, sf_dir).keep_harmless(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +38,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32, sequence_id, offset, ids`` of every piece of every document."""
-    length = queries.SEQUENCE_LENGTH
-    pieces = cut_into_pieces(docs, tokenizer_file(queries.TOKENIZER), length, queries.END_OF_DOCUMENT)
+    length = recipe.SEQUENCE_LENGTH
+    pieces = cut_into_pieces(docs, tokenizer_file(recipe.TOKENIZER), length, recipe.END_OF_DOCUMENT)
     placed = pack(pieces, length).pieces.withColumn("ids_crc32", F.crc32("ids"))
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
@@ -55,7 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` in the folder ``sf_dir``, which also holds their ``labels``."""
-    docs, previous = queries.read(spark, sf_dir, "documents"), None
+    docs, previous = recipe.read(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
         written = scratch.save(stage(spark, docs, sf_dir))
         if previous:

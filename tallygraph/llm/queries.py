@@ -16,39 +16,20 @@ from tallygraph.llm.jaccard import JaccardJoin
 from tallygraph.llm.language import LanguageModel
 from tallygraph.llm.neighbors import TopKJoin, quantize
 from tallygraph.llm.packing import pack
+from tallygraph.llm.recipe import (
+    END_OF_DOCUMENT,
+    PIECE_MODEL,
+    SEQUENCE_LENGTH,
+    TOKENIZER,
+    URL_RULES,
+    fit_toxicity,
+    in_fold,
+    read,
+)
 from tallygraph.llm.segmentation import Segmenter
 from tallygraph.llm.tokens import cut_into_pieces, tokenizer_file
-from tallygraph.llm.toxicity import ToxicityModel
 from tallygraph.sources.inputs import Inputs, locate
 
-SEQUENCE_LENGTH = 1024
-END_OF_DOCUMENT = 2
-TOKENIZER = "byte_bpe_50k.json"
-PIECE_MODEL = "piece_bpe_32k.model"
-
-URL_RULES = (
-    urls.Rule(urls.ALLOW, "com", "/"),
-    urls.Rule(urls.BLOCK, "example.com", "/en/"),
-    urls.Rule(urls.ALLOW, "www.example.com", "/en/"),
-    urls.Rule(urls.BLOCK, "net", "/es/"),
-    urls.Rule(urls.BLOCK, "net", "/fr/"),
-)
-
-
-def read(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
-    """One of the corpus tables, with whatever further columns it has."""
-    return spark.read.parquet(locate(spark, inputs, table))
-
-
-def in_fold(fold: int, n_folds: int) -> Column:
-    """Whether a row's ``doc_id`` falls in a fold, by a checksum that any system can repeat. A null id is in none."""
-    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
-
-
-def fit_toxicity(spark: SparkSession, inputs: Inputs) -> ToxicityModel:
-    """The toxicity model of a corpus, learned without the first of five folds."""
-    return ToxicityModel.fit(read(spark, inputs, "documents"), read(spark, inputs, "labels").where(~in_fold(0, 5)))
-
 
 def quality_ledger(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Measure every document, record the quality rules that it fails, and judge it by the current policy.
