@@ -1,12 +1,14 @@
 """Best-fit packing of pieces into training sequences, certified by lower bounds.
 
-The pieces are dealt to partitions of bounded size, and each is packed by best-fit decreasing. Dual-feasible functions
-(Fekete and Schepers, 2001) give a number of sequences that no packing of the partition can undercut. A partition that
-meets it is finished. The others are paired up, pack the contents of their unfilled sequences together, and exchange
-pieces so that one ends up with the tight sequences and the other with the loose ones, which then meet new partners.
-Only lengths travel during all this; the token ids are joined to the result once.
+The pieces are dealt to partitions of bounded size, and each is packed by best-fit decreasing. A dual-feasible function
+(Fekete and Schepers, 2001) gives a number of sequences that no packing of a partition can undercut. All partitions
+use the function that is strongest on the whole corpus, so one that meets its bound is not only packed as well as it
+can be: it also has nothing to gain from any other. The rest are paired up, pack the contents of their unfilled
+sequences together, and exchange pieces so that one ends up with the tight sequences and the other with the loose
+ones, which then meet new partners. Only lengths travel during all this; the token ids are joined to the result once.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -19,6 +21,7 @@ from tallygraph import scratch
 from tallygraph.llm.batches import Columns, map_groups, offsets_of
 from tallygraph.operators.ranking import with_place
 from tallygraph.operators.skew import lookup
+from tallygraph.operators.summaries import count_by_key
 
 PIECES_PER_PARTITION = 50_000
 
@@ -28,6 +31,37 @@ _STAIRCASE_STEPS = 16
 _MAX_CUTOFFS = 512
 
 
+@dataclass(frozen=True)
+class DualFunction:
+    """A weight for each length, such that whatever fits in one bin weighs at most ``bin_weight``."""
+
+    weights: np.ndarray
+    bin_weight: int
+
+    @classmethod
+    def strongest(cls, counts: np.ndarray) -> "DualFunction":
+        """The function with the highest bound, given the number of items of each length from 0 to the capacity.
+
+        Tried are a cutoff, which drops short items and fills up those that only short ones could join, and after it a
+        staircase that rounds lengths down to whole steps.
+        """
+        capacity, lengths = len(counts) - 1, np.arange(len(counts))
+
+        def candidates() -> Iterator[DualFunction]:
+            for cutoff in np.unique(np.linspace(0, capacity // 2, _MAX_CUTOFFS + 1).astype(np.int64)):
+                cut = np.where(lengths > capacity - cutoff, capacity, np.where(lengths < cutoff, 0, lengths))
+                yield cls(cut, capacity)
+                for steps in range(1, _STAIRCASE_STEPS + 1):
+                    stair, remainder = np.divmod(cut * (steps + 1), capacity)
+                    yield cls(np.where(remainder == 0, cut * steps, stair * capacity), capacity * steps)
+
+        return max(candidates(), key=lambda function: function.weights @ counts / function.bin_weight)
+
+    def lower_bound(self, lengths: np.ndarray) -> int:
+        """A number of bins that no packing of these items can undercut."""
+        return int(-(-self.weights[lengths].sum() // self.bin_weight))
+
+
 @dataclass(frozen=True)
 class Packing:
     """The placed ``pieces``, and for each partition its ``n_sequences`` and ``lower_bound`` in ``certificates``."""
@@ -64,14 +98,17 @@ def pack(
     rows = pieces.drop("sequence_id", "offset")
     fits = F.col("length").between(1, capacity)
     numbered = rows.select(F.monotonically_increasing_id().alias("item"), "length", F.struct("*").alias("row"))
-    items = scratch.save(numbered, n=F.count_if(fits))
-    n_partitions = max(1, -(-items.measures["n"] // pieces_per_partition))
-    partition = F.pmod(F.xxhash64("item"), F.lit(n_partitions)).alias("partition")
-    dealt = items.rows.where(fits).select("item", F.col("length").cast("long"), partition)
-    first = map_groups(dealt, ["partition"], partial(_pack_partition, capacity), _PLACEMENT)
-    placed = _close_gaps(first, capacity, max_exchanges)
+    items = scratch.materialize(numbered)
+    counts = np.zeros(capacity + 1)
+    for length, count in count_by_key(items.where(fits), "length").collect():
+        counts[length] = count
+    dual = DualFunction.strongest(counts)
+    partition = F.pmod(F.xxhash64("item"), F.lit(max(1, int(-(-counts.sum() // pieces_per_partition)))))
+    dealt = items.where(fits).select("item", F.col("length").cast("long"), partition.alias("partition"))
+    first = map_groups(dealt, ["partition"], partial(_pack_partition, capacity, dual), _PLACEMENT)
+    placed = _close_gaps(first, partial(_exchange, capacity, dual), max_exchanges)
     sequence_id = (F.shiftleft("partition", _BIN_BITS) + F.col("bin")).alias("sequence_id")
-    joined = items.rows.join(placed.select("item", sequence_id, "offset"), "item", "left")
+    joined = items.join(placed.select("item", sequence_id, "offset"), "item", "left")
     return Packing(joined.select("row.*", "sequence_id", "offset"), _certificates(placed))
 
 
@@ -97,25 +134,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
-def lower_bound(lengths: np.ndarray, capacity: int) -> int:
-    """A number of bins that no packing of the items can undercut.
-
-    A dual-feasible function changes sizes so that whatever fitted in one bin still does, so the changed sizes also
-    bound the number of bins. Tried here are a cutoff, which drops short items and fills up those that only short
-    ones could join, and after it a staircase that rounds sizes down to whole steps.
-    """
-    sizes, counts = np.unique(lengths, return_counts=True)
-    cutoffs = np.unique(np.linspace(0, capacity // 2, _MAX_CUTOFFS + 1).astype(np.int64))[:, None]
-    cut = np.where(sizes > capacity - cutoffs, capacity, np.where(sizes < cutoffs, 0, sizes))
-    best = -(-(cut @ counts).max() // capacity)
-    for steps in range(1, _STAIRCASE_STEPS + 1):
-        stair, remainder = np.divmod(cut * (steps + 1), capacity)
-        rounded = np.where(remainder == 0, cut * steps, stair * capacity)
-        best = max(best, -(-(rounded @ counts).max() // (capacity * steps)))
-    return int(best)
-
-
-def _close_gaps(placed: DataFrame, capacity: int, max_exchanges: int) -> DataFrame:
+def _close_gaps(placed: DataFrame, exchange: Callable[[pa.Table], Columns], max_exchanges: int) -> DataFrame:
     """Let the partitions that are above their bound exchange pieces, with other partners each time."""
     has_gap, opens_sequence = F.col("n_sequences") > F.col("lower_bound"), F.col("offset") == 0
     measures = {
@@ -124,15 +143,15 @@ def _close_gaps(placed: DataFrame, capacity: int, max_exchanges: int) -> DataFra
         "open_partitions": F.count_if(opens_sequence & has_gap & (F.col("bin") == 0)),
     }
     current, finished = scratch.save(placed, **measures), []
-    for exchange in range(max_exchanges):
+    for seed in range(max_exchanges):
         if current.measures["open_partitions"] < 2:
             break
         before = current.measures["open_sequences"]
         finished.append(current.rows.where(~has_gap))
-        order = [F.xxhash64("partition", F.lit(exchange)), "partition"]
+        order = [F.xxhash64("partition", F.lit(seed)), "partition"]
         pairs = with_place(_certificates(current.rows).where(has_gap), order)
         paired = lookup(current.rows, pairs.selectExpr("partition", "(place - 1) div 2 AS pair"), "partition")
-        current = scratch.save(map_groups(paired, ["pair"], partial(_exchange, capacity), _PLACEMENT), **measures)
+        current = scratch.save(map_groups(paired, ["pair"], exchange, _PLACEMENT), **measures)
         if current.measures["sequences"] == before:
             break
     return reduce(DataFrame.unionByName, finished, current.rows)
@@ -142,12 +161,12 @@ def _certificates(placed: DataFrame) -> DataFrame:
     return placed.where("bin = 0 AND offset = 0").select("partition", "n_sequences", "lower_bound")
 
 
-def _pack_partition(capacity: int, group: pa.Table) -> Columns:
+def _pack_partition(capacity: int, dual: DualFunction, group: pa.Table) -> Columns:
     items, lengths, partitions = _columns(group, "item", "length", "partition")
-    return _certified(items, lengths, partitions, best_fit_decreasing(lengths, capacity), capacity)
+    return _certified(items, lengths, partitions, best_fit_decreasing(lengths, capacity), dual)
 
 
-def _exchange(capacity: int, pair: pa.Table) -> Columns:
+def _exchange(capacity: int, dual: DualFunction, pair: pa.Table) -> Columns:
     """Repack the unfilled bins of two partitions together, then give one the fuller half of all bins."""
     items, lengths, partitions, bins = _columns(pair, "item", "length", "partition", "bin")
     bins = np.unique((partitions << _BIN_BITS) + bins, return_inverse=True)[1]
@@ -158,7 +177,7 @@ def _exchange(capacity: int, pair: pa.Table) -> Columns:
     fullest_first = np.argsort(-np.bincount(bins, lengths), kind="stable")
     tight = fullest_first[np.cumsum(np.bincount(bins)[fullest_first]) <= len(items) // 2]
     partitions = np.where(np.isin(bins, tight), partitions.min(), partitions.max())
-    return _certified(items, lengths, partitions, bins, capacity)
+    return _certified(items, lengths, partitions, bins, dual)
 
 
 def _columns(group: pa.Table, *names: str) -> list[np.ndarray]:
@@ -166,7 +185,7 @@ def _columns(group: pa.Table, *names: str) -> list[np.ndarray]:
 
 
 def _certified(
-    items: np.ndarray, lengths: np.ndarray, partitions: np.ndarray, bins: np.ndarray, capacity: int
+    items: np.ndarray, lengths: np.ndarray, partitions: np.ndarray, bins: np.ndarray, dual: DualFunction
 ) -> Columns:
     """Number each partition's bins from 0, lay their items out, and state its count of bins beside its bound."""
     found = {name: np.empty(len(items), np.int64) for name in ("bin", "offset", "n_sequences", "lower_bound")}
@@ -176,5 +195,5 @@ def _certified(
         _, firsts, numbers = np.unique(bins[rows], return_index=True, return_inverse=True)
         before = offsets_of(lengths[rows])[:-1]
         found["bin"][rows], found["offset"][rows] = numbers, before - before[firsts][numbers]
-        found["n_sequences"][rows], found["lower_bound"][rows] = len(firsts), lower_bound(lengths[rows], capacity)
+        found["n_sequences"][rows], found["lower_bound"][rows] = len(firsts), dual.lower_bound(lengths[rows])
     return {"item": items, "length": lengths, "partition": partitions, **found}
