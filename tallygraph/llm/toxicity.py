@@ -131,8 +131,8 @@ def _examples(docs: DataFrame, labels: DataFrame, text: str, limit: int) -> Data
     drawn = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     labelled = docs.select("doc_id", F.col(text).alias("text")).join(F.broadcast(drawn), "doc_id")
     described = annotate(labelled, text_of(), _describe, "family long, terms array<int>")
-    families = described.groupBy("family", "label").agg(F.min("terms").alias("terms"))
-    return families.limit(limit)
+    per_id = described.groupBy("doc_id", "label").agg(F.min(F.struct("family", "terms")).alias("one"))
+    return per_id.groupBy("label", "one.family").agg(F.min("one.terms").alias("terms"))
 
 
 def _describe(texts: pa.Array) -> Columns:
