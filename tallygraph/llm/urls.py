@@ -87,7 +87,7 @@ class UrlModel:
         model = cls(None, scratch.materialize(_suffix_counts(sample.rows)), share)
         if not 0 < share < 1:
             return model
-        examples = scratch.materialize(model._with_features(sample.rows, "url", "features"))
+        examples = scratch.materialize(model._with_features(sample.rows).select("label", "features"))
         n_partitions = -(-sample.measures["n"] // _EXAMPLES_PER_PARTITION)
         booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=5, seed=0)
         return cls(booster.fit(examples.repartition(n_partitions)), model.suffixes, share)
@@ -98,21 +98,26 @@ class UrlModel:
             return rows.withColumn("block_score", F.lit(self.block_share))
         row = spare_name()
         packed = rows.select(F.struct("*").alias(row), F.col(url).alias("url"))
-        scored = self.trees.transform(self._with_features(packed, "url", "features"))
+        scored = self.trees.transform(self._with_features(packed))
         unpacked = scored.select(f"{row}.*", vector_to_array("probability")[1].alias(row))
         return unpacked.withColumn("block_score", F.col(row)).drop(row)
 
-    def _with_features(self, rows: DataFrame, url: str, name: str) -> DataFrame:
-        """The suffix table has at most two rows for each example, which bounds its broadcast."""
-        address = F.coalesce(url, F.lit(""))
-        rows = rows.withColumns({"address": address, "host": host_of(address), "path": path_of(address)})
-        features = _lexical_features(F.col("address"), F.col("host"), F.col("path"))
+    def _with_features(self, rows: DataFrame) -> DataFrame:
+        """Add the ``features`` of each ``url``. The suffix table has at most two rows an example, so it is broadcast.
+
+        A URL gets the suffix statistics of the half of the examples that it does not fall in. Otherwise the trees
+        would learn to read an example's own verdict off the statistics of its site.
+        """
+        url = F.coalesce("url", F.lit(""))
+        rows = rows.withColumns({"url": url, "host": host_of(url), "path": path_of(url), "half": 1 - _half(url)})
+        features = _lexical_features(F.col("url"), F.col("host"), F.col("path"))
         for level in _SUFFIXES:
-            counts = self.suffixes.where(F.col("level") == level).select("suffix", F.struct("n", "blocked").alias(level))
-            rows = rows.withColumn("suffix", _suffix(F.col("host"), level)).join(F.broadcast(counts), "suffix", "left")
+            counts = self.suffixes.where(F.col("level") == level)
+            counts = F.broadcast(counts.select("suffix", "half", F.struct("n", "blocked").alias(level)))
+            rows = rows.withColumn("suffix", _suffix(F.col("host"), level)).join(counts, ["suffix", "half"], "left")
             n, blocked = (F.coalesce(F.col(level)[field], F.lit(0)) for field in ("n", "blocked"))
             features += [n, (blocked + _SUFFIX_SMOOTHING * self.block_share) / (n + _SUFFIX_SMOOTHING)]
-        return rows.withColumn(name, array_to_vector(F.array(*(feature.cast("double") for feature in features))))
+        return rows.withColumn("features", array_to_vector(F.array(*(value.cast("double") for value in features))))
 
 
 def judge(rows: DataFrame, rules: Sequence[Rule], model: UrlModel, url: str = "url") -> DataFrame:
@@ -132,7 +137,8 @@ def entropy(text: Column) -> Column:
         share = 1 - F.length(F.replace(text, character, F.lit(""))) / F.length(text)
         return total - share * F.log2(share)
 
-    return F.coalesce(F.aggregate(F.array_distinct(F.split(F.nullif(text, F.lit("")), "")), F.lit(0.0), add), F.lit(0.0))
+    characters = F.array_remove(F.array_distinct(F.split(text, "")), "")
+    return F.aggregate(characters, F.lit(0.0), add)
 
 
 def _part(url: Column, group: int) -> Column:
@@ -143,11 +149,15 @@ def _suffix(host: Column, level: str) -> Column:
     return F.substring_index(host, ".", -_SUFFIXES[level])
 
 
+def _half(url: Column) -> Column:
+    return F.pmod(F.hash(url), F.lit(2))
+
+
 def _suffix_counts(examples: DataFrame) -> DataFrame:
     host = host_of(F.col("url"))
     levels = (F.struct(F.lit(level).alias("level"), _suffix(host, level).alias("suffix")) for level in _SUFFIXES)
-    groups = examples.select("label", F.inline(F.array(*levels))).groupBy("level", "suffix")
-    return groups.agg(F.count("*").alias("n"), F.sum("label").alias("blocked"))
+    mentions = examples.select("label", _half(F.col("url")).alias("half"), F.inline(F.array(*levels)))
+    return mentions.groupBy("level", "suffix", "half").agg(F.count("*").alias("n"), F.sum("label").alias("blocked"))
 
 
 def _lexical_features(url: Column, host: Column, path: Column) -> list[Column]:
