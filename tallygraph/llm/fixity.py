@@ -24,7 +24,7 @@ class MerkleForest:
     """The trees of all files in all ``replicas``.
 
     ``levels`` are tables of ``replica, file, node, hash``, from the leaves up to the roots. Node ``n`` has the
-    children from ``n * fan_out`` on. ``extents`` are the rows of ``read_warc``, each with its replica and leaf ``node``.
+    children from ``n * fan_out`` on. ``extents`` are the rows of ``read_warc``, with their replica and leaf ``node``.
     """
 
     replicas: tuple[str, ...]

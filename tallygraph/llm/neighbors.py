@@ -25,6 +25,7 @@ from tallygraph import scratch
 from tallygraph.llm.batches import Columns, annotate, map_groups
 from tallygraph.operators.ranking import top_k_per_group
 
+_TILE = ["group", "query_share", "data_share"]
 _SAMPLE_PER_PIVOT = 16
 _REFINEMENTS = 4
 _SCORES_AT_ONCE = 2_000_000
@@ -65,8 +66,8 @@ class _Space:
 class TopKJoin:
     """Finds the ``k`` data vectors with the highest inner product for each query.
 
-    A tile holds about ``queries_per_tile`` queries and ``data_per_tile`` data vectors. What the summaries and routes
-    take on the coordinating process is bounded by the square of ``max_pivots``.
+    A tile holds about ``queries_per_tile`` queries and ``data_per_tile`` data vectors. Only summaries are collected,
+    ``k + 3`` rows for each of at most ``max_pivots`` cells, and only routes from cells to groups are broadcast.
     """
 
     k: int
@@ -91,10 +92,11 @@ class TopKJoin:
             raise ValueError("These vectors are too long for their inner products to fit in 64 bits")
         space = _Space(max(of_queries["width"], of_data["width"]), max(1.0, of_data["radius"]))
         pivots = self._pivots(stored_data.rows, space, of_data["n"])
-        tiles = self.tiles(_in_cells(stored_queries, space, pivots, True), _in_cells(stored_data, space, pivots), pivots)
+        placed_queries = _in_cells(stored_queries, space, pivots, are_queries=True)
+        tiles = self.tiles(placed_queries, _in_cells(stored_data, space, pivots, are_queries=False), pivots)
         # Floating point multiplies far faster, and is exact as long as the sums stay below 2^53.
         solve = partial(_solve, space, self.k, exclude_own_id, np.float64 if largest_score < 2.0**52 else np.int64)
-        found = map_groups(tiles, ["group", "query_share", "data_share"], solve, "query_id long, vec_id long, score long")
+        found = map_groups(tiles, _TILE, solve, "query_id long, vec_id long, score long")
         ranked = top_k_per_group(found, "query_id", [F.desc("score"), "vec_id"], self.k)
         return ranked.select("query_id", F.col("place").cast("int").alias("rank"), "vec_id", "score")
 
@@ -154,7 +156,7 @@ def _stored(vectors: DataFrame) -> scratch.Saved:
     return scratch.save(distinct, n=F.count("*"), width=F.max(F.size("vector")), radius=F.sqrt(F.max(squares)))
 
 
-def _in_cells(stored: scratch.Saved, space: _Space, pivots: np.ndarray, are_queries: bool = False) -> DataFrame:
+def _in_cells(stored: scratch.Saved, space: _Space, pivots: np.ndarray, are_queries: bool) -> DataFrame:
     """Replace a stored table by one that also has each vector's ``cell`` and its ``distance`` from the pivot."""
 
     def assign(vectors: pa.ListArray) -> Columns:

@@ -147,7 +147,9 @@ def nearest_vectors(
     return TopKJoin(k).search(vectors.where(F.col("vec_id") % query_every == 0), vectors)
 
 
-def archive_faults(spark: SparkSession, inputs: Inputs, *, replicas: Sequence[str] = ("primary", "mirror")) -> DataFrame:
+def archive_faults(
+    spark: SparkSession, inputs: Inputs, *, replicas: Sequence[str] = ("primary", "mirror")
+) -> DataFrame:
     """Compare the replicas of a WARC archive, the most trusted first, and list every fault with a source to mend it.
 
     Reads one folder of WARC files for each of the ``replicas``.

@@ -87,7 +87,8 @@ FROM docs JOIN components USING (doc) LEFT JOIN sizes USING (doc)
 NEAREST_VECTORS = """
 WITH components AS MATERIALIZED (
     SELECT vec_id, generate_subscripts(embedding, 1) AS axis, floor(64 * unnest(embedding)::DOUBLE)::BIGINT AS x
-    FROM (SELECT DISTINCT vec_id, embedding FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding))
+    FROM (SELECT DISTINCT vec_id, embedding FROM embeddings)
+    WHERE len([value FOR value IN embedding IF isfinite(value)]) = len(embedding)
 ), scores AS (
     SELECT query.vec_id AS query_id, candidate.vec_id, sum(query.x * candidate.x)::BIGINT AS score
     FROM components query JOIN components candidate ON query.axis = candidate.axis AND query.vec_id <> candidate.vec_id

@@ -109,7 +109,7 @@ class Segmenter:
 
 
 def expand(encoded: DataFrame) -> DataFrame:
-    """One row for each segmentation that ``Segmenter.encode`` found, with its ``rank`` from 1, ``score`` and ``ids``."""
+    """One row for each segmentation of ``Segmenter.encode``, with its ``rank`` from 1, ``score`` and ``ids``."""
 
     def apply(ids: Column, edit: Column) -> Column:
         after = F.slice(ids, edit["start"] + edit["length"] + 1, F.size(ids))

@@ -26,7 +26,8 @@ def all_pairs(rows, width, threshold):
     sets = [shingles(text, width) for _, text in rows]
     components, n_links = [{place} for place in range(len(rows))], [0] * len(rows)
     for a, b in combinations(range(len(rows)), 2):
-        if (shared := len(sets[a] & sets[b])) and shared >= Fraction(threshold) * (len(sets[a]) + len(sets[b]) - shared):
+        shared = len(sets[a] & sets[b])
+        if shared and shared >= Fraction(threshold) * (len(sets[a]) + len(sets[b]) - shared):
             n_links[a], n_links[b], merged = n_links[a] + 1, n_links[b] + 1, components[a] | components[b]
             for place in merged:
                 components[place] = merged

@@ -33,7 +33,7 @@ def test_measurements_equal_plain_counting(texts):
 
 def test_a_hand_worked_text(spark):
     ledger = quality.build_ledger(documents(spark, [(1, "a b c\n\n- A$ 12...\na b c\n \n")]))
-    failed = quality.mask("too_short", "repeated_phrases", "word_length", "repeated_lines", "some_symbols", "cut_off_lines")
+    failed = quality.BASE.fatal | quality.mask("word_length", "repeated_lines", "some_symbols", "cut_off_lines")
     assert_same_rows(ledger.select(*quality.MEASUREMENTS, "failed_bits"), [(9, 14, 1, 1, 6, 7, 1, 3, 1, 1, failed)])
 
 

@@ -55,7 +55,8 @@ def test_without_byte_pieces_a_strange_character_is_unknown():
 def test_the_best_of_a_whole_text_equal_listing_all(spark, segmenter, processor):
     texts = ["the cat sat", "a", "to to to", "unhappy, ok"]
     ids = {processor.id_to_piece(piece): piece for piece in range(processor.get_piece_size())}
-    found = rows_of(expand(segmenter.encode(documents(spark, list(enumerate(texts))), 6)).select("doc_id", "rank", "score", "ids"))
+    encoded = segmenter.encode(documents(spark, list(enumerate(texts))), 6)
+    found = rows_of(expand(encoded).select("doc_id", "rank", "score", "ids"))
     for doc_id, text in enumerate(texts):
         every = {path: segmenter.scores[list(path)].sum() for path in divisions(processor.normalize(text), ids)}
         own = [(score, tuple(path)) for owner, _, score, path in found if owner == doc_id]

@@ -72,6 +72,7 @@ def test_without_both_labels_every_text_gets_the_same_verdict(spark, labels, pre
 def test_held_out_documents_of_the_sample(spark, sample_tables):
     scored = rows_of(queries.toxicity_scores(spark, sample_tables))
     labels = dict(query(sample_tables, "SELECT doc_id, toxic FROM labels WHERE toxic IS NOT NULL"))
-    truth, found = np.array([(labels[i], predicted) for i, held_out, _, predicted in scored if held_out and i in labels]).T
+    tested = [(labels[doc_id], predicted) for doc_id, held_out, _, predicted in scored if held_out and doc_id in labels]
+    truth, found = np.array(tested).T
     assert [(len(scored),)] == query(sample_tables, "SELECT count(*) FROM documents")
     assert found[truth == 1].mean() >= 0.6 and found[truth == 0].mean() <= 0.02
