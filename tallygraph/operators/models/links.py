@@ -1,9 +1,12 @@
 """Suggesting the links that a graph lacks.
 
 The model learns from the graph's triangles how likely two neighbours of each node are to be linked: its ``closure``.
-Every neighbour that two nodes share is then a separate chance of a link between them. Sharing a hub says little, as a
-hub's neighbours are mostly strangers, so it ranks below any other evidence and only the best such hub counts. That
-also lets the best candidates be found exactly without pairing up the neighbours of a hub.
+Every neighbour that two nodes share is then a separate chance of a link between them.
+
+Pairing up all neighbours of every node would cost the square of its degree. Instead, each node introduces each of its
+neighbours to a fixed number of the others, drawn by hash. Two nodes are then introduced about as often as their
+shared neighbours are telling, whether these are a few small ones or many large ones, and the work follows the number
+of links.
 """
 
 from pyspark.sql import DataFrame
@@ -13,63 +16,57 @@ from tallygraph.functions.measures import rounded
 from tallygraph.operators.graph.edges import both_ways, undirected
 from tallygraph.operators.graph.structure import triangle_counts
 from tallygraph.operators.ranking import top_k_per_group, with_place
-from tallygraph.operators.skew import Salt, lookup
-from tallygraph.operators.summaries import count_by_key
+from tallygraph.operators.skew import lookup
 from tallygraph.scratch import materialize
 
 _SUGGESTION = ["node_id", "candidate_id"]
 
 
-def suggest_links(edges: DataFrame, k: int = 10, hub_degree: int = 64) -> DataFrame:
-    """``node_id, place, candidate_id, affinity``: the best ``k`` of the nodes exactly two hops from each node.
+def suggest_links(edges: DataFrame, k: int = 10, breadth: int = 3) -> DataFrame:
+    """``node_id, place, candidate_id, affinity``: about the best ``k`` of the nodes exactly two hops from each node.
 
-    ``affinity`` is -Σ ln(1 - closure) over the shared neighbours with up to ``hub_degree`` links, which is positive.
-    For nodes that share only hubs it is the highest ln(closure) among those, which is negative.
+    ``affinity`` is -Σ ln(1 - closure) over all shared neighbours. Every link leads to ``breadth × k`` introductions,
+    and that many of each node's most promising candidates are scored.
     """
     links = materialize(undirected(edges))
     size = F.col("n_neighbors")
     closure = (F.col("triangles") + 1) / (size.cast("double") * (size - 1) / 2 + 2)
-    circles = materialize(triangle_counts(links).select(F.col("node_id").alias("via"), size, closure.alias("closure")))
-    linked = both_ways(links).toDF(*_SUGGESTION)
-    members = lookup(linked.toDF("node_id", "via"), circles, "via")
-
-    close = materialize(_through_small_circles(members.where(size <= hub_degree), linked, k))
-    served = count_by_key(close, "node_id").where(F.col("n") == k)
-    wanting = circles.select(F.col("via").alias("node_id"), (size + k + 1).alias("depth"))
-    distant = _through_hubs(members.where(size > hub_degree), wanting.join(served, "node_id", "left_anti"))
-    candidates = close.drop("place").unionByName(distant).groupBy(*_SUGGESTION)
-    return _best(candidates.agg(F.max("affinity").alias("affinity")).join(linked, _SUGGESTION, "left_anti"), k)
-
-
-def _through_small_circles(members: DataFrame, linked: DataFrame, k: int) -> DataFrame:
-    """Each node's best ``k`` among the circles of its neighbours. A circle travels as one short list."""
-    circles = members.groupBy("via").agg(
-        F.collect_list("node_id").alias("circle"), (-F.log1p(-F.max("closure"))).alias("evidence")
-    )
-
-    def best(rows: DataFrame) -> DataFrame:
-        # A neighbour heads its own list, which marks it as linked already.
-        listed = F.posexplode(F.concat(F.array("via"), F.coalesce("circle", F.array()))).alias("at", "candidate_id")
-        offers = rows.select("node_id", "evidence", listed).where("node_id <> candidate_id").groupBy(*_SUGGESTION)
-        scored = offers.agg(rounded(F.sum("evidence"), 9).alias("affinity"), F.min("at").alias("at"))
-        return _best(scored.where("at > 0"), k)
+    circles = triangle_counts(links).select(F.col("node_id").alias("via"), size, (-F.log1p(-closure)).alias("evidence"))
+    circles = materialize(circles)
+    members = lookup(both_ways(links).toDF("node_id", "via"), circles, "via")
+    seated = with_place(members, ["via", F.xxhash64("via", "node_id"), "node_id"])
 
-    return Salt(linked, "node_id").per_key(lookup(linked.toDF("node_id", "via"), circles, "via", "left"), best)
+    introduced = _introductions(seated, breadth * k).join(both_ways(links).toDF(*_SUGGESTION), _SUGGESTION, "left_anti")
+    shortlist = undirected(_best(introduced, breadth * k).select(*_SUGGESTION).toDF("src", "dst"))
+    scored = _affinities(shortlist, seated, circles.select("via", size))
+    return _best(scored.selectExpr("stack(2, src, dst, dst, src) AS (node_id, candidate_id)", "affinity"), k)
 
 
-def _through_hubs(members: DataFrame, wanting: DataFrame) -> DataFrame:
-    """Offer each node that still wants candidates the first ``depth`` neighbours, by id, of each of its hubs.
+def _introductions(seated: DataFrame, per_link: int) -> DataFrame:
+    """Introduce each node to those that follow it around the circle of each neighbour, and estimate their affinity.
 
-    A hub's neighbours all tie, and ties go to the lowest id. At most the node itself and its own neighbours are
-    ineligible, so nothing further down a hub's list can reach the node's best ``k``.
+    An introduction counts for as many as it was drawn from, which makes the estimate unbiased.
     """
-    listed = with_place(members.select("via", F.col("node_id").alias("candidate_id")), ["via", "candidate_id"])
-    starts = listed.groupBy("via").agg(F.min("place").alias("start"))
-    places = F.sequence("start", F.col("start") + F.least("depth", "n_neighbors") - 1)
-    asks = lookup(lookup(members, wanting, "node_id"), starts, "via")
-    asks = asks.select("node_id", F.log("closure").alias("affinity"), F.explode(places).alias("place"))
-    offers = lookup(asks, listed, "place").select(*_SUGGESTION, "affinity")
-    return offers.where(F.col("node_id") != F.col("candidate_id"))
+    size, start = F.col("n_neighbors"), F.col("start")
+    starts = seated.groupBy("via").agg(F.min("place").alias("start"))
+    drawn = F.least(F.lit(per_link), size - 1)
+    steps = lookup(seated.where(size > 1), starts, "via").withColumn("step", F.explode(F.sequence(F.lit(1), drawn)))
+    asks = steps.select(
+        "node_id",
+        (start + (F.col("place") - start + F.col("step")) % size).alias("place"),
+        (F.col("evidence") * (size - 1) / drawn).alias("evidence"),
+    )
+    met = asks.join(seated.select("place", F.col("node_id").alias("candidate_id")), "place")
+    return met.groupBy(*_SUGGESTION).agg(rounded(F.sum("evidence"), 9).alias("affinity"))
+
+
+def _affinities(pairs: DataFrame, members: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Sum the evidence of all neighbours that each pair shares, by going through those of its less connected end."""
+    sized = lookup(lookup(pairs, degrees.toDF("src", "src_size"), "src"), degrees.toDF("dst", "dst_size"), "dst")
+    pointed = sized.selectExpr("if(src_size <= dst_size, src, dst) AS src", "if(src_size <= dst_size, dst, src) AS dst")
+    probes = lookup(members.select(F.col("node_id").alias("src"), "via"), pointed, "src")
+    shared = lookup(probes, members.select(F.col("node_id").alias("dst"), "via", "evidence"), ["dst", "via"])
+    return shared.groupBy("src", "dst").agg(rounded(F.sum("evidence"), 9).alias("affinity"))
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:

@@ -61,19 +61,17 @@ def betweenness(graph: Neighbors, max_depth: int = 10) -> dict[int, float]:
     return dict(zip(nodes, (share.sum(axis=0) / (len(nodes) * (len(nodes) - 1))).tolist()))
 
 
-def link_suggestions(graph: Neighbors, k: int, hub_degree: int) -> list[tuple]:
+def link_suggestions(graph: Neighbors, k: int) -> list[tuple]:
     """Score every pair of nodes with a shared neighbour, hubs included."""
-    close, distant = Counter(), defaultdict(lambda: -math.inf)
+    affinities = Counter()
     for around in graph.values():
         pairs = list(combinations(sorted(around), 2))
         closure = (sum(b in graph[a] for a, b in pairs) + 1) / (len(pairs) + 2)
         for pair in pairs:
-            if len(around) <= hub_degree:
-                close[pair] -= math.log1p(-closure)
-            else:
-                distant[pair] = max(distant[pair], math.log(closure))
+            affinities[pair] -= math.log1p(-closure)
     offers = defaultdict(list)
-    for (a, b), affinity in {**distant, **{pair: round(total, 9) for pair, total in close.items()}}.items():
+    for (a, b), total in affinities.items():
+        affinity = round(total, 9)
         if b not in graph[a]:
             offers[a].append((-affinity, b))
             offers[b].append((-affinity, a))
