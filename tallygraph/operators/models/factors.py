@@ -1,79 +1,87 @@
 """Latent tastes of users and traits of items, learned by alternating least squares."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph import scratch
 from tallygraph.functions.measures import dot
 from tallygraph.operators.models.biases import BiasModel
 from tallygraph.operators.models.search import best_unseen, nearest_items
-from tallygraph.operators.ranking import with_place
 from tallygraph.operators.ratings import CELL, actual_ratings, who_rated_what
-from tallygraph.operators.skew import SHARD, Salt, lookup
+from tallygraph.operators.skew import Salt, lookup
 from tallygraph.operators.summaries import count_by_key
+from tallygraph.session import REUSE_COMPILED_CODE, default_settings
 from tallygraph.sources.sinks import write_table
 
 RANK = 8
 ITERATIONS = 6
 SEED = 1
 
-_CELLS_PER_BLOCK = 10_000_000
-
 
 def factorize(
     cells: DataFrame, regularization: float, implicit: bool, rank: int = RANK, iterations: int = ITERATIONS
 ) -> tuple[DataFrame, DataFrame]:
     """Factorize a stored table of ``user_id, item_id, value`` into ``user_id, factors`` and ``item_id, factors``.
 
-    MLlib needs 32-bit ids and handles all cells of an id in one task. So the ids are numbered densely, and a hot one
-    is split into shards that are fitted side by side and merged afterwards: by their mean for explicit values, and by
-    their sum for implicit ones, where each shard explains only its own part of the audience.
+    The normal equations of an id are sums over its cells. Those of a hot id are added up across tasks and then solved
+    once, so the model does not depend on how the cells are partitioned. MLlib would gather them in a single task.
     """
-    n_cells = cells.count()
-    if not n_cells:
-        return tuple(cells.select(key, F.lit(None).cast("array<double>").alias("factors")) for key in CELL)
-
-    sharded = cells
-    for key, other in (CELL, CELL[::-1]):
-        sharded = Salt(cells, key).scatter(sharded, other).withColumnRenamed(SHARD, f"{key}_shard")
-    mentions = sharded.selectExpr(
-        "stack(2, 'user_id', user_id, user_id_shard, 'item_id', item_id, item_id_shard) AS (side, key, shard)"
-    )
-    numbers = with_place(mentions.distinct(), ["side", "key", "shard"])
-    index = {
-        key: numbers.where(F.col("side") == key).select(
-            F.col("key").alias(key), F.col("shard").alias(f"{key}_shard"), F.col("place").alias(f"{key}_number")
-        )
-        for key in CELL
-    }
-    for key in CELL:
-        sharded = lookup(sharded, index[key], [key, f"{key}_shard"])
-
-    blocks = max(cells.sparkSession.sparkContext.defaultParallelism, n_cells // _CELLS_PER_BLOCK)
-    model = ALS(
-        rank=rank,
-        maxIter=iterations,
-        regParam=regularization,
-        implicitPrefs=implicit,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        userCol="user_id_number",
-        itemCol="item_id_number",
-        ratingCol="value",
-        checkpointInterval=3,
-        seed=SEED,
-    ).fit(scratch.materialize(sharded.select("user_id_number", "item_id_number", "value")))
-
-    merge = F.sum if implicit else F.avg
-    factors = F.array(*(merge(F.col("features")[i]) for i in range(rank))).alias("factors")
-    return tuple(
-        index[key].join(fitted, F.col(f"{key}_number") == F.col("id")).groupBy(key).agg(factors)
-        for key, fitted in zip(CELL, (model.userFactors, model.itemFactors))
-    )
+    salts = {key: Salt(cells, key) for key in CELL}
+    random_start = F.array(*(F.xxhash64(F.lit(SEED), F.lit(axis), "user_id") / 2.0**63 for axis in range(rank)))
+    start = cells.select("user_id").distinct().withColumn("factors", random_start)
+    # With implicit values, the cells without a row count too, through the moments of the whole other side.
+    measures = {"moments": _moments(rank)} if implicit else {}
+    fitted = [scratch.save(start, **measures)]
+    with default_settings(cells.sparkSession, REUSE_COMPILED_CODE):
+        for other, key in [CELL, CELL[::-1]] * iterations:
+            known = lookup(cells, fitted[-1].rows, other).drop(other)
+            equations = salts[key].per_key(known, partial(_normal_equations, key=key, rank=rank, implicit=implicit))
+            solve = _solver(_symmetric(fitted[-1].measures.get("moments", 0.0), rank), regularization)
+            fitted.append(scratch.save(equations.select(key, solve("n", "left", "right").alias("factors")), **measures))
+            if len(fitted) > 2:
+                fitted.pop(0).discard()
+    items, users = fitted
+    return users.rows, items.rows
+
+
+def _moments(rank: int, weight: str = "1") -> Column:
+    """Aggregate ``factors`` to the upper triangle of the sum of their weighted outer products."""
+    products = (f"zeroifnull(sum({weight} * factors[{i}] * factors[{j}]))" for i in range(rank) for j in range(i, rank))
+    return F.expr(f"array({', '.join(products)})")
+
+
+def _symmetric(triangle: Sequence[float] | float, rank: int) -> np.ndarray:
+    matrix, upper = np.zeros((rank, rank)), np.triu_indices(rank)
+    matrix[upper] = matrix.T[upper] = triangle
+    return matrix
+
+
+def _normal_equations(known: DataFrame, key: str, rank: int, implicit: bool) -> DataFrame:
+    """The two sides of each id's equations. An implicit value is the extra confidence in a preference of 1."""
+    weight, target = ("value", "(1 + value)") if implicit else ("1", "value")
+    right = F.expr(f"array({', '.join(f'sum({target} * factors[{i}])' for i in range(rank))})")
+    return known.groupBy(key).agg(F.count("*").alias("n"), _moments(rank, weight).alias("left"), right.alias("right"))
+
+
+def _solver(background: np.ndarray, regularization: float) -> Callable[..., Column]:
+    """Solves many ids' equations at once. ``background`` is what all cells, rated or not, add to the left side."""
+    rank, (rows, columns) = len(background), np.triu_indices(len(background))
+
+    @F.arrow_udf("array<double>")
+    def solve(n: pa.Array, left: pa.Array, right: pa.Array) -> pa.Array:
+        matrices = np.zeros((len(n), rank, rank))
+        matrices[:, rows, columns] = matrices[:, columns, rows] = left.flatten().to_numpy().reshape(len(n), -1)
+        matrices += background + regularization * n.to_numpy()[:, None, None] * np.eye(rank)
+        factors = np.linalg.solve(matrices, right.flatten().to_numpy().reshape(len(n), rank, 1))
+        return pa.ListArray.from_arrays(np.arange(0, factors.size + 1, rank, dtype=np.int32), factors.ravel())
+
+    return solve
 
 
 @dataclass(frozen=True)
@@ -128,10 +136,10 @@ def recommend_by_factors(ratings: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def neighbors_by_factors(ratings: DataFrame, k: int = 10) -> DataFrame:
+def neighbors_by_factors(ratings: DataFrame, k: int = 10, orderings: int = 8) -> DataFrame:
     """Each item's ``k`` nearest items by learned traits. One rater is enough for an item to take part."""
     users, items = factorize(_audience(ratings), regularization=0.02, implicit=True)
-    return nearest_items(_weigh_by_tastes(items, users), k)
+    return nearest_items(_weigh_by_tastes(items, users), k, orderings)
 
 
 def _audience(ratings: DataFrame) -> DataFrame:
@@ -145,8 +153,6 @@ def _weigh_by_tastes(items: DataFrame, users: DataFrame) -> DataFrame:
     Factorization is free to move a trait's scale between users and items, so raw traits would give noise as much
     say as a taste that divides the whole audience.
     """
-    factors = F.col("factors")
-    moments = users.selectExpr(*(f"sum(factors[{i}] * factors[{j}])" for i in range(RANK) for j in range(RANK)))
-    scales, axes = np.linalg.eigh(np.reshape([moment or 0.0 for moment in moments.first()], (RANK, RANK)))
-    weights = (axes * np.sqrt(scales.clip(0))).T.tolist()
-    return items.withColumn("factors", F.array(*(dot(factors, F.lit(row)) for row in weights)))
+    scales, axes = np.linalg.eigh(_symmetric(users.agg(_moments(RANK)).first()[0], RANK))
+    weights = (axes * np.sqrt(scales.clip(0)) @ axes.T).tolist()
+    return items.withColumn("factors", F.array(*(dot("factors", F.lit(row)) for row in weights)))

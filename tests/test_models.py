@@ -12,7 +12,11 @@ import pytest
 from tallygraph.operators.models import factors, links, search, segments
 from tallygraph.operators.models.biases import BiasModel
 from tallygraph.operators.models.regression import friends_by_age_line
+from tallygraph.operators.ratings import actual_ratings, hold_out
+from tallygraph.operators.skew import Salt
 from tallygraph.plans import common_sql, models
+from tallygraph.scratch import materialize
+from tallygraph.sources.inputs import read_table
 from tests import awkward, brute_force
 from tests.support import assert_same_rows, deliver, frame, query, rows_of, settings
 
@@ -56,6 +60,21 @@ def test_factors_beat_the_mean_and_the_biases_and_can_be_loaded(spark, sample_ta
     assert_same_rows(factors.FactorModel.load(spark, f"{tmp_path}/model").predict(asked), rows_of(result))
 
 
+def test_factors_do_not_depend_on_how_hot_ids_are_split(spark, sample_tables):
+    training = hold_out(read_table(spark, sample_tables, "ratings"))[0]
+    cells = materialize(actual_ratings(training).withColumnRenamed("actual", "value"))
+
+    def fitted(implicit):
+        sides = factors.factorize(cells, 0.1, implicit, iterations=2)
+        return np.array([vector for side in sides for _, vector in rows_of(side)])
+
+    for implicit in (False, True):
+        whole = fitted(implicit)
+        with settings(spark, {"spark.tallygraph.rowsPerShard": "100", "spark.sql.shuffle.partitions": "5"}):
+            assert Salt(cells, "item_id").needed
+            np.testing.assert_allclose(fitted(implicit), whole, atol=1e-8)
+
+
 def test_factors_survive_the_splitting_of_hot_ids(spark, sample_tables):
     with settings(spark, {"spark.tallygraph.rowsPerShard": "100"}):
         assert error_against_mean(models.predict_ratings_by_factors(spark, sample_tables), sample_tables) <= 0.8
@@ -113,7 +132,7 @@ def test_best_unseen_is_exact_across_slices(spark, crowded):
         expected += [(user, place, item, scores[item]) for place, item in enumerate(unseen[:4], 1)]
     users = frame(spark, enumerate(tastes.tolist()), "user_id long, factors array<double>")
     items = frame(spark, enumerate(traits.tolist()), "item_id long, factors array<double>")
-    found = search.best_unseen(users, items, frame(spark, seen, "user_id long, item_id long"), k=4, first_slice=3)
+    found = search.best_unseen(users, items, frame(spark, seen, "user_id long, item_id long"), k=4, block_size=3)
     assert_same_rows(found, expected)
 
 
@@ -127,6 +146,15 @@ def test_nearest_items_finds_most_true_neighbours_in_small_blocks(spark):
     assert np.mean([np.isin(truth[item], found).mean() for item, found in lists.items()]) > 0.9
 
 
+def test_nearest_items_keeps_its_stated_recall_at_its_defaults(spark):
+    vectors = np.random.default_rng(1).normal(size=(20_000, 8))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    truth = np.argsort(-unit[:300] @ unit.T, axis=1)[:, 1:11]
+    items = frame(spark, enumerate(vectors.tolist()), "item_id long, factors array<double>")
+    lists = ranked_lists(search.nearest_items(items, k=10).where("item_id < 300"))
+    assert len(lists) == 300 and np.mean([np.isin(truth[item], found).mean() for item, found in lists.items()]) >= 0.95
+
+
 def test_nearest_items_copes_with_equal_and_zero_vectors(spark, crowded):
     vectors = [[1.0, 2.0]] * 100 + [[0.0, 0.0]]
     items = frame(spark, enumerate(vectors), "item_id long, factors array<double>")
@@ -183,5 +211,19 @@ def test_held_out_links_are_suggested(spark, sample_tables):
 
 def test_link_suggestions_through_hubs_are_exact(spark, crowded):
     edges = awkward.tables()["edges"] + [(5306, leaf) for leaf in range(500, 530)] + [(14, 500), (14, 529)]
-    found = links.suggest_links(frame(spark, edges, "edges"), k=5, hub_degree=6)
-    assert_same_rows(found, brute_force.link_suggestions(brute_force.simple_graph(edges), k=5, hub_degree=6))
+    found = links.suggest_links(frame(spark, edges, "edges"), k=5, breadth=20)
+    assert_same_rows(found, brute_force.link_suggestions(brute_force.simple_graph(edges), k=5))
+
+
+def test_held_out_links_of_a_dense_graph_are_suggested(spark, tmp_path):
+    ids = random.Random(1).sample(range(1500), 1500)
+    edges = [(ids[place], ids[place - step]) for place in range(1500) for step in range(1, 46)]
+    lists = ranked_lists(models.link_prediction(spark, deliver(tmp_path, edges=edges)))
+    assert np.mean([b in lists[a] or a in lists[b] for a, b in edges if is_held_out(a, b)]) >= 0.85
+
+
+def test_a_star_costs_work_in_proportion_to_its_leaves(spark, monkeypatch):
+    introduced, introductions = [], links._introductions
+    monkeypatch.setattr(links, "_introductions", lambda *call: introduced.append(introductions(*call)) or introduced[0])
+    links.suggest_links(spark.range(1, 100_001).selectExpr("0L AS src", "id AS dst"))
+    assert introduced[0].count() == 30 * 100_000
