@@ -20,11 +20,11 @@ def search(store: Store, edges: DataFrame, source: int, max_depth: int = paths.M
         store.require(**identity)
         if store.is_empty:
             store.create({LEVELS: paths.start_at(graph.spark, source, distance=0, arrivals=0)}, **identity)
-        step = paths.hop(graph, paths.arrivals())
         # Level d is version d + 1. An empty level leaves the version as it was, which ends the search.
         depth = store.version - 1
         while depth < min(store.version, max_depth):
-            reached = store.read(LEVELS).withColumn("fresh", F.col("distance") == depth)
-            store.commit({LEVELS: step(reached).where("fresh")})
+            visited = store.read(LEVELS)
+            frontier = visited.where(F.col("distance") == depth)
+            store.commit({LEVELS: paths.next_level(graph, frontier, visited, paths.arrivals())})
             depth += 1
     return store.read(LEVELS).where(F.col("distance") <= max_depth)

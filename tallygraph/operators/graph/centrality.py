@@ -10,12 +10,13 @@ from tallygraph import scratch
 from tallygraph.operators.graph.edges import both_ways, undirected
 from tallygraph.operators.graph.messaging import STEPS_PER_WRITE, Graph, own_value
 from tallygraph.operators.graph.paths import MAX_DEPTH
+from tallygraph.operators.graph.reach import reach_by_hops
 from tallygraph.operators.ranking import with_place
 
-# The error of sampled betweenness depends on the number of sources, not on the size of the graph. A small graph gets
-# more than the minimum, for as long as sources × nodes stays cheap.
-MIN_SOURCES = 96
-CHEAP_SEARCH_ROWS = 250_000
+# What evenly drawn sources say of one node's betweenness varies with about this standard deviation.
+_SOURCE_DEVIATION = 0.25
+# Sketches of reach have 2^8 registers, and count this many nodes exactly.
+_REACH_PRECISION, _EXACT_REACH = 8, 24
 
 _SEARCH = ("node_id", "source")
 
@@ -70,33 +71,47 @@ def _top_ups(walk_totals: list[float]) -> list[float]:
     return top_ups
 
 
-def sampled_betweenness(edges: DataFrame, n_sources: int | None = None, max_depth: int = MAX_DEPTH) -> DataFrame:
+def sampled_betweenness(edges: DataFrame, error: float = 0.05, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Estimate the share of shortest paths that pass through each node of the undirected graph.
 
-    Brandes' accumulation runs from a sample of sources, all at once. A node is credited in proportion to how far
-    along a path it lies (Geisberger, Sanders and Schultes, 2008), which keeps the neighbours of a source from being
-    overrated. With no more nodes than ``n_sources`` the result is exact.
+    Brandes' accumulation runs from a sample of sources, all at once. Their number depends on ``error`` alone, which
+    is to be three standard errors of a node's value. A node is credited in proportion to how far along a path it
+    lies (Geisberger, Sanders and Schultes, 2008), which keeps the neighbours of a source from being overrated.
     """
     with Graph(both_ways(undirected(edges))) as graph:
-        affordable = max(MIN_SOURCES, CHEAP_SEARCH_ROWS // max(graph.n_nodes, 1))
-        n_sources = min(n_sources or affordable, graph.n_nodes)
-        ranked = _rank_by_surroundings(graph)
-        places = [(2 * i + 1) * graph.n_nodes // (2 * n_sources) + 1 for i in range(n_sources)]
-        levels = _count_paths(graph, ranked.where(F.col("place").isin(places)), max_depth)
-        credits = [ranked.select("node_id", F.lit(0.0).alias("credit")), *_credit_paths(graph, levels)]
-    share = 2 * F.sum("credit") / max(n_sources * (graph.n_nodes - 1), 1)
-    return reduce(DataFrame.union, credits).groupBy("node_id").agg(share.alias("approx_betweenness"))
+        sources = scratch.materialize(_draw_sources(graph, round((3 * _SOURCE_DEVIATION / error) ** 2), max_depth))
+        nothing = scratch.materialize(graph.nodes()).selectExpr("node_id", "node_id AS source", "0D AS credit")
+        credits = reduce(DataFrame.union, _credit_paths(graph, _count_paths(graph, sources, max_depth)), nothing)
+    weighted = credits.join(F.broadcast(sources.toDF("source", "chance")), "source", "left")
+    share = 2 * F.zeroifnull(F.sum(F.col("credit") / F.col("chance"))) / max(graph.n_nodes * (graph.n_nodes - 1.0), 1.0)
+    return weighted.groupBy("node_id").agg(share.alias("approx_betweenness"))
 
 
-def _rank_by_surroundings(graph: Graph) -> DataFrame:
-    """Order the nodes by the largest hub within two hops, then by their neighbours' degrees.
+def _draw_sources(graph: Graph, n_sources: int, max_depth: int) -> DataFrame:
+    """``node_id, chance`` of at most ``n_sources`` nodes, each drawn in proportion to the credit that it hands out.
 
-    An even pick from this order covers each hub's circle, the fringe and the islands in their true proportions.
+    That credit is the number of inner nodes on the paths from the source, which sketches of its reach foretell. Every
+    source then adds about the same to the total, and islands that have nothing to add do not use up the sample.
+    Drawing at even steps from an order by surroundings covers each hub's circle and the fringe in true proportion.
     """
+    reached = F.array_max("reach")
+    inner = F.aggregate(F.slice("reach", 2, max_depth), F.lit(0.0), lambda total, near: total + reached - near)
+    # A large sketch may overlook a few far nodes, so a source with such a sketch is never ruled out.
+    load = F.greatest(inner, (reached > _EXACT_REACH).cast("double")).alias("load")
+    loads = reach_by_hops(graph, max_depth, _REACH_PRECISION).select("node_id", load).where("load > 0")
+    loads = scratch.save(loads.join(_surroundings(graph), "node_id"), total=F.sum("load"))
+    chance = F.least(F.col("load") * n_sources / (loads.measures["total"] or 1.0), F.lit(1.0))
+    order = ["hub", "near", F.xxhash64("node_id"), "node_id"]
+    ranked = with_place(loads.rows.withColumn("chance", chance.cast("decimal(20,18)")), order, {"so_far": "chance"})
+    drawn = ranked.where("floor(so_far + 0.5) > floor(so_far - chance + 0.5)")
+    return drawn.select("node_id", F.col("chance").cast("double"))
+
+
+def _surroundings(graph: Graph) -> DataFrame:
+    """For each node, the largest ``hub`` within two hops and the sum of the degrees ``near`` it."""
     around = graph.send(graph.nodes()).groupBy("node_id")
-    one_hop = around.agg(F.max("degree").alias("hub"), F.sum("degree").alias("near"))
-    two_hops = graph.send(one_hop).groupBy("node_id").agg(F.max("hub").alias("hub"), own_value("near").alias("near"))
-    return with_place(two_hops, ["hub", "near", F.xxhash64("node_id"), "node_id"])
+    one_hop = around.agg(F.max(F.struct("degree", "sender")).alias("hub"), F.sum("degree").alias("near"))
+    return graph.send(one_hop).groupBy("node_id").agg(F.max("hub").alias("hub"), own_value("near").alias("near"))
 
 
 def _count_paths(graph: Graph, sources: DataFrame, max_depth: int) -> list[DataFrame]:
@@ -127,5 +142,5 @@ def _credit_paths(graph: Graph, levels: list[DataFrame]) -> list[DataFrame]:
         rows = rows.unionByName(pulls.where("NOT own").select(*_SEARCH, "beyond"), allowMissingColumns=True)
         sums = rows.groupBy(*_SEARCH).agg(F.max(paths).alias("paths"), F.sum(beyond).alias("beyond"))
         outer = scratch.materialize(sums.where(paths.isNotNull()))
-        credits.append(outer.select("node_id", beyond * paths * distance))
+        credits.append(outer.select(*_SEARCH, beyond * paths * distance))
     return credits

@@ -70,13 +70,13 @@ class Graph:
     def tally(self, state: DataFrame, value: str) -> DataFrame:
         """For a graph with edges both ways: the ``votes`` for each ``value`` among a node and its neighbours.
 
-        ``own`` marks the node's own value. Without hubs, one shuffle by node serves both this count and the caller's
-        next aggregation by node. With hubs, the votes are combined before they are shuffled.
+        Without hubs, one shuffle by node serves both this count and the caller's next aggregation by node. With
+        hubs, the votes are combined before they are shuffled.
         """
-        messages = self.send(state).select("node_id", value, "own")
+        messages = self.send(state).select("node_id", value)
         if not self._salt.needed:
             messages = messages.repartition(self._salt.width, "node_id")
-        return messages.groupBy("node_id", value).agg(F.count("*").alias("votes"), F.bool_or("own").alias("own"))
+        return messages.groupBy("node_id", value).agg(F.count("*").alias("votes"))
 
 
 def own_value(column: str) -> Column:

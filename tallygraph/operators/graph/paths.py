@@ -1,13 +1,13 @@
 """Breadth-first search along directed edges, and what follows from it. A distance is the fewest number of edges."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph import scratch
 from tallygraph.operators.graph.edges import expand_frontier, hubs, out_degrees
-from tallygraph.operators.graph.messaging import Graph, iterate, own_value
+from tallygraph.operators.graph.messaging import Graph
 
 MAX_DEPTH = 10
 
@@ -24,19 +24,17 @@ def arrivals() -> dict[str, Column]:
     return {"arrivals": F.sum("weight")}
 
 
-def hop(graph: Graph, measures: Mapping[str, Column], per: Sequence[str] = ()) -> Callable[[DataFrame], DataFrame]:
-    """The step that adds one level to the reached nodes, of which those on the last level are flagged ``fresh``.
+def next_level(
+    graph: Graph, frontier: DataFrame, visited: DataFrame, measures: Mapping[str, Column], per: Sequence[str] = ()
+) -> DataFrame:
+    """The nodes that the last level, ``frontier``, leads to and that are not yet ``visited``. Only it sends messages.
 
     A new node takes its ``measures``, which are aggregates, from the messages of the nodes that reach it.
     Searches that differ in the columns ``per`` run side by side.
     """
-    own = F.col("own")
-    aggregates = [
-        F.min(F.col("distance") + (~own).cast("int")).alias("distance"),
-        (~F.bool_or(own)).alias("fresh"),
-        *(F.coalesce(own_value(name), value).alias(name) for name, value in measures.items()),
-    ]
-    return lambda reached: graph.send(reached, active="fresh").groupBy("node_id", *per).agg(*aggregates)
+    keys, aggregates = ["node_id", *per], {"distance": F.min("distance") + 1, **measures}
+    reached = graph.send(frontier).where("NOT own").groupBy(*keys)
+    return reached.agg(*(value.alias(name) for name, value in aggregates.items())).join(visited, keys, "left_anti")
 
 
 def search(
@@ -46,17 +44,18 @@ def search(
     max_depth: int = MAX_DEPTH,
     per: Sequence[str] = (),
 ) -> DataFrame:
-    """The ``distance`` and ``measures`` of the graph's nodes within ``max_depth`` of the seeds."""
-    reached = seeds.withColumns({"distance": F.lit(0), "fresh": F.lit(True)})
-    with Graph(edges) as graph:
-        reached = iterate(reached, hop(graph, measures, per), max_depth, until=F.count_if("fresh") == 0)
-    return reached.select(*per, "node_id", "distance", *measures)
-
+    """The ``distance`` and ``measures`` of the seeds and of all nodes within ``max_depth`` of them.
 
-def search_from(edges: DataFrame, start: DataFrame, measures: Mapping[str, Column], max_depth: int) -> DataFrame:
-    """``search`` from the row of ``start_at``, which is in the result even if no edge mentions its node."""
-    others = search(edges, start, measures, max_depth).where(F.col("distance") > 0)
-    return others.unionByName(start.withColumn("distance", F.lit(0)))
+    Each level is written once and never moved again, and the search ends at the first empty one.
+    """
+    frontier = visited = scratch.materialize(seeds.withColumn("distance", F.lit(0)))
+    with Graph(edges) as graph:
+        for _ in range(max_depth):
+            level = scratch.save(next_level(graph, frontier, visited, measures, per), n=F.count("*"))
+            if not level.measures["n"]:
+                break
+            frontier, visited = level.rows, visited.unionByName(level.rows)
+    return visited.select(*per, "node_id", "distance", *measures)
 
 
 def levels_toward(edges: DataFrame, source: int, target: int, max_depth: int = MAX_DEPTH) -> list[DataFrame]:
@@ -79,7 +78,7 @@ def levels_toward(edges: DataFrame, source: int, target: int, max_depth: int = M
 
 def distances(edges: DataFrame, source: int, max_depth: int = MAX_DEPTH) -> DataFrame:
     """``node_id, distance, arrivals`` of every node within reach of ``source``, which is itself at 0."""
-    return search_from(edges, start_at(edges.sparkSession, source, arrivals=0), arrivals(), max_depth)
+    return search(edges, start_at(edges.sparkSession, source, arrivals=0), arrivals(), max_depth)
 
 
 def separation(edges: DataFrame, source: int, target: int, max_depth: int = MAX_DEPTH) -> DataFrame:
@@ -97,7 +96,7 @@ def separation(edges: DataFrame, source: int, target: int, max_depth: int = MAX_
 
 def level_profile(edges: DataFrame, source: int, max_depth: int = MAX_DEPTH) -> DataFrame:
     """The number of nodes at each distance from ``source``, and of the edges that start at them."""
-    reached = search_from(edges, start_at(edges.sparkSession, source), {}, max_depth)
+    reached = search(edges, start_at(edges.sparkSession, source), {}, max_depth)
     levels = reached.join(out_degrees(edges), "node_id", "left").groupBy("distance")
     return levels.agg(F.count("*").alias("nodes"), F.coalesce(F.sum("degree"), F.lit(0)).alias("out_edges"))
 
@@ -124,7 +123,7 @@ def shortest_chain(edges: DataFrame, source: int, target: int, max_depth: int =
 
 def path_counts(edges: DataFrame, source: int, max_depth: int = MAX_DEPTH) -> DataFrame:
     """``node_id, distance, n_paths``: the number of different shortest node sequences from ``source``."""
-    return search_from(edges, start_at(edges.sparkSession, source, n_paths=1), {"n_paths": F.sum("n_paths")}, max_depth)
+    return search(edges, start_at(edges.sparkSession, source, n_paths=1), {"n_paths": F.sum("n_paths")}, max_depth)
 
 
 def nearest_hub(edges: DataFrame, n_hubs: int, max_depth: int = MAX_DEPTH) -> DataFrame:

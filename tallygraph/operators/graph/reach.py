@@ -11,10 +11,10 @@ from tallygraph.operators.graph.edges import directed
 from tallygraph.operators.graph.messaging import Graph, iterate, own_value
 
 
-def reach_by_hops(edges: DataFrame, max_hops: int, precision: int) -> DataFrame:
+def reach_by_hops(backward: Graph, max_hops: int, precision: int) -> DataFrame:
     """``node_id`` and the array ``reach``, whose element h is the number of nodes within h hops, itself included.
 
-    The array ends early if no sketch changes any more.
+    ``backward`` has the edges reversed. The array ends early if no sketch changes any more.
     """
     sketch, so_far = F.hll_union_agg("sketch"), own_value("reach")
     grown = [
@@ -22,28 +22,28 @@ def reach_by_hops(edges: DataFrame, max_hops: int, precision: int) -> DataFrame:
         F.array_append(so_far, F.greatest(F.hll_sketch_estimate(sketch), F.element_at(so_far, -1))).alias("reach"),
         (sketch != own_value("sketch")).alias("changed"),
     ]
-    with Graph(directed(edges).toDF("dst", "src")) as backward:
-        one_hop = (
-            backward.send(backward.nodes())
-            .groupBy("node_id")
-            .agg(
-                F.hll_sketch_agg("sender", precision).alias("sketch"),
-                F.array(F.lit(1), F.count("*")).alias("reach"),
-                F.lit(True).alias("changed"),
-            )
-        )
-        state = iterate(
-            one_hop,
-            lambda sketches: backward.send(sketches, active="changed").groupBy("node_id").agg(*grown),
-            max_hops - 1,
-            until=F.count_if("changed") == 0,
+    one_hop = (
+        backward.send(backward.nodes())
+        .groupBy("node_id")
+        .agg(
+            F.hll_sketch_agg("sender", precision).alias("sketch"),
+            F.array(F.lit(1), F.count("*")).alias("reach"),
+            F.lit(True).alias("changed"),
         )
+    )
+    state = iterate(
+        one_hop,
+        lambda sketches: backward.send(sketches, active="changed").groupBy("node_id").agg(*grown),
+        max_hops - 1,
+        until=F.count_if("changed") == 0,
+    )
     return state.select("node_id", "reach")
 
 
 def two_hop_reach(edges: DataFrame, precision: int = 11) -> DataFrame:
     """``node_id, approx_reach`` within two hops. The default precision has a standard error of 2.3%."""
-    return reach_by_hops(edges, 2, precision).select("node_id", F.col("reach")[2].alias("approx_reach"))
+    with _backward(edges) as graph:
+        return reach_by_hops(graph, 2, precision).select("node_id", F.col("reach")[2].alias("approx_reach"))
 
 
 def separation_profile(edges: DataFrame, max_hops: int = 10, precision: int = 9) -> DataFrame:
@@ -53,5 +53,10 @@ def separation_profile(edges: DataFrame, max_hops: int = 10, precision: int = 9)
         F.coalesce(F.sum(F.coalesce(F.get(reach, hops), F.element_at(reach, -1))), F.lit(0))
         for hops in range(max_hops + 1)
     ]
-    profile = reach_by_hops(edges, max_hops, precision).agg(F.array(*totals).alias("totals"))
+    with _backward(edges) as graph:
+        profile = reach_by_hops(graph, max_hops, precision).agg(F.array(*totals).alias("totals"))
     return profile.select(F.posexplode("totals").alias("hops", "approx_pairs"))
+
+
+def _backward(edges: DataFrame) -> Graph:
+    return Graph(directed(edges).toDF("dst", "src"))

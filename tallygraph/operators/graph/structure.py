@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallygraph import scratch
 from tallygraph.operators.graph.edges import both_ways, most_frequent, nodes, out_degrees, undirected
-from tallygraph.operators.graph.messaging import Graph, iterate, own_value
+from tallygraph.operators.graph.messaging import Graph, iterate
 from tallygraph.operators.skew import lookup
 
 
@@ -71,36 +71,58 @@ def _follow(leaders: DataFrame, onward: DataFrame) -> DataFrame:
     return joined.select("node_id", F.coalesce("next", "leader").alias("leader"))
 
 
-def core_numbers(edges: DataFrame, patience: int = 30) -> DataFrame:
+def core_numbers(edges: DataFrame, patience: int = 8) -> DataFrame:
     """Each node's ``core_number``: the largest k such that it is in a set whose nodes all have k neighbours in it.
 
     An estimate starts at the degree and falls to the largest h for which h neighbours have an estimate of at least h,
-    until nothing changes (Montresor, De Pellegrini and Miorandi, 2013). The window below sees one row per distinct
-    estimate, not one per neighbour. A change travels one link per step, so long chains are settled separately
-    once ``patience`` steps have not been enough. That does not help every shape, so the wait doubles each time.
+    until nothing changes (Montresor, De Pellegrini and Miorandi, 2013). After the first step, a node is looked at again
+    only if a neighbour's estimate has just fallen below its own. A change travels one link per step, so long chains
+    are settled separately once ``patience`` steps have not been enough. That does not help every shape, so the wait
+    doubles each time.
     """
-    estimate = F.col("estimate")
-    from_highest = Window.partitionBy("node_id").orderBy(estimate.desc()).rowsBetween(Window.unboundedPreceding, 0)
-    at_least = F.sum(F.col("votes") - F.col("own").cast("int")).over(from_highest)
-    h_index, before = F.max(F.least(estimate, "at_least")), own_value("estimate")
-
     with Graph(both_ways(undirected(edges))) as graph:
+        state = scratch.save(graph.nodes().toDF("node_id", "estimate"))
+        state, n_steps = _lowered(state, _h_indexes(graph, state.rows, state.rows)), 1
+        while state.measures["n_changed"]:
+            if n_steps == patience:
+                state, patience = _lowered(state, _falling_chains(graph, state.rows), keep_changed=True), 2 * patience
+            state, n_steps = _lowered(state, _h_indexes(graph, state.rows, _unsettled(graph, state.rows))), n_steps + 1
+    return state.rows.select("node_id", F.col("estimate").cast("int").alias("core_number"))
+
+
+def _lowered(state: scratch.Saved, offers: DataFrame, keep_changed: bool = False) -> scratch.Saved:
+    """Take over the lower ones of ``node_id, offer``. A changed node keeps its earlier estimate as ``before``."""
+    before = F.when(F.col("offer") < F.col("estimate"), F.col("estimate"))
+    merged = state.rows.join(offers, "node_id", "left").select(
+        "node_id",
+        F.least("estimate", "offer").alias("estimate"),
+        (F.coalesce("before", before) if keep_changed else before).alias("before"),
+    )
+    lowered = scratch.save(merged, n_changed=F.count("before"))
+    state.discard()
+    return lowered
+
 
-        def lower(state: DataFrame) -> DataFrame:
-            votes = graph.tally(state, "estimate").withColumn("at_least", at_least)
-            return votes.groupBy("node_id").agg(h_index.alias("estimate"), (h_index < before).alias("changed"))
+def _unsettled(graph: Graph, state: DataFrame) -> DataFrame:
+    """The nodes that have just lost the support of a neighbour."""
+    changed = state.where(F.isnotnull("before")).withColumnRenamed("estimate", "after")
+    told = lookup(graph.send(changed), state.drop("before"), "node_id")
+    return told.where("after < estimate AND estimate <= before").select("node_id").distinct()
 
-        state = graph.nodes().toDF("node_id", "estimate")
-        while True:
-            state = iterate(state, lower, patience, until=F.count_if("changed") == 0)
-            if state.where("changed").isEmpty():
-                return state.select("node_id", estimate.cast("int").alias("core_number"))
-            state = scratch.materialize(_collapse_chains(graph, state))
-            patience *= 2
+
+def _h_indexes(graph: Graph, state: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``node_id, offer``: for the chosen nodes, the largest h such that h neighbours have an estimate of at least h.
+
+    The window sees one row per distinct estimate, not one per neighbour.
+    """
+    neighbors = graph.send(chosen.select("node_id")).where("NOT own")
+    votes = lookup(neighbors, state, "node_id").groupBy(F.col("sender").alias("node_id"), "estimate").count()
+    at_least = F.sum("count").over(Window.partitionBy("node_id").orderBy(F.desc("estimate")))
+    return votes.withColumn("h", F.least("estimate", at_least)).groupBy("node_id").agg(F.max("h").alias("offer"))
 
 
-def _collapse_chains(graph: Graph, state: DataFrame) -> DataFrame:
-    """Lower at once the estimates that would fall one after the other, like those along a long chain.
+def _falling_chains(graph: Graph, state: DataFrame) -> DataFrame:
+    """``node_id, offer`` for the estimates that would fall one after the other, like those along a long chain.
 
     A node with just enough supporting neighbours falls as soon as one of equal estimate does. So a connected set of
     such nodes falls as a whole if any of them lacks support.
@@ -114,8 +136,8 @@ def _collapse_chains(graph: Graph, state: DataFrame) -> DataFrame:
     ties = lookup(offers, tight, "node_id").where("offered = estimate").select("sender", "node_id").toDF("src", "dst")
     sets = connected_components(ties, tight.select("node_id"))
     doomed = sets.join(tight.where("spare < 0"), "node_id").select("component_id").distinct()
-    falling = lookup(sets, doomed, "component_id", "left_semi").select("node_id", F.lit(1).alias("fall"))
-    return state.join(falling, "node_id", "left").selectExpr("node_id", "estimate - coalesce(fall, 0) AS estimate")
+    falling = tight.join(lookup(sets, doomed, "component_id", "left_semi"), "node_id")
+    return falling.selectExpr("node_id", "estimate - 1 AS offer")
 
 
 def communities(edges: DataFrame, iterations: int = 10) -> DataFrame:

@@ -181,13 +181,15 @@ def node_pagerank(spark: SparkSession, inputs: Inputs, *, iterations: int = 20,
 
 
 def approx_betweenness(
-    spark: SparkSession, inputs: Inputs, *, sources: int | None = None, max_depth: int = MAX_DEPTH
+    spark: SparkSession, inputs: Inputs, *, error: float = 0.05, max_depth: int = MAX_DEPTH
 ) -> DataFrame:
     """Estimate how often each node lies on the shortest paths between others, to find the graph's bridges.
 
+    Paths are followed from a sample of sources, large enough to keep each value within about ``error`` of the truth.
+
     Reads ``edges``.
     """
-    return centrality.sampled_betweenness(read_table(spark, inputs, "edges"), sources, max_depth)
+    return centrality.sampled_betweenness(read_table(spark, inputs, "edges"), error, max_depth)
 
 
 def approx_two_hop_reach(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -6,9 +6,10 @@ import pytest
 
 from tallygraph import scratch
 from tallygraph.operators.graph import adjacency, centrality, paths, structure
+from tallygraph.operators.graph.messaging import Graph
 from tallygraph.plans import graph
 from tests import brute_force
-from tests.support import assert_same_rows, frame, query
+from tests.support import assert_same_rows, frame, query, rows_of
 
 DIAMOND_WITH_TAIL = [(1, 2), (1, 3), (2, 1), (2, 4), (3, 1), (3, 4), (4, 2), (4, 3), (4, 5), (5, 4)]
 
@@ -26,6 +27,14 @@ def writes(monkeypatch):
     return written
 
 
+@pytest.fixture
+def senders(monkeypatch):
+    """The number of rows in each table that is passed along the links during the test."""
+    counts, send = [], Graph.send
+    monkeypatch.setattr(Graph, "send", lambda self, state: counts.append(state.count()) or send(self, state))
+    return counts
+
+
 @pytest.mark.parametrize(
     ("source", "target", "max_depth", "verdict"),
     [
@@ -49,6 +58,17 @@ def test_a_search_for_a_target_goes_no_further(spark):
     assert [[row.node_id for row in level.collect()] for level in levels] == [[0], [1], [2]]
 
 
+def test_a_level_sends_only_from_its_frontier_and_an_empty_one_ends_the_search(spark, senders):
+    paths.distances(frame(spark, DIAMOND_WITH_TAIL, "edges"), 1)
+    assert senders == [1, 2, 1, 1]
+
+
+def test_core_numbers_revisit_only_the_neighbours_of_a_change(spark, senders):
+    edges = [(n, (n + 1) % 500) for n in range(500)] + [(0, 600), (600, 601), (601, 602), (602, 603)]
+    assert structure.core_numbers(frame(spark, edges, "edges")).where("core_number = 1").count() == 4
+    assert senders[0] == 504 and max(senders[1:]) <= 2
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_distances_equal_a_queue_search(spark, crowded, seed):
     rng = random.Random(seed)
@@ -93,6 +113,13 @@ def test_betweenness_from_all_sources_is_exact(spark, crowded):
     assert_same_rows(found, brute_force.betweenness(brute_force.simple_graph(edges), max_depth=4).items())
 
 
+@pytest.mark.parametrize("n_leaves", [49, 249])
+def test_betweenness_finds_the_only_bridge_among_many_islands(spark, n_leaves):
+    edges = [(0, leaf) for leaf in range(1, n_leaves + 1)] + [(n, n + 1) for n in range(n_leaves + 1, 10_000, 2)]
+    found = centrality.sampled_betweenness(frame(spark, edges, "edges")).where("approx_betweenness > 0")
+    assert dict(rows_of(found)) == pytest.approx({0: n_leaves * (n_leaves - 1) / (10_000 * 9_999)}, rel=0.02)
+
+
 @pytest.mark.parametrize("iterations", [0, 1, 7])
 def test_pagerank_follows_the_plain_iteration(spark, iterations):
     edges = [(0, 1), (0, 1), (0, 2), (1, 1), (1, 3), (2, 0)]
