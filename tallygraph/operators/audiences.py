@@ -38,35 +38,52 @@ def frequent_items(ratings: DataFrame, share: float = 0.005) -> DataFrame:
 def shared_audiences(ratings: DataFrame, min_overlap: float = 0.5, bands: int = 32, band_size: int = 3) -> DataFrame:
     """Item pairs whose sets of users have a Jaccard overlap of at least ``min_overlap``.
 
-    Items are candidates if their MinHash signatures agree on a whole band, which by default misses 1.4% of the pairs
-    at overlap 0.5 and fewer above. The overlap of each candidate is then counted, so no false pair is returned.
+    Items with the very same users are represented by one of them. Representatives are candidates if their MinHash
+    signatures agree on a whole band, which by default misses 1.4% of the pairs at overlap 0.5 and fewer above. The
+    overlap of each candidate is then counted, so no false pair is returned.
     """
     audience = materialize(who_rated_what(ratings).distinct())
-    candidates = materialize(_minhash_candidates(audience, min_overlap, bands, band_size))
+    signatures = materialize(_signatures(audience, bands * band_size))
+    leaders = materialize(signatures.groupBy("size", "digest").agg(F.min("item_id").alias("leader")))
+    twins = materialize(lookup(signatures, leaders, ["size", "digest"]).select("leader", "item_id"))
+    distinct = signatures.join(leaders.select(F.col("leader").alias("item_id")), "item_id").drop("digest")
+
+    candidates = materialize(minhash_candidates(materialize(distinct), min_overlap, bands, band_size))
     probes = lookup(audience.toDF("user_id", "smaller"), candidates, "smaller")
     shared = lookup(probes, audience.toDF("user_id", "larger"), ["user_id", "larger"], "left_semi")
-    overlap = F.col("n") / (F.col("sizes") - F.col("n"))
-    counted = count_by_key(shared, *PAIR, "sizes")
-    return counted.where(overlap >= min_overlap).select(*PAIR, overlap.alias("approx_overlap"))
-
-
-def _minhash_candidates(audience: DataFrame, min_overlap: float, bands: int, band_size: int) -> DataFrame:
-    minima = [f"min(xxhash64({seed}, user_id))" for seed in range(bands * band_size)]
-    buckets = [f"xxhash64({', '.join(minima[at : at + band_size])})" for at in range(0, len(minima), band_size)]
-    signature = F.count("*").alias("size"), F.expr(f"array({', '.join(buckets)})").alias("buckets")
-    signatures = Salt(audience, "item_id").per_key(audience, lambda rows: rows.groupBy("item_id").agg(*signature))
-    members = materialize(signatures).select(F.explode("buckets").alias("bucket"), "item_id", "size")
-    a, b = F.col("a.item_id"), F.col("b.item_id")
-    a_is_smaller = F.col("a.size") <= F.col("b.size")
-    return (
-        pair_up(members, ["bucket"], "item_id")
-        .where(F.least("a.size", "b.size") >= min_overlap * F.greatest("a.size", "b.size"))
-        .select(
-            a.alias("item_a"),
-            b.alias("item_b"),
-            F.when(a_is_smaller, a).otherwise(b).alias("smaller"),
-            F.when(a_is_smaller, b).otherwise(a).alias("larger"),
-            (F.col("a.size") + F.col("b.size")).alias("sizes"),
-        )
+    overlap = (F.col("n") / (F.col("sizes") - F.col("n"))).alias("approx_overlap")
+    counted = count_by_key(shared, "smaller", "larger", "sizes").where(overlap >= min_overlap)
+    expanded = lookup(lookup(counted, twins.toDF("smaller", "a"), "smaller"), twins.toDF("larger", "b"), "larger")
+    across = expanded.select(F.least("a", "b").alias(PAIR[0]), F.greatest("a", "b").alias(PAIR[1]), overlap)
+    return across.union(pair_up(twins, ["leader"], "item_id").select("a.item_id", "b.item_id", F.lit(1.0)))
+
+
+def minhash_candidates(signatures: DataFrame, min_overlap: float, bands: int, band_size: int) -> DataFrame:
+    """``smaller, larger, sizes`` of the items that share a band and whose whole signatures agree well enough.
+
+    The agreement of a pair at ``min_overlap`` would have to be four standard deviations too low for it to be lost.
+    """
+    buckets = (F.xxhash64(F.lit(band), F.slice("minima", 1 + band * band_size, band_size)) for band in range(bands))
+    members = signatures.select(F.explode(F.array(*buckets)).alias("bucket"), F.struct("size", "item_id").alias("item"))
+    pairs = (
+        pair_up(members, ["bucket"], "item")
+        .where(F.col("a.item.size") >= min_overlap * F.col("b.item.size"))
+        .selectExpr("a.item.item_id AS smaller", "b.item.item_id AS larger", "a.item.size + b.item.size AS sizes")
         .distinct()
     )
+    for end in ("smaller", "larger"):
+        pairs = lookup(pairs, signatures.select("item_id", "minima").toDF(end, f"{end}_minima"), end)
+    n_hashes = bands * band_size
+    agreeing = F.size(F.array_intersect("smaller_minima", "larger_minima"))
+    return pairs.where(agreeing >= min_overlap * n_hashes - 2 * n_hashes**0.5).select("smaller", "larger", "sizes")
+
+
+def _signatures(audience: DataFrame, n_hashes: int) -> DataFrame:
+    """Each item's ``size``, its MinHash ``minima``, and a 128-bit ``digest`` of its whole set of users."""
+    minima = ", ".join(f"min(xxhash64({seed}, user_id))" for seed in range(n_hashes))
+    signature = [
+        F.count("*").alias("size"),
+        F.expr(f"array({minima})").alias("minima"),
+        F.expr("concat_ws(':', bit_xor(xxhash64(-1, user_id)), bit_xor(xxhash64(-2, user_id)))").alias("digest"),
+    ]
+    return Salt(audience, "item_id").per_key(audience, lambda rows: rows.groupBy("item_id").agg(*signature))

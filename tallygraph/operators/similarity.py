@@ -8,7 +8,7 @@ centred, so this is not the cosine of two whole columns of the rating matrix.
 from collections.abc import Mapping, Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygraph.functions.measures import cosine
@@ -23,6 +23,9 @@ from tallygraph.scratch import materialize, sized
 MIN_SCORE = 0.97
 MIN_STRENGTH = 50
 
+# Sampling allows for pairs that are rated together this many times less often than chance would have it.
+_AVERSION = 8
+
 PAIR = ["item_a", "item_b"]
 SUMS = ["xy", "xx", "yy", "strength"]
 
@@ -109,7 +112,12 @@ def top_partners(pairs: DataFrame, k: int) -> DataFrame:
 
 
 def stored_partners(pairs: DataFrame, item_id: int) -> DataFrame:
-    """One item's partners out of a pair table, as ``item_id, score, strength``. The filter reaches the scan."""
+    """One item's partners, as ``item_id, score, strength``, out of a table of pairs or of ``partners``.
+
+    The filter reaches the scan, so a table of partners that is laid out by item is read only where it has that item.
+    """
+    if "partner_id" in pairs.columns:
+        return pairs.where(F.col("item_id") == item_id).selectExpr("partner_id AS item_id", "score", "strength")
     is_first = F.col("item_a") == item_id
     other = F.when(is_first, F.col("item_b")).otherwise(F.col("item_a"))
     return pairs.where(is_first | (F.col("item_b") == item_id)).select(other.alias("item_id"), "score", "strength")
@@ -163,53 +171,73 @@ def threshold_sweep(ratings: DataFrame, score_pcts: Sequence[int], strengths: Se
 def pair_correlation(ratings: DataFrame, min_strength: int = MIN_STRENGTH) -> DataFrame:
     """The cosine and the Pearson correlation of the pairs above ``min_strength``; null if one side never varies.
 
-    Ratings are measured from their item's lowest one, which leaves the correlation as it is and keeps its sums of
-    squares from cancelling on a scale that lies far from zero.
+    All moments are taken about the means within the pair, so neither where the scale lies nor a wild rating outside
+    the pair costs precision. Spark's running moments take no weights. They are therefore found among the users who
+    add equally many combinations, and these few classes are then pooled.
     """
-    spread = [F.min("rating").alias("low"), F.max("rating").alias("high"), F.var_pop("rating").alias("variance")]
-    cells = materialize(rating_cells(ratings, *spread))
-    origins = sized(cells.groupBy("item_id").agg(F.min("low").alias("origin")))
-    n, total = F.col("n"), F.col("total") - F.col("n") * F.col("origin")
-    shifted = F.struct(n, total.alias("total"), (n * F.col("variance") + total * total / n).alias("squares"))
-    members = lookup(supported_cells(cells, min_strength), origins, "item_id").withColumn("shifted", shifted)
-
-    a, b = F.col("a.shifted"), F.col("b.shifted")
-    sums = {name: F.sum(term) for name, term in products(a, b).items()}
-    count, x, y = sums["strength"], F.sum(a["total"] * b["n"]), F.sum(a["n"] * b["total"])
-    pearson = cosine(count * sums["xy"] - x * y, count * sums["xx"] - x * x, count * sums["yy"] - y * y)
-    varies = (F.min("a.low") < F.max("a.high")) & (F.min("b.low") < F.max("b.high"))
-    correlation = F.when(varies, F.round(pearson, 9)).alias("correlation")
-
-    pairs = co_rating_pairs(members.drop("variance", "origin"), involving="major")
-    scored = cosine_by_key(pairs, PAIR, products(F.col("a"), F.col("b")), correlation)
-    return scored.where(F.col("strength") > min_strength).select(*PAIR, "strength", "score", "correlation")
+    spread = {"low": F.min, "high": F.max, "mean": F.avg, "variance": F.var_pop}
+    cells = materialize(rating_cells(ratings, *(measure("rating").alias(name) for name, measure in spread.items())))
+    terms = products(F.col("a"), F.col("b"))
+    moments = {"covariance": F.covar_pop("a.mean", "b.mean"), **{name: F.sum(terms[name]) for name in SUMS}}
+    for side in "ab":
+        moments[f"low_{side}"], moments[f"high_{side}"] = F.min(f"{side}.low"), F.max(f"{side}.high")
+        moments[f"mean_{side}"] = F.avg(f"{side}.mean")
+        moments[f"variance_{side}"] = F.var_pop(f"{side}.mean") + F.avg(f"{side}.variance")
+    pairs = co_rating_pairs(supported_cells(cells, min_strength), involving="major")
+    classes = pairs.groupBy(*PAIR, terms["strength"]).agg(*(value.alias(name) for name, value in moments.items()))
+
+    n, whole_pair = F.col("strength"), Window.partitionBy(*PAIR)
+    total = F.sum(n).over(whole_pair)
+    offsets = {side: F.col(f"mean_{side}") - F.sum(n * F.col(f"mean_{side}")).over(whole_pair) / total for side in "ab"}
+    centred = classes.withColumns({"total": total, **offsets}).where(F.col("total") > min_strength)
+    pooled = (F.sum(n * F.expr(part)) for part in ("covariance + a * b", "variance_a + a * a", "variance_b + b * b"))
+    varies = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
+    correlation = F.when(varies, F.round(cosine(*pooled), 9)).alias("correlation")
+    scored = cosine_by_key(centred, PAIR, {name: F.col(name) for name in SUMS}, correlation)
+    return scored.select(*PAIR, "strength", "score", "correlation")
+
+
+def sampled_co_ratings(cells: DataFrame, min_strength: int, error: float) -> DataFrame:
+    """A sample of the pairs of cells that ``similar_pairs`` forms. A pair was drawn with the chance in ``a.chance``.
+
+    The less rated item decides. Its chance is the least that estimates a strength with the relative standard
+    ``error``: a strength of ``min_strength`` or, if that is more, the least to be expected of two items so often rated.
+    The more support a pair has, the smaller is therefore the share of it that is formed. A repeated rating weighs too
+    much to leave to chance, and is always paired.
+    """
+    degree = F.col("n").cast("double")
+    by_chance = F.try_divide(F.sum(degree * (degree - 1)), F.sum(degree) ** 2)
+    meeting_rate = (count_by_key(cells, "user_id").agg(by_chance).first()[0] or 0.0) / _AVERSION
+    support, repeated = F.col("support"), F.col("n") > 1
+    strength = F.greatest(F.least(support * meeting_rate, F.lit(1.0)) * support, F.lit(min_strength))
+    # The lower member of a pair is a repeated one if it has any, and the upper a major one unless the lower is both.
+    tier = F.when(repeated, (~F.col("major")).cast("int")).otherwise(2 + F.col("major").cast("int"))
+    supports = sized(count_by_key(cells, "item_id").toDF("item_id", "support"))
+    members = lookup(supported_cells(cells, min_strength), supports, "item_id").withColumns(
+        {
+            "standing": F.struct(tier.alias("tier"), support, "item_id"),
+            "chance": F.when(repeated, 1.0).otherwise(1 / (1 + error**2 * strength)),
+            "draw": F.xxhash64("user_id", "item_id") / 2.0**64 + 0.5,
+        }
+    )
+    # Each of these conditions concerns one side, so Spark applies it before the cells are paired.
+    pairs = pair_up(materialize(members.drop("support")), ["user_id"], "standing")
+    drawn = pairs.where("a.standing.tier > 0 AND a.draw <= a.chance AND b.major")
+    return pairs.where("a.standing.tier = 0").union(drawn)
 
 
 def sampled_similar_pairs(
-    ratings: DataFrame, min_score: float = MIN_SCORE, min_strength: int = MIN_STRENGTH, exact_items: int = 24
+    ratings: DataFrame, min_score: float = MIN_SCORE, min_strength: int = MIN_STRENGTH, error: float = 0.12
 ) -> DataFrame:
-    """Estimate the similar pairs from a sample of each busy user's co-ratings.
-
-    Users with up to ``exact_items`` items count in full. A busier user's items are dealt into hands, one more for
-    each fourfold growth, and only items in the same hand meet; such a meeting is weighted by the number of hands, so
-    all sums stay unbiased. An item that the user rated repeatedly weighs too much to leave to chance and joins every
-    hand.
-    """
-    cells = supported_cells(materialize(rating_cells(ratings)), min_strength)
-    hands_needed = F.ceil(F.log(4.0, F.count("*") / exact_items)) + 1
-    busy = sized(cells.groupBy("user_id").agg(hands_needed.alias("hands")).where("hands > 1"))
-    hands = F.col("hands")
-    dealt_to = F.when(F.col("n") > 1, F.sequence(F.lit(0), hands - 1)).otherwise(
-        F.array(F.pmod(F.xxhash64("user_id", "item_id"), hands))
-    )
-    dealt = lookup(cells, busy, "user_id", "left").fillna({"hands": 1}).withColumn("hand", F.explode(dealt_to))
-
-    # Two repeated items share every hand, but must meet only in the first.
-    met = co_rating_pairs(dealt.withColumn("meets", F.expr("n = 1 OR hand = 0")), ["user_id", "hand"], "meets")
-    weight = F.expr("if(a.n = 1 AND b.n = 1, a.hands, 1)")
-    terms = {name: term * weight for name, term in products(F.col("a"), F.col("b")).items()}
-    estimates = cosine_by_key(met, PAIR, terms).where(is_similar(min_score, min_strength))
-    return estimates.select(*PAIR, F.col("score").alias("approx_score"), F.col("strength").alias("approx_strength"))
+    """Estimate the similar pairs from ``sampled_co_ratings``, each weighted so that all sums stay unbiased."""
+    met = sampled_co_ratings(materialize(rating_cells(ratings)), min_strength, error)
+    ends = "a.item_id", "b.item_id"
+    ordered = met.withColumns({"item_a": F.least(*ends), "item_b": F.greatest(*ends)})
+    first, second = (F.when(F.col("a.item_id") == F.col(end), F.col("a")).otherwise(F.col("b")) for end in PAIR)
+    terms = {name: term / F.col("a.chance") for name, term in products(first, second).items()}
+    estimates = cosine_by_key(ordered, PAIR, terms).withColumn("strength", F.rint("strength").cast("long"))
+    similar = estimates.where(is_similar(min_score, min_strength))
+    return similar.select(*PAIR, F.col("score").alias("approx_score"), F.col("strength").alias("approx_strength"))
 
 
 def item_clusters(ratings: DataFrame, min_score: float = MIN_SCORE, min_strength: int = MIN_STRENGTH) -> DataFrame:

@@ -87,6 +87,15 @@ def test_shared_audiences(spark, tables):
     assert found == pytest.approx({pair: overlap[pair] for pair in found})
 
 
+def test_equal_audiences_are_paired_once_and_never_counted(spark, monkeypatch):
+    compared, candidates = [], audiences.minhash_candidates
+    monkeypatch.setattr(audiences, "minhash_candidates", lambda *call: compared.append(call[0]) or candidates(*call))
+    rows = [(user, item) for item in range(500) for user in range(9)] + [(user, 500) for user in range(10)]
+    found = audiences.shared_audiences(frame(spark, rows, "user_id long, item_id long"))
+    assert_same_rows(found.groupBy("approx_overlap").count(), [(1.0, 500 * 499 // 2), (0.9, 500)])
+    assert compared[0].count() == 2
+
+
 def test_sampled_pair_similarity(spark, tables):
     truth = {(a, b): (score, n) for a, b, score, n in query(tables, similarity_sql.ITEM_PAIR_SIMILARITY)}
     rows = rows_of(similarity.approx_pair_similarity(spark, tables))

@@ -1,5 +1,6 @@
 """Hand-worked cases and laws of item similarity."""
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -52,6 +53,15 @@ def test_an_account_that_rated_the_whole_catalogue_adds_only_linear_work(spark):
     cells = materialize(rating_cells(frame(spark, rows, RATING)))
     assert similarity.co_rating_pairs(similarity.supported_cells(cells, 50), involving="major").count() == 2000
     assert_same_rows(similarity.similar_pairs(cells), [(0, item, 1.0, 60) for item in range(1, 2001)])
+    assert similarity.sampled_co_ratings(cells, 50, error=0.12).count() == 2000
+
+
+def test_well_supported_pairs_are_estimated_from_a_small_share_of_their_co_ratings(spark):
+    rows = spark.range(200_000).selectExpr("id div 5 AS user_id", "id % 5 AS item_id", "4D + (hash(id) & 1) AS rating")
+    assert similarity.sampled_co_ratings(materialize(rating_cells(rows)), 50, error=0.12).count() < 400_000 / 40
+    estimates = rows_of(similarity.sampled_similar_pairs(rows))
+    assert [row[2] for row in estimates] == pytest.approx([20.25 / 20.5] * 10, abs=0.003)
+    assert [row[3] for row in estimates] == pytest.approx([40_000] * 10, rel=0.12)
 
 
 def test_an_overflowing_score_is_not_similar(spark):
@@ -68,6 +78,18 @@ def test_correlation_ignores_where_the_scale_lies(ratings):
     assert correlations(ratings.withColumn("rating", F.col("rating") + 1e7 + 0.1)) == pytest.approx(plain, abs=1e-7)
 
 
+def test_correlation_is_centred_within_the_pair(spark):
+    rng = np.random.default_rng(1)
+    x = rng.uniform(1, 5, 200)
+    y = x + rng.normal(size=200)
+    rows = [(user, 0, rating) for user, rating in enumerate(y)] + [(0, 0, 2.0), (0, 0, 3.0), (1, 0, 5.0)]
+    for item, outlier in enumerate([-9999.9, -99999999, -2147483648], 1):
+        rows += [(user, item, rating) for user, rating in enumerate(x)] + [(-item, item, outlier)]
+    expected = round(np.corrcoef([*x, x[0], x[0], x[1]], [*y, 2, 3, 5])[0, 1], 9)
+    found = similarity.pair_correlation(frame(spark, rows, RATING)).where("item_a = 0")
+    assert rows_of(found.select("strength", "correlation")) == [(203, expected)] * 3
+
+
 def test_strict_naming_fails_even_when_only_counting(spark):
     names = Names(frame(spark, [(1, 10, ""), (2, 20, None)], "item_names"))
     assert names.attach(frame(spark, [(1, 10, 1), (1, None, 1)], RATING), strict=True).count() == 2
