@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from tallygraph.operators.graph import paths
 from tallygraph.operators.graph.edges import directed
-from tallygraph.operators.graph.messaging import Graph, iterate, own_value
-from tallygraph.scratch import materialize, sized
+from tallygraph.operators.skew import lookup
+from tallygraph.scratch import materialize, save
 from tallygraph.sources.store import Store, Table
 
-EDGES = Table("edges", "src long, dst long")
-DISTANCES = Table("distances", "node_id long, distance int", ("node_id",))
+EDGES = Table("edges", "src long, dst long", order=("src", "dst"))
+DISTANCES = Table(
+    "distances", "node_id long, distance int", keys=("node_id",), order=("node_id",), remarks=("old_distance",)
+)
 
 
 def initialize(store: Store, edges: DataFrame, source: int, max_depth: int = paths.MAX_DEPTH) -> None:
@@ -22,28 +24,29 @@ def initialize(store: Store, edges: DataFrame, source: int, max_depth: int = pat
 def apply(store: Store, delivery: DataFrame) -> DataFrame:
     """Add edges, and return ``node_id, old_distance, distance`` of the nodes that came closer or into reach.
 
-    Only the starts of new edges offer their distance at first, and after that only the nodes that just came closer.
+    At first only the new edges are followed, and after that only the edges out of the nodes that just came closer.
+    So the work follows the size of the change, and a delivery without a new edge ends at once.
     """
-    max_depth, known_edges = store.notes["max_depth"], store.read(EDGES)
-    delivered, ends = sized(directed(delivery).distinct()), ["src", "dst"]
-    new_edges = materialize(delivered.join(known_edges.join(delivered, ends, "left_semi"), ends, "left_anti"))
-    starts = new_edges.select(F.col("src").alias("node_id"), F.lit(True).alias("offers")).distinct()
-    state = store.read(DISTANCES).join(starts, "node_id", "left").withColumn("old_distance", F.col("distance"))
-
-    own, distance = F.col("own"), F.col("distance")
-    best = F.min(distance + (~own).cast("int"))
-    relaxed = [
-        best.alias("distance"),
-        (~best.eqNullSafe(own_value("distance"))).alias("offers"),
-        own_value("old_distance").alias("old_distance"),
-    ]
-    with Graph(known_edges.union(new_edges)) as graph:
-        state = iterate(
-            state,
-            lambda nodes: graph.send(nodes, "offers").groupBy("node_id").agg(*relaxed).where(distance <= max_depth),
-            max_depth,
-            until=F.count_if("offers") == 0,
-        )
-    closer = state.where(~distance.eqNullSafe(F.col("old_distance"))).select("node_id", "old_distance", "distance")
-    store.commit({EDGES: new_edges, DISTANCES: closer})
-    return closer
+    new_edges = save(store.absent(EDGES, materialize(directed(delivery).distinct())), n=F.count("*"))
+    closer = store.read(DISTANCES).selectExpr("node_id", "distance AS old_distance", "distance").limit(0)
+    if not new_edges.measures["n"]:
+        return closer
+
+    edges = new_edges.rows
+    frontier = store.read_matching(DISTANCES, edges.select(F.col("src").alias("node_id")).distinct())
+    while (improved := save(_relax(store, edges, frontier, closer), n=F.count("*"))).measures["n"]:
+        frontier, closer = improved.rows, closer.unionByName(improved.rows)
+        edges = store.read_near(EDGES, frontier.select(F.col("node_id").alias("src"))).union(new_edges.rows)
+    nearest = closer.groupBy("node_id", "old_distance").agg(F.min("distance").alias("distance"))
+    return store.commit({EDGES: new_edges.rows, DISTANCES: nearest})[DISTANCES].select(*closer.columns)
+
+
+def _relax(store: Store, edges: DataFrame, frontier: DataFrame, closer: DataFrame) -> DataFrame:
+    """The nodes that ``edges`` out of ``frontier`` bring nearer than both the store and ``closer`` have them."""
+    starts = frontier.where(F.col("distance") < store.notes["max_depth"]).selectExpr("node_id AS src", "distance")
+    arriving = lookup(edges, starts, "src").groupBy(F.col("dst").alias("node_id"))
+    offers = materialize(arriving.agg((F.min("distance") + 1).alias("distance")))
+    stored = store.read_matching(DISTANCES, offers).toDF("node_id", "old_distance")
+    so_far = closer.groupBy("node_id").agg(F.min("distance").alias("so_far"))
+    compared = offers.join(stored, "node_id", "left").join(so_far, "node_id", "left")
+    return compared.where("coalesce(distance < least(old_distance, so_far), true)").drop("so_far")

@@ -14,7 +14,12 @@ from tallygraph.sources.store import Store, Table
 STORED = "stored"
 DELIVERED = "delivered"
 
-RATINGS = Table("ratings", "user_id long, item_id long, rating double, rated_at timestamp, origin string", tuple(CELL))
+RATINGS = Table(
+    "ratings",
+    "user_id long, item_id long, rating double, rated_at timestamp, origin string",
+    keys=tuple(CELL),
+    order=tuple(CELL),
+)
 
 
 def initialize(store: Store, ratings: DataFrame) -> None:

@@ -11,7 +11,10 @@ from tallygraph.sources.layouts import PURCHASES
 from tallygraph.sources.store import Store, Table
 
 TOTALS = Table(
-    "totals", f"customer_id long, opening {MONEY_TOTAL}, added {MONEY_TOTAL}, total {MONEY_TOTAL}", ("customer_id",)
+    "totals",
+    f"customer_id long, opening {MONEY_TOTAL}, added {MONEY_TOTAL}, total {MONEY_TOTAL}",
+    keys=("customer_id",),
+    order=("customer_id",),
 )
 
 

@@ -46,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context._jsc.sc().isLocal():
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = f"{SparkFiles.getRootDirectory()}/checkpoints"
     if not context.getCheckpointDir():

@@ -17,6 +17,14 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def laid_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Arrange rows so that each file written holds one sorted range of ``keys``, and a lookup can skip all others.
+
+    Spark samples the rows to draw the ranges, which computes their last stage twice.
+    """
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 def write_measured(rows: DataFrame, path: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``write_table``, and also evaluate the aggregates in ``measures`` as the rows go by."""
     if not measures:

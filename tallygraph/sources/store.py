@@ -14,24 +14,36 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
+from tallygraph.session import default_settings
 from tallygraph.sources import files
-from tallygraph.sources.sinks import write_measured
+from tallygraph.sources.sinks import laid_out, write_measured
 
 DELETED = "_deleted"
 
 # A table's newest folders are merged when it has more than this many, which bounds the work of reading it.
 MAX_PARTS = 12
+# A lookup names up to this many values to the scan. For more, it names the range that they span.
+MAX_LISTED_VALUES = 1000
+
+# Parquet keeps no minimum and maximum for timestamps in Spark's default encoding.
+_COMPARABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. New rows replace those with the same ``keys``; without keys they are appended."""
+    """A stored table. New rows replace those with the same ``keys``; without keys they are appended.
+
+    Files are sorted by the columns in ``order``, so that a filter on the first, an integer or a time, skips most of
+    them. The ``remarks`` are further columns of a change, which ``commit`` returns but the table does not have.
+    """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
+    remarks: tuple[str, ...] = ()
 
 
 class _Part(NamedTuple):
@@ -59,9 +71,34 @@ class Store:
         """The table's current rows. The DataFrame keeps showing these rows after later commits."""
         return self._merge(table, self._parts.get(table.name, [])).where(~F.col(DELETED)).drop(DELETED)
 
+    def read_near(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """At least the current rows that agree with a row of ``wanted`` in the first column of the table's order.
+
+        The files and pages that cannot hold such a row are skipped. ``wanted`` should be a stored table.
+        """
+        if not (table.order and table.name in self._parts):
+            return self.read(table)
+        column = F.col(table.order[0])
+        # Times travel as numbers, since Python would read them in its own zone.
+        is_time = isinstance(wanted.schema[table.order[0]].dataType, TimestampType)
+        plain, literal = (F.unix_micros(column), F.timestamp_micros) if is_time else (column, F.lit)
+        values = [value for (value,) in wanted.select(plain).distinct().limit(MAX_LISTED_VALUES + 1).collect()]
+        if len(values) <= MAX_LISTED_VALUES and not is_time:
+            near, has_null = column.isin([value for value in values if value is not None]), None in values
+        else:
+            *ends, has_null = wanted.agg(F.min(plain), F.max(plain), F.bool_or(column.isNull())).first()
+            near = column.between(*(literal(F.lit(end).cast("long")) for end in ends))
+        return self.read(table).where(near | column.isNull() if has_null else near)
+
     def read_matching(self, table: Table, wanted: DataFrame) -> DataFrame:
-        """The current rows whose keys occur in ``wanted``. If that is small, the table is scanned but not shuffled."""
-        return self.read(table).join(wanted, list(table.keys), "left_semi")
+        """The current rows whose keys occur in ``wanted``. If that is small, the table is not shuffled."""
+        return self.read_near(table, wanted).join(wanted, list(table.keys), "left_semi")
+
+    def absent(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Those of some distinct, stored ``rows`` that the table does not have yet. Nulls are equal."""
+        equal = F.expr(" AND ".join(f"held.`{column}` <=> offered.`{column}`" for column in rows.columns))
+        held = self.read_near(table, rows).alias("held").join(rows.alias("offered"), equal, "left_semi")
+        return rows.alias("offered").join(held, equal, "left_anti")
 
     def require(self, **notes: Any) -> None:
         """Refuse to go on with a store that was built under other settings than these."""
@@ -83,7 +120,7 @@ class Store:
         """
         parts, written = dict(self._parts), {}
         for table, rows in changes.items():
-            part, written[table] = self._write(table, rows)
+            part, written[table] = self._write(table, rows, in_ranges=table.name not in parts)
             if part.n_rows:
                 parts[table.name] = self._compact(table, [*parts.get(table.name, []), part])
         notes = {**self.notes, **notes}
@@ -93,11 +130,16 @@ class Store:
             self.version, self._parts, self.notes = self.version + 1, parts, notes
         return written
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[_Part, DataFrame]:
+    def _write(self, table: Table, rows: DataFrame, in_ranges: bool = True) -> tuple[_Part, DataFrame]:
+        """The large parts, which are the first and the merged ones, are worth a shuffle into ranges."""
         folder = f"{table.name}/{uuid.uuid4().hex}"
         columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)]
+        columns += [remark for remark in table.remarks if remark in rows.columns]
         rows = rows.select(*columns, F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED))
-        written, measures = write_measured(rows, f"{self._path}/{folder}", n=F.count("*"))
+        if table.order:
+            rows = laid_out(rows, *table.order) if in_ranges else rows.sortWithinPartitions(*table.order)
+        with default_settings(rows.sparkSession, _COMPARABLE_TIMES):
+            written, measures = write_measured(rows, f"{self._path}/{folder}", n=F.count("*"))
         return _Part(folder, measures["n"]), written.drop(DELETED)
 
     def _merge(self, table: Table, parts: list[_Part]) -> DataFrame:

@@ -1,28 +1,29 @@
 """Turning arriving rating lines into a table of distinct ratings, with the bad lines set aside."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallygraph.functions.measures import unsigned_zero
+from tallygraph.scratch import materialize
 from tallygraph.sources.inputs import SCHEMAS
 from tallygraph.sources.layouts import TIMED_RATINGS
-from tallygraph.sources.store import Table
+from tallygraph.sources.store import Store, Table
 from tallygraph.streaming.runner import fold_batches, start
 
-RATINGS = Table("ratings", SCHEMAS["ratings"])
+RATINGS = Table("ratings", SCHEMAS["ratings"], order=("rated_at", "user_id", "item_id"))
 
 
 def append_new_ratings(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each distinct rating to ``RATINGS`` in the batch that first brings it.
 
-    ``dropDuplicates`` would shuffle all copies of a rating to one task. An aggregation merges them before that.
+    The table itself tells what is new, so the stream has no state. Only the stored period that a batch spans is read.
     """
-    ratings = TIMED_RATINGS.records(lines).withColumns(
-        {"rating": unsigned_zero("rating"), "batch_time": F.current_timestamp()}
-    )
-    seen = ratings.groupBy(*TIMED_RATINGS.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return fold_batches(seen.where("is_new"), lambda _, new: {RATINGS: new}, folder, every)
+
+    def new_ratings(store: Store, batch: DataFrame) -> dict[Table, DataFrame]:
+        return {RATINGS: store.absent(RATINGS, materialize(batch.distinct()))}
+
+    ratings = TIMED_RATINGS.records(lines).withColumn("rating", unsigned_zero("rating"))
+    return fold_batches(ratings.select(*TIMED_RATINGS.columns), new_ratings, folder, every)
 
 
 def set_bad_lines_aside(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

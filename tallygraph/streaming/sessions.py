@@ -10,12 +10,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallygraph import scratch
 from tallygraph.functions.calendar import MICROS_PER_MINUTE, time_slot
 from tallygraph.operators.skew import lookup
 from tallygraph.sources.store import DELETED, Store, Table
 from tallygraph.streaming.runner import fold_batches
 
-SESSIONS = Table("sessions", "user_id long, first_at timestamp, last_at timestamp, n long", ("user_id", "first_at"))
+SESSIONS = Table(
+    "sessions",
+    "user_id long, first_at timestamp, last_at timestamp, n long",
+    keys=("user_id", "first_at"),
+    order=("last_at", "user_id"),
+)
 
 
 def maintain_sessions(
@@ -61,8 +67,13 @@ def _changes(store: Store, batch: DataFrame, gap: int) -> dict[Table, DataFrame]
 
 
 def _within_reach(sessions: DataFrame, batch: DataFrame, gap: int) -> DataFrame:
-    """The sessions that come within ``gap`` of the period covered by their user's ratings in the batch."""
+    """The sessions that come within ``gap`` of the period covered by their user's ratings in the batch.
+
+    Sessions are stored by time, so those that ended before the whole batch are not even read.
+    """
     rated_at = F.unix_micros("rated_at")
     periods = batch.groupBy("user_id").agg(F.min(rated_at - gap).alias("since"), F.max(rated_at + gap).alias("till"))
+    periods = scratch.save(periods, since=F.zeroifnull(F.min("since")))
+    recent = sessions.where(F.col("last_at") >= F.timestamp_micros(F.lit(periods.measures["since"])))
     overlaps = (F.unix_micros("last_at") >= F.col("since")) & (F.unix_micros("first_at") <= F.col("till"))
-    return lookup(sessions, periods, "user_id").where(overlaps).select(*sessions.columns)
+    return lookup(recent, periods.rows, "user_id").where(overlaps).select(*sessions.columns)

@@ -18,6 +18,8 @@ PARTNERS = Table("partners", "item_id long, score double, strength long", ("item
 
 # The sums of every item that shares a rater with the chosen one, since any of them may yet pass the thresholds.
 CANDIDATES = Table("candidates", "item_id long, strength long, xy double, xx double, yy double", ("item_id",))
+# The users who have rated the chosen item. Nobody else's history can add a combination.
+RATERS = Table("raters", "user_id long", order=("user_id",))
 
 
 def maintain_partners(
@@ -43,8 +45,10 @@ def _changes(
     A stream-to-stream join would keep every rating in state and pair repeats one by one. Cells pair them all at once.
     """
     added = materialize(rating_cells(batch))
-    cells = old_and_added(store.read(CELLS), added).withColumn("cell", F.struct("old", "added", "changed"))
     is_anchor = F.col("item_id") == item_id
+    new_raters = store.absent(RATERS, added.where(is_anchor).select("user_id"))
+    by_raters = materialize(lookup(added, store.read_near(RATERS, added).union(new_raters), "user_id", "left_semi"))
+    cells = old_and_added(store, by_raters).withColumn("cell", F.struct("old", "added", "changed"))
     anchors = cells.where(is_anchor).select("user_id", F.col("cell").alias("anchor"))
     combined = lookup(cells.where(~is_anchor), anchors, "user_id").where("anchor.changed OR cell.changed")
     gains = cosine_by_key(combined, ["item_id"], gained_products(F.col("anchor"), F.col("cell")))
@@ -52,6 +56,7 @@ def _changes(
     strong = updated.where(F.col("strength") > min_strength)
     return {
         CELLS: added,
+        RATERS: new_raters,
         CANDIDATES: updated,
         PARTNERS: strong.withColumn(DELETED, ~is_similar(min_score, min_strength)),
     }

@@ -132,6 +132,16 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows the Parquet reader hands over to compute ``result``, after skipping what it can."""
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = result.select("*")
+        fresh.collect()
+    scans = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [scans.apply(place) for place in range(scans.size())]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "Scan parquet" in scan.nodeName())
+
+
 def _shape(schema: pa.Schema) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in schema]
 

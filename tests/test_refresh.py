@@ -2,11 +2,20 @@
 
 import pytest
 
-from tallygraph.incremental import distances, item_names, latest_ratings, pair_similarity, spend_totals
+from tallygraph.incremental import cells, distances, item_names, latest_ratings, pair_similarity, spend_totals
 from tallygraph.plans import graph, graph_sql, refresh
 from tallygraph.sources.store import Store
 from tests import awkward
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, deliver, rows_of, stopping_at_commit
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    deliver,
+    frame,
+    rows_of,
+    rows_scanned,
+    stopping_at_commit,
+)
 
 JOBS = [
     (refresh.upsert_ratings, "ratings", "rating_lines", latest_ratings.RATINGS),
@@ -39,6 +48,25 @@ def test_split_repeated_and_interrupted_runs_equal_one_clean_run(spark, tmp_path
     assert_same_rows(Store(spark, bumpy).read(table), rows_of(Store(spark, clean).read(table)))
 
 
+def test_a_delivery_follows_only_the_nodes_that_come_closer(spark, tmp_path, monkeypatch):
+    store, frontiers, relax = Store(spark, str(tmp_path)), [], distances._relax
+    edges = [(0, leaf) for leaf in range(100, 200)] + [(0, 1), (1, 2), (2, 3), (3, 4)]
+    distances.initialize(store, frame(spark, edges, "edges"), source=0)
+    monkeypatch.setattr(distances, "_relax", lambda *call: frontiers.append(call[2].count()) or relax(*call))
+    shortcut = frame(spark, [(0, 3), (0, 1), (4, 5)], "edges")
+    assert_same_rows(distances.apply(store, shortcut), [(3, 3, 1), (4, 4, 2), (5, None, 3)])
+    assert frontiers == [2, 2, 1, 1]
+    assert distances.apply(store, shortcut).isEmpty() and len(frontiers) == 4
+
+
+def test_one_users_delivery_skips_most_of_the_stored_history(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    history = spark.range(600_000).selectExpr("id % 50000 AS user_id", "id AS item_id", "1 n", "4 total", "16 squares")
+    store.create({cells.CELLS: history})
+    combined = cells.old_and_added(store, frame(spark, [(12_345, -1, 1, 4.0, 16.0)], cells.CELLS.schema))
+    assert combined.count() == 13 and rows_scanned(combined) <= 40_000
+
+
 def test_a_search_resumes_from_its_last_level(spark, awkward_tables, tmp_path):
     with pytest.raises(Stopped), stopping_at_commit(5):
         graph.bfs_distances(spark, awkward_tables, tmp_path)

@@ -10,7 +10,7 @@ import pytest
 from tallygraph import scratch
 from tallygraph.sources import store as store_module
 from tallygraph.sources.store import DELETED, Store, Table
-from tests.support import assert_same_rows, final_plan, frame, settings
+from tests.support import assert_same_rows, final_plan, frame, rows_scanned, settings
 
 KEYED = Table("keyed", "key long, value string", ("key",))
 LOG = Table("log", "entry long")
@@ -43,6 +43,18 @@ def test_a_few_keys_are_read_from_a_large_table_without_a_shuffle(spark, tmp_pat
     assert_same_rows(matching, [(1, "new")])
 
 
+@pytest.mark.parametrize("key_type", ["long", "timestamp"])
+def test_a_small_delivery_skips_most_of_an_ordered_table(spark, tmp_path, key_type):
+    def rows(ids):
+        return scratch.materialize(ids.selectExpr(f"cast(nullif(id, 7) AS {key_type}) AS key"))
+
+    store, table = Store(spark, str(tmp_path)), Table("ordered", f"key {key_type}", order=("key",))
+    store.create({table: rows(spark.range(600_000).repartition(8))})
+    assert 0 < rows_scanned(store.read_near(table, rows(spark.range(345_678, 345_679)))) <= 30_000
+    assert store.absent(table, rows(spark.range(5, 9))).isEmpty()
+    assert store.absent(table, rows(spark.range(598_000, 600_003))).count() == 3
+
+
 def test_a_commit_that_fails_halfway_changes_nothing(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     assert store.read(KEYED).isEmpty()
