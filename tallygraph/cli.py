@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -10,36 +11,59 @@ from pyspark.sql import DataFrame
 from tallygraph import scratch
 from tallygraph.plans import catalogue, graph, ingest, models, refresh, reports, similarity, streams, summaries
 from tallygraph.session import build_session
+from tallygraph.sources import files
 from tallygraph.sources.sinks import write_table
+from tallygraph.sources.store import Store
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (reports, ingest, catalogue, summaries, similarity, graph, refresh, streams, models)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Job = Callable[..., DataFrame]
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job. One that stores nothing of its own has its result written to ``output/table``."""
-    options = vars(_parser().parse_args(arguments))
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of the modules, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(reports, ingest, catalogue, summaries, similarity, graph, refresh, streams, models)
+
+
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS, program: str = "tallygraph") -> None:
+    """Run one job. One that stores nothing of its own has its result written to ``output/table``.
+
+    What a refresh job changed is written to ``output/changes/<version>``.
+    """
+    options = vars(_parser(jobs, program).parse_args(arguments))
     name, output, show = options.pop("job"), options.pop("output"), options.pop("show")
     folder, tables = options.pop("input"), options.pop("table")
-    job, inputs = JOBS[name], folder or dict(tables)
+    job, inputs = jobs[name], folder or dict(tables)
     spark = build_session(f"tallygraph {name}", dict(options.pop("conf")))
     with scratch.temporary(spark):
         if "output" in inspect.signature(job).parameters:
             result = job(spark, inputs, output, **options)
         else:
             result = write_table(job(spark, inputs, **options), f"{output}/table")
+        if job in refresh.REPORTING_CHANGES:
+            result = _keep_changes(result, output)
         if show:
             result.show(show, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallygraph", description="Run one analytics job on Spark.")
+def _keep_changes(changes: DataFrame, output: str) -> DataFrame:
+    """A run that changed nothing made no new version, and leaves the record of the latest one as it is."""
+    spark = changes.sparkSession
+    path = f"{output}/changes/{Store(spark, output).version}"
+    is_kept = files.exists(spark, path) and not files.is_empty_folder(spark, path)
+    return changes if is_kept else write_table(changes, path)
+
+
+def _parser(jobs: Mapping[str, Job], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run one analytics job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         context = inspect.getdoc(inspect.getmodule(job)).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description, epilog=context)

@@ -3,7 +3,7 @@
 import pytest
 
 from tallygraph import cli
-from tests.support import assert_same_rows, deliver, report_text
+from tests.support import assert_same_rows, deliver, numbered, report_text
 
 
 def test_a_report_from_a_text_file(spark, tmp_path, capsys):
@@ -21,6 +21,29 @@ def test_options_reach_the_job_and_its_result_is_stored(spark, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/table"), [(50, 0, 1, 2), (50, 1, 0, 0)])
 
 
+@pytest.mark.parametrize(
+    ("name", "column", "value"),
+    [
+        ("incremental_distances", "old_distance", 2),
+        ("incremental_pair_similarity", "old_strength", 1),
+        ("upsert_item_names", "outcome", "updated"),
+    ],
+)
+def test_what_a_refresh_changed_is_kept_and_outlasts_a_repeated_run(spark, tmp_path, name, column, value):
+    inputs = deliver(
+        tmp_path,
+        edges=[(5306, 1), (1, 2)],
+        adjacency_lines=numbered(["5306 2"]),
+        ratings=[(1, 1, 5.0, None), (1, 2, 4.0, None)],
+        rating_lines=numbered(["1\t2\t3"]),
+        item_names=[(1, 1, "Old")],
+        item_name_lines=numbered([b"1|New"]),
+    )
+    for _ in range(2):
+        cli.main([name, "--input", inputs, "--output", f"{tmp_path}/out"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/changes/2").select(column), [(value,)])
+
+
 def test_a_missing_input_is_named(spark, tmp_path):
     with pytest.raises(ValueError, match="reads ratings"):
         cli.main(["ratings_per_item", "--table", "edges", "edges.parquet", "--output", str(tmp_path)])
