@@ -1,11 +1,11 @@
 """Recommendations and predictions from item similarity."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.functions.measures import rounded
-from tallygraph.operators.ranking import top_k_per_group
-from tallygraph.operators.ratings import CELL, rating_cells
+from tallygraph.operators.ranking import top_k, top_k_per_group
+from tallygraph.operators.ratings import CELL, is_usable, rating_cells
 from tallygraph.operators.similarity import (
     MIN_SCORE,
     MIN_STRENGTH,
@@ -16,7 +16,7 @@ from tallygraph.operators.similarity import (
     top_partners,
 )
 from tallygraph.operators.skew import Salt, lookup
-from tallygraph.scratch import materialize
+from tallygraph.scratch import materialize, save
 
 
 def recommend_similar(
@@ -84,3 +84,37 @@ def predict_from_similar(
         )
     )
     return targets.join(predictions, CELL, "left").fillna({"support": 0})
+
+
+def backtest(
+    ratings: DataFrame, cutoff: Column, k: int = 10, min_score: float = MIN_SCORE, min_strength: int = MIN_STRENGTH
+) -> DataFrame:
+    """How well two lists of ``k`` items, made from the ratings before ``cutoff``, foresee what users first rate later.
+
+    The ``similar`` list holds the partners of the item that the user rated last, the ``popular`` one the most rated
+    items. Items that the user already knew are dropped from both.
+    """
+    rows = ratings.where(is_usable())
+    cells = materialize(rating_cells(rows.where(F.col("rated_at") < cutoff), F.max("rated_at").alias("last_at")))
+    later = rows.where(F.col("rated_at") >= cutoff).select(*CELL).distinct()
+    targets = materialize(later.join(cells, CELL, "left_anti"))
+    latest = F.min_by("item_id", F.struct(-F.unix_micros("last_at"), "item_id")).alias("item_id")
+    tested = targets.groupBy("user_id").count().join(cells.groupBy("user_id").agg(latest), "user_id")
+    users = save(tested, n_users=F.count("*"), n_targets=F.zeroifnull(F.sum("count")))
+
+    most_rated = top_k(cells.groupBy("item_id").agg(F.sum("n").alias("n")), [F.desc("n"), "item_id"], k)
+    popular = F.lit([row.item_id for row in most_rated.collect()]).cast("array<long>")
+    nearest = top_partners(similar_pairs(cells, min_score, min_strength), k)
+    by_similarity = lookup(users.rows, nearest, "item_id").select(F.lit("similar"), "user_id", "partner_id")
+    offers = by_similarity.union(users.rows.select(F.lit("popular"), "user_id", F.explode(popular)))
+    unknown = offers.toDF("method", *CELL).join(cells, CELL, "left_anti")
+    judged = unknown.join(targets.withColumn("hit", F.lit(True)), CELL, "left")
+
+    def outcome(method: str) -> Column:
+        n_users, n_targets = (F.lit(users.measures[name]).cast("long").alias(name) for name in ("n_users", "n_targets"))
+        n_offers = F.count_if(F.col("method") == method).alias("n_offers")
+        n_hits = F.count_if((F.col("method") == method) & F.col("hit")).alias("n_hits")
+        rates = F.try_divide(n_hits, n_offers).alias("hit_rate"), F.try_divide(n_hits, n_targets).alias("recall")
+        return F.struct(F.lit(method).alias("method"), n_users, n_targets, n_offers, n_hits, *rates)
+
+    return judged.agg(F.array(outcome("similar"), outcome("popular")).alias("outcomes")).select(F.inline("outcomes"))

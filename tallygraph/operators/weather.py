@@ -3,7 +3,7 @@
 Stations and entry types are compared exactly, and outliers count. Extremes are found in tenths and converted after.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygraph.functions.measures import fahrenheit, is_finite
@@ -66,6 +66,26 @@ def coldest_per_day(weather: DataFrame) -> DataFrame:
     )
 
 
+def unbroken_lows(weather: DataFrame) -> DataFrame:
+    """Each station's low for every day from its first reading to its last.
+
+    A missing day lies on the line between the nearest days with readings, and ``gap_days`` is the length of its gap.
+    Readings are first reduced to one a day, so the calendar bounds what a station's window holds.
+    """
+    lows = dated_readings(weather, DAILY_LOW).groupBy("station_id", "obs_date")
+    lows = lows.agg(fahrenheit(F.min("tenths")).alias("low"))
+    by_day = Window.partitionBy("station_id").orderBy("obs_date")
+    days, step, low = F.col("days"), F.col("step"), F.col("low")
+    until_next = F.coalesce(F.datediff(F.lead("obs_date").over(by_day), "obs_date"), F.lit(1))
+    spans = lows.withColumns({"days": until_next, "next_low": F.lead(low).over(by_day)})
+    return spans.withColumn("step", F.explode(F.sequence(F.lit(0), days - 1))).select(
+        "station_id",
+        F.date_add("obs_date", step).alias("obs_date"),
+        F.when(step == 0, low).otherwise(low + (F.col("next_low") - low) * (step / days)).alias("min_temp_f"),
+        F.when(step == 0, 0).otherwise(days - 1).alias("gap_days"),
+    )
+
+
 def _daily_extremes(weather: DataFrame) -> DataFrame:
     def of_type(entry_type: str) -> Column:
         return F.when(F.col("entry_type") == entry_type, F.col("tenths"))

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygraph.operators import recommend, similarity
+from tallygraph.operators import associations, recommend, similarity
 from tallygraph.operators.ranking import top_k
 from tallygraph.operators.ratings import actual_ratings, hold_out, rating_cells
 from tallygraph.operators.similarity import MIN_SCORE, MIN_STRENGTH, PAIR
 from tallygraph.plans.common import ITEM, TOP, Output, item_names, output_folder
 from tallygraph.scratch import materialize
 from tallygraph.sources.inputs import Inputs, read_table
-from tallygraph.sources.sinks import write_table
+from tallygraph.sources.sinks import laid_out, write_table
 
 
 def item_pair_similarity(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
@@ -21,7 +21,7 @@ def item_pair_similarity(spark: SparkSession, inputs: Inputs, output: Output = N
     Reads ``ratings``.
     """
     pairs = similarity.item_pair_similarity(read_table(spark, inputs, "ratings"))
-    return write_table(pairs.sortWithinPartitions(*PAIR), f"{output_folder(spark, output)}/table")
+    return write_table(laid_out(pairs, *PAIR), f"{output_folder(spark, output)}/table")
 
 
 def similar_items_from_table(
@@ -36,11 +36,16 @@ def similar_items_from_table(
 ) -> DataFrame:
     """Look up one item's best partners, with titles, in a stored pair table.
 
-    ``pairs`` is the path of a table that ``item_pair_similarity`` wrote. Without it, that job runs first.
+    ``pairs`` is the path of a table that ``similar_items_for_all`` or ``item_pair_similarity`` wrote. Without it, the
+    pairs above both thresholds, and no others, are first stored under each of their two items.
 
     Reads ``ratings`` and ``item_names``.
     """
-    table = spark.read.parquet(pairs) if pairs else item_pair_similarity(spark, inputs)
+    if pairs:
+        table = spark.read.parquet(pairs)
+    else:
+        similar = _similar_pairs(spark, inputs, min_score, min_strength)
+        table = materialize(laid_out(similarity.partners(similar), "item_id", "partner_id"))
     partners = similarity.stored_partners(table, item_id).where(similarity.is_similar(min_score, min_strength))
     best = item_names(spark, inputs).rank_then_name(partners, similarity.best_first("item_id"), k)
     return best.select("place", "item_id", "item_name", "score", "strength")
@@ -59,11 +64,10 @@ def similar_items_for_all(
 
     Reads ``ratings`` and ``item_names``.
     """
-    cells = materialize(rating_cells(read_table(spark, inputs, "ratings")))
-    lists = similarity.top_partners(similarity.similar_pairs(cells, min_score, min_strength), k)
+    lists = similarity.top_partners(_similar_pairs(spark, inputs, min_score, min_strength), k)
     named = item_names(spark, inputs).called("partner_id", "partner_name").attach(lists)
     table = named.select("item_id", "place", "partner_id", "partner_name", "score", "strength")
-    return write_table(table.sortWithinPartitions("item_id", "place"), f"{output_folder(spark, output)}/table")
+    return write_table(laid_out(table, "item_id", "place"), f"{output_folder(spark, output)}/table")
 
 
 def user_recommendations(
@@ -136,10 +140,56 @@ def similar_item_clusters(
 
 
 def approx_pair_similarity(
-    spark: SparkSession, inputs: Inputs, *, min_score: float = MIN_SCORE, min_strength: int = MIN_STRENGTH
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    min_score: float = MIN_SCORE,
+    min_strength: int = MIN_STRENGTH,
+    error: float = 0.12,
 ) -> DataFrame:
     """Estimate the similar item pairs from a sample of the co-ratings, where scoring them all costs too much.
 
+    ``error`` is the relative standard error of a strength. The more often two items are rated, the more is saved.
+
+    Reads ``ratings``.
+    """
+    return similarity.sampled_similar_pairs(read_table(spark, inputs, "ratings"), min_score, min_strength, error)
+
+
+def item_association_rules(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    min_rating: float = 4.0,
+    min_users: int = 20,
+    one_user_in: int = 1000,
+    min_confidence: float = 0.5,
+) -> DataFrame:
+    """Find the sets of items that many users like together, as rules: who liked all of these also liked that one.
+
+    Reads ``ratings``.
+    """
+    ratings = read_table(spark, inputs, "ratings")
+    return associations.association_rules(ratings, min_rating, min_users, one_user_in, min_confidence)
+
+
+def recommender_backtest(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    cutoff: str = "2023-10-01T00:00:00Z",
+    k: int = TOP,
+    min_score: float = MIN_SCORE,
+    min_strength: int = MIN_STRENGTH,
+) -> DataFrame:
+    """Replay history from a cut-off to see whether similar or popular items better foresee what users rate next.
+
     Reads ``ratings``.
     """
-    return similarity.sampled_similar_pairs(read_table(spark, inputs, "ratings"), min_score, min_strength)
+    ratings = read_table(spark, inputs, "ratings")
+    return recommend.backtest(ratings, F.lit(cutoff).cast("timestamp"), k, min_score, min_strength)
+
+
+def _similar_pairs(spark: SparkSession, inputs: Inputs, min_score: float, min_strength: int) -> DataFrame:
+    cells = materialize(rating_cells(read_table(spark, inputs, "ratings")))
+    return materialize(similarity.similar_pairs(cells, min_score, min_strength))

@@ -81,3 +81,46 @@ labels(item_id, label) AS (
 SELECT *, count(*) OVER (PARTITION BY cluster_id) AS cluster_size
 FROM (SELECT item_id, min(label) AS cluster_id FROM labels GROUP BY ALL)
 """
+
+ITEM_ASSOCIATION_RULES = f"""
+WITH RECURSIVE {sql.USABLE},
+likes AS MATERIALIZED (SELECT DISTINCT user_id, item_id FROM usable WHERE rating >= 4),
+audience AS MATERIALIZED (SELECT count(DISTINCT user_id) FROM likes),
+held(user_id, items) AS (
+    SELECT user_id, [item_id] FROM likes
+    UNION ALL
+    SELECT user_id, items || [item_id] FROM held JOIN likes USING (user_id) WHERE item_id > items[-1]
+    QUALIFY count(*) OVER (PARTITION BY items, item_id) >= greatest(20, (FROM audience) / 1000)),
+sets AS MATERIALIZED (SELECT items, count(*) AS n FROM held GROUP BY items),
+rules AS (
+    SELECT [item FOR item IN items IF item <> item_id] AS liked_items, item_id, n AS n_users
+    FROM (SELECT items, n, unnest(items) AS item_id FROM sets))
+SELECT liked_items, item_id, n_users, n_users / a.n AS confidence, confidence * (FROM audience) / b.n AS lift
+FROM rules JOIN sets a ON a.items = liked_items JOIN sets b ON b.items = [item_id]
+WHERE confidence >= 0.5
+"""
+
+RECOMMENDER_BACKTEST = f"""
+WITH {sql.USABLE},
+training AS (FROM usable WHERE epoch(rated_at) < epoch(DATE '2023-10-01')), {sql.partners("training")},
+targets AS (
+    SELECT user_id, item_id FROM usable SEMI JOIN training USING (user_id)
+    GROUP BY ALL HAVING epoch(min(rated_at)) >= epoch(DATE '2023-10-01')),
+users AS (
+    SELECT user_id, first(item_id ORDER BY rated_at DESC, item_id) AS item_id
+    FROM training SEMI JOIN targets USING (user_id) GROUP BY ALL),
+offers AS (
+    SELECT 'similar' AS method, user_id, partner_id AS item_id
+    FROM users JOIN similar_partners USING (item_id) WHERE place <= 10
+    UNION ALL
+    SELECT 'popular', user_id, popular.item_id
+    FROM users, (SELECT item_id FROM training GROUP BY ALL ORDER BY count(*) DESC, item_id LIMIT 10) popular),
+judged AS (
+    SELECT method, (user_id, item_id) IN (FROM targets) AS hit FROM offers ANTI JOIN training USING (user_id, item_id)),
+counts AS (
+    SELECT method, count(hit) AS n_offers, count(*) FILTER (hit) AS n_hits
+    FROM (SELECT unnest(['similar', 'popular']) AS method) LEFT JOIN judged USING (method) GROUP BY method)
+SELECT method, (SELECT count(*) FROM users) AS n_users, (SELECT count(*) FROM targets) AS n_targets, n_offers, n_hits,
+    n_hits / nullif(n_offers, 0) AS hit_rate, n_hits / nullif(n_targets, 0) AS recall
+FROM counts
+"""

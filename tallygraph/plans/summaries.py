@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tallygraph.operators import spending, weather
 from tallygraph.operators.summaries import quantiles_by_key
+from tallygraph.plans.common import Output, output_folder
 from tallygraph.sources import layouts
 from tallygraph.sources.inputs import Inputs, read_records, read_table
+from tallygraph.sources.sinks import write_table
 
 
 def customer_spend_concentration(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -53,3 +55,12 @@ def coldest_station_per_day(spark: SparkSession, inputs: Inputs) -> DataFrame:
     Reads ``weather``.
     """
     return weather.coldest_per_day(read_table(spark, inputs, "weather"))
+
+
+def fill_temperature_gaps(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
+    """Write each station's unbroken daily series of lows to ``output/table``, with missing days estimated and marked.
+
+    Reads ``weather``.
+    """
+    series = weather.unbroken_lows(read_table(spark, inputs, "weather"))
+    return write_table(series, f"{output_folder(spark, output)}/table")

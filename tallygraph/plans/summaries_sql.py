@@ -23,3 +23,19 @@ SELECT obs_date, first(station_id ORDER BY tenths, station_id) AS station_id, mi
     count(DISTINCT station_id) AS n_stations
 FROM readings WHERE obs_date IS NOT NULL AND entry_type = 'TMIN' GROUP BY obs_date
 """
+
+FILL_TEMPERATURE_GAPS = f"""
+WITH {sql.READINGS},
+lows AS (
+    SELECT station_id, obs_date, min(degrees) AS low FROM readings
+    WHERE obs_date IS NOT NULL AND entry_type = 'TMIN' GROUP BY ALL),
+days AS (
+    SELECT station_id, unnest(generate_series(min(obs_date), max(obs_date), INTERVAL 1 DAY))::DATE AS obs_date
+    FROM lows GROUP BY station_id)
+SELECT d.station_id, d.obs_date,
+    a.low + (b.low - a.low) * ((d.obs_date - a.obs_date) / greatest(b.obs_date - a.obs_date, 1)) AS min_temp_f,
+    greatest(b.obs_date - a.obs_date - 1, 0)::INT AS gap_days
+FROM days d
+ASOF JOIN lows a ON a.station_id = d.station_id AND d.obs_date >= a.obs_date
+ASOF JOIN lows b ON b.station_id = d.station_id AND d.obs_date <= b.obs_date
+"""

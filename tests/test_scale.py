@@ -17,7 +17,7 @@ from tallygraph.plans import catalogue, similarity, summaries
 from tallygraph.session import shuffle_width
 from tallygraph.sources import layouts
 from tallygraph.sources.inputs import read_records
-from tests.support import assert_same_rows, final_plan, frame, rows_of, settings
+from tests.support import assert_same_rows, deliver, final_plan, frame, rows_of, rows_scanned, settings
 
 NO_BROADCAST_AND_EARLY_SKEW = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -122,6 +122,14 @@ def test_scans_read_only_what_is_needed(spark, sample_tables):
         assert "Or(EqualTo(item_a,7),EqualTo(item_b,7))" in from_table
 
 
+def test_one_items_lookup_skips_most_of_the_stored_lists(spark, tmp_path):
+    inputs = deliver(tmp_path, ratings=[(item // 11, item, 4.0, None) for item in range(33_000)], item_names=[])
+    lists = similarity.similar_items_for_all(spark, inputs, tmp_path / "out", min_strength=0)
+    assert lists.count() == 330_000 and rows_scanned(stored_partners(lists, 12_345)) <= 40_000
+    found = similarity.similar_items_from_table(spark, inputs, pairs=f"{tmp_path}/out/table", min_strength=0)
+    assert [row.item_id for row in found.orderBy("place").collect()] == [0, 1, 2, 3, 4, 5, 6, 8, 9, 10]
+
+
 def test_a_line_is_split_once_and_inside_the_jvm(spark, sample_tables):
     plan = final_plan(read_records(spark, sample_tables, layouts.TIMED_RATINGS).where("rating > 4 AND item_id = 7"))
     assert plan.count("split(") == 1 and "Python" not in plan
