@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallygraph.operators.ranking import top_k
 from tallygraph.operators.skew import lookup
@@ -49,8 +50,13 @@ def hubs(edges: DataFrame, k: int) -> DataFrame:
 
 
 def expand_frontier(edges: DataFrame, frontier: DataFrame, visited: DataFrame, **measures: Column) -> DataFrame:
-    """One hop out of a set of nodes: the unvisited nodes reached, with ``measures`` over the edges that reach each."""
+    """One hop out of a set of nodes: the unvisited nodes reached, with ``measures`` over the edges that reach each.
+
+    ``dst`` may also be a list of nodes. Only the lists of the frontier are then unrolled.
+    """
     leaving = lookup(directed(edges), frontier.select(F.col("node_id").alias("src")), "src", "left_semi")
+    if isinstance(edges.schema["dst"].dataType, ArrayType):
+        leaving = leaving.withColumn("dst", F.explode("dst"))
     reached = leaving.groupBy(F.col("dst").alias("node_id"))
     return reached.agg(*(value.alias(name) for name, value in measures.items())).join(visited, "node_id", "left_anti")
 

@@ -42,3 +42,9 @@ def delivered_node_names(spark: SparkSession, inputs: Inputs, strict: bool = Fal
 def delivered_edges(spark: SparkSession, inputs: Inputs, strict: bool = False) -> DataFrame:
     """The edges in the delivered adjacency files."""
     return to_edges(read_records(spark, inputs, layouts.ADJACENCY, strict))
+
+
+def stored_lists(spark: SparkSession, inputs: Inputs, strict: bool = False) -> DataFrame:
+    """The delivered adjacency files, parsed once into a table of ``src`` and a list of ``dst`` for a search to scan."""
+    lists = read_records(spark, inputs, layouts.ADJACENCY, strict)
+    return scratch.materialize(lists.selectExpr("node_id AS src", "neighbors AS dst"))

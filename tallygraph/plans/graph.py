@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygraph.incremental import resumable_search
 from tallygraph.operators.graph import adjacency, centrality, edges, paths, reach, structure
 from tallygraph.operators.graph.paths import MAX_DEPTH
-from tallygraph.plans.common import SOURCE, TARGET, TOP, Output, delivered_edges, delivered_node_names, output_folder
-from tallygraph.scratch import materialize
+from tallygraph.plans.common import SOURCE, TARGET, TOP, Output, delivered_node_names, output_folder, stored_lists
 from tallygraph.sources import layouts
 from tallygraph.sources.inputs import Inputs, read_records, read_table
 from tallygraph.sources.store import Store
@@ -109,7 +108,7 @@ def shortest_path_chain(
 
     Reads ``adjacency_lines`` and ``node_name_lines``.
     """
-    chain = paths.shortest_chain(materialize(delivered_edges(spark, inputs)), source, target, max_depth)
+    chain = paths.shortest_chain(stored_lists(spark, inputs), source, target, max_depth)
     named = delivered_node_names(spark, inputs).rank_then_name(chain, ["hop"], max_depth + 1)
     return named.select("hop", "node_id", "node_name")
 

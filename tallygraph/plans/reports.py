@@ -168,7 +168,7 @@ def degrees_of_separation(
     Reads ``adjacency_lines``.
     """
     folder = output_folder(spark, output)
-    edges = materialize(common.delivered_edges(spark, inputs, strict))
+    edges = common.stored_lists(spark, inputs, strict)
     table = write_table(paths.separation(edges, source, target, max_depth), f"{folder}/table")
     hit = table.where("found").withColumn("report_line", render(report_lines.TARGET_HIT, "arrivals"))
     write_report(hit, f"{folder}/report", order="source_id")

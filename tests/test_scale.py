@@ -8,12 +8,14 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
+from tallygraph.operators.graph.edges import expand_frontier
 from tallygraph.operators.graph.messaging import Graph
 from tallygraph.operators.graph.paths import start_at
 from tallygraph.operators.ranking import top_k, top_k_per_group, with_place
 from tallygraph.operators.similarity import stored_partners
 from tallygraph.operators.skew import SHARD, Salt, lookup, pair_up
 from tallygraph.plans import catalogue, similarity, summaries
+from tallygraph.plans.common import stored_lists
 from tallygraph.session import shuffle_width
 from tallygraph.sources import layouts
 from tallygraph.sources.inputs import read_records
@@ -91,6 +93,12 @@ def test_a_graph_step_leaves_the_edges_where_they_are(spark, skewed, options):
     assert "Exchange" not in above_edges and "Sort " not in above_edges
 
 
+def test_a_search_unrolls_only_the_neighbour_lists_of_its_frontier(spark, sample_tables):
+    edges, start = stored_lists(spark, sample_tables), start_at(spark, 5306)
+    plan = final_plan(expand_frontier(edges, start, start, n=F.count("*")))
+    assert plan.index("Generate explode") < plan.index("LeftSemi")
+
+
 def test_only_small_inputs_get_fewer_partitions_than_configured(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
         assert shuffle_width(spark.range(100)) == spark.sparkContext.defaultParallelism
