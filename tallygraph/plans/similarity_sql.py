@@ -118,9 +118,8 @@ offers AS (
 judged AS (
     SELECT method, (user_id, item_id) IN (FROM targets) AS hit FROM offers ANTI JOIN training USING (user_id, item_id)),
 counts AS (
-    SELECT method, count(hit) AS n_offers, count(*) FILTER (hit) AS n_hits
+    SELECT method, (SELECT count(*) FROM users) AS n_users, (SELECT count(*) FROM targets) AS n_targets,
+        count(hit) AS n_offers, count(*) FILTER (hit) AS n_hits
     FROM (SELECT unnest(['similar', 'popular']) AS method) LEFT JOIN judged USING (method) GROUP BY method)
-SELECT method, (SELECT count(*) FROM users) AS n_users, (SELECT count(*) FROM targets) AS n_targets, n_offers, n_hits,
-    n_hits / nullif(n_offers, 0) AS hit_rate, n_hits / nullif(n_targets, 0) AS recall
-FROM counts
+SELECT *, n_hits / nullif(n_offers, 0) AS hit_rate, n_hits / nullif(n_targets, 0) AS recall FROM counts
 """

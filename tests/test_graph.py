@@ -98,13 +98,16 @@ def test_core_numbers_equal_peeling(spark, tables):
     assert_same_rows(graph.core_numbers(spark, tables), expected.items())
 
 
-def test_core_numbers_settle_a_long_tail_at_once_and_spare_a_ring(spark, writes):
+def test_core_numbers_settle_a_long_tail_at_once_and_spare_a_ring(spark, monkeypatch):
+    steps, step = [], structure._h_indexes
+    monkeypatch.setattr(structure, "_h_indexes", lambda *call: steps.append(None) or step(*call))
     ring = [(n, (n + 1) % 300) for n in range(300)]
     tail = [(0, 1000), *((n, n + 1) for n in range(1000, 2000))]
     strip = [(n, n + step) for n in range(3000, 3200) for step in (1, 2)]
     found = structure.core_numbers(frame(spark, ring + tail + strip, "edges"), patience=5)
     assert_same_rows(found, brute_force.core_numbers(brute_force.simple_graph(ring + tail + strip)).items())
-    assert len(writes) < 80
+    # The strip takes 100 steps from its two ends. The tail would take 1000.
+    assert len(steps) < 110
 
 
 def test_betweenness_from_all_sources_is_exact(spark, crowded):
