@@ -157,7 +157,10 @@ class JaccardJoin:
         )
 
     def _meetings(self, blocks: DataFrame) -> DataFrame:
-        """``left, right``: each block alone, and each two that share a prefix token and hold sizes close enough."""
+        """``left, right``: each block alone, and each two that share a prefix token and hold sizes close enough.
+
+        Of two blocks, only the groups that have one of the shared tokens in their prefix are sent to the meeting.
+        """
         above, below = self._ratio.as_integer_ratio()
         index = blocks.select(
             "block",
@@ -168,10 +171,14 @@ class JaccardJoin:
         pairs = pair_up(index, ["token"], "block").where(
             f"{above} * greatest(a.least, b.least) <= {below} * least(a.most, b.most)"
         )
-        pairs = pairs.selectExpr("a.block AS first", "b.block AS second").distinct()
-        both = lookup(lookup(pairs, blocks.toDF("first", "left"), "first"), blocks.toDF("second", "right"), "second")
+        ends = {"left": "left_block", "right": "right_block"}
+        meetings = pairs.groupBy(F.col("a.block").alias(ends["left"]), F.col("b.block").alias(ends["right"]))
+        meetings = meetings.agg(F.collect_list("token").alias("shared"))
+        involved = F.filter("groups", lambda group: F.arrays_overlap(group["prefix"], "shared"))
+        for side, end in ends.items():
+            meetings = lookup(meetings, blocks.toDF(end, "groups"), end).withColumn(side, involved).drop("groups")
         alone = blocks.select(F.col("groups").alias("left"), F.lit(None).alias("right"))
-        return both.repartition("first", "second").select("left", "right").unionByName(alone)
+        return meetings.repartition(*ends.values()).select(*ends).unionByName(alone)
 
 
 def _least_overlap(ratio: Fraction, sizes: np.ndarray) -> np.ndarray:
