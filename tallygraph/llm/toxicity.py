@@ -9,6 +9,7 @@ The terms of a text are its words in lower case and their stems, so that unseen
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tallygraph import scratch
 from tallygraph.llm.batches import Columns, annotate, as_lists, offsets_of, spare_name, text_of
 from tallygraph.llm.learning import AdaGrad, SparseRows, minibatches, sigmoid
-from tallygraph.llm.words import Words, fingerprints
+from tallygraph.llm.words import Words, fingerprints, sum_runs
 
 MAX_EXAMPLES = 30_000
 MAX_TERMS = 2_048
@@ -66,13 +67,8 @@ class ToxicityModel:
         n, n_toxic = examples.measures["n"], examples.measures["toxic"]
         telling = _telling_terms(examples.rows, n, n_toxic, max_terms)
         terms = telling["term"].to_numpy()
-
-        def encode(hashed: pa.ListArray) -> Columns:
-            features = _features(terms, hashed)
-            lengths = np.bincount(features.rows, minlength=len(hashed))
-            return {"columns": as_lists(features.columns, lengths), "values": as_lists(features.values, lengths)}
-
-        encoded = annotate(examples.rows, F.col("terms"), encode, "columns array<int>, values array<float>")
+        schema = "columns array<int>, values array<float>"
+        encoded = annotate(examples.rows, F.col("terms"), partial(_example_features, terms), schema)
         sample = encoded.drop("terms").toArrow().sort_by([("family", "ascending"), ("label", "ascending")])
         examples.discard()
         bias = np.full((1, 1), np.log((n_toxic + 0.01) / (n - n_toxic + 1)))
@@ -130,20 +126,30 @@ def _examples(docs: DataFrame, labels: DataFrame, text: str, limit: int) -> Data
     verdicts = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))
     drawn = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     labelled = docs.select("doc_id", F.col(text).alias("text")).join(F.broadcast(drawn), "doc_id")
-    described = annotate(labelled, text_of(), _describe, "family long, terms array<int>")
+    described = annotate(labelled, text_of(), _describe, "family long, terms array<struct<term int, n int>>")
     per_id = described.groupBy("doc_id", "label").agg(F.min(F.struct("family", "terms")).alias("one"))
     return per_id.groupBy("label", "one.family").agg(F.min("one.terms").alias("terms"))
 
 
 def _describe(texts: pa.Array) -> Columns:
-    """Each text's distinct terms, and the lowest hash of its phrases, which near copies mostly share."""
+    """Each text's terms with their counts, and the lowest hash of its phrases, which near copies mostly share."""
     words = Words.split(texts)
     phrases, whole = words.windows(_FINGERPRINT_WORDS)
     whole[offsets_of(words.counts)[:-1][words.counts > 0]] = True
     families = np.full(len(texts), np.iinfo(np.int64).max)
     np.minimum.at(families, words.owners()[whole], phrases[whole].view(np.int64))
-    owners, terms, _ = _counted(_hashed_terms(words))
-    return {"family": families, "terms": as_lists(terms, np.bincount(owners, minlength=len(texts)))}
+    owners, terms, counts = _counted(_hashed_terms(words))
+    counted = pa.record_batch({"term": terms, "n": counts.astype(np.int32)}).to_struct_array()
+    return {"family": families, "terms": as_lists(counted, np.bincount(owners, minlength=len(texts)))}
+
+
+def _example_features(terms: np.ndarray, counted: pa.ListArray) -> Columns:
+    """From the counted terms of ``_describe``, the same features that scoring finds in the text."""
+    hashes, counts = (field.to_numpy() for field in counted.flatten().flatten())
+    lengths = sum_runs(counts, counted.value_lengths().to_numpy())
+    features = _features(terms, as_lists(np.repeat(hashes, counts), lengths))
+    sizes = np.bincount(features.rows, minlength=len(counted))
+    return {"columns": as_lists(features.columns, sizes), "values": as_lists(features.values, sizes)}
 
 
 def _telling_terms(examples: DataFrame, n: int, n_toxic: int, limit: int) -> pa.Table:
@@ -151,7 +157,7 @@ def _telling_terms(examples: DataFrame, n: int, n_toxic: int, limit: int) -> pa.
 
     Doubt falls with that evidence and with the term's likelihood ratio, and grows with the noise in its count.
     """
-    counts = examples.select("label", F.explode("terms").alias("term")).groupBy("term")
+    counts = examples.select("label", F.explode("terms.term").alias("term")).groupBy("term")
     counts = counts.agg(F.count("*").alias("having"), F.sum("label").alias("toxic"))
     having, toxic = F.col("having"), F.col("toxic")
     cells = [

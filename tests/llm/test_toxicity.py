@@ -50,6 +50,13 @@ def test_the_margin_is_the_sum_over_all_pairs(model):
     assert model._forward(features)[0] == pytest.approx(expected, abs=1e-4)
 
 
+def test_training_and_scoring_see_the_same_features(model):
+    texts = pa.array(["vile vile vile elves w1 w1", "", "nasty " * 500])
+    learned = toxicity._example_features(model.terms, toxicity._describe(texts)["terms"])
+    scored = toxicity._features(model.terms, toxicity._hashed_terms(Words.split(texts)))
+    assert learned["values"].flatten().to_pylist() == scored.values.tolist()
+
+
 def test_odd_rows_get_scores_and_filtering_leaves_the_harmless_unchanged(spark, model):
     docs = documents(spark, [*odd_rows(), *remarks([9000])])
     assert model.score(docs).where("score BETWEEN 0 AND 1").count() == len(odd_rows()) + 1
