@@ -42,8 +42,8 @@ class JaccardJoin:
 
     Words are divided by ASCII white space, and A to Z are read in lower case. A text with fewer than ``width`` words
     has its whole sequence as one shingle. One that is null or has no word has none and is linked with nothing.
-    Texts of any length are read whole. ``block_size`` and ``postings_per_bucket`` bound the memory of a task and have
-    no bearing on the result.
+    Texts of any length are read whole, and twice, so the documents should be a stored table. ``block_size`` and
+    ``postings_per_bucket`` bound the memory of a task and have no bearing on the result.
     """
 
     width: int = 5

@@ -118,8 +118,8 @@ class ShingleSets:
 
 
 def row_key(text: str) -> Column:
-    """Tells documents apart even if they share an id or have none. It is never null."""
-    return F.concat_ws(":", "doc_id", F.xxhash64(text))
+    """Tells documents apart even if they share an id or have none. It is never null and always holds a colon."""
+    return F.concat_ws("", "doc_id", F.lit(":"), F.xxhash64(text))
 
 
 def _hot_tokens(profile: DataFrame, limit: int) -> _HotTokens:
