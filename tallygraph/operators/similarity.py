@@ -227,7 +227,7 @@ def sampled_co_ratings(cells: DataFrame, min_strength: int, error: float) -> Dat
 
 
 def sampled_similar_pairs(
-    ratings: DataFrame, min_score: float = MIN_SCORE, min_strength: int = MIN_STRENGTH, error: float = 0.12
+    ratings: DataFrame, min_score: float = MIN_SCORE, min_strength: int = MIN_STRENGTH, error: float = 0.15
 ) -> DataFrame:
     """Estimate the similar pairs from ``sampled_co_ratings``, each weighted so that all sums stay unbiased."""
     met = sampled_co_ratings(materialize(rating_cells(ratings)), min_strength, error)

@@ -145,7 +145,7 @@ def approx_pair_similarity(
     *,
     min_score: float = MIN_SCORE,
     min_strength: int = MIN_STRENGTH,
-    error: float = 0.12,
+    error: float = 0.15,
 ) -> DataFrame:
     """Estimate the similar item pairs from a sample of the co-ratings, where scoring them all costs too much.
 

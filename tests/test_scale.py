@@ -83,6 +83,12 @@ def test_pair_up_shares_one_large_group_among_the_tasks(spark):
     assert max(per_task.values()) < sum(per_task.values()) / 4
 
 
+def test_pair_up_spreads_the_tiles_of_even_a_small_table_over_all_partitions(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        pairs = pair_up(spark.range(256 * 255).withColumn("team", F.col("id") < 0), ["team"], "id")
+        assert ", 5000), REPARTITION_BY_NUM" in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize(
     "options", [{}, {"spark.sql.shuffle.partitions": "5000"}, {"spark.tallygraph.rowsPerShard": "1000"}]
 )

@@ -59,7 +59,7 @@ def test_an_account_that_rated_the_whole_catalogue_adds_only_linear_work(spark):
 def test_well_supported_pairs_are_estimated_from_a_small_share_of_their_co_ratings(spark):
     rows = spark.range(200_000).selectExpr("id div 5 AS user_id", "id % 5 AS item_id", "4D + (hash(id) & 1) AS rating")
     assert similarity.sampled_co_ratings(materialize(rating_cells(rows)), 50, error=0.12).count() < 400_000 / 40
-    estimates = rows_of(similarity.sampled_similar_pairs(rows))
+    estimates = rows_of(similarity.sampled_similar_pairs(rows, error=0.12))
     assert [row[2] for row in estimates] == pytest.approx([20.25 / 20.5] * 10, abs=0.003)
     assert [row[3] for row in estimates] == pytest.approx([40_000] * 10, rel=0.12)
 
