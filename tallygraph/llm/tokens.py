@@ -36,7 +36,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     Only a document of more than ``capacity`` ids is cut; all its pieces but the first are then full. ``start`` counts
     the document's ids before the piece, and ``ids`` holds little-endian unsigned 32-bit numbers. A null or empty text
     is the end id alone. Repeated rows and rows with a null id are cut like any other, and other columns are ignored.
-    The tokenizer is a file of the ``tokenizers`` library, which is read here and sent to the executors.
+    The tokenizer is a file of the ``tokenizers`` library, which is read here and sent to the executors. It adds no
+    special tokens, but reads one that a text spells out as that token.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
