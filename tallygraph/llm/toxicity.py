@@ -33,7 +33,7 @@ _STRONGEST = 3.0
 _BATCH_SIZE = 512
 _STEPS = 400
 _WEIGHT_PENALTY = 10.0
-_FACTOR_PENALTY = 0.05
+_FACTOR_PENALTY = 0.005
 
 
 @dataclass(frozen=True)
@@ -114,7 +114,7 @@ class ToxicityModel:
             by_term = features.transposed(len(self.terms))
             with_others = by_term.times(errors * summed) - by_term.squared().times(errors) * self.factors
             factors.step(with_others * self._signs())
-            factors.shrink_together(_FACTOR_PENALTY / np.sqrt(len(sample)))
+            factors.shrink_together(_FACTOR_PENALTY)
             weights.step(by_term.times(errors))
             weights.shrink(_WEIGHT_PENALTY * doubts / len(sample))
             bias.step(errors.sum(keepdims=True))
