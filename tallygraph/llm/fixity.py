@@ -69,7 +69,7 @@ class MerkleForest:
         A sound record that any replica holds is expected in all. Its right version is the one that most replicas
         have, or of equally many the most trusted one's, and ``restore_from`` names a replica that has it. In another
         replica it may be ``altered``, ``moved`` to another offset, or ``missing``. Bytes that are no sound record are
-        ``damaged``, and carry the id of the record that should start there, if one is known. Records that repeat an
+        ``damaged``; if a record should start there, they carry its id and at least its length. Records that repeat an
         id are matched in order. Replicas that agree give no rows, even if all are empty or damaged alike.
         """
         suspects = self.extents.join(self.differing_leaves(), ["file", "node"], "left_semi")
@@ -80,7 +80,7 @@ class MerkleForest:
         faults = self._record_faults(disputed.where("sound")).join(damaged, [*place, "problem"], "full")
         return faults.select(
             *place,
-            F.coalesce("damaged_length", "length").alias("length"),
+            F.greatest("damaged_length", "length").alias("length"),
             F.when(F.isnull("damaged_length"), F.col("problem")).otherwise("damaged").alias("problem"),
             "record_id",
             "target_uri",
