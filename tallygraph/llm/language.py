@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallygraph import scratch
 from tallygraph.llm.batches import Columns, annotate, as_lists, offsets_of, text_of
 from tallygraph.llm.learning import AdaGrad, SparseRows, minibatches, sigmoid
+from tallygraph.llm.sampling import hash_fraction
 from tallygraph.llm.words import Words, code_points, scramble, sum_runs
 
 UNDETERMINED = "und"
@@ -117,7 +118,7 @@ def _examples(docs: DataFrame, text: str, label: str, limit: int) -> DataFrame:
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(limit).toArrow()
     share = limit / max(1, len(sizes)) / F.col("count")
     sized = labelled.join(F.broadcast(docs.sparkSession.createDataFrame(sizes)), "lang")
-    drawn = sized.withColumn("draw", (F.xxhash64("text") / 2.0**64 + 0.5) / share).where("draw <= 1")
+    drawn = sized.withColumn("draw", hash_fraction("text") / share).where("draw <= 1")
     distinct = drawn.select("lang", "draw", "text").distinct()
     profiled = annotate(distinct, text_of(), _gram_shares, "columns array<short>, values array<float>")
     return profiled.drop("text").where(F.size("columns") > 0).orderBy("draw", "lang").limit(limit)

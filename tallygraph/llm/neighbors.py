@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tallygraph import scratch
 from tallygraph.llm.batches import Columns, annotate, map_groups
+from tallygraph.llm.sampling import draw_keys
 from tallygraph.operators.ranking import top_k_per_group
 
 _TILE = ["group", "query_share", "data_share"]
@@ -138,7 +139,7 @@ class TopKJoin:
     def _pivots(self, data: DataFrame, space: _Space, n_rows: int) -> np.ndarray:
         """Data vectors drawn by hash, moved to the middle of their cells within a small sample."""
         n_pivots = min(self.max_pivots, int(np.ceil(np.sqrt(n_rows))))
-        sample = data.orderBy(F.xxhash64("vec_id"), "vec_id").limit(_SAMPLE_PER_PIVOT * n_pivots).toArrow()
+        sample = draw_keys(data, "vec_id", _SAMPLE_PER_PIVOT * n_pivots, F.min("vector").alias("vector")).toArrow()
         points = space.points(sample["vector"].combine_chunks(), are_queries=False)
         pivots = np.unique(points[:n_pivots], axis=0)
         for _ in range(_REFINEMENTS):

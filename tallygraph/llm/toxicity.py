@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallygraph import scratch
 from tallygraph.llm.batches import Columns, annotate, as_lists, offsets_of, spare_name, text_of
 from tallygraph.llm.learning import AdaGrad, SparseRows, minibatches, sigmoid
+from tallygraph.llm.sampling import draw_keys
 from tallygraph.llm.words import Words, fingerprints, sum_runs
 
 MAX_EXAMPLES = 30_000
@@ -123,8 +124,7 @@ class ToxicityModel:
 def _examples(docs: DataFrame, labels: DataFrame, text: str, limit: int) -> DataFrame:
     """``label, family, terms`` of at most ``limit`` labelled documents. Only their labels move, not the texts."""
     usable = labels.where(F.isnotnull("doc_id") & F.col("toxic").cast("int").isin(0, 1))
-    verdicts = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))
-    drawn = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    drawn = draw_keys(usable, "doc_id", limit, F.max(F.col("toxic").cast("int")).alias("label"))
     labelled = docs.select("doc_id", F.col(text).alias("text")).join(F.broadcast(drawn), "doc_id")
     described = annotate(labelled, text_of(), _describe, "family long, terms array<struct<term int, n int>>")
     per_id = described.groupBy("doc_id", "label").agg(F.min(F.struct("family", "terms")).alias("one"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallygraph import scratch
 from tallygraph.llm.batches import spare_name
+from tallygraph.llm.sampling import draw_keys
 
 ALLOW, BLOCK = "allow", "block"
 MAX_EXAMPLES = 100_000
@@ -80,8 +81,7 @@ class UrlModel:
         their verdict holds for every URL; without examples, every URL is allowed.
         """
         usable = labelled.select(F.col(url).alias("url"), "verdict").dropna().where(F.col("verdict").isin(ALLOW, BLOCK))
-        distinct = usable.groupBy("url").agg(F.max((F.col("verdict") == BLOCK).cast("double")).alias("label"))
-        drawn = distinct.orderBy(F.xxhash64("url"), "url").limit(max_examples)
+        drawn = draw_keys(usable, "url", max_examples, F.max(F.col("verdict") == BLOCK).cast("double").alias("label"))
         sample = scratch.save(drawn, n=F.count("*"), share=F.avg("label"))
         share = sample.measures["share"] or 0.0
         model = cls(None, scratch.materialize(_suffix_counts(sample.rows)), share)
