@@ -3,7 +3,6 @@
 import os
 import string
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -39,10 +38,10 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     The tokenizer is a file of the ``tokenizers`` library, which is read here and sent to the executors. It adds no
     special tokens, but reads one that a text spells out as that token.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    encoder = _Encoder(tokenizer_path)
 
     def cut(texts: pa.Array) -> Columns:
-        return {"pieces": _pieces(_encoder(definition.value).encode(texts), capacity, end_id)}
+        return {"pieces": _pieces(encoder.encode(texts), capacity, end_id)}
 
     schema = "pieces array<struct<start long, length long, ids binary>>"
     pieces = annotate(docs.select("doc_id", text), text_of(text), cut, schema)
@@ -50,31 +49,26 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
 
 
 class _Encoder:
-    """Gives the tokenizer's own ids, but where that is safe runs it only on words that it has not yet seen."""
+    """Gives the tokenizer's own ids, but where that is safe runs it only on words that it has not yet seen.
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+    Each task has a copy of its own, so what it remembers is freed when the task ends.
+    """
+
+    def __init__(self, tokenizer_path: str):
+        self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _safe_cuts(self._tokenizer)
-        self._known = Memo(self._word_ids)
+        self._may_cut, self._token_bytes = _safe_cuts(self._tokenizer), _token_bytes(self._tokenizer)
+        self._known: Memo[bytes] = Memo()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._may_cut.any():
             return pa.array(self._tokenize(texts), pa.list_(pa.int32()))
         words = Words.cut(texts, self._may_cut)
-        packed = pa.array(self._known(words.vocabulary), pa.binary())
+        packed = pa.array(self._known.look_up(words.vocabulary, self._word_ids), pa.binary())
         content, bounds = bytes_of(packed)
         return words.concatenate(as_lists(content.view(np.int32), np.diff(bounds) // 4))
 
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        """How many bytes of text each id stands for. A byte-level token has one character for each."""
-        sizes = {token_id: len(token) for token, token_id in self._tokenizer.get_vocab().items()}
-        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
-            sizes[token_id] = len(token.content.encode())
-        return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
-
     def _word_ids(self, words: list[str]) -> list[bytes]:
         """Each word's ids as bytes. Words are tokenized in phrases, since a call costs as much as a word does."""
         content, bounds = bytes_of(pa.array(words, pa.string()))
@@ -86,15 +80,18 @@ class _Encoder:
         return as_binaries(ids, counts).to_numpy(zero_copy_only=False).tolist()
 
     def _tokenize(self, texts: pa.StringArray) -> Iterator[list[int]]:
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for text in texts.to_numpy(zero_copy_only=False):
             yield self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    # Spark already runs one task on each core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _Encoder(definition)
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for. A byte-level token has one character for each."""
+    sizes = {token_id: len(token) for token, token_id in tokenizer.get_vocab().items()}
+    for token_id, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[token_id] = len(token.content.encode())
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
 
 def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:

@@ -72,16 +72,17 @@ class Memo(Generic[T]):
 
     _LONGEST_KEPT = 32
 
-    def __init__(self, compute: Callable[[list[str]], Sequence[T]], capacity: int = 600_000):
-        self._compute, self._capacity = compute, capacity
+    def __init__(self, capacity: int = 500_000):
+        self._capacity = capacity
         self._known: dict[str, T] = {}
 
-    def __call__(self, vocabulary: pa.StringArray) -> list[T]:
+    def look_up(self, vocabulary: pa.StringArray, compute: Callable[[list[str]], Sequence[T]]) -> list[T]:
+        """The value of each word. ``compute`` is asked only for the new ones."""
         if len(self._known) > self._capacity:
             self._known.clear()
         known, words = self._known, vocabulary.to_numpy(zero_copy_only=False).tolist()
         new = [word for word in words if word not in known]
-        known.update(zip(new, self._compute(new)))
+        known.update(zip(new, compute(new)))
         values = [known[word] for word in words]
         for word in new:
             if len(word) > self._LONGEST_KEPT:

@@ -3,7 +3,6 @@
 import random
 import zlib
 from collections import defaultdict
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -50,11 +49,14 @@ def fewest_bins(lengths, capacity, loads=()):
     return min(fewest_bins(rest, capacity, option) for option in options if max(option) <= capacity)
 
 
-@pytest.mark.parametrize("name", [recipe.TOKENIZER, "word_bpe_49k.json"])
+@pytest.fixture(scope="module", params=[recipe.TOKENIZER, "word_bpe_49k.json"])
+def encoder(request):
+    return tokens._Encoder(tokens.tokenizer_file(request.param))
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=6))
-def test_remembered_words_give_the_tokenizers_own_ids(name, texts):
-    encoder = tokens._encoder(Path(tokens.tokenizer_file(name)).read_text(encoding="utf-8"))
+def test_remembered_words_give_the_tokenizers_own_ids(encoder, texts):
     expected = [encoder._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert encoder.encode(pa.array(texts)).to_pylist() == expected
 
