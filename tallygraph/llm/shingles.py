@@ -27,7 +27,7 @@ from tallygraph.session import shuffle_width
 POSTINGS_PER_BUCKET = 2_000_000
 
 _SET_ID = np.dtype([("digest", "<u8"), ("more_digest", "<u4"), ("size", "<u4")])
-_PACKED = "bucket long, set_ids binary, counts binary, tokens binary, rarities binary"
+_PACKED = "bucket int, set_ids binary, counts binary, tokens binary, rarities binary"
 # A token is reported as possibly hot by the batches in which at least this many documents have it.
 _FREQUENT_IN_BATCH = 4
 _HOT_TOKENS_PER_BUCKET = 8
@@ -51,7 +51,7 @@ class _Postings:
         n_postings, n_runs = np.diff(rows, append=len(order)), np.diff(np.searchsorted(runs, rows), append=len(runs))
         rarities = self.rarities[order] if len(self.rarities) else self.rarities
         return {
-            "bucket": buckets[rows].astype(np.int64),
+            "bucket": buckets[rows].astype(np.int32),
             "set_ids": as_binaries(self.set_ids[owners[runs]], n_runs),
             "counts": as_binaries(np.diff(runs, append=len(order)).astype(np.int32), n_runs),
             "tokens": as_binaries(self.tokens[order], n_postings),
@@ -112,9 +112,12 @@ class ShingleSets:
         Sets that have fewer such tokens than ``needed`` for their size are left out.
         """
         posted = batches.map_batches(self._texts, partial(_post, self._width, self._hot, self._n_buckets), _PACKED)
-        counted = batches.map_groups(posted, ["bucket"], partial(_count, self._hot, self._n_buckets), _PACKED)
-        schema = "set_id binary, size long, tokens array<long>"
-        return batches.map_groups(counted, ["bucket"], partial(_assemble, needed), schema)
+        counted = self._per_bucket(posted, partial(_count, self._hot, self._n_buckets), _PACKED)
+        return self._per_bucket(counted, partial(_assemble, needed), "set_id binary, size long, tokens array<long>")
+
+    def _per_bucket(self, packed: DataFrame, compute: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+        """Give each bucket a task of its own. Hashing them would give some tasks several and others none."""
+        return batches.map_groups(packed.repartitionById(self._n_buckets, "bucket"), ["bucket"], compute, schema)
 
 
 def row_key(text: str) -> Column:
