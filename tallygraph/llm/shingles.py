@@ -32,6 +32,8 @@ _PACKED = "bucket int, set_ids binary, counts binary, tokens binary, rarities bi
 _FREQUENT_IN_BATCH = 4
 _HOT_TOKENS_PER_BUCKET = 8
 _MAX_HOT_TOKENS = 1 << 20
+# Bounds what the one task that ranks the tokens receives.
+_CONTENDERS_PER_HOT_TOKEN = 128
 
 
 @dataclass(frozen=True)
@@ -104,7 +106,7 @@ class ShingleSets:
         saved = scratch.save(profile, n_postings=F.coalesce(F.sum("n_shingles"), F.lit(0)))
         self.documents = saved.rows.drop("frequent")
         self._n_buckets = max(shuffle_width(docs), -(-saved.measures["n_postings"] // postings_per_bucket))
-        self._hot = _hot_tokens(saved.rows, min(_MAX_HOT_TOKENS, _HOT_TOKENS_PER_BUCKET * self._n_buckets))
+        self._hot = _hot_tokens(saved, min(_MAX_HOT_TOKENS, _HOT_TOKENS_PER_BUCKET * self._n_buckets))
 
     def shared_tokens(self, needed: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
         """``set_id, size, tokens``: a set's tokens that other sets may have too, rarest first.
@@ -125,10 +127,11 @@ def row_key(text: str) -> Column:
     return F.concat_ws("", "doc_id", F.lit(":"), F.xxhash64(text))
 
 
-def _hot_tokens(profile: DataFrame, limit: int) -> _HotTokens:
+def _hot_tokens(profile: scratch.Saved, limit: int) -> _HotTokens:
     """Any token beyond the ``limit`` most frequent has less than that fraction of the postings, plus a few a batch."""
-    counts = profile.select(F.inline("frequent")).groupBy("token").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "token").limit(limit).toArrow()
+    counts = profile.rows.select(F.inline("frequent")).groupBy("token").agg(F.sum("n").alias("n"))
+    contenders = counts.where(F.col("n") > profile.measures["n_postings"] / (_CONTENDERS_PER_HOT_TOKEN * limit))
+    top = contenders.orderBy(F.desc("n"), "token").limit(limit).toArrow()
     return _HotTokens(top["token"].to_numpy().view(np.uint64), top["n"].to_numpy())
 
 
