@@ -2,7 +2,7 @@
 
 Executors stream the files themselves through ``pyarrow.fs``, so a task holds one record at a time, however large the
 file. A reader accounts for every byte: what is no sound record is reported as a damaged stretch, and reading goes on
-at the next sound one.
+at the next sound one. A file far above the customary gigabyte is divided among tasks at the starts of records.
 """
 
 import base64
@@ -20,7 +20,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygraph import scratch
@@ -76,24 +76,23 @@ def write_warc(pages: DataFrame, folder: str, date: str, file_bytes: int = FILE_
     return scratch.materialize(pages.select(*columns).mapInArrow(write, "file string, n_records long, length long"))
 
 
-def read_warc(spark: SparkSession, folder: str, with_content: bool = True) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, with_content: bool = True, split_bytes: int = FILE_BYTES) -> DataFrame:
     """One row for each record or damaged stretch of the ``.warc`` and ``.warc.gz`` files under ``folder``.
 
     The rows of a ``file``, named from the folder on, cover it without gaps by ``offset`` and ``length``, and ``sha256``
     is the hash of those stored bytes. A record is ``sound`` if it is well formed and passes its gzip check and its
     block digest. It then has its ``record_id``, ``record_type``, ``target_uri`` and, if wanted, ``content``.
+    A file of twice ``split_bytes`` or more is read in splits of about that size, which gives the same rows.
     """
     root = files.qualified(spark, folder)
 
-    def read(paths: pa.RecordBatch) -> Iterator[Columns]:
-        for path in paths["path"].to_pylist():
-            system, location = open_location(path)
-            with io.BufferedReader(system.open_input_file(location), _BUFFER_BYTES) as stream:
-                extents = _extents(stream, path.removeprefix(f"{root}/"), with_content)
-                yield from _in_batches(extents)
+    def read(splits: pa.RecordBatch) -> Iterator[Columns]:
+        for path, start, end in zip(*splits.to_pydict().values()):
+            with _open(path) as stream:
+                yield from _in_batches(_extents(stream, path.removeprefix(f"{root}/"), start, end, with_content))
 
     listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    return map_batches(listing.load(folder).select("path"), read, _EXTENTS)
+    return map_batches(_splits(listing.load(folder), split_bytes), read, _EXTENTS)
 
 
 def open_location(path: str) -> tuple[fs.FileSystem, str]:
@@ -131,10 +130,42 @@ def _write_file(folder: str, name: str, records: Iterable[bytes], limit: int) ->
     return n_records, length
 
 
-def _extents(stream: BinaryIO, name: str, with_content: bool) -> Iterator[dict]:
+def _open(path: str) -> BinaryIO:
+    system, location = open_location(path)
+    return io.BufferedReader(system.open_input_file(location), _BUFFER_BYTES)
+
+
+def _splits(listing: DataFrame, split_bytes: int) -> DataFrame:
+    """``path, start, end``: the ordinary files whole, and the large ones in parts that cut no record.
+
+    A large file is first scanned in even ranges, each from its first sound record to the end of its last. That first
+    one may be mere content of an earlier record, as in an archived archive, so the farthest end so far is what counts.
+    """
+    is_large = F.col("length") >= 2 * split_bytes
+    whole = listing.where(~is_large).selectExpr("path", "0L AS start", "length AS end")
+    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start")
+    ranges = listing.where(is_large).select("path", starts)
+    n_ranges = ranges.count()
+    if not n_ranges:
+        return whole
+
+    def scan(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for path, start in zip(*batch.to_pydict().values()):
+            with _open(path) as stream:
+                extents = _extents(stream, path, start, start + split_bytes, with_content=False)
+                yield {"path": [path], "start": [start], "end": [max(at["offset"] + at["length"] for at in extents)]}
+
+    scanned = scratch.materialize(map_batches(ranges.repartition(n_ranges), scan, "path string, start long, end long"))
+    in_file = Window.partitionBy("path").orderBy("start")
+    cuts = scanned.withColumn("end", F.max("end").over(in_file)).withColumn("start", F.lag("end", 1, 0).over(in_file))
+    return whole.unionByName(cuts.where("start < end").repartition(n_ranges))
+
+
+def _extents(stream: BinaryIO, name: str, offset: int, limit: int, with_content: bool) -> Iterator[dict]:
+    """The records and damaged stretches that follow each other from ``offset`` and start before ``limit``."""
     read, marker = (_compressed_record, _GZIP_START) if name.endswith(".gz") else (_plain_record, _PLAIN_START)
-    size, offset = stream.seek(0, io.SEEK_END), 0
-    while offset < size:
+    size = stream.seek(0, io.SEEK_END)
+    while offset < min(limit, size):
         record = read(stream, offset)
         end = record.end if record else next((at for at in _find(stream, marker, offset + 1) if read(stream, at)), size)
         headers = record.headers if record else {}

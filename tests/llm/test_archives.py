@@ -49,6 +49,21 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path):
         write_warc(pages, str(folder), DATE)
 
 
+def test_a_large_file_is_read_by_many_tasks_as_by_one(spark, tmp_path):
+    def archive(pack):
+        inner = b"".join(pack(record(n)) for n in range(100, 108))
+        records = [pack(record(n, inner if n == 2 else b"page")) for n in range(9)]
+        return b"".join([*records[:5], records[5][:-9], b"junk" * 200, *records[6:]])[:-3]
+
+    (tmp_path / "plain.warc").write_bytes(archive(bytes))
+    (tmp_path / "stored.warc.gz").write_bytes(archive(lambda plain: gzip.compress(plain, compresslevel=0, mtime=0)))
+    (tmp_path / "small.warc").write_bytes(record(0))
+    split = read_warc(spark, str(tmp_path), split_bytes=2 * SIZE + 50).withColumn("task", F.spark_partition_id())
+    found = split.collect()
+    assert sorted(row[:-1] for row in found) == sorted(map(tuple, read_warc(spark, str(tmp_path)).collect()))
+    assert len({row.task for row in found if row.file == "plain.warc"}) > 3
+
+
 def test_each_kind_of_fault_is_located(spark, tmp_path):
     good = [record(n) for n in range(6)]
     first = store(tmp_path / "first", a=[*good[:2], record(2, b"fake"), *good[3:]], b=good, c=good[:1])
