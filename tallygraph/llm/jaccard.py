@@ -9,7 +9,8 @@ With shingles ordered from rare to common, two similar sets must share one of th
 4. The surviving pairs are expanded to their members, whose intersections are counted exactly.
 
 Links are counted where they are found, and only a spanning forest of them is written, so the number of rows does not
-grow with the square of a family's size.
+grow with the square of a family's size. Neither does the work among the members of a large family that stay close to
+its *core*, the tokens that most of them have: verifying each against the core proves them a *clique*, all linked.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygraph import scratch
@@ -27,6 +28,7 @@ from tallygraph.llm.batches import Columns, map_batches, offsets_of, spare_name
 from tallygraph.llm.shingles import POSTINGS_PER_BUCKET, ShingleSets, row_key
 from tallygraph.operators.graph.structure import connected_components
 from tallygraph.operators.skew import lookup, pair_up
+from tallygraph.operators.summaries import count_by_key
 from tallygraph.session import default_settings
 
 # Every step ends in a written table, so its shuffle files can go as soon as it is done.
@@ -34,6 +36,8 @@ _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A member takes one place in a block, and one more for every so many tokens.
 _TOKENS_PER_PLACE = 512
 _TOKENS_PER_PRODUCT = 4096
+# A near copy that lacks the lowest token of a core is in the family of one of the next few.
+_FAMILIES_PER_CORE = 8
 
 
 @dataclass(frozen=True)
@@ -92,7 +96,9 @@ class JaccardJoin:
             twin_id = F.unhex(F.sha2(F.concat_ws(" ", "size", F.col("tokens").cast("array<string>")), 256))
             shared = sets.shared_tokens(partial(_least_overlap, self._ratio)).withColumn("twin_id", twin_id)
             stored = scratch.save(shared)
-            members = scratch.save(self._members(stored.rows.join(copies, "set_id")))
+            grouped = scratch.save(self._members(stored.rows.join(copies, "set_id")))
+            members = scratch.save(self._with_cliques(grouped.rows))
+            grouped.discard()
             linked = lookup(stored.rows.select("set_id", "twin_id"), self._linked(members.rows), "twin_id")
             peers = F.when(F.col("twins_link"), F.col("weight")).otherwise(F.col("copies")) - 1
             per_set = copies.join(linked, "set_id", "left").where("copies > 1 OR twin_id IS NOT NULL")
@@ -113,23 +119,54 @@ class JaccardJoin:
         above, below = self._ratio.as_integer_ratio()
         twins = sets.groupBy("twin_id", "size", "tokens").agg(F.sum("copies").alias("weight"))
         # A set's own shingles are its rarest, so they take up the start of its prefix and are left out here.
-        prefix = F.expr(f"slice(tokens, 1, size(tokens) - ({above} * size + {below - 1}) div {below} + 1)")
+        needed = F.expr(f"int(({above} * size + {below - 1}) div {below})")
+        prefix = F.slice("tokens", 1, F.size("tokens") - needed + 1)
         return twins.withColumns(
             {
                 "member": F.monotonically_increasing_id(),
                 "twins_link": F.expr(f"{above + below}L * size(tokens) >= {2 * above} * size"),
                 "prefix": prefix,
                 "group": F.xxhash64("size", prefix),
-                # Two sets have the same lowest hash about as often as they are similar.
-                "family": F.array_min("tokens"),
+                # Similar sets mostly have the same lowest hash, the more so without their rarest tokens.
+                "family": F.array_min(F.slice("tokens", -needed, needed)),
             }
         )
 
+    def _with_cliques(self, members: DataFrame) -> DataFrame:
+        """Add the ``clique`` of the members that are close to a core. Each clique becomes a family of its own.
+
+        Sets that have ``a`` and ``b`` of the ``c`` tokens of a core share at least ``a + b - c``. A member is close
+        if its half of that bound, ``a - c / 2``, covers its half of the overlap that a link needs.
+        """
+        above, below = self._ratio.as_integer_ratio()
+        of_core = "size(array_intersect(tokens, core))"
+        is_close = F.expr(f"{above + below}L * (2 * {of_core} - size(core)) >= {2 * above} * size")
+        offered = lookup(members, scratch.materialize(self._cores(members)), "family", "left")
+        placed = offered.withColumn("clique", F.when(is_close, F.col("clique"))).drop("core")
+        return placed.withColumn("family", F.coalesce("clique", "family"))
+
+    def _cores(self, members: DataFrame) -> DataFrame:
+        """``family, clique, core``: the cores of the families that exceed a block, also offered to their offshoots.
+
+        A core has at most twice the tokens of an average member. A family takes the offer of the largest one.
+        """
+        families = members.groupBy("family").agg(F.count("*").alias("n_members"), _places())
+        large = scratch.materialize(families.where(F.col("places") > self.block_size))
+        held = lookup(members, large, "family").select("family", "n_members", F.explode("tokens").alias("token"))
+        usual = count_by_key(held, "family", "n_members", "token").where("2 * n > n_members")
+        cores = usual.groupBy("family", "n_members").agg(F.sort_array(F.collect_list("token")).alias("core"))
+        takers = F.array_union(F.array("family"), F.slice("core", 1, _FAMILIES_PER_CORE))
+        offer = F.struct("n_members", F.xxhash64("family").alias("clique"), "core")
+        offers = cores.select(offer.alias("offer"), F.explode(takers).alias("taker"))
+        best = offers.groupBy(F.col("taker").alias("family")).agg(F.max("offer").alias("offer"))
+        return best.select("family", "offer.clique", "offer.core")
+
     def _linked(self, members: DataFrame) -> DataFrame:
         """``twin_id, twins_link, weight, component, outer_links`` of the members that are in a link."""
         blocks = scratch.save(self._blocks(members))
         verify = partial(_verify_meetings, self._ratio)
-        found = scratch.materialize(map_batches(self._meetings(blocks.rows), verify, "src long, dst long, n long"))
+        verified = map_batches(self._meetings(blocks.rows), verify, "src long, dst long, n long")
+        found = scratch.materialize(verified.unionByName(_clique_links(members)))
         blocks.discard()
         counts = found.groupBy(F.col("src").alias("member")).agg(F.sum("n").alias("outer_links"))
         labels = connected_components(found.drop("n")).select(F.col("node_id").alias("member"), "component_id")
@@ -138,9 +175,8 @@ class JaccardJoin:
         return joined.select("twin_id", "twins_link", "weight", component, "outer_links")
 
     def _blocks(self, members: DataFrame) -> DataFrame:
-        """``block, groups``. A large family is hashed into blocks by group, and a large group is first divided."""
-        places = F.sum(1 + F.floor(F.size("tokens") / _TOKENS_PER_PLACE)).alias("places")
-        loads = members.groupBy("family", "group").agg(places)
+        """``block, clique, groups``. A large family is hashed into blocks by group; a large group is first divided."""
+        loads = members.groupBy("family", "group").agg(_places())
         parts = loads.select("family", "group", F.ceil(4 * F.col("places") / self.block_size).alias("parts"))
         shares = loads.groupBy("family").agg(F.ceil(F.sum("places") / self.block_size).alias("shares"))
         sized = lookup(members, scratch.materialize(parts.where("parts > 1")), ["family", "group"], "left")
@@ -150,35 +186,64 @@ class JaccardJoin:
         return (
             sized.withColumn("block", block)
             .repartition("block")
-            .groupBy("block", "size", "prefix")
+            .groupBy("block", "clique", "size", "prefix")
             .agg(F.collect_list(F.struct("member", "weight", "tokens")).alias("members"))
-            .groupBy("block")
+            .groupBy("block", "clique")
             .agg(F.collect_list(F.struct("size", "prefix", "members")).alias("groups"))
         )
 
     def _meetings(self, blocks: DataFrame) -> DataFrame:
-        """``left, right``: each block alone, and each two that share a prefix token and hold sizes close enough.
+        """``left, right``: each block outside a clique alone, and each two blocks that may hold a link between them.
 
         Of two blocks, only the groups that have one of the shared tokens in their prefix are sent to the meeting.
         """
+        ends = {"left": "left_block", "right": "right_block"}
+        meetings = self._block_pairs(blocks).groupBy(*ends.values()).agg(F.collect_list("token").alias("shared"))
+        involved = F.filter("groups", lambda group: F.arrays_overlap(group["prefix"], "shared"))
+        for side, end in ends.items():
+            contents = blocks.select(F.col("block").alias(end), "groups")
+            meetings = lookup(meetings, contents, end).withColumn(side, involved).drop("groups")
+        alone = blocks.where(F.isnull("clique")).select(F.col("groups").alias("left"), F.lit(None).alias("right"))
+        return meetings.repartition(*ends.values()).select(*ends).unionByName(alone)
+
+    def _block_pairs(self, blocks: DataFrame) -> DataFrame:
+        """``token, left_block, right_block`` for each prefix token that two blocks of close enough sizes share.
+
+        The blocks of a clique are paired as one *party*, so that pairs among them are never formed.
+        """
         above, below = self._ratio.as_integer_ratio()
         index = blocks.select(
             "block",
+            F.coalesce("clique", "block").alias("party"),
             F.array_min("groups.size").alias("least"),
             F.array_max("groups.size").alias("most"),
             F.array_distinct(F.flatten("groups.prefix")).alias("tokens"),
-        ).select("block", "least", "most", F.explode("tokens").alias("token"))
-        pairs = pair_up(index, ["token"], "block").where(
-            f"{above} * greatest(a.least, b.least) <= {below} * least(a.most, b.most)"
+        ).select(F.explode("tokens").alias("token"), "party", "block", "least", "most")
+        of_cliques = scratch.materialize(index.where("party <> block"))
+        cliques = of_cliques.groupBy("token", "party").agg(F.min("least").alias("least"), F.max("most").alias("most"))
+        parties = index.where("party = block").drop("block").unionByName(cliques)
+        pairs = (
+            pair_up(parties, ["token"], "party")
+            .where(f"{above} * greatest(a.least, b.least) <= {below} * least(a.most, b.most)")
+            .selectExpr("token", "a.party AS left_block", "b.party AS right_block")
         )
-        ends = {"left": "left_block", "right": "right_block"}
-        meetings = pairs.groupBy(F.col("a.block").alias(ends["left"]), F.col("b.block").alias(ends["right"]))
-        meetings = meetings.agg(F.collect_list("token").alias("shared"))
-        involved = F.filter("groups", lambda group: F.arrays_overlap(group["prefix"], "shared"))
-        for side, end in ends.items():
-            meetings = lookup(meetings, blocks.toDF(end, "groups"), end).withColumn(side, involved).drop("groups")
-        alone = blocks.select(F.col("groups").alias("left"), F.lit(None).alias("right"))
-        return meetings.repartition(*ends.values()).select(*ends).unionByName(alone)
+        for end in ("left_block", "right_block"):
+            holders = of_cliques.select("token", F.col("party").alias(end), "block")
+            pairs = lookup(pairs, holders, ["token", end], "left")
+            pairs = pairs.withColumn(end, F.coalesce("block", end)).drop("block")
+        return pairs
+
+
+def _places() -> Column:
+    """Aggregates members to the ``places`` that they take in a block."""
+    return F.sum(1 + F.floor(F.size("tokens") / _TOKENS_PER_PLACE)).alias("places")
+
+
+def _clique_links(members: DataFrame) -> DataFrame:
+    """For each member ``src`` of a clique, its lowest member ``dst`` and the ``n`` documents of all the others."""
+    inside = members.where(F.isnotnull("clique"))
+    cliques = inside.groupBy("clique").agg(F.min("member").alias("dst"), F.sum("weight").alias("total"))
+    return lookup(inside, cliques, "clique").selectExpr("member AS src", "dst", "total - weight AS n")
 
 
 def _least_overlap(ratio: Fraction, sizes: np.ndarray) -> np.ndarray:

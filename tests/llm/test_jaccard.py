@@ -77,6 +77,32 @@ def test_a_large_family_writes_no_pairs(spark, monkeypatch):
     assert max(sizes) < 20 * len(rows)
 
 
+def test_members_inside_and_outside_of_cliques_keep_their_exact_links(spark, crowded):
+    sources = [prose(1, 200), edited(prose(1, 200), 0, 4), prose(2, 200)]
+    rows = [(n, edited(sources[n % 3], n % 200, n % 200 % 7)) for n in range(260)]
+    assert_same_rows(JaccardJoin(block_size=8).components(documents(spark, rows)), all_pairs(rows, 5, "0.8"))
+
+
+def test_close_copies_with_shared_edits_never_meet(spark, monkeypatch):
+    n_meetings, meetings = [], JaccardJoin._meetings
+
+    def record(*call):
+        found = meetings(*call)
+        n_meetings.append(found.count())
+        return found
+
+    def copy(seed):
+        words = prose(1, 300).split()
+        for place in random.Random(seed).sample(range(300), 2):
+            words[place] = "um"
+        return " ".join(words)
+
+    monkeypatch.setattr(JaccardJoin, "_meetings", record)
+    found = JaccardJoin(block_size=64).components(documents(spark, [(n, copy(n)) for n in range(2000)]))
+    assert_same_rows(found.drop("n_shingles"), [(n, 0, 1999) for n in range(2000)])
+    assert n_meetings == [0]
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     text = prose(1, 200)
     staying = [(3, text), (3, prose(2, 50)), (4, ""), (5, None), (None, prose(3, 50))]
