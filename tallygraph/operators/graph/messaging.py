@@ -1,5 +1,6 @@
 """What the iterative graph algorithms share: joining node values to the edges, again and again."""
 
+import uuid
 from collections.abc import Callable
 from contextlib import ExitStack
 
@@ -32,19 +33,22 @@ class Graph:
         self._narrowed = self._salt.width < int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         mentions = edges.selectExpr("stack(3, src, dst, 1, src, src, 0, dst, dst, 0) AS (sender, node_id, weight)")
         links = mentions.groupBy("sender", "node_id").agg(F.sum("weight").alias("weight"))
-        self._links = (
+        self._cached = (
             self._salt.scatter(links, "node_id")
             .select(*self._keys, "node_id", "weight", (F.col("sender") == F.col("node_id")).alias("own"))
             .repartition(self._salt.width, *self._keys)
             .sortWithinPartitions(*self._keys)
+            # Spark caches equal plans once, so another job on the same edges could release these links in mid-step.
+            .withColumn("_owner", F.lit(uuid.uuid4().hex))
             .persist()
         )
+        self._links = self._cached.drop("_owner")
         summary = self._links.agg(F.count_if("own"), F.bit_xor(F.xxhash64("sender", "node_id", "weight")))
         self.n_nodes, self.fingerprint = summary.first()
 
     def __enter__(self) -> "Graph":
         self._cleanup = ExitStack()
-        self._cleanup.callback(self._links.unpersist)
+        self._cleanup.callback(self._cached.unpersist)
         self._cleanup.enter_context(default_settings(self.spark, REUSE_COMPILED_CODE))
         return self
 

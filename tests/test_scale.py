@@ -147,3 +147,14 @@ def test_one_items_lookup_skips_most_of_the_stored_lists(spark, tmp_path):
 def test_a_line_is_split_once_and_inside_the_jvm(spark, sample_tables):
     plan = final_plan(read_records(spark, sample_tables, layouts.TIMED_RATINGS).where("rating > 4 AND item_id = 7"))
     assert plan.count("split(") == 1 and "Python" not in plan
+
+
+def test_a_graph_keeps_its_cache_when_another_of_the_same_edges_is_closed(spark):
+    edges = spark.range(20).selectExpr("id AS src", "id + 1 AS dst")
+    before = set(spark._jsc.getPersistentRDDs())
+    with Graph(edges):
+        cached = set(spark._jsc.getPersistentRDDs()) - before
+        with Graph(edges) as other:
+            assert other.n_nodes == 21
+        assert cached and cached == set(spark._jsc.getPersistentRDDs()) - before
+    assert not set(spark._jsc.getPersistentRDDs()) - before
