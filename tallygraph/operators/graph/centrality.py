@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph import scratch
+from tallygraph.operators.graph.brandes import path_credits
 from tallygraph.operators.graph.edges import both_ways, undirected
+from tallygraph.operators.graph.locality import Blocks
 from tallygraph.operators.graph.messaging import STEPS_PER_WRITE, Graph, own_value
 from tallygraph.operators.graph.paths import MAX_DEPTH
 from tallygraph.operators.graph.reach import reach_by_hops
@@ -18,8 +20,6 @@ _SOURCE_DEVIATION = 0.25
 # Sketches of reach have 2^8 registers, and count this many nodes exactly.
 _REACH_PRECISION, _EXACT_REACH = 8, 24
 
-_SEARCH = ("node_id", "source")
-
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank after a fixed number of iterations from 1/N. Repeated edges count, and dead ends share with all.
@@ -80,11 +80,9 @@ def sampled_betweenness(edges: DataFrame, error: float = 0.05, max_depth: int =
     """
     with Graph(both_ways(undirected(edges))) as graph:
         sources = scratch.materialize(_draw_sources(graph, round((3 * _SOURCE_DEVIATION / error) ** 2), max_depth))
-        nothing = scratch.materialize(graph.nodes()).selectExpr("node_id", "node_id AS source", "0D AS credit")
-        credits = reduce(DataFrame.union, _credit_paths(graph, _count_paths(graph, sources, max_depth)), nothing)
-    weighted = credits.join(F.broadcast(sources.toDF("source", "chance")), "source", "left")
-    share = 2 * F.zeroifnull(F.sum(F.col("credit") / F.col("chance"))) / max(graph.n_nodes * (graph.n_nodes - 1.0), 1.0)
-    return weighted.groupBy("node_id").agg(share.alias("approx_betweenness"))
+        credits = path_credits(Blocks(graph), sources, max_depth)
+    share = 2 * F.col("credit") / max(graph.n_nodes * (graph.n_nodes - 1.0), 1.0)
+    return credits.select("node_id", share.alias("approx_betweenness"))
 
 
 def _draw_sources(graph: Graph, n_sources: int, max_depth: int) -> DataFrame:
@@ -112,35 +110,3 @@ def _surroundings(graph: Graph) -> DataFrame:
     around = graph.send(graph.nodes()).groupBy("node_id")
     one_hop = around.agg(F.max(F.struct("degree", "sender")).alias("hub"), F.sum("degree").alias("near"))
     return graph.send(one_hop).groupBy("node_id").agg(F.max("hub").alias("hub"), own_value("near").alias("near"))
-
-
-def _count_paths(graph: Graph, sources: DataFrame, max_depth: int) -> list[DataFrame]:
-    """One table per distance with the number of shortest ``paths`` from each source.
-
-    In an undirected graph a step can only lead back to the last two levels. Their nodes enter the next sum as minus
-    infinity, which leaves only the new nodes positive.
-    """
-    levels = [sources.selectExpr("node_id", "node_id AS source", "1D AS paths")]
-    while len(levels) <= max_depth:
-        arriving = graph.send(levels[-1]).where("NOT own").select(*_SEARCH, "paths")
-        visited = [level.withColumn("paths", F.lit(-math.inf)) for level in levels[-2:]]
-        sums = reduce(DataFrame.union, visited, arriving).groupBy(*_SEARCH).agg(F.sum("paths").alias("paths"))
-        level = scratch.save(sums.where("paths > 0"), n=F.count("*"))
-        if not level.measures["n"]:
-            break
-        levels.append(level.rows)
-    return levels
-
-
-def _credit_paths(graph: Graph, levels: list[DataFrame]) -> list[DataFrame]:
-    """Walk the levels inward. ``beyond`` sums, over the farther targets, the share of one path over its length."""
-    outer, credits = levels[-1].withColumn("beyond", F.lit(0.0)), []
-    beyond, paths = F.col("beyond"), F.col("paths")
-    for distance in range(len(levels) - 2, 0, -1):
-        pulls = graph.send(outer.select(*_SEARCH, (beyond + 1 / (paths * (distance + 1))).alias("beyond")))
-        rows = levels[distance].withColumn("beyond", F.lit(0.0))
-        rows = rows.unionByName(pulls.where("NOT own").select(*_SEARCH, "beyond"), allowMissingColumns=True)
-        sums = rows.groupBy(*_SEARCH).agg(F.max(paths).alias("paths"), F.sum(beyond).alias("beyond"))
-        outer = scratch.materialize(sums.where(paths.isNotNull()))
-        credits.append(outer.select(*_SEARCH, beyond * paths * distance))
-    return credits
