@@ -4,9 +4,9 @@ import random
 
 import pytest
 
-from tallygraph.operators.graph import centrality
+from tallygraph.operators.graph import centrality, structure
 from tests import brute_force
-from tests.support import frame, rows_of, settings
+from tests.support import assert_same_rows, frame, rows_of, settings
 from tests.traffic import traffic
 
 
@@ -26,3 +26,11 @@ def test_betweenness_is_exact_when_a_hub_spans_blocks_and_some_blocks_are_passed
     with settings(spark, {"spark.tallygraph.rowsPerShard": "12"}):
         found = dict(rows_of(centrality.sampled_betweenness(frame(spark, edges, "edges"), error=0.001, max_depth=4)))
     assert found == pytest.approx(brute_force.betweenness(brute_force.simple_graph(edges), max_depth=4), rel=1e-9)
+
+
+def test_core_numbers_take_no_node_values_through_the_driver(spark):
+    edges = random_links(30, 60)
+    with traffic(spark) as moved:
+        found = structure.core_numbers(frame(spark, edges, "edges"))
+    assert_same_rows(found, brute_force.core_numbers(brute_force.simple_graph(edges)).items())
+    assert moved["broadcasts"] == 0
