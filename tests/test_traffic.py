@@ -5,8 +5,9 @@ import random
 import pytest
 
 from tallygraph.operators.graph import centrality, structure
+from tallygraph.plans import refresh, refresh_sql
 from tests import brute_force
-from tests.support import assert_same_rows, frame, rows_of, settings
+from tests.support import assert_matches_sql, assert_same_rows, deliver, frame, numbered, rows_of, settings
 from tests.traffic import traffic
 
 
@@ -34,3 +35,17 @@ def test_core_numbers_take_no_node_values_through_the_driver(spark):
         found = structure.core_numbers(frame(spark, edges, "edges"))
     assert_same_rows(found, brute_force.core_numbers(brute_force.simple_graph(edges)).items())
     assert moved["broadcasts"] == 0
+
+
+def random_ratings(n_users, n_items, per_user):
+    rng, items = random.Random(1), range(-n_items // 2, n_items // 2)
+    return [(user, item, rng.randint(0, 5), None) for user in range(n_users) for item in rng.sample(items, per_user)]
+
+
+def test_a_large_delivery_refreshes_pairs_without_shuffling_them_one_by_one(spark, tmp_path):
+    lines = numbered(f"{user}\t{item}\t{rating}" for user, item, rating, _ in random_ratings(30, 3000, 40))
+    inputs = deliver(tmp_path, ratings=random_ratings(20, 2000, 100), rating_lines=lines)
+    with settings(spark, {"spark.tallygraph.rowsPerRun": "20000"}), traffic(spark) as moved:
+        changed = refresh.incremental_pair_similarity(spark, inputs, tmp_path / "store")
+    assert moved["rows"] < assert_matches_sql(changed, inputs, refresh_sql.INCREMENTAL_PAIR_SIMILARITY) / 2
+    assert refresh.incremental_pair_similarity(spark, inputs, tmp_path / "store").isEmpty()
