@@ -1,22 +1,20 @@
 """Latent tastes of users and traits of items, learned by alternating least squares."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph import scratch
 from tallygraph.functions.measures import dot
+from tallygraph.operators.models.alternating import alternate
 from tallygraph.operators.models.biases import BiasModel
 from tallygraph.operators.models.search import best_unseen, nearest_items
 from tallygraph.operators.ratings import CELL, actual_ratings, who_rated_what
-from tallygraph.operators.skew import Salt, lookup
+from tallygraph.operators.skew import lookup
 from tallygraph.operators.summaries import count_by_key
-from tallygraph.session import REUSE_COMPILED_CODE, default_settings
 from tallygraph.sources.sinks import write_table
 
 RANK = 8
@@ -32,58 +30,21 @@ def factorize(
     The normal equations of an id are sums over its cells. Those of a hot id are added up across tasks and then solved
     once, so the model does not depend on how the cells are partitioned. MLlib would gather them in a single task.
     """
-    salts = {key: Salt(cells, key) for key in CELL}
-    random_start = F.array(*(F.xxhash64(F.lit(SEED), F.lit(axis), "user_id") / 2.0**63 for axis in range(rank)))
-    start = cells.select("user_id").distinct().withColumn("factors", random_start)
-    # With implicit values, the cells without a row count too, through the moments of the whole other side.
-    measures = {"moments": _moments(rank)} if implicit else {}
-    fitted = [scratch.save(start, **measures)]
-    with default_settings(cells.sparkSession, REUSE_COMPILED_CODE):
-        for other, key in [CELL, CELL[::-1]] * iterations:
-            known = lookup(cells, fitted[-1].rows, other).drop(other)
-            equations = salts[key].per_key(known, partial(_normal_equations, key=key, rank=rank, implicit=implicit))
-            solve = _solver(_symmetric(fitted[-1].measures.get("moments", 0.0), rank), regularization)
-            fitted.append(scratch.save(equations.select(key, solve("n", "left", "right").alias("factors")), **measures))
-            if len(fitted) > 2:
-                fitted.pop(0).discard()
-    items, users = fitted
-    return users.rows, items.rows
-
-
-def _moments(rank: int, weight: str = "1") -> Column:
-    """Aggregate ``factors`` to the upper triangle of the sum of their weighted outer products."""
-    products = (f"zeroifnull(sum({weight} * factors[{i}] * factors[{j}]))" for i in range(rank) for j in range(i, rank))
+    return alternate(cells, regularization, implicit, rank, iterations, SEED)
+
+
+def _moments(rank: int) -> Column:
+    """Aggregate ``factors`` to the upper triangle of the sum of their outer products."""
+    products = (f"zeroifnull(sum(factors[{i}] * factors[{j}]))" for i in range(rank) for j in range(i, rank))
     return F.expr(f"array({', '.join(products)})")
 
 
-def _symmetric(triangle: Sequence[float] | float, rank: int) -> np.ndarray:
+def _symmetric(triangle: Sequence[float], rank: int) -> np.ndarray:
     matrix, upper = np.zeros((rank, rank)), np.triu_indices(rank)
     matrix[upper] = matrix.T[upper] = triangle
     return matrix
 
 
-def _normal_equations(known: DataFrame, key: str, rank: int, implicit: bool) -> DataFrame:
-    """The two sides of each id's equations. An implicit value is the extra confidence in a preference of 1."""
-    weight, target = ("value", "(1 + value)") if implicit else ("1", "value")
-    right = F.expr(f"array({', '.join(f'sum({target} * factors[{i}])' for i in range(rank))})")
-    return known.groupBy(key).agg(F.count("*").alias("n"), _moments(rank, weight).alias("left"), right.alias("right"))
-
-
-def _solver(background: np.ndarray, regularization: float) -> Callable[..., Column]:
-    """Solves many ids' equations at once. ``background`` is what all cells, rated or not, add to the left side."""
-    rank, (rows, columns) = len(background), np.triu_indices(len(background))
-
-    @F.arrow_udf("array<double>")
-    def solve(n: pa.Array, left: pa.Array, right: pa.Array) -> pa.Array:
-        matrices = np.zeros((len(n), rank, rank))
-        matrices[:, rows, columns] = matrices[:, columns, rows] = left.flatten().to_numpy().reshape(len(n), -1)
-        matrices += background + regularization * n.to_numpy()[:, None, None] * np.eye(rank)
-        factors = np.linalg.solve(matrices, right.flatten().to_numpy().reshape(len(n), rank, 1))
-        return pa.ListArray.from_arrays(np.arange(0, factors.size + 1, rank, dtype=np.int32), factors.ravel())
-
-    return solve
-
-
 @dataclass(frozen=True)
 class FactorModel:
     """Predicts a rating as the bias baseline plus the product of the user's tastes and the item's traits."""
@@ -123,13 +84,13 @@ def recommend_by_factors(ratings: DataFrame, k: int = 10) -> DataFrame:
     """
     seen = _audience(ratings)
     users, items = factorize(seen, regularization=0.3, implicit=True)
-    tastes = scratch.save(users, n=F.count("*"), length=F.avg(F.sqrt(dot("factors", "factors"))))
+    n_users, usual_length = users.agg(F.count("*"), F.avg(F.sqrt(dot("factors", "factors")))).first()
     # The prior becomes one more factor. Giving the users' side their usual length keeps the search's bound tight.
-    scale = tastes.measures["length"] or 1.0
-    prior = F.col("n") / (max(tastes.measures["n"], 1) * scale)
+    scale = usual_length or 1.0
+    prior = F.col("n") / (max(n_users, 1) * scale)
     items = items.join(count_by_key(seen, "item_id"), "item_id")
     return best_unseen(
-        tastes.rows.withColumn("factors", F.array_append("factors", scale)),
+        users.withColumn("factors", F.array_append("factors", scale)),
         items.select("item_id", F.array_append("factors", prior).alias("factors")),
         seen,
         k,

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tallygraph.operators.graph import centrality, structure
+from tallygraph.operators.models import factors
 from tallygraph.plans import refresh, refresh_sql
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, deliver, frame, numbered, rows_of, settings
@@ -49,3 +50,10 @@ def test_a_large_delivery_refreshes_pairs_without_shuffling_them_one_by_one(spar
         changed = refresh.incremental_pair_similarity(spark, inputs, tmp_path / "store")
     assert moved["rows"] < assert_matches_sql(changed, inputs, refresh_sql.INCREMENTAL_PAIR_SIMILARITY) / 2
     assert refresh.incremental_pair_similarity(spark, inputs, tmp_path / "store").isEmpty()
+
+
+def test_factorizing_shuffles_the_cells_only_once(spark):
+    cells = frame(spark, random_ratings(500, 200, 40), "ratings").selectExpr("user_id", "item_id", "rating AS value")
+    with traffic(spark) as moved:
+        assert [side.count() for side in factors.factorize(cells, 0.1, implicit=False)] == [500, 200]
+    assert moved["rows"] < 2 * 20_000
