@@ -36,19 +36,22 @@ def best_unseen(users: DataFrame, items: DataFrame, seen: DataFrame, k: int, blo
     measured = scratch.save(items.withColumn("length", length), longest=F.max("length"))
     catalogue = with_place(measured.rows, [F.desc("length"), "item_id"])
     catalogue = catalogue.withColumn("block", truncating_divide(F.col("place") - 1, F.lit(block_size)))
-    hidden = lookup(seen, catalogue.select("item_id", "block"), "item_id").select("user_id", "block", "item_id")
     shard = F.pmod(F.xxhash64("user_id"), F.lit(max(shuffle_width(users), users.count() // _USERS_PER_TILE)))
     users = users.select("user_id", "factors", shard.alias("shard"))
 
-    def best_among(blocks: str, askers: DataFrame) -> DataFrame:
-        return _best_in_tiles(askers, catalogue.where(blocks), hidden.where(blocks), k)
+    def best_among(blocks: str, askers: DataFrame, rated: DataFrame) -> DataFrame:
+        offered = catalogue.where(blocks)
+        hidden = lookup(rated, scratch.sized(offered.select("item_id", "block")), "item_id")
+        return _best_in_tiles(askers, offered, hidden, k)
 
-    first = scratch.materialize(best_among("block = 0", users.withColumn("block", F.lit(0).cast("long"))))
+    first = scratch.materialize(best_among("block = 0", users.withColumn("block", F.lit(0).cast("long")), seen))
     bars = first.groupBy("user_id").agg(F.when(F.count("*") == k, F.min("affinity") - 1e-9).alias("bar"))
-    last_block = _last_block_reaching(F.try_divide("bar", length), catalogue, measured.measures["longest"] or 1.0)
-    further = users.join(bars, "user_id", "left").withColumn("last", last_block).where("last > 0")
-    further = further.select(*users.columns, F.explode(F.sequence(F.lit(1), "last")).alias("block"))
-    found = first.union(best_among("block > 0", scratch.materialize(further)))
+    last_block = _last_block_reaching(F.try_divide("bar", "length"), catalogue, measured.measures["longest"] or 1.0)
+    lasts = users.select("user_id", length.alias("length")).join(bars, "user_id", "left")
+    lasts = scratch.materialize(lasts.select("user_id", last_block.alias("last")).where("last > 0"))
+    further = users.join(lasts, "user_id").select(*users.columns, F.expr("explode(sequence(1, last)) AS block"))
+    rated = lookup(seen, lasts, "user_id", "left_semi")
+    found = first.union(best_among("block > 0", scratch.materialize(further), rated))
     ranked = top_k_per_group(found, "user_id", [F.desc("affinity"), "item_id"], k)
     return ranked.select("user_id", "place", "item_id", "affinity")
 

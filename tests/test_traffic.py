@@ -57,3 +57,9 @@ def test_factorizing_shuffles_the_cells_only_once(spark):
     with traffic(spark) as moved:
         assert [side.count() for side in factors.factorize(cells, 0.1, implicit=False)] == [500, 200]
     assert moved["rows"] < 2 * 20_000
+
+
+def test_recommending_shuffles_the_ratings_less_than_once_per_iteration(spark):
+    with traffic(spark) as moved:
+        assert len(rows_of(factors.recommend_by_factors(frame(spark, random_ratings(500, 200, 40), "ratings")))) == 5000
+    assert moved["rows"] < factors.ITERATIONS * 20_000
