@@ -63,3 +63,9 @@ def test_recommending_shuffles_the_ratings_less_than_once_per_iteration(spark):
     with traffic(spark) as moved:
         assert len(rows_of(factors.recommend_by_factors(frame(spark, random_ratings(500, 200, 40), "ratings")))) == 5000
     assert moved["rows"] < factors.ITERATIONS * 20_000
+
+
+def test_finding_neighbours_shuffles_the_ratings_less_than_once_per_iteration(spark):
+    with traffic(spark) as moved:
+        assert len(rows_of(factors.neighbors_by_factors(frame(spark, random_ratings(500, 200, 40), "ratings")))) == 2000
+    assert moved["rows"] < factors.ITERATIONS * 20_000
