@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tallygraph.operators.graph import centrality, structure
-from tallygraph.operators.models import factors
+from tallygraph.operators.models import factors, links
 from tallygraph.plans import refresh, refresh_sql
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, deliver, frame, numbered, rows_of, settings
@@ -69,3 +69,12 @@ def test_finding_neighbours_shuffles_the_ratings_less_than_once_per_iteration(sp
     with traffic(spark) as moved:
         assert len(rows_of(factors.neighbors_by_factors(frame(spark, random_ratings(500, 200, 40), "ratings")))) == 2000
     assert moved["rows"] < factors.ITERATIONS * 20_000
+
+
+def test_link_suggestions_travel_as_lists_whose_length_does_not_matter(spark):
+    edges = frame(spark, random_links(400, 6000), "edges")
+    with traffic(spark) as moved:
+        whole = rows_of(links.suggest_links(edges))
+    assert moved["rows"] < 30 * 6000
+    with settings(spark, {"spark.tallygraph.membersPerBlock": "31"}):
+        assert_same_rows(links.suggest_links(edges), whole)
