@@ -9,11 +9,12 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.functions.measures import cosine
-from tallygraph.operators.combining import combine_in_ranges
+from tallygraph.operators.combining import Columns, add_up, combine_in_ranges
 from tallygraph.operators.graph.structure import connected_components
 from tallygraph.operators.ranking import top_k, top_k_per_group
 from tallygraph.operators.ratings import is_usable, rating_cells, rating_sums
@@ -105,7 +106,7 @@ def supported_cells(cells: DataFrame, min_strength: int) -> DataFrame:
 
 
 def item_pair_similarity(ratings: DataFrame) -> DataFrame:
-    """``item_a, item_b, score, strength`` for every pair of items with a shared rater."""
+    """``item_a, item_b, score, strength`` for every pair of items with a shared rater, in sorted ranges."""
     return score_cells(materialize(rating_cells(ratings))).select(*PAIR, "score", "strength")
 
 
@@ -187,29 +188,35 @@ def pair_correlation(ratings: DataFrame, min_strength: int = MIN_STRENGTH) -> Da
     """The cosine and the Pearson correlation of the pairs above ``min_strength``; null if one side never varies.
 
     All moments are taken about the means within the pair, so neither where the scale lies nor a wild rating outside
-    the pair costs precision. Spark's running moments take no weights. They are therefore found among the users who
-    add equally many combinations, and these few classes are then pooled.
+    the pair costs precision.
     """
     spread = {"low": F.min, "high": F.max, "mean": F.avg, "variance": F.var_pop}
     cells = materialize(rating_cells(ratings, *(measure("rating").alias(name) for name, measure in spread.items())))
-    terms = products(F.col("a"), F.col("b"))
-    moments = {"covariance": F.covar_pop("a.mean", "b.mean"), **{name: F.sum(terms[name]) for name in SUMS}}
+    terms = {**products(F.col("a"), F.col("b")), "ab": F.lit(0.0)}
     for side in "ab":
-        moments[f"low_{side}"], moments[f"high_{side}"] = F.min(f"{side}.low"), F.max(f"{side}.high")
-        moments[f"mean_{side}"] = F.avg(f"{side}.mean")
-        moments[f"variance_{side}"] = F.var_pop(f"{side}.mean") + F.avg(f"{side}.variance")
-    pairs = co_rating_pairs(supported_cells(cells, min_strength), involving="major")
-    classes = pairs.groupBy(*PAIR, terms["strength"]).agg(*(value.alias(name) for name, value in moments.items()))
-
-    n, whole_pair = F.col("strength"), Window.partitionBy(*PAIR)
-    total = F.sum(n).over(whole_pair)
-    offsets = {side: F.col(f"mean_{side}") - F.sum(n * F.col(f"mean_{side}")).over(whole_pair) / total for side in "ab"}
-    centred = classes.withColumns({"total": total, **offsets}).where(F.col("total") > min_strength)
-    pooled = (F.sum(n * F.expr(part)) for part in ("covariance + a * b", "variance_a + a * a", "variance_b + b * b"))
-    varies = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
-    correlation = F.when(varies, F.round(cosine(*pooled), 9)).alias("correlation")
-    scored = cosine_by_key(centred, PAIR, {name: F.col(name) for name in SUMS}, correlation)
-    return scored.select(*PAIR, "strength", "score", "correlation")
+        terms |= {f"{name}_{side}": F.col(f"{side}.{name}") for name in ("low", "high", "mean")}
+        terms[side * 2] = terms["strength"] * F.col(f"{side}.variance")
+    cells = supported_cells(cells, min_strength)
+    parts = pair_terms(co_rating_pairs(cells, involving="major"), terms)
+    pooled = combine_in_ranges(parts, PAIR, partial(draw_pairs, cells, "major"), _pool_moments)
+    strong = pooled.where(F.col("strength") > min_strength)
+    varies = (F.col("low_a") < F.col("high_a")) & (F.col("low_b") < F.col("high_b"))
+    correlation = F.when(varies, F.round(cosine(F.col("ab"), F.col("aa"), F.col("bb")), 9))
+    return with_score(strong).select(*PAIR, "strength", "score", correlation.alias("correlation"))
+
+
+def _pool_moments(parts: Columns, starts: np.ndarray) -> Columns:
+    """Merge the parts of each pair. ``aa``, ``ab`` and ``bb`` sum the products of deviations from a part's means."""
+    n, offsets = parts["strength"], {}
+    pooled = add_up({name: parts[name] for name in SUMS}, starts)
+    for side in "ab":
+        low, high, mean = (f"{name}_{side}" for name in ("low", "high", "mean"))
+        pooled[low], pooled[high] = np.minimum.reduceat(parts[low], starts), np.maximum.reduceat(parts[high], starts)
+        pooled[mean] = np.add.reduceat(n * parts[mean], starts) / pooled["strength"]
+        offsets[side] = parts[mean] - np.repeat(pooled[mean], np.diff(starts, append=len(n)))
+    for name in ("aa", "ab", "bb"):
+        pooled[name] = np.add.reduceat(parts[name] + n * offsets[name[0]] * offsets[name[1]], starts)
+    return {name: pooled[name] for name in parts}
 
 
 def sampled_co_ratings(cells: DataFrame, min_strength: int, error: float) -> DataFrame:

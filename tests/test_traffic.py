@@ -6,7 +6,8 @@ import pytest
 
 from tallygraph.operators.graph import centrality, structure
 from tallygraph.operators.models import factors, links
-from tallygraph.plans import refresh, refresh_sql
+from tallygraph.plans import refresh, refresh_sql, similarity
+from tallygraph.plans.similarity_sql import ITEM_PAIR_CORRELATION
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, deliver, frame, numbered, rows_of, settings
 from tests.traffic import traffic
@@ -78,3 +79,12 @@ def test_link_suggestions_travel_as_lists_whose_length_does_not_matter(spark):
     assert moved["rows"] < 30 * 6000
     with settings(spark, {"spark.tallygraph.membersPerBlock": "31"}):
         assert_same_rows(links.suggest_links(edges), whole)
+
+
+def test_correlation_does_not_shuffle_moments_pair_by_pair(spark, tmp_path):
+    inputs = deliver(tmp_path, ratings=random_ratings(20, 2000, 100) + random_ratings(200, 6, 4) * 2)
+    with settings(spark, {"spark.tallygraph.rowsPerRun": "5000"}):
+        assert assert_matches_sql(similarity.item_pair_correlation(spark, inputs), inputs, ITEM_PAIR_CORRELATION)
+        with traffic(spark) as moved:
+            n_pairs = len(rows_of(similarity.item_pair_correlation(spark, inputs, min_strength=0)))
+    assert moved["rows"] < n_pairs / 2
