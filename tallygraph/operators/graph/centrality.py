@@ -79,13 +79,14 @@ def sampled_betweenness(edges: DataFrame, error: float = 0.05, max_depth: int =
     lies (Geisberger, Sanders and Schultes, 2008), which keeps the neighbours of a source from being overrated.
     """
     with Graph(both_ways(undirected(edges))) as graph:
-        sources = scratch.materialize(_draw_sources(graph, round((3 * _SOURCE_DEVIATION / error) ** 2), max_depth))
-        credits = path_credits(Blocks(graph), sources, max_depth)
+        blocks = Blocks(graph)
+        sources = scratch.materialize(_draw_sources(blocks, round((3 * _SOURCE_DEVIATION / error) ** 2), max_depth))
+        credits = path_credits(blocks, sources, max_depth)
     share = 2 * F.col("credit") / max(graph.n_nodes * (graph.n_nodes - 1.0), 1.0)
     return credits.select("node_id", share.alias("approx_betweenness"))
 
 
-def _draw_sources(graph: Graph, n_sources: int, max_depth: int) -> DataFrame:
+def _draw_sources(blocks: Blocks, n_sources: int, max_depth: int) -> DataFrame:
     """``node_id, chance`` of at most ``n_sources`` nodes, each drawn in proportion to the credit that it hands out.
 
     That credit is the number of inner nodes on the paths from the source, which sketches of its reach foretell. Every
@@ -96,8 +97,9 @@ def _draw_sources(graph: Graph, n_sources: int, max_depth: int) -> DataFrame:
     inner = F.aggregate(F.slice("reach", 2, max_depth), F.lit(0.0), lambda total, near: total + reached - near)
     # A large sketch may overlook a few far nodes, so a source with such a sketch is never ruled out.
     load = F.greatest(inner, (reached > _EXACT_REACH).cast("double")).alias("load")
-    loads = reach_by_hops(graph, max_depth, _REACH_PRECISION).select("node_id", load).where("load > 0")
-    loads = scratch.save(loads.join(_surroundings(graph), "node_id"), total=F.sum("load"))
+    with blocks.as_graph() as graph:
+        loads = reach_by_hops(graph, max_depth, _REACH_PRECISION).select("node_id", load).where("load > 0")
+    loads = scratch.save(loads.join(_surroundings(blocks.graph), "node_id"), total=F.sum("load"))
     chance = F.least(F.col("load") * n_sources / (loads.measures["total"] or 1.0), F.lit(1.0))
     order = ["hub", "near", F.xxhash64("node_id"), "node_id"]
     ranked = with_place(loads.rows.withColumn("chance", chance.cast("decimal(20,18)")), order, {"so_far": "chance"})

@@ -24,6 +24,9 @@ class Graph:
     is the number of real self-loops. Use the graph in a ``with`` block, which releases the cached links.
     """
 
+    # The columns of ``nodes`` that ``send`` needs in a state, beside ``node_id``.
+    address: tuple[str, ...] = ()
+
     def __init__(self, edges: DataFrame):
         self.spark = edges.sparkSession
         edges = directed(edges)

@@ -8,24 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.operators.graph.edges import directed
+from tallygraph.operators.graph.locality import BlockedGraph, Blocks
 from tallygraph.operators.graph.messaging import Graph, iterate, own_value
 
 
-def reach_by_hops(backward: Graph, max_hops: int, precision: int) -> DataFrame:
+def reach_by_hops(backward: Graph | BlockedGraph, max_hops: int, precision: int) -> DataFrame:
     """``node_id`` and the array ``reach``, whose element h is the number of nodes within h hops, itself included.
 
     ``backward`` has the edges reversed. The array ends early if no sketch changes any more.
     """
     sketch, so_far = F.hll_union_agg("sketch"), own_value("reach")
+    address = [own_value(column).alias(column) for column in backward.address]
     grown = [
+        *address,
         sketch.alias("sketch"),
         F.array_append(so_far, F.greatest(F.hll_sketch_estimate(sketch), F.element_at(so_far, -1))).alias("reach"),
-        (sketch != own_value("sketch")).alias("changed"),
+        (F.xxhash64(sketch) != own_value("xxhash64(sketch)")).alias("changed"),
     ]
     one_hop = (
         backward.send(backward.nodes())
         .groupBy("node_id")
         .agg(
+            *address,
             F.hll_sketch_agg("sender", precision).alias("sketch"),
             F.array(F.lit(1), F.count("*")).alias("reach"),
             F.lit(True).alias("changed"),
@@ -53,7 +57,7 @@ def separation_profile(edges: DataFrame, max_hops: int = 10, precision: int = 9)
         F.coalesce(F.sum(F.coalesce(F.get(reach, hops), F.element_at(reach, -1))), F.lit(0))
         for hops in range(max_hops + 1)
     ]
-    with _backward(edges) as graph:
+    with _backward(edges) as plain, Blocks(plain).as_graph() as graph:
         profile = reach_by_hops(graph, max_hops, precision).agg(F.array(*totals).alias("totals"))
     return profile.select(F.posexplode("totals").alias("hops", "approx_pairs"))
 

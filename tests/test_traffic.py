@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from tallygraph.operators.graph import centrality, structure
+from tallygraph.operators.graph import centrality, locality, reach, structure
+from tallygraph.operators.graph.messaging import Graph
 from tallygraph.operators.models import factors, links
 from tallygraph.plans import refresh, refresh_sql, similarity
 from tallygraph.plans.similarity_sql import ITEM_PAIR_CORRELATION
@@ -88,3 +89,14 @@ def test_correlation_does_not_shuffle_moments_pair_by_pair(spark, tmp_path):
         with traffic(spark) as moved:
             n_pairs = len(rows_of(similarity.item_pair_correlation(spark, inputs, min_strength=0)))
     assert moved["rows"] < n_pairs / 2
+
+
+def test_sketches_are_united_within_neighbourhoods_before_they_travel(spark):
+    ids = random.Random(1).sample(range(6000), 6000)
+    edges = [(ids[n], ids[n // 100 * 100 + (n + step**2) % 100]) for n in range(6000) for step in range(1, 21)]
+    with Graph(frame(spark, edges, "edges")) as plain, locality.Blocks(plain).as_graph() as blocked:
+        with traffic(spark) as scattered:
+            expected = rows_of(reach.reach_by_hops(plain, 3, 11))
+        with traffic(spark) as together:
+            assert_same_rows(reach.reach_by_hops(blocked, 3, 11), expected)
+    assert together["rows"] < scattered["rows"] / 2
