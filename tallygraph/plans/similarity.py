@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallygraph.operators import associations, recommend, similarity
 from tallygraph.operators.ranking import top_k
 from tallygraph.operators.ratings import actual_ratings, hold_out, rating_cells
-from tallygraph.operators.similarity import MIN_SCORE, MIN_STRENGTH, PAIR
+from tallygraph.operators.similarity import MIN_SCORE, MIN_STRENGTH
 from tallygraph.plans.common import ITEM, TOP, Output, item_names, output_folder
 from tallygraph.scratch import materialize
 from tallygraph.sources.inputs import Inputs, read_table
@@ -21,7 +21,7 @@ def item_pair_similarity(spark: SparkSession, inputs: Inputs, output: Output = N
     Reads ``ratings``.
     """
     pairs = similarity.item_pair_similarity(read_table(spark, inputs, "ratings"))
-    return write_table(laid_out(pairs, *PAIR), f"{output_folder(spark, output)}/table")
+    return write_table(pairs, f"{output_folder(spark, output)}/table")
 
 
 def similar_items_from_table(

@@ -2,13 +2,14 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallygraph.operators.graph import centrality, locality, reach, structure
 from tallygraph.operators.graph.messaging import Graph
 from tallygraph.operators.models import factors, links
 from tallygraph.plans import refresh, refresh_sql, similarity
-from tallygraph.plans.similarity_sql import ITEM_PAIR_CORRELATION
+from tallygraph.plans.similarity_sql import ITEM_PAIR_CORRELATION, ITEM_PAIR_SIMILARITY
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, deliver, frame, numbered, rows_of, settings
 from tests.traffic import traffic
@@ -100,3 +101,14 @@ def test_sketches_are_united_within_neighbourhoods_before_they_travel(spark):
         with traffic(spark) as together:
             assert_same_rows(reach.reach_by_hops(blocked, 3, 11), expected)
     assert together["rows"] < scattered["rows"] / 2
+
+
+def test_pairs_reach_their_sorted_files_without_being_shuffled_one_by_one(spark, tmp_path):
+    extremes = [(0, item, 2, None) for item in (-(2**63), 2**40, 2**63 - 1)]
+    inputs = deliver(tmp_path, ratings=random_ratings(20, 2000, 100) + extremes)
+    with settings(spark, {"spark.tallygraph.rowsPerRun": "5000"}), traffic(spark) as moved:
+        pairs = similarity.item_pair_similarity(spark, inputs, tmp_path / "out")
+    assert moved["rows"] < assert_matches_sql(pairs, inputs, ITEM_PAIR_SIMILARITY) / 2
+    files = sorted((tmp_path / "out/table").glob("part-*"))
+    keys = [(row["item_a"], row["item_b"]) for file in files for row in pq.read_table(file).to_pylist()]
+    assert len(files) > 10 and keys == sorted(keys)
