@@ -14,7 +14,7 @@ from tallygraph import scratch
 from tallygraph.operators.blocks import dealt, resident
 from tallygraph.operators.graph.messaging import Graph, iterate, own_value
 from tallygraph.operators.ranking import with_place
-from tallygraph.operators.skew import ROWS_PER_SHARD_SETTING
+from tallygraph.operators.skew import ROWS_PER_SHARD_SETTING, lookup
 
 _MIN_LINKS_PER_TASK = 1 << 14
 _MAX_LINKS_PER_BLOCK = 1 << 18
@@ -43,6 +43,9 @@ class Blocks:
         labelled = nodes.rows.withColumn("label", F.col("node_id"))
         if self._clustered:
             labelled = iterate(labelled, self._relabel, _LABEL_STEPS)
+            # A label is a node. Taking that node's own label joins the parts of a neighbourhood that is still split.
+            onward = labelled.selectExpr("node_id AS label", "label AS next")
+            labelled = lookup(labelled, onward, "label").selectExpr("node_id", "load", "next AS label")
         seats = with_place(labelled, ["label", "node_id"], {"so_far": "load"}).selectExpr(
             "node_id", f"int((so_far - load) div {size}) AS home", f"int(greatest(load div {size}, 1)) AS span"
         )
