@@ -27,6 +27,18 @@ def unpack(packed: bytes) -> list[np.ndarray]:
     return [np.frombuffer(content, dtype).reshape(shape) for dtype, shape, content in pickle.loads(plain)]
 
 
+def pack_bytewise(*arrays: np.ndarray) -> bytes:
+    """Like ``pack``, but with all first bytes together, and so on. That suits numbers that are close but not equal."""
+    planes = (array[..., None].view(np.uint8).T for array in arrays)
+    return pack(np.array([array.dtype.str for array in arrays]), *planes)
+
+
+def unpack_bytewise(packed: bytes) -> list[np.ndarray]:
+    """The arrays that were given to ``pack_bytewise``."""
+    dtypes, *planes = unpack(packed)
+    return [plane.T.copy().view(dtype)[..., 0] for dtype, plane in zip(dtypes, planes)]
+
+
 def dealt(rows: DataFrame, width: int) -> DataFrame:
     """Deal the blocks out in turn to ``width`` partitions. Hashing so few keys would load them unevenly."""
     return rows.repartitionById(width, F.col("block"))

@@ -4,10 +4,15 @@ The cells are dealt into blocks by user, once. A block solves its own users, who
 Every item has one block as its owner. The other blocks report to it what they add to the item's normal equations, and
 it answers with the item's factors. A report is the sums themselves or, where that is shorter, the raters' factors. So
 an owner gets a bounded amount from each block, however popular the item.
+
+Every further block is one more place that an item's factors must reach. A task therefore works through its block slice
+by slice and keeps only what concerns the items, so that more cells make longer blocks rather than more of them.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -15,55 +20,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph import scratch
-from tallygraph.operators.blocks import dealt, pack, resident, unpack
+from tallygraph.operators.blocks import dealt, pack_bytewise, resident, unpack_bytewise
+from tallygraph.operators.combining import rows_per_run
 from tallygraph.operators.ratings import CELL
 from tallygraph.operators.skew import SHARD, Salt
 from tallygraph.shipping import ship_package
 
-_CELLS_PER_BLOCK = 3_000_000
+# There is one block for each core, and more only where a task would otherwise keep too many items in memory.
+_MAX_CELLS_PER_BLOCK = 32_000_000
+_MAX_ITEMS_PER_OWNER = 250_000
+# A cell is worked on with a vector beside it, so it takes the room of several plain rows.
+_ROWS_PER_CELL = 4
 _IDS_PER_SOLVE = 1 << 15
 
-_MESSAGES = "block int, content binary"
+# What concerns a whole block has a negative slice, which sorts it first. A slice modulo the width is its block.
+_SLICES = "slice int, cells binary, users array<long>"
+_MESSAGES = "block int, slice int, content binary"
 # The address under which an owner lists the factors of all its items.
 _RESULT = -1
 
+Batches = Iterable[pa.RecordBatch]
+
 
 def alternate(
     cells: DataFrame, regularization: float, implicit: bool, rank: int, iterations: int, seed: int
 ) -> tuple[DataFrame, DataFrame]:
     """``user_id, factors`` and ``item_id, factors``, after solving items and then users ``iterations`` times."""
-    spark = cells.sparkSession
-    ship_package(spark)
+    ship_package(cells.sparkSession)
     salt = Salt(cells, "user_id")
-    width = max(min(salt.width, spark.sparkContext.defaultParallelism), -(-salt.n_rows // _CELLS_PER_BLOCK))
+    width = _count_blocks(cells, salt)
     model = _Model(rank, regularization, implicit, width, salt.hot_sizes)
-    block = F.pmod(F.pmod(F.xxhash64("user_id"), F.lit(width)) + F.col(SHARD), F.lit(width)).cast("int")
-    placed = salt.scatter(cells, "item_id").select(
-        block.alias("block"), *(F.col(key).cast("long") for key in CELL), F.col("value").cast("double")
-    )
-    indexed = dealt(placed, width).groupBy("block").applyInArrow(_index, "block int, cells binary, users array<long>")
     start = F.transform(
         "users", lambda user: F.array(*(F.xxhash64(F.lit(seed), F.lit(axis), user) / 2.0**63 for axis in range(rank)))
     )
-    with resident(indexed, width) as blocks:
+    with resident(_sliced(cells, salt, width), width, "slice") as blocks:
 
-        def in_blocks(work, answers: DataFrame, schema: str) -> DataFrame:
-            received = dealt(answers.where(F.col("block") != _RESULT), width).groupBy("block")
-            return blocks.select("block", "cells").groupBy("block").cogroup(received).applyInArrow(work, schema)
+        def in_blocks(work, answers: DataFrame, schema: str, *more) -> DataFrame:
+            """Answers join only the head of their block, so ``work`` reads them once and before the cells."""
+            received = dealt(answers.where(F.col("block") != _RESULT), width).selectExpr("block AS to", "content")
+            joined = blocks.join(received.hint("merge"), F.expr("block = to AND slice < 0"), "left")
+            return joined.select("block", "slice", "content", "cells", *more).mapInArrow(work, schema)
 
-        reports = blocks.select("block", "cells", F.flatten(start).alias("start")).mapInArrow(model.begin, _MESSAGES)
+        counted = blocks.drop("users").mapInArrow(model.count_items, _MESSAGES)
+        reports = in_blocks(model.begin, counted, _MESSAGES, F.flatten(start).alias("start"))
         for left in reversed(range(iterations)):
-            answers = dealt(reports, width).groupBy("block").applyInArrow(lambda got: model.answer(got), _MESSAGES)
+            answers = dealt(reports, width).sortWithinPartitions("block", "slice").mapInArrow(model.answer, _MESSAGES)
             if salt.needed or not left:
                 answers = scratch.materialize(answers)
             hot = {}
             if salt.needed:
-                shares = in_blocks(lambda own, got: model.hot_shares(own, got), answers, "id long, sums array<double>")
+                shares = in_blocks(model.hot_shares, answers, "id long, sums array<double>")
                 totals = F.array(*(F.sum(F.col("sums")[term]) for term in range(model.n_terms)))
                 hot = dict(shares.groupBy("id").agg(totals).collect())
             if left:
-                reports = in_blocks(model.reporter(hot), answers, _MESSAGES)
-        users = in_blocks(lambda own, got: model.list_users(own, got, hot), answers, "id long, factors array<double>")
+                reports = in_blocks(partial(model.report, hot), answers, _MESSAGES)
+        users = in_blocks(partial(model.list_users, hot), answers, "id long, factors array<double>")
         items = answers.where(F.col("block") == _RESULT).mapInArrow(_list_items, "id long, factors array<double>")
         users, items = (scratch.materialize(side.toDF(key, "factors")) for key, side in zip(CELL, (users, items)))
     if salt.needed:
@@ -72,25 +83,80 @@ def alternate(
     return users, items
 
 
+def _count_blocks(cells: DataFrame, salt: Salt) -> int:
+    cores = min(salt.width, cells.sparkSession.sparkContext.defaultParallelism)
+    if salt.n_rows <= cores * _MAX_ITEMS_PER_OWNER:
+        return cores
+    n_items = cells.agg(F.approx_count_distinct("item_id")).first()[0]
+    return max(cores, -(-salt.n_rows // _MAX_CELLS_PER_BLOCK), -(-n_items // _MAX_ITEMS_PER_OWNER))
+
+
+def _sliced(cells: DataFrame, salt: Salt, width: int) -> DataFrame:
+    """A row for each slice of the users with their cells, and an empty one as the head of each ``block``."""
+    n_slices = width * (salt.n_rows * _ROWS_PER_CELL // (width * rows_per_run(cells)) + 1)
+    number = F.pmod(F.pmod(F.xxhash64("user_id"), F.lit(n_slices)) + F.col(SHARD), F.lit(n_slices)).cast("int")
+    placed = salt.scatter(cells, "item_id").select(
+        number.alias("slice"), *(F.col(key).cast("long") for key in CELL), F.col("value").cast("double")
+    )
+    slices = placed.repartitionById(n_slices, F.col("slice")).groupBy("slice").applyInArrow(_index, _SLICES)
+    heads = cells.sparkSession.range(-width, 0, numPartitions=1).selectExpr("int(id) AS slice")
+    return slices.unionByName(heads, allowMissingColumns=True).withColumn("block", F.pmod("slice", F.lit(width)))
+
+
 def _index(cells: pa.Table) -> pa.Table:
+    cells = cells.sort_by([(key, "ascending") for key in CELL])
     users, raters = np.unique(cells["user_id"].to_numpy(), return_inverse=True)
     items, rated = np.unique(cells["item_id"].to_numpy(), return_inverse=True)
-    packed = pack(users, items, raters.astype(np.int32), rated.astype(np.int32), cells["value"].to_numpy())
-    return pa.table({"block": cells["block"][:1], "cells": [packed], "users": [users]})
+    packed = pack_bytewise(users, items, raters.astype(np.int32), rated.astype(np.int32), cells["value"].to_numpy())
+    return pa.table({"slice": cells["slice"][:1], "cells": [packed], "users": [users]})
 
 
-class _Block:
-    """The sorted ids of a block and, for each cell, the places of its rater and its rated item among them."""
+def _by_block(batches: Batches) -> Iterator[tuple[int, list[pa.RecordBatch], Batches]]:
+    """Each block's number, its leading rows of negative slices, and a stream of its other rows or else ``()``."""
+    rows = (batch.slice(n, 1) for batch in batches for n in range(len(batch)))
+    for number, own in groupby(rows, lambda row: row["block"][0].as_py()):
+        heads, rest = [], ()
+        for row in own:
+            if row["slice"][0].as_py() >= 0:
+                rest = chain([row], own)
+                break
+            heads.append(row)
+        yield number, heads, rest
+
 
-    def __init__(self, row: pa.Table | pa.RecordBatch):
-        self.number = row["block"][0].as_py()
-        self.users, self.items, raters, rated, self.values = unpack(row["cells"][0].as_py())
+class _Slice:
+    """The sorted ids of a slice and, for each cell, the places of its rater and its rated item among them."""
+
+    def __init__(self, row: pa.RecordBatch):
+        self.row, self.number = row, row["slice"][0].as_py()
+        self.users, self.items, raters, rated, self.values = unpack_bytewise(row["cells"][0].as_py())
         self.raters, self.rated = raters.astype(np.intp), rated.astype(np.intp)
 
 
+class _Block:
+    """The sorted items of a block, which of them it reports as sums, and their factors. The slices can be read once."""
+
+    def __init__(self, number: int, answers: list[pa.RecordBatch], rows: Batches):
+        self.number, self.slices = number, map(_Slice, rows)
+        answers.sort(key=lambda row: row["content"][0].as_py())
+        parts = [_content(answers.pop()) for _ in range(len(answers))]
+        self.items = np.sort(np.concatenate([part[0] for part in parts]))
+        self.summed, self.background = np.empty(len(self.items), bool), 0.0
+        self.traits = np.empty((len(self.items), parts[0][2].shape[1]))
+        while parts:
+            ids, summed, traits, moments = parts.pop()
+            places = np.searchsorted(self.items, ids)
+            self.summed[places], self.traits[places] = summed, traits
+            self.background += moments
+
+
+def _blocks(batches: Batches) -> Iterator[_Block]:
+    return (_Block(number, answers, rows) for number, answers, rows in _by_block(batches) if rows)
+
+
 @dataclass(frozen=True)
 class _Model:
-    """The arithmetic within tasks. ``hot_sizes`` counts the cells of the few users that are spread over blocks."""
+    """The arithmetic within tasks. ``hot_sizes`` counts the cells of the few users that are spread over slices."""
 
     rank: int
     regularization: float
@@ -103,88 +169,98 @@ class _Model:
         """The equations of an id are its number of cells, the right side, and the upper triangle of the left."""
         return 1 + self.rank + self.rank * (self.rank + 1) // 2
 
-    def begin(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_items(self, batches: Batches) -> Batches:
+        """Tell each block its items, still without factors, and for which of them sums are the shorter report."""
+        for number, _, rows in _by_block(batches):
+            items, counts = np.empty(0, np.int64), np.empty(0)
+            for cells in map(_Slice, rows):
+                items, places = np.unique(np.r_[items, cells.items], return_inverse=True)
+                counts = np.bincount(places, np.r_[counts, np.bincount(cells.rated)])
+            summed = counts * self.rank > self.n_terms
+            yield _message(number, number - self.width, items, summed, np.empty((len(items), 0)), np.empty((0, 0)))
+
+    def begin(self, batches: Batches) -> Batches:
         """The reports from the users' ``start`` factors."""
-        for row in (batch.slice(n, 1) for batch in batches for n in range(len(batch))):
-            yield from self._report(_Block(row), row["start"].flatten().to_numpy().reshape(-1, self.rank)).to_batches()
-
-    def reporter(self, hot: dict[int, list[float]]):
-        """The step that solves a block's users from the owners' answers, and reports again."""
-
-        def report(own: pa.Table, answers: pa.Table) -> pa.Table:
-            if not len(own):
-                return _messages([], [])
-            block = _Block(own)
-            return self._report(block, self._solve_users(block, answers, hot))
+        for block in _blocks(batches):
+            starts = ((cells, cells.row["start"].flatten().to_numpy().reshape(-1, self.rank)) for cells in block.slices)
+            yield from self._report(block, starts)
 
-        return report
+    def report(self, hot: dict[int, list[float]], batches: Batches) -> Batches:
+        """Solve a block's users from the owners' answers, and report again."""
+        for block in _blocks(batches):
+            yield from self._report(block, self._solve_users(block, hot))
 
-    def answer(self, reports: pa.Table) -> pa.Table:
+    def answer(self, batches: Batches) -> Batches:
         """Solve an owner's items, and tell each block the factors of those that it has."""
-        parts = sorted((unpack(content.as_py()) for content in reports["content"]), key=lambda part: int(part[0]))
-        items = np.unique(np.concatenate([part[1] for part in parts]))
-        equations, background = np.zeros((len(items), self.n_terms)), 0.0
-        for _, ids, summed, sums, rated, raters, tastes, values, moments in parts:
-            added = self._equations(rated, len(ids), tastes, raters, values)
-            added[summed] = sums
-            equations[np.searchsorted(items, ids)] += added
-            background += moments
-        traits = self._solve(equations, background)
-        moments = traits.T @ traits
-        wanted = {**{int(part[0]): part[1] for part in parts}, _RESULT: items}
-        return _messages(wanted, [pack(ids, traits[np.searchsorted(items, ids)], moments) for ids in wanted.values()])
-
-    def hot_shares(self, own: pa.Table, answers: pa.Table) -> pa.Table:
-        """What a block adds to the equations of the hot users."""
-        if not len(own):
-            return _vectors([], np.empty((0, self.n_terms)), "sums")
-        block = _Block(own)
-        is_hot = np.isin(block.users, list(self.hot_sizes))
-        return _vectors(block.users[is_hot], self._user_equations(block, answers)[0][is_hot], "sums")
-
-    def list_users(self, own: pa.Table, answers: pa.Table, hot: dict[int, list[float]]) -> pa.Table:
-        """The factors of a block's users. A hot user is listed alike by each of its blocks."""
-        if not len(own):
-            return _vectors([], np.empty((0, self.rank)))
-        block = _Block(own)
-        return _vectors(block.users, self._solve_users(block, answers, hot))
-
-    def _report(self, block: _Block, tastes: np.ndarray) -> pa.Table:
-        shares = np.ones(len(block.users))
-        for place in np.flatnonzero(np.isin(block.users, list(self.hot_sizes))):
-            shares[place] = np.count_nonzero(block.raters == place) / self.hot_sizes[block.users[place]]
-        moments = tastes.T * shares @ tastes
-        summed = np.bincount(block.rated) * self.rank > self.n_terms
-        sum_of, in_sum = summed.cumsum() - 1, summed[block.rated]
-        sums = self._equations(
-            sum_of[block.rated[in_sum]], summed.sum(), tastes, block.raters[in_sum], block.values[in_sum]
-        )
+        for number, heads, singles in _by_block(batches):
+            wanted = {row["slice"][0].as_py() % self.width: _content(row)[:2] for row in heads}
+            items = np.unique(np.concatenate([ids for ids, _ in wanted.values()]))
+            equations, background = np.zeros((len(items), self.n_terms)), 0.0
+            while heads:
+                ids, summed, sums, moments = _content(heads.pop())
+                equations[np.searchsorted(items, ids[summed])] += sums
+                background += moments
+            for ids, rated, tastes, raters, values in map(_content, singles):
+                equations[np.searchsorted(items, ids)] += self._equations(rated, len(ids), tastes, raters, values)
+            traits = self._solve(equations, background)
+            moments = traits.T @ traits
+            for block, (ids, summed) in wanted.items():
+                yield _message(block, number - self.width, ids, summed, traits[np.searchsorted(items, ids)], moments)
+            yield _message(_RESULT, number - self.width, items, traits)
+
+    def hot_shares(self, batches: Batches) -> Batches:
+        """What each slice adds to the equations of the hot users."""
+        for block in _blocks(batches):
+            for cells in block.slices:
+                if (is_hot := np.isin(cells.users, list(self.hot_sizes))).any():
+                    yield _vectors(cells.users[is_hot], self._user_equations(block, cells)[is_hot], "sums")
+
+    def list_users(self, hot: dict[int, list[float]], batches: Batches) -> Batches:
+        """The factors of a block's users. A hot user is listed alike by each of its slices."""
+        for block in _blocks(batches):
+            yield from (_vectors(cells.users, tastes) for cells, tastes in self._solve_users(block, hot))
+
+    def _report(self, block: _Block, solved: Iterator[tuple[_Slice, np.ndarray]]) -> Batches:
+        """Single raters' factors leave with their slice. Sums leave once, when the whole block is added up."""
         owners = (block.items.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(int) % self.width
-        loose, contents = np.flatnonzero(~in_sum), []
-        loose = loose[np.argsort(block.rated[loose], kind="stable")]
-        for items, places in zip(self._by_owner(owners), self._by_owner(owners[block.rated[loose]])):
-            cells = loose[places]
-            needed, raters = np.unique(block.raters[cells], return_inverse=True)
-            totals = summed[items], sums[sum_of[items[summed[items]]]]
-            singles = np.searchsorted(items, block.rated[cells]), raters, tastes[needed], block.values[cells]
-            contents.append(pack(np.array(block.number), block.items[items], *totals, *singles, moments))
-        return _messages(range(self.width), contents)
+        sum_of, sums, moments = block.summed.cumsum() - 1, np.zeros((block.summed.sum(), self.n_terms)), 0.0
+        for cells, tastes in solved:
+            shares = np.ones(len(cells.users))
+            for place in np.flatnonzero(np.isin(cells.users, list(self.hot_sizes))):
+                shares[place] = np.count_nonzero(cells.raters == place) / self.hot_sizes[cells.users[place]]
+            moments += tastes.T * shares @ tastes
+            places = np.searchsorted(block.items, cells.items)
+            summed = block.summed[places]
+            in_sum = summed[cells.rated]
+            rated = (summed.cumsum() - 1)[cells.rated[in_sum]]
+            sums[sum_of[places[summed]]] += self._equations(
+                rated, summed.sum(), tastes, cells.raters[in_sum], cells.values[in_sum]
+            )
+            loose = np.flatnonzero(~in_sum)
+            for owner, chosen in enumerate(self._by_owner(owners[places[cells.rated[loose]]])):
+                if len(singles := loose[chosen]):
+                    items, rated = np.unique(cells.rated[singles], return_inverse=True)
+                    needed, raters = np.unique(cells.raters[singles], return_inverse=True)
+                    content = cells.items[items], rated, tastes[needed], raters, cells.values[singles]
+                    yield _message(owner, cells.number, *content)
+        for owner, items in enumerate(self._by_owner(owners)):
+            summed = block.summed[items]
+            content = block.items[items], summed, sums[sum_of[items[summed]]], moments
+            yield _message(owner, block.number - self.width, *content)
 
     def _by_owner(self, owners: np.ndarray) -> list[np.ndarray]:
         return np.split(np.argsort(owners, kind="stable"), np.bincount(owners, minlength=self.width).cumsum()[:-1])
 
-    def _user_equations(self, block: _Block, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        traits, background = np.empty((len(block.items), self.rank)), 0.0
-        for ids, factors, moments in map(unpack, sorted(answers["content"].to_pylist())):
-            traits[np.searchsorted(block.items, ids)] = factors
-            background += moments
-        return self._equations(block.raters, len(block.users), traits, block.rated, block.values), background
+    def _user_equations(self, block: _Block, cells: _Slice) -> np.ndarray:
+        traits = block.traits[np.searchsorted(block.items, cells.items)]
+        return self._equations(cells.raters, len(cells.users), traits, cells.rated, cells.values)
 
-    def _solve_users(self, block: _Block, answers: pa.Table, hot: dict[int, list[float]]) -> np.ndarray:
-        equations, background = self._user_equations(block, answers)
-        for place in np.flatnonzero(np.isin(block.users, list(hot))):
-            equations[place] = hot[block.users[place]]
-        return self._solve(equations, background)
+    def _solve_users(self, block: _Block, hot: dict[int, list[float]]) -> Iterator[tuple[_Slice, np.ndarray]]:
+        for cells in block.slices:
+            equations = self._user_equations(block, cells)
+            for place in np.flatnonzero(np.isin(cells.users, list(hot))):
+                equations[place] = hot[cells.users[place]]
+            yield cells, self._solve(equations, block.background)
 
     def _equations(
         self, ids: np.ndarray, n_ids: int, factors: np.ndarray, others: np.ndarray, values: np.ndarray
@@ -217,15 +293,20 @@ class _Model:
         return np.concatenate(factors)
 
 
-def _list_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_items(batches: Batches) -> Batches:
     for content in (content for batch in batches for content in batch["content"]):
-        yield from _vectors(*unpack(content.as_py())[:2]).to_batches()
+        yield _vectors(*unpack_bytewise(content.as_py()))
+
+
+def _message(block: int, sender: int, *arrays: np.ndarray) -> pa.RecordBatch:
+    address = {"block": pa.array([block], pa.int32()), "slice": pa.array([sender], pa.int32())}
+    return pa.record_batch({**address, "content": [pack_bytewise(*arrays)]})
 
 
-def _messages(blocks: Sequence[int], contents: Sequence[bytes]) -> pa.Table:
-    return pa.table({"block": pa.array(list(blocks), pa.int32()), "content": pa.array(contents, pa.binary())})
+def _content(message: pa.RecordBatch) -> list[np.ndarray]:
+    return unpack_bytewise(message["content"][0].as_py())
 
 
-def _vectors(ids: Sequence[int], matrix: np.ndarray, name: str = "factors") -> pa.Table:
+def _vectors(ids: Sequence[int], matrix: np.ndarray, name: str = "factors") -> pa.RecordBatch:
     offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
-    return pa.table({"id": pa.array(ids, pa.int64()), name: pa.ListArray.from_arrays(offsets, matrix.ravel())})
+    return pa.record_batch({"id": pa.array(ids, pa.int64()), name: pa.ListArray.from_arrays(offsets, matrix.ravel())})

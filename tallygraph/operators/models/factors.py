@@ -13,7 +13,7 @@ from tallygraph.operators.models.alternating import alternate
 from tallygraph.operators.models.biases import BiasModel
 from tallygraph.operators.models.search import best_unseen, nearest_items
 from tallygraph.operators.ratings import CELL, actual_ratings, who_rated_what
-from tallygraph.operators.skew import lookup
+from tallygraph.operators.skew import Salt, lookup
 from tallygraph.operators.summaries import count_by_key
 from tallygraph.sources.sinks import write_table
 
@@ -105,7 +105,9 @@ def neighbors_by_factors(ratings: DataFrame, k: int = 10, orderings: int = 8) ->
 
 def _audience(ratings: DataFrame) -> DataFrame:
     """Who rated what, whatever the rating, as implicit feedback (Hu, Koren and Volinsky, 2008)."""
-    return scratch.materialize(who_rated_what(ratings).distinct()).withColumn("value", F.lit(1.0))
+    rated = who_rated_what(ratings)
+    cells = Salt(rated, "user_id").per_key(rated, lambda rows: rows.distinct().sortWithinPartitions(*CELL))
+    return scratch.materialize(cells).withColumn("value", F.lit(1.0))
 
 
 def _weigh_by_tastes(items: DataFrame, users: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ _MAX_SCORES = 1 << 18
 _BANDS = 128
 
 _SIGN_BITS = 32
+# A bound on the vectors, and on the lists of candidates, that a task sorts.
+_LISTS_PER_TASK = 250_000
 
 
 def best_unseen(users: DataFrame, items: DataFrame, seen: DataFrame, k: int, block_size: int = 512) -> DataFrame:
@@ -112,28 +114,50 @@ def nearest_items(items: DataFrame, k: int, orderings: int = 8, block_size: int
         signs = (np.stack(factors) @ planes > 0).reshape(len(factors), orderings, -1)
         return pd.Series(list(signs @ bit_values))
 
-    def search_block(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("item_id")
-        ids, vectors = block["item_id"].to_numpy(), np.stack(block["factors"])
+    def search_block(block: pa.Table) -> pa.Table:
+        block = block.sort_by("item_id")
+        ids = block["item_id"].to_numpy().astype(np.int64)
+        vectors = block["factors"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
         vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(float).tiny)
         cosines = vectors @ vectors.T
         np.fill_diagonal(cosines, -np.inf)
         wanted = min(k, len(ids) - 1)
         top = np.argpartition(-cosines, wanted, axis=1)[:, :wanted]
-        similarity = np.take_along_axis(cosines, top, 1).ravel()
-        return pd.DataFrame({"item_id": ids.repeat(wanted), "neighbor_id": ids[top].ravel(), "similarity": similarity})
+        offsets = np.arange(len(ids) + 1, dtype=np.int32) * wanted
+        found = {"ids": ids[top], "cosines": np.take_along_axis(cosines, top, 1).astype(float)}
+        lists = {name: pa.ListArray.from_arrays(offsets, values.ravel()) for name, values in found.items()}
+        return pa.table({"item_id": ids, **lists})
 
     codes = saved.rows.select("item_id", F.posexplode(sign_codes("factors")).alias("ordering", "code"))
     ranked = with_place(codes, ["ordering", "code", "item_id"])
     blocks_per_ordering = -(-n_items // max(block_size, 2 * k + 2))
     block = truncating_divide((F.col("place") - 1) * blocks_per_ordering, F.lit(n_items))
-    found = (
+    width = max(shuffle_width(ranked), -(-n_items * orderings // _LISTS_PER_TASK))
+    candidates = (
         lookup(ranked.select("item_id", block.alias("block")), saved.rows, "item_id")
-        .repartition(shuffle_width(ranked), "block")
+        .repartition(width, "block")
         .groupBy("block")
-        .applyInPandas(search_block, "item_id long, neighbor_id long, similarity double")
-        .groupBy("item_id", "neighbor_id")
-        .agg(rounded(F.max("similarity"), 9).alias("similarity"))
+        .applyInArrow(search_block, "item_id long, ids array<long>, cosines array<double>")
     )
-    ranking = top_k_per_group(found, "item_id", [F.desc("similarity"), "neighbor_id"], k)
-    return ranking.select("item_id", "place", "neighbor_id", "similarity")
+    return _best_of_lists(candidates.repartition(width, "item_id"), k)
+
+
+def _best_of_lists(candidates: DataFrame, k: int) -> DataFrame:
+    """Merge an item's lists, one from each ordering, so that only its ``k`` nearest ever become rows."""
+    # Inverting the bits of an id lets a descending sort give ties to the lower one.
+    entries = F.zip_with(
+        "cosines",
+        "ids",
+        lambda cosine, other: F.struct(rounded(cosine, 9).alias("cosine"), F.bitwise_not(other).alias("id")),
+    )
+    merged = candidates.groupBy("item_id").agg(F.sort_array(F.flatten(F.collect_list(entries)), False).alias("found"))
+    listed = merged.selectExpr("item_id", "found.id AS ids", "found.cosine AS cosines")
+    best = F.transform(
+        F.slice(F.array_distinct("ids"), 1, k),
+        lambda other, before: F.struct(
+            (before + 1).cast("long").alias("place"),
+            F.bitwise_not(other).alias("neighbor_id"),
+            F.element_at("cosines", F.array_position("ids", other).cast("int")).alias("similarity"),
+        ),
+    )
+    return listed.select("item_id", F.inline(best))

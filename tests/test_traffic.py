@@ -2,12 +2,13 @@
 
 import random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from tallygraph.operators.graph import centrality, locality, reach, structure
 from tallygraph.operators.graph.messaging import Graph
-from tallygraph.operators.models import factors, links
+from tallygraph.operators.models import factors, links, search
 from tallygraph.plans import refresh, refresh_sql, similarity
 from tallygraph.plans.similarity_sql import ITEM_PAIR_CORRELATION, ITEM_PAIR_SIMILARITY
 from tests import brute_force
@@ -74,6 +75,44 @@ def test_finding_neighbours_shuffles_the_ratings_less_than_once_per_iteration(sp
     assert moved["rows"] < factors.ITERATIONS * 20_000
 
 
+@pytest.mark.parametrize("implicit", [False, True])
+def test_more_cells_than_a_task_holds_give_the_same_factors_for_about_the_same_traffic(spark, implicit):
+    ratings = random_ratings(2000, 200, 40) + [(-1, item, 3, None) for item in range(-100, 100)]
+    cells = frame(spark, ratings, "ratings").selectExpr("user_id", "item_id", "rating AS value")
+
+    def fitted(rows_per_run):
+        with settings(spark, {"spark.tallygraph.rowsPerRun": rows_per_run}), traffic(spark) as moved:
+            sides = factors.factorize(cells, 0.1, implicit, iterations=2)
+        return np.array([vector for side in sides for _, vector in rows_of(side)]), moved
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "2", "spark.tallygraph.rowsPerShard": "100"}):
+        (expected, whole), (found, sliced) = fitted("2000000"), fitted("20000")
+    np.testing.assert_allclose(found, expected, atol=1e-8)
+    assert sliced["rows"] > whole["rows"] and sliced["bytes"] < 1.1 * whole["bytes"]
+
+
+def test_candidate_neighbours_are_not_shuffled_one_by_one(spark):
+    vectors = np.random.default_rng(1).normal(size=(2000, 8))
+    items = frame(spark, enumerate(vectors.tolist()), "item_id long, factors array<double>")
+    with traffic(spark) as moved:
+        assert len(rows_of(search.nearest_items(items, k=10, orderings=8, block_size=128))) == 2000 * 10
+    assert moved["rows"] < 2000 * 10 * 8 / 2
+
+
+def test_merged_candidates_count_once_and_ties_go_to_the_lower_id(spark):
+    lowest, highest = -(2**63), 2**63 - 1
+    vectors = {1: [1.0, 0.0], highest: [3.0, 4.0], lowest: [3.0, -4.0], 0: [6.0, 8.0], 2: [-1.0, 0.0]}
+    found = search.nearest_items(frame(spark, vectors.items(), "item_id long, factors array<double>"), k=10)
+    expected = [(1, 1, lowest, 0.6), (1, 2, 0, 0.6), (1, 3, highest, 0.6), (1, 4, 2, -1.0)]
+    assert_same_rows(found.where("item_id = 1"), expected)
+
+
+@pytest.mark.parametrize("n_items", [0, 1, 2])
+def test_blocks_without_cells_are_passed_by(spark, n_items):
+    ratings = [(None, 1, 1.0, None)] + [(1, item, 1.0, None) for item in range(n_items)] * 2
+    assert len(rows_of(factors.neighbors_by_factors(frame(spark, ratings, "ratings")))) == n_items * (n_items - 1)
+
+
 def test_link_suggestions_travel_as_lists_whose_length_does_not_matter(spark):
     edges = frame(spark, random_links(400, 6000), "edges")
     with traffic(spark) as moved:
